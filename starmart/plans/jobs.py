@@ -491,3 +491,8 @@ def approx_median_stay_by_visa_type(spark: SparkSession, source_dir: str) -> Dat
 def sample_fact_by_month(spark: SparkSession, source_dir: str, seed: int | None = None) -> DataFrame:
     """One percent of the fact, exactly ceil(n/100) rows per record month."""
     return sampling.stratified_sample(fact(spark, source_dir), ["year", "month"], 0.01, seed)
+
+
+def load_city_demographics_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demographics lines with typed numbers and a list of unreadable fields."""
+    return model.typed_city_demographics(read_table(spark, source_dir, "city_demographics"))

@@ -219,3 +219,44 @@ DIMENSION_BUILDERS = {
     "dim_state": build_dim_state,
     "dim_visa": build_dim_visa,
 }
+
+
+# Typed reading of the raw demographics lines: (source column, output name, kind).
+CITY_NUMERIC_FIELDS = (
+    ("median_age", "median_age", "double"),
+    ("male_population", "male_pop", "bigint"),
+    ("female_population", "female_pop", "bigint"),
+    ("total_population", "total_pop", "bigint"),
+    ("number_of_veterans", "veterans", "bigint"),
+    ("foreign_born", "foreign_born", "bigint"),
+    ("average_household_size", "household_size", "double"),
+    ("count", "group_count", "bigint"),
+)
+
+
+def typed_city_demographics(cities: DataFrame) -> DataFrame:
+    """Demographics lines with typed numbers and the fields that could not be read.
+
+    Decimal fields are read as double, counts as bigint (optional sign and
+    digits only), after dropping surrounding white space. ``bad_fields``
+    names, in column order, the fields whose text was present and not blank
+    but unreadable; it is empty when every field was read.
+    """
+    from starmart.functions import strip_space, whole_number_text_to_long
+
+    parsed = {}
+    bad = []
+    for src, out, kind in CITY_NUMERIC_FIELDS:
+        value = decimal_text_to_double(src) if kind == "double" else whole_number_text_to_long(src)
+        parsed[out] = value
+        present = F.col(src).isNotNull() & (F.length(strip_space(src)) > 0)
+        bad.append(F.when(present & value.isNull(), F.lit(out)))
+    bad_fields = F.filter(F.array(*bad), lambda x: x.isNotNull())
+    return cities.select(
+        "city", "state", "state_code", "race",
+        *[parsed[out].alias(out) for _, out, _ in CITY_NUMERIC_FIELDS],
+        bad_fields.alias("bad_fields"),
+    ).select(
+        "city", "state", "state_code", "race", "median_age", "male_pop", "female_pop", "total_pop",
+        "veterans", "foreign_born", "household_size", "group_count", "bad_fields",
+    )
