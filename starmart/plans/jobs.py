@@ -496,3 +496,35 @@ def sample_fact_by_month(spark: SparkSession, source_dir: str, seed: int | None
 def load_city_demographics_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demographics lines with typed numbers and a list of unreadable fields."""
     return model.typed_city_demographics(read_table(spark, source_dir, "city_demographics"))
+
+
+# --------------------------------------------------------------------------
+# Models.
+# --------------------------------------------------------------------------
+
+def cluster_states_by_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States grouped by arrival mix and demographics (k-means on standardised features)."""
+    from starmart.plans.learning import cluster_states, state_profiles
+
+    return cluster_states(state_profiles(fact(spark, source_dir), dimension(spark, source_dir, "dim_demographics")))
+
+
+def predict_stay_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of a stay-length model (rmse, mae, r2) against the mean."""
+    from starmart.plans.learning import stay_length_model
+
+    return stay_length_model(fact(spark, source_dir))[0]
+
+
+def predict_departure_recorded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of a model of missing departures (auc, log loss)."""
+    from starmart.plans.learning import departure_recorded_model
+
+    return departure_recorded_model(fact(spark, source_dir))[0]
+
+
+def forecast_daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per port for the four weeks after the last arrival date."""
+    from starmart.plans.learning import forecast_port_arrivals
+
+    return forecast_port_arrivals(reports.port_daily_arrivals(fact(spark, source_dir)))
