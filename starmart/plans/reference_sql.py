@@ -528,6 +528,79 @@ LOAD_CITY_DEMOGRAPHICS_TYPED = (
 )
 
 
+# Label catalogs: value blocks read with comments removed, plus lists given
+# only inside a comment as 'digits = text' lines.
+_QUOTED = r"'(?:[^']|'')*'"
+_BLOCK = r"(?i)\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)((?:" + _QUOTED + r"|[^';])*);"
+_ENTRY = r"([0-9]+|" + _QUOTED + r")\s*=\s*(" + _QUOTED + r")"
+
+
+def _sql_text(pattern: str) -> str:
+    """A regular expression as a SQL string literal."""
+    return "'" + pattern.replace("'", "''") + "'"
+
+
+def _unquote(x: str) -> str:
+    """Strip outer quotes and read a doubled quote as one."""
+    one, two = "''''", "''''''"
+    return (f"replace(CASE WHEN length({x}) >= 2 AND starts_with({x}, {one}) AND ends_with({x}, {one}) "
+            f"THEN {x}[2:length({x}) - 1] ELSE {x} END, {two}, {one})")
+
+
+_COMMENT_LINE = r"(?m)^[ \t]*([0-9]+)[ \t]*=[ \t]*(.*?)[ \t]*$"
+
+EXTRACT_CODE_LABELS = f"""
+WITH docs AS (SELECT doc_id, text, regexp_replace(text, '(?s)/\\*.*?\\*/', ' ', 'g') AS t FROM label_catalogs),
+blocks AS (SELECT doc_id, unnest(regexp_extract_all(t, {_sql_text(_BLOCK)}, 1)) AS name,
+                  unnest(regexp_extract_all(t, {_sql_text(_BLOCK)}, 2)) AS body FROM docs),
+from_blocks AS (SELECT doc_id, name, unnest(regexp_extract_all(body, {_sql_text(_ENTRY)}, 1)) AS c,
+                       unnest(regexp_extract_all(body, {_sql_text(_ENTRY)}, 2)) AS l FROM blocks),
+comments AS (SELECT doc_id, unnest(regexp_extract_all(text, '(?s)/\\*.*?\\*/', 0)) AS cm FROM docs),
+from_comments AS (
+  SELECT doc_id, regexp_extract(cm, '(?s)^/\\*\\s*(\\$?[A-Za-z_][A-Za-z0-9_]*)', 1) AS name,
+         unnest(regexp_extract_all(cm, {_sql_text(_COMMENT_LINE)}, 1)) AS c,
+         unnest(regexp_extract_all(cm, {_sql_text(_COMMENT_LINE)}, 2)) AS l
+  FROM comments),
+raw AS (SELECT * FROM from_blocks UNION ALL SELECT * FROM from_comments WHERE name <> '' AND c IS NOT NULL)
+SELECT doc_id, lower(regexp_replace(name, '^\\$', '')) AS list_name,
+       {_strip(_unquote('c'))} AS code,
+       regexp_replace({_unquote('l')}, '^[ \\t]+|[ \\t]+$', '', 'g') AS label
+FROM raw
+"""
+
+_DATED_ENTRIES = f"""
+entries AS ({EXTRACT_CODE_LABELS}),
+dated AS (SELECT e.*, c.issued FROM entries e JOIN label_catalogs c USING (doc_id))
+"""
+
+CURRENT_CODE_LABELS = f"""
+WITH {_DATED_ENTRIES.strip()},
+best AS (SELECT list_name, code, max({{'issued': issued, 'label': label}}) AS v FROM dated GROUP BY list_name, code),
+list_latest AS (SELECT list_name, max(issued) AS li FROM dated GROUP BY list_name)
+SELECT b.list_name, b.code, b.v.label AS label, b.v.issued AS issued, b.v.issued < l.li AS retired
+FROM best b JOIN list_latest l USING (list_name)
+"""
+
+LABEL_CHANGES_BETWEEN_ISSUES = f"""
+WITH {_DATED_ENTRIES.strip()},
+issues AS (SELECT DISTINCT list_name, issued FROM dated),
+pairs AS (SELECT list_name, issued, lag(issued) OVER (PARTITION BY list_name ORDER BY issued) AS prev FROM issues),
+labels AS (SELECT list_name, issued, code, max(label) AS label FROM dated GROUP BY ALL),
+newer AS (SELECT p.list_name, p.issued, l.code, l.label FROM pairs p
+          JOIN labels l ON l.list_name = p.list_name AND l.issued = p.issued WHERE p.prev IS NOT NULL),
+older AS (SELECT p.list_name, p.issued, l.code, l.label FROM pairs p
+          JOIN labels l ON l.list_name = p.list_name AND l.issued = p.prev WHERE p.prev IS NOT NULL)
+SELECT list_name, code, issued, change, old_label, new_label FROM (
+  SELECT coalesce(n.list_name, o.list_name) AS list_name, coalesce(n.code, o.code) AS code,
+         coalesce(n.issued, o.issued) AS issued,
+         CASE WHEN o.label IS NULL THEN 'added' WHEN n.label IS NULL THEN 'removed'
+              WHEN o.label <> n.label THEN 'relabelled' END AS change,
+         o.label AS old_label, n.label AS new_label
+  FROM newer n FULL JOIN older o ON n.list_name = o.list_name AND n.issued = o.issued AND n.code = o.code)
+WHERE change IS NOT NULL
+"""
+
+
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
     "build_fact_immigration": BUILD_FACT_IMMIGRATION,
@@ -590,4 +663,7 @@ REFERENCE_SQL = {
     "stream_port_daily_counts": PORT_DAILY_COUNTS,
     "stream_delivery_quality_monitor": DELIVERY_QUALITY,
     "stream_current_records_upsert": MERGE_ARRIVAL_CORRECTIONS,
+    "extract_code_labels": EXTRACT_CODE_LABELS,
+    "current_code_labels": CURRENT_CODE_LABELS,
+    "label_changes_between_issues": LABEL_CHANGES_BETWEEN_ISSUES,
 }
