@@ -260,14 +260,15 @@ def overstays_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_port_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily port counts with month-to-date totals, stored by month of arrival.
 
-    Stored with dynamic partition overwrite, so a later refresh rewrites only
-    the months it recomputes.
+    Stored with dynamic partition overwrite, so a later refresh
+    (``plans.dashboard.refresh_dashboard``) rewrites only the months it
+    recomputes.
     """
-    board = reports.daily_port_dashboard(fact(spark, source_dir), read_table(spark, source_dir, "port_labels"))
+    from starmart.plans.dashboard import read_dashboard, store_dashboard
+
     path = f"{storage.new_run_folder(spark, 'dashboard')}/daily_port_dashboard"
-    stored = board.withColumn("year", F.year("arrvl_dt")).withColumn("month", F.month("arrvl_dt"))
-    storage.replace_partitions(stored, path, ["year", "month"])
-    return spark.read.parquet(path).select("arrvl_dt", "port_code", "port_name", "arrivals", "month_to_date")
+    store_dashboard(fact(spark, source_dir), read_table(spark, source_dir, "port_labels"), path)
+    return read_dashboard(spark, path)
 
 
 def heavy_hitter_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -528,3 +529,10 @@ def forecast_daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     from starmart.plans.learning import forecast_port_arrivals
 
     return forecast_port_arrivals(reports.port_daily_arrivals(fact(spark, source_dir)))
+
+
+def visa_class_purpose_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admission classes whose records carry a visit purpose other than the class's own."""
+    from starmart.plans.validation import visa_class_purpose_consistency as check
+
+    return check(arrivals(spark, source_dir))

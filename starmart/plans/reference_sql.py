@@ -601,6 +601,18 @@ WHERE change IS NOT NULL
 """
 
 
+VISA_CLASS_PURPOSE_CONSISTENCY = """
+SELECT visatype, count(*) AS records,
+       CAST(max(expected) AS INTEGER) AS expected_purpose,
+       list_sort(list(DISTINCT purpose) FILTER (WHERE purpose IS NOT NULL)) AS purposes,
+       count(*) FILTER (WHERE expected IS NOT NULL AND purpose IS DISTINCT FROM expected) AS mismatched
+FROM (SELECT visatype, TRY_CAST(trunc(i94visa) AS INTEGER) AS purpose,
+             CASE left(visatype, 1) WHEN 'K' THEN 1 WHEN 'P' THEN 2 WHEN 'S' THEN 3 END AS expected
+      FROM arrivals)
+GROUP BY visatype
+"""
+
+
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
     "build_fact_immigration": BUILD_FACT_IMMIGRATION,
@@ -666,4 +678,5 @@ REFERENCE_SQL = {
     "extract_code_labels": EXTRACT_CODE_LABELS,
     "current_code_labels": CURRENT_CODE_LABELS,
     "label_changes_between_issues": LABEL_CHANGES_BETWEEN_ISSUES,
+    "visa_class_purpose_consistency": VISA_CLASS_PURPOSE_CONSISTENCY,
 }

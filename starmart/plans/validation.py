@@ -38,3 +38,31 @@ def arrival_rule_violations(arrivals: DataFrame, state_labels: DataFrame, mode_l
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
     )
     return a.select("cicid", "dtadfile", F.explode(broken).alias("rule"))
+
+
+# Visit purpose implied by the first letter of an admission class.
+CLASS_PURPOSE = (("K", 1), ("P", 2), ("S", 3))
+
+
+def visa_class_purpose_consistency(arrivals: DataFrame) -> DataFrame:
+    """Per admission class: purposes recorded and records whose purpose disagrees.
+
+    Each class belongs to one visit purpose, given by its first letter; a
+    record whose purpose differs is a coding error. Classes with an unknown
+    letter have no expected purpose, and none of their records is counted
+    as disagreeing. One aggregation over the records.
+    """
+    letter = F.substring(F.col("visatype"), 1, 1)
+    expected = None
+    for prefix, purpose in CLASS_PURPOSE:
+        expected = F.when(letter == prefix, F.lit(purpose)) if expected is None else expected.when(
+            letter == prefix, F.lit(purpose))
+    purpose = F.col("i94visa").try_cast("int")
+    rows = arrivals.select("visatype", purpose.alias("purpose"), expected.alias("expected"))
+    return rows.groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.first("expected", ignorenulls=True).alias("expected_purpose"),
+        F.array_sort(F.collect_set("purpose")).alias("purposes"),
+        F.count_if(F.col("expected").isNotNull() & ~F.col("purpose").eqNullSafe(F.col("expected")))
+        .alias("mismatched"),
+    )

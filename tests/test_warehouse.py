@@ -125,3 +125,22 @@ def test_reconcile_detects_a_missing_row(spark, sf_small, workdir):
     short = fact.limit(fact.count() - 1)
     bad = quality.reconcile_fact_counts(raw, short).collect()[0]
     assert not bad.passed and bad.difference == 1
+
+
+def test_dashboard_refresh_rewrites_only_touched_months(spark, sf_small, workdir):
+    from starmart.plans.dashboard import read_dashboard, refresh_dashboard, store_dashboard
+    from starmart.plans.reference_sql import DAILY_PORT_DASHBOARD
+
+    raw = read_table(spark, sf_small, "arrivals")
+    ports = read_table(spark, sf_small, "port_labels")
+    early = F.col("dtadfile").isNull() | (F.col("dtadfile") <= F.lit("20160930"))
+    path = f"{workdir}/dashboard"
+    store_dashboard(model.build_fact(raw.where(early)), ports, path)
+    before = storage.file_fingerprints(spark, path)
+    months = refresh_dashboard(model.build_fact(raw), model.build_fact(raw.where(~early)), ports, path)
+    expected = duck(sf_small).execute(DAILY_PORT_DASHBOARD).fetchall()
+    assert_same_rows(read_dashboard(spark, path).collect(), expected, "dashboard")
+    touched = {f"year={m // 100}/month={m % 100}/" for m in months}
+    for f, print_ in before.items():
+        if not any(t in f for t in touched):
+            assert storage.file_fingerprints(spark, path).get(f) == print_
