@@ -89,6 +89,9 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
     edge = edges.where((F.col("_before") < F.col("_k")) & (F.col("_cum") > F.col("_k"))).select(
         *skeys, "_b", (F.col("_k") - F.col("_before")).alias("_need")
     )
+    # Both hold at most one row per stratum and bucket: a bound counted above.
+    if len(plan) * _BUCKETS <= 1_000_000:
+        full, edge = F.broadcast(full), F.broadcast(edge)
     take_full = cand.join(full, [*skeys, "_b"], "left_semi")
     in_edge = cand.join(edge, [*skeys, "_b"], "inner")
     wr = Window.partitionBy(*skeys, "_b").orderBy("_u")

@@ -444,8 +444,7 @@ def join_country_names(spark: SparkSession, source_dir: str) -> DataFrame:
 def decode_star(spark: SparkSession, source_dir: str) -> DataFrame:
     from starmart.plans.star import decode_star as decode
 
-    return decode(fact(spark, source_dir), {n: dimension(spark, source_dir, n) for n in model.DIMENSION_BUILDERS},
-                  dimension(spark, source_dir, "dim_date"))
+    return decode(fact(spark, source_dir), {n: dimension(spark, source_dir, n) for n in model.DIMENSION_BUILDERS})
 
 
 def correlate_arrivals_with_demographics(spark: SparkSession, source_dir: str) -> DataFrame:

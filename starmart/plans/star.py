@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import calendar_columns
 from starmart.operators.lookups import lookup
 from starmart.plans.model import FACT_COLUMNS
 from starmart.plans.reports import arrivals_by_state
@@ -23,18 +24,28 @@ DATE_DECODE = {"week_of_year": "week_of_year", "day_of_year": "day_of_year", "da
 DEMOGRAPHICS_DECODE = {"medn_age": "medn_age", "total_pop": "total_pop", "foreign_born": "foreign_born"}
 
 
-def decode_star(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
+def decode_star(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame | None = None) -> DataFrame:
     """Every fact row with the names and attributes of all seven dimensions.
 
     A chain of left joins, each against a dimension reduced to one row per
     key, so the fact's row count is preserved. The code lists are small and
-    are broadcast when their estimated size allows; ``dim_date`` and
-    ``dim_demographics`` hold one row per date or state.
+    are broadcast when their estimated size allows; ``dim_demographics``
+    holds one row per state.
+
+    The date dimension holds exactly the calendar of the fact's own arrival
+    dates, so without a stored ``dim_date`` its attributes are computed from
+    ``arrvl_dt`` in the projection: the same values as the join (a NULL date
+    matches no row and gets NULLs), with no second scan of the records and
+    no join whose size Spark could only estimate from the raw input.
     """
     out = fact
     for name, (fkey, dkey, take) in STAR_DECODES.items():
         out = lookup(out, dims[name], fkey, dkey, take)
-    out = lookup(out, dim_date, "arrvl_dt", "arrvl_dt", DATE_DECODE)
+    if dim_date is not None:
+        out = lookup(out, dim_date, "arrvl_dt", "arrvl_dt", DATE_DECODE)
+    else:
+        cal = calendar_columns("arrvl_dt")
+        out = out.withColumns({c: cal[c] for c in DATE_DECODE})
     out = lookup(out, dims["dim_demographics"], "dest_state_code", "state_code", DEMOGRAPHICS_DECODE)
     names = [c for _, (_, _, t) in STAR_DECODES.items() for c in t.values()]
     return out.select(*FACT_COLUMNS, *names, *DATE_DECODE.values(), *DEMOGRAPHICS_DECODE.values())
