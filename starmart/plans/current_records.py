@@ -11,6 +11,11 @@ by row, so the table is laid out in hash buckets of its key
    result in a staging folder;
 5. replaces exactly those buckets with dynamic partition overwrite.
 
+Before each write the reduced rows are shuffled by bucket, so each bucket
+is written by one task: a write makes one file per bucket instead of one
+per task and bucket. After the reduction every key holds one row, so this
+shuffle is balanced even when one key held a third of the input.
+
 The winner of a key is the row with the greatest ranking, so applying the
 same rows again, or in another order or batch split, cannot change the
 table: an older version never replaces a newer one.
@@ -43,6 +48,11 @@ def _reduce(df: DataFrame, keys: list[str], rank: Callable[[list[str]], list[Col
     return best.select(*[F.col("_best._row").getField(c).alias(c) for c in cols])
 
 
+def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Rows grouped so that each bucket lands in exactly one write task."""
+    return df.repartition(buckets, F.col(BUCKET_COLUMN))
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The stored current table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
@@ -60,7 +70,7 @@ def upsert(
     cols = updates.columns
     winners = _reduce(updates, keys, rank).withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets))
     if not storage.path_exists(spark, path):
-        storage.write_parquet(winners, path, [BUCKET_COLUMN])
+        storage.write_parquet(_by_bucket(winners, buckets), path, [BUCKET_COLUMN])
         return
     staged_new = storage.checkpoint_df(winners)
     touched = sorted(r[0] for r in staged_new.select(BUCKET_COLUMN).distinct().collect())
@@ -69,7 +79,8 @@ def upsert(
     old = spark.read.schema(staged_new.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
     merged = _reduce(old.select(*cols).unionByName(staged_new.select(*cols)), keys, rank)
     staging = storage.new_run_folder(spark, "upsert-staging")
-    storage.write_parquet(merged.withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets)), staging, [BUCKET_COLUMN])
+    storage.write_parquet(_by_bucket(merged.withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets)), buckets), staging,
+                          [BUCKET_COLUMN])
     staged = spark.read.schema(staged_new.schema).parquet(staging).select(*cols, BUCKET_COLUMN)
     storage.replace_partitions(staged, path, [BUCKET_COLUMN])
 

@@ -613,6 +613,32 @@ GROUP BY visatype
 """
 
 
+# The stored warehouse's data dictionary: table, column and Spark type, in
+# each table's defined column order.
+WAREHOUSE_COLUMN_TYPES = (
+    ("fact_immigration", (
+        ("year", "int"), ("month", "int"), ("ctry_of_res_code", "int"), ("port_code", "string"),
+        ("mode_code", "int"), ("dest_state_code", "string"), ("age", "int"), ("visa_code", "int"),
+        ("dob", "int"), ("gender", "string"), ("airline", "string"), ("visa_type", "string"),
+        ("arrvl_dt", "date"), ("depart_dt", "date"))),
+    ("dim_date", (
+        ("arrvl_dt", "date"), ("year", "int"), ("month", "int"), ("week_of_year", "int"),
+        ("day_of_year", "int"), ("day_of_month", "int"), ("day_of_week", "int"), ("quarter", "int"))),
+    ("dim_demographics", (
+        ("state_code", "string"), ("medn_age", "float"), ("male_pop", "int"), ("female_pop", "int"),
+        ("total_pop", "int"), ("vet_cnt", "int"), ("foreign_born", "int"), ("avg_hsehld_size", "float"))),
+    ("dim_country", (("country_code", "int"), ("country_name", "string"))),
+    ("dim_port", (("port_code", "string"), ("port_name", "string"))),
+    ("dim_mode", (("mode_code", "int"), ("mode_name", "string"))),
+    ("dim_state", (("state_code", "string"), ("state_name", "string"))),
+    ("dim_visa", (("visa_code", "int"), ("visa_name", "string"))),
+)
+
+DESCRIBE_WAREHOUSE_SCHEMA = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', {i + 1}, '{c}', '{ty}', true)" for t, cols in WAREHOUSE_COLUMN_TYPES for i, (c, ty) in enumerate(cols)
+) + ") AS d(table_name, position, column_name, data_type, nullable)"
+
+
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
     "build_fact_immigration": BUILD_FACT_IMMIGRATION,
@@ -679,4 +705,5 @@ REFERENCE_SQL = {
     "current_code_labels": CURRENT_CODE_LABELS,
     "label_changes_between_issues": LABEL_CHANGES_BETWEEN_ISSUES,
     "visa_class_purpose_consistency": VISA_CLASS_PURPOSE_CONSISTENCY,
+    "describe_warehouse_schema": DESCRIBE_WAREHOUSE_SCHEMA,
 }
