@@ -105,11 +105,16 @@ def describe_warehouse_schema(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.describe_warehouse(spark, root)
 
 
-def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse, then run the sixteen checks on the stored tables."""
+def run_quality_checks(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Build the warehouse, then run the sixteen checks on the stored tables.
+
+    Failed checks are rows of the report; with ``raise_on_failure`` a failed
+    check also raises ``QualityCheckError``.
+    """
     root = storage.new_run_folder(spark, "warehouse")
     warehouse.build_warehouse(spark, source_dir, root)
-    return quality.run_quality_checks(spark, root)
+    report = quality.run_quality_checks(spark, root)
+    return quality.raise_on_failure(report) if raise_on_failure else report
 
 
 def reconcile_fact_counts(spark: SparkSession, source_dir: str) -> DataFrame:

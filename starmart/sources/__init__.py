@@ -10,7 +10,14 @@ from starmart.sources.storage import (
     shared_root,
     write_parquet,
 )
-from starmart.sources.tables import RAW_TABLES, read_delimited, read_parquet, read_table, table_path
+from starmart.sources.tables import (
+    RAW_TABLES,
+    normalise_header,
+    read_delimited,
+    read_parquet,
+    read_table,
+    table_path,
+)
 
 __all__ = [
     "RAW_TABLES",
@@ -18,6 +25,7 @@ __all__ = [
     "is_complete_table",
     "list_data_files",
     "new_run_folder",
+    "normalise_header",
     "path_exists",
     "read_delimited",
     "read_parquet",

@@ -42,6 +42,17 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def normalise_header(df: DataFrame) -> DataFrame:
+    """Rename columns to lower case with ``_`` for spaces and punctuation.
+
+    Delimited files name columns for people (``State Code``, ``Foreign-born``);
+    the model uses ``state_code``, ``foreign_born``. Only names change.
+    """
+    import re
+
+    return df.withColumnsRenamed({c: re.sub(r"[^0-9a-z]+", "_", c.strip().lower()).strip("_") for c in df.columns})
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read delimited text with a header, every column as a string.
 
