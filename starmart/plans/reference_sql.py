@@ -208,7 +208,7 @@ LEFT JOIN dim_demographics d ON f.dest_state_code = d.state_code
 """)
 
 WEEKDAY_ARRIVAL_PROFILE = with_star("""
-SELECT CAST(dayofweek(arrvl_dt) + 1 AS INTEGER) AS day_of_week, sum(n) AS arrivals, count(*) AS days,
+SELECT CAST(dayofweek(arrvl_dt) + 1 AS INTEGER) AS day_of_week, CAST(sum(n) AS BIGINT) AS arrivals, count(*) AS days,
        sum(n) / count(*) AS avg_per_day
 FROM (SELECT arrvl_dt, count(*) AS n FROM fact WHERE arrvl_dt IS NOT NULL GROUP BY ALL) GROUP BY 1
 """)
@@ -471,8 +471,8 @@ UNION ALL SELECT 'visa_code', CAST(visa_code AS VARCHAR), count(*) FROM fact GRO
 
 DAILY_PORT_DASHBOARD = with_star("""
 SELECT d.arrvl_dt, d.port_code, p.port_name, d.arrivals,
-       sum(d.arrivals) OVER (PARTITION BY d.port_code, date_trunc('month', d.arrvl_dt) ORDER BY d.arrvl_dt
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS month_to_date
+       CAST(sum(d.arrivals) OVER (PARTITION BY d.port_code, date_trunc('month', d.arrvl_dt) ORDER BY d.arrvl_dt
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS month_to_date
 FROM (SELECT arrvl_dt, port_code, count(*) AS arrivals FROM fact
       WHERE port_code IS NOT NULL AND arrvl_dt IS NOT NULL GROUP BY ALL) d
 LEFT JOIN port_labels p ON d.port_code = p.port_code
