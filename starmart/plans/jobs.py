@@ -25,6 +25,7 @@ from starmart.sources.tables import read_table
 # --------------------------------------------------------------------------
 
 def arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw arrival records as delivered."""
     return read_table(spark, source_dir, "arrivals")
 
 
@@ -34,14 +35,10 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One warehouse dimension as a lazy plan over the raw inputs."""
     return warehouse.build_table(spark, source_dir, name)
 
 
-def _stored_result(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
-    df = storage.read_parquet(spark, path, schema)
-    return df.select(*columns)
-
-
 # --------------------------------------------------------------------------
 # Warehouse tables, built and stored.
 # --------------------------------------------------------------------------
@@ -75,22 +72,27 @@ def build_dim_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country lookup with integer codes (every listed row kept), stored."""
     return _build_and_store(spark, source_dir, "dim_country")
 
 
 def build_dim_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Port lookup with codes and names copied byte for byte, stored."""
     return _build_and_store(spark, source_dir, "dim_port")
 
 
 def build_dim_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transport-mode lookup with integer codes, stored."""
     return _build_and_store(spark, source_dir, "dim_mode")
 
 
 def build_dim_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Destination-state lookup copied byte for byte, catch-all code kept, stored."""
     return _build_and_store(spark, source_dir, "dim_state")
 
 
 def build_dim_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visit-purpose lookup with integer codes, stored."""
     return _build_and_store(spark, source_dir, "dim_visa")
 
 
@@ -100,6 +102,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def describe_warehouse_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data dictionary of a freshly stored warehouse: position, column, type, nullability."""
     root = storage.new_run_folder(spark, "warehouse")
     warehouse.build_warehouse(spark, source_dir, root)
     return quality.describe_warehouse(spark, root)
@@ -160,14 +163,17 @@ def validate_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def count_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of raw arrival records, copies and incomplete rows included."""
     return profiling.count_rows(arrivals(spark, source_dir))
 
 
 def preview_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five fact rows in a fixed order over all columns, for a quick look."""
     return profiling.preview_rows(fact(spark, source_dir), 5, list(model.FACT_COLUMNS))
 
 
 def profile_arrival_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every raw arrival column and every fact column, with row counts."""
     raw = arrivals(spark, source_dir)
     return profiling.profile_nulls(raw, "arrivals").unionByName(
         profiling.profile_nulls(model.build_fact(raw), "fact_immigration")
@@ -175,90 +181,111 @@ def profile_arrival_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency tables of gender, transport mode and visit purpose over the fact."""
     return reports.value_frequencies(fact(spark, source_dir))
 
 
 def monthly_arrivals_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per record month and country of residence, with the country name."""
     return reports.monthly_arrivals_by_country(fact(spark, source_dir), dimension(spark, source_dir, "dim_country"))
 
 
 def top_ports_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten busiest ports of each record month, with port names."""
     return reports.top_ports_by_month(fact(spark, source_dir), read_table(spark, source_dir, "port_labels"))
 
 
 def arrivals_rollup_visa_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals by purpose and mode, with subtotals per purpose and a grand total."""
     return reports.arrivals_rollup_visa_mode(fact(spark, source_dir))
 
 
 def stay_length_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average and longest stay in days per country of residence."""
     return reports.stay_length_by_country(fact(spark, source_dir), dimension(spark, source_dir, "dim_country"))
 
 
 def missing_departure_share_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of arrivals without a recorded departure, per admission class."""
     return reports.missing_departure_share_by_visa_type(fact(spark, source_dir))
 
 
 def age_bands_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traveller counts by gender and age band."""
     return reports.age_bands_by_gender(fact(spark, source_dir))
 
 
 def arrivals_per_capita_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per 100,000 residents of the listed cities of each state."""
     return reports.arrivals_per_capita_by_state(
         fact(spark, source_dir), dimension(spark, source_dir, "dim_demographics")
     )
 
 
 def state_arrivals_vs_population(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per destination state next to its population and foreign-born count."""
     return reports.state_arrivals_vs_population(
         fact(spark, source_dir), dimension(spark, source_dir, "dim_demographics")
     )
 
 
 def weekday_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average arrivals per weekday, the weekly rhythm."""
     return reports.weekday_arrival_profile(fact(spark, source_dir))
 
 
 def daily_arrivals_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily arrivals with a trailing seven-day average (missing days count 0)."""
     return reports.daily_arrivals_moving_average(fact(spark, source_dir))
 
 
 def port_month_over_month_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per port and month against the calendar month before."""
     return reports.port_month_over_month_change(fact(spark, source_dir))
 
 
 def airline_share_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each carrier's share of the arrivals at each port."""
     return reports.airline_share_by_port(fact(spark, source_dir))
 
 
 def peak_day_per_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Busiest arrival day of each port and its number of active days."""
     return reports.peak_day_per_port(fact(spark, source_dir))
 
 
 def port_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traveller flows from port of entry to destination state, with shares per port."""
     return reports.port_state_flows(fact(spark, source_dir))
 
 
 def state_arrivals_by_mode_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per destination state with one column per transport mode."""
     return reports.state_arrivals_by_mode_pivot(fact(spark, source_dir))
 
 
 def monthly_arrivals_by_purpose_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per record month with one column per visit purpose."""
     return reports.monthly_arrivals_by_purpose_pivot(fact(spark, source_dir))
 
 
 def late_delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late records reach each monthly file (lag from arrival to filing)."""
     return reports.late_delivery_summary(arrivals(spark, source_dir))
 
 
 def age_birth_year_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of record year minus birth year minus age (0 or 1 is consistent)."""
     return reports.age_birth_year_mismatch(fact(spark, source_dir))
 
 
 def monthly_new_vs_returning_travellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival month, first-time and returning travellers."""
     return reports.monthly_new_vs_returning_travellers(arrivals(spark, source_dir))
 
 
 def overstays_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current records departing after their admitted-until date, per admission class."""
     return reports.overstays_by_visa_type(latest.current_arrival_records(arrivals(spark, source_dir)))
 
 
@@ -277,14 +304,17 @@ def daily_port_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def heavy_hitter_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carriers bringing at least one percent of the arrivals, with their counts."""
     return reports.heavy_hitter_airlines(fact(spark, source_dir))
 
 
 def repeated_admission_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admission numbers held by several record ids, with first and last arrival."""
     return reports.repeated_admission_numbers(arrivals(spark, source_dir))
 
 
 def exact_duplicate_arrival_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival records delivered more than once unchanged, with the copy count."""
     return profiling.exact_duplicate_rows(arrivals(spark, source_dir), ["cicid", "admnum", "dtadfile"])
 
 
@@ -314,15 +344,18 @@ def build_dim_calendar_full(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def classify_country_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country codes marked valid, invalid, collapsed or unassigned from their labels."""
     return codes.classify_codes(dimension(spark, source_dir, "dim_country"), "country_name",
                                 codes.COUNTRY_STATUS_RULES)
 
 
 def classify_port_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Port codes marked valid, invalid, collapsed or unassigned from their labels."""
     return codes.classify_codes(dimension(spark, source_dir, "dim_port"), "port_name", codes.PORT_STATUS_RULES)
 
 
 def conform_state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with unlisted destination states replaced by the catch-all code '99'."""
     return codes.conform_codes(fact(spark, source_dir), "dest_state_code",
                                read_table(spark, source_dir, "state_labels"), "state_code", "99")
 
@@ -364,6 +397,7 @@ def _code_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact relationship: rows with no code, rows with an unlisted code, unlisted codes."""
     m = _code_matches(spark, source_dir)
     agg = m.groupBy("relationship").agg(
         F.sum(F.when(F.col("code").isNull(), F.col("fact_rows")).otherwise(0)).alias("null_rows"),
@@ -382,6 +416,7 @@ def unmatched_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_code_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact code its dimension does not list, with the rows carrying it."""
     m = _code_matches(spark, source_dir)
     return m.where(F.col("code").isNotNull() & ~F.col("matched")).select("relationship", "code", "fact_rows")
 
@@ -397,6 +432,7 @@ CODE_LISTS = (
 
 
 def label_shared_by_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels held by several codes of one code list, with the sorted codes."""
     out = None
     for table, code_col, label_col in CODE_LISTS:
         part = codes.label_shared_by_codes(read_table(spark, source_dir, table), table, code_col, label_col)
@@ -405,6 +441,7 @@ def label_shared_by_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys occurring more than once in the dimensions and the raw demographics lines."""
     checks = [(s.name, list(s.key)) for s in model.WAREHOUSE if s.key]
     out = None
     for name, keys in checks:
@@ -416,6 +453,7 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lookup rows (list, code, label) extracted from the label catalog documents."""
     return codes.extract_code_labels(read_table(spark, source_dir, "label_catalogs"))
 
 
@@ -431,6 +469,7 @@ def current_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_changes_between_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes added, removed or relabelled between consecutive catalog issues."""
     catalogs = read_table(spark, source_dir, "label_catalogs")
     return codes.label_changes_between_issues(codes.extract_code_labels(catalogs), catalogs)
 
@@ -440,6 +479,7 @@ def label_changes_between_issues(spark: SparkSession, source_dir: str) -> DataFr
 # --------------------------------------------------------------------------
 
 def join_country_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with its country-of-residence name."""
     from starmart.operators.lookups import lookup
 
     return lookup(fact(spark, source_dir), dimension(spark, source_dir, "dim_country"), "ctry_of_res_code",
@@ -447,12 +487,14 @@ def join_country_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decode_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row decoded through all seven dimensions, row count preserved."""
     from starmart.plans.star import decode_star as decode
 
     return decode(fact(spark, source_dir), {n: dimension(spark, source_dir, n) for n in model.DIMENSION_BUILDERS})
 
 
 def correlate_arrivals_with_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson r of arrivals per state with each demographic measure."""
     from starmart.plans.star import correlate_with_demographics
 
     return correlate_with_demographics(fact(spark, source_dir), dimension(spark, source_dir, "dim_demographics"))
@@ -476,18 +518,21 @@ def ad_hoc_sql_over_star(spark: SparkSession, source_dir: str, sql: str | None =
 # --------------------------------------------------------------------------
 
 def approx_distinct_travellers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct travellers per monthly file (HyperLogLog++)."""
     from starmart.plans.sketches import approx_distinct_travellers_by_month as run
 
     return run(arrivals(spark, source_dir))
 
 
 def approx_age_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile age per country of residence."""
     from starmart.plans.sketches import approx_age_quantiles_by_country as run
 
     return run(fact(spark, source_dir))
 
 
 def approx_median_stay_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median stay in days per admission class."""
     from starmart.plans.sketches import approx_median_stay_by_visa_type as run
 
     return run(fact(spark, source_dir))

@@ -163,22 +163,27 @@ def build_text_lookup(labels: DataFrame, code: str, name: str) -> DataFrame:
 
 
 def build_dim_country(labels: DataFrame) -> DataFrame:
+    """Country lookup: integer code from padded text, name unchanged."""
     return build_int_lookup(labels, "country_code", "country_name")
 
 
 def build_dim_port(labels: DataFrame) -> DataFrame:
+    """Port lookup: code and name unchanged."""
     return build_text_lookup(labels, "port_code", "port_name")
 
 
 def build_dim_mode(labels: DataFrame) -> DataFrame:
+    """Transport-mode lookup: integer code, name unchanged."""
     return build_int_lookup(labels, "mode_code", "mode_name")
 
 
 def build_dim_state(labels: DataFrame) -> DataFrame:
+    """Destination-state lookup: code and name unchanged."""
     return build_text_lookup(labels, "state_code", "state_name")
 
 
 def build_dim_visa(labels: DataFrame) -> DataFrame:
+    """Visit-purpose lookup: integer code, name unchanged."""
     return build_int_lookup(labels, "visa_code", "visa_name")
 
 

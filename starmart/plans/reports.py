@@ -97,6 +97,7 @@ def age_bands_by_gender(fact: DataFrame) -> DataFrame:
 
 
 def arrivals_by_state(fact: DataFrame) -> DataFrame:
+    """Fact rows per destination state code as stored."""
     return fact.groupBy("dest_state_code").agg(_count())
 
 
@@ -150,6 +151,7 @@ def monthly_arrivals_by_purpose_pivot(fact: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def daily_arrivals(fact: DataFrame) -> DataFrame:
+    """Fact rows per arrival date (dates present only)."""
     return fact.where(F.col("arrvl_dt").isNotNull()).groupBy("arrvl_dt").agg(_count())
 
 
@@ -187,6 +189,7 @@ def daily_arrivals_moving_average(fact: DataFrame, days: int = 7) -> DataFrame:
 
 
 def port_daily_arrivals(fact: DataFrame) -> DataFrame:
+    """Fact rows per port and arrival date, both present."""
     return (
         fact.where(F.col("port_code").isNotNull() & F.col("arrvl_dt").isNotNull())
         .groupBy("port_code", "arrvl_dt")

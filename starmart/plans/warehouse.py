@@ -63,6 +63,7 @@ STORED_SCHEMAS = {
 
 
 def table_folder(root: str, name: str) -> str:
+    """Folder of one table under a warehouse root."""
     return f"{root.rstrip('/')}/{name}"
 
 
@@ -75,6 +76,7 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A raw input table from the source folder."""
     return read_table(spark, source_dir, name)
 
 

@@ -11,7 +11,6 @@ Scratch and work folders live under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,6 +32,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -154,10 +154,3 @@ def checkpoint_df(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=eager)
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local path (no-op for remote schemes)."""
-    lp = local_path(path)
-    if "://" not in lp:
-        os.makedirs(os.path.dirname(lp.rstrip("/")) or ".", exist_ok=True)

@@ -144,6 +144,7 @@ def _work(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_fact_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the arrival records into a new partitioned fact and return it read back."""
     from starmart.plans.warehouse import STORED_SCHEMAS
 
     table, ck = _work(spark, "stream-fact")
@@ -152,18 +153,21 @@ def stream_fact_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_port_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the arrival records into running (port, day) counts; return the stored counts."""
     table, ck = _work(spark, "stream-port-days")
     port_daily_counts(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", table, ck)
     return read_current(spark, table).select("port_code", "arrvl_dt", "arrivals")
 
 
 def stream_delivery_quality_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the arrival records into per-delivery-day quality counts; return them."""
     table, ck = _work(spark, "stream-deliveries")
     delivery_quality(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", table, ck)
     return read_current(spark, table).select("dtadfile", "records", "rejected", "late_over_30")
 
 
 def stream_current_records_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the arrival records into the current-records table; return it read back."""
     table, ck = _work(spark, "stream-current")
     current_records(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", table, ck)
     return read_current(spark, table).select(*model.ARRIVAL_COLUMNS)
