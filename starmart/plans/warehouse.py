@@ -98,9 +98,20 @@ def build_table(spark: SparkSession, source_dir: str, name: str, stored_root: st
     return model.DIMENSION_BUILDERS[name](source_table(spark, source_dir, spec.source))
 
 
-def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False) -> None:
-    """Store one warehouse table under ``root``; refuses an existing folder."""
+def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, rebalance: bool = False) -> None:
+    """Store one warehouse table under ``root``; refuses an existing folder.
+
+    By default a partitioned table is written straight from its input tasks
+    (no shuffle; each task writes one file per partition it holds). With
+    ``rebalance`` the rows are first shuffled by the partition columns with
+    Spark's adaptive rebalance, which splits large partitions and merges
+    small ones into files near the advisory partition size: one full
+    shuffle, in exchange for file sizes that no longer depend on the input
+    layout.
+    """
     spec = model.SPECS[name]
+    if rebalance and spec.partition_by:
+        df = df.hint("rebalance", *spec.partition_by)
     storage.write_parquet(df, table_folder(root, name), list(spec.partition_by) or None, overwrite=overwrite)
 
 
@@ -117,13 +128,15 @@ def manifest(spark: SparkSession, root: str, names: list[str] | None = None) ->
     return out
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, source_dir: str, root: str, rebalance: bool = False) -> DataFrame:
     """Build and store all eight tables under ``root``; return the manifest.
 
     Fails without writing anything more if a table folder already exists.
+    ``rebalance`` shuffles the partitioned tables into evenly sized files.
     """
     for spec in model.WAREHOUSE:
-        store_table(build_table(spark, source_dir, spec.name, stored_root=root), root, spec.name)
+        store_table(build_table(spark, source_dir, spec.name, stored_root=root), root, spec.name,
+                    rebalance=rebalance)
     return manifest(spark, root)
 
 

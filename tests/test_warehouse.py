@@ -144,3 +144,12 @@ def test_dashboard_refresh_rewrites_only_touched_months(spark, sf_small, workdir
     for f, print_ in before.items():
         if not any(t in f for t in touched):
             assert storage.file_fingerprints(spark, path).get(f) == print_
+
+
+def test_rebalanced_build_stores_the_same_rows(spark, sf_small, workdir):
+    manifest = warehouse.build_warehouse(spark, sf_small, workdir, rebalance=True)
+    assert_same_rows(manifest.collect(), duck(sf_small).execute(WAREHOUSE_ROW_COUNTS).fetchall(), "manifest")
+    expected = duck(sf_small).execute(BUILD_FACT_IMMIGRATION).fetchall()
+    assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "fact")
+    plan = model.build_fact(read_table(spark, sf_small, "arrivals")).hint("rebalance", "year", "month")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan._jdf.queryExecution().executedPlan().toString()
