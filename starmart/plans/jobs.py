@@ -585,3 +585,8 @@ def visa_class_purpose_consistency(spark: SparkSession, source_dir: str) -> Data
     from starmart.plans.validation import visa_class_purpose_consistency as check
 
     return check(arrivals(spark, source_dir))
+
+
+def missing_arrival_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days inside the fact's arrival range without any arrival (a sign of a missing delivery)."""
+    return reports.missing_arrival_days(fact(spark, source_dir))

@@ -639,6 +639,14 @@ DESCRIBE_WAREHOUSE_SCHEMA = "SELECT * FROM (VALUES " + ", ".join(
 ) + ") AS d(table_name, position, column_name, data_type, nullable)"
 
 
+MISSING_ARRIVAL_DAYS = with_star("""
+, days AS (SELECT DISTINCT arrvl_dt FROM fact WHERE arrvl_dt IS NOT NULL),
+span AS (SELECT CAST(unnest(generate_series(min(arrvl_dt), max(arrvl_dt), INTERVAL 1 DAY)) AS DATE) AS d FROM days)
+SELECT d AS missing_date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
+FROM span WHERE d NOT IN (SELECT arrvl_dt FROM days)
+""").replace("\n, days AS", ",\ndays AS")
+
+
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
     "build_fact_immigration": BUILD_FACT_IMMIGRATION,
@@ -706,4 +714,5 @@ REFERENCE_SQL = {
     "label_changes_between_issues": LABEL_CHANGES_BETWEEN_ISSUES,
     "visa_class_purpose_consistency": VISA_CLASS_PURPOSE_CONSISTENCY,
     "describe_warehouse_schema": DESCRIBE_WAREHOUSE_SCHEMA,
+    "missing_arrival_days": MISSING_ARRIVAL_DAYS,
 }

@@ -383,3 +383,20 @@ def value_frequencies(fact: DataFrame, columns: tuple[str, ...] = ("gender", "mo
         .groupBy(F.col("p.column_name").alias("column_name"), F.col("p.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+
+
+def missing_arrival_days(fact: DataFrame) -> DataFrame:
+    """Calendar days inside the fact's arrival date range with no arrival at all.
+
+    A day without a single arrival usually means a delivery is missing. The
+    calendar between the first and last arrival date is generated from one
+    row (its length is bounded by the date range, not by the data) and the
+    days present are removed with an anti join against the distinct dates.
+    """
+    days = daily_arrivals(fact).select("arrvl_dt")
+    bounds = days.agg(F.min("arrvl_dt").alias("lo"), F.max("arrvl_dt").alias("hi")).where(F.col("lo").isNotNull())
+    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("arrvl_dt"))
+    gaps = calendar.join(days, "arrvl_dt", "left_anti")
+    return gaps.select(
+        F.col("arrvl_dt").alias("missing_date"), F.year("arrvl_dt").alias("year"), F.month("arrvl_dt").alias("month")
+    )

@@ -81,3 +81,13 @@ def test_current_record_tie_rules(spark):
     assert cur == {1.0: "B", 2.0: "E", 3.0: "G"}
     again = current_arrival_records(df.union(df).orderBy(F.rand(3)))
     assert {r.cicid: r.i94addr for r in again.collect()} == cur
+
+
+def test_missing_arrival_days_lists_only_inner_gaps(spark):
+    from starmart.plans.reports import missing_arrival_days
+
+    rows = [arrival(i94addr="A", gender="M", arrdate=d) for d in (20454.0, 20454.0, 20457.0, 20459.0)]
+    rows.append(arrival(i94addr="A", gender="M", arrdate=None))
+    fact = model.build_fact(spark.createDataFrame(rows, ARRIVAL_SCHEMA))
+    got = sorted(r.missing_date.isoformat() for r in missing_arrival_days(fact).collect())
+    assert got == ["2016-01-02", "2016-01-03", "2016-01-05"]
