@@ -71,3 +71,37 @@ def test_fact_projection_is_codegen_friendly(spark, sf_small):
     plan = jobs.fact(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_casts_agree_with_python_on_generated_values(spark):
+    import math
+    import random
+    import re
+
+    rng = random.Random(7)
+    doubles = [rng.uniform(-3e9, 3e9) for _ in range(300)] + [rng.uniform(-50, 50) for _ in range(300)]
+    doubles += [float("nan"), float("inf"), -float("inf"), -0.0, 0.0, 2147483647.9, -2147483648.9, 2147483648.0]
+    df = spark.createDataFrame([(d,) for d in doubles], "x double")
+    got = [r[0] for r in df.select(to_int("x")).collect()]
+
+    def expected_int(d):
+        if math.isnan(d) or math.isinf(d):
+            return None
+        t = math.trunc(d)
+        return t if -2**31 <= t < 2**31 else None
+
+    assert got == [expected_int(d) for d in doubles]
+
+    pieces = ["", " ", "\t", "+", "-", "0", "7", "12", "3.5", "1,000", "x", "99999999999"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 4))) for _ in range(500)]
+    tf = spark.createDataFrame([(t,) for t in texts], "t string")
+    got_text = [r[0] for r in tf.select(whole_number_text_to_int("t")).collect()]
+
+    def expected_text(t):
+        s = t.strip()
+        if not re.fullmatch(r"[+-]?[0-9]+", s):
+            return None
+        v = int(s)
+        return v if -2**31 <= v < 2**31 else None
+
+    assert got_text == [expected_text(t) for t in texts]
