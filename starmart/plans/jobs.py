@@ -138,10 +138,15 @@ def compact_fact_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Records the fact build rejects, with the reason, stored beside the fact."""
+    """Records the fact build rejects, with the reason, stored beside the fact.
+
+    The fact and the quarantine are stored under one root, so every source
+    record is in exactly one of the two folders.
+    """
     root = storage.new_run_folder(spark, "warehouse")
-    path = warehouse.table_folder(root, "quarantine_arrivals")
-    storage.write_parquet(model.rejected_records(arrivals(spark, source_dir)), path)
+    warehouse.store_table(warehouse.build_table(spark, source_dir, "fact_immigration"), root, "fact_immigration")
+    warehouse.store_quarantine(spark, source_dir, root)
+    path = warehouse.table_folder(root, warehouse.QUARANTINE_TABLE)
     return spark.read.parquet(path).select(*model.ARRIVAL_COLUMNS, "reject_reason")
 
 

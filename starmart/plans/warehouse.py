@@ -128,15 +128,28 @@ def manifest(spark: SparkSession, root: str, names: list[str] | None = None) ->
     return out
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, root: str, rebalance: bool = False) -> DataFrame:
+QUARANTINE_TABLE = "quarantine_arrivals"
+
+
+def store_quarantine(spark: SparkSession, source_dir: str, root: str) -> None:
+    """Store the records the fact build rejects, with the reason, beside the fact."""
+    rejected = model.rejected_records(source_table(spark, source_dir, "arrivals"))
+    storage.write_parquet(rejected, table_folder(root, QUARANTINE_TABLE))
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, root: str, rebalance: bool = False,
+                    quarantine: bool = False) -> DataFrame:
     """Build and store all eight tables under ``root``; return the manifest.
 
     Fails without writing anything more if a table folder already exists.
-    ``rebalance`` shuffles the partitioned tables into evenly sized files.
+    ``rebalance`` shuffles the partitioned tables into evenly sized files;
+    ``quarantine`` also stores the rejected records as ``quarantine_arrivals``.
     """
     for spec in model.WAREHOUSE:
         store_table(build_table(spark, source_dir, spec.name, stored_root=root), root, spec.name,
                     rebalance=rebalance)
+    if quarantine:
+        store_quarantine(spark, source_dir, root)
     return manifest(spark, root)
 
 

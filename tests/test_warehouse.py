@@ -153,3 +153,12 @@ def test_rebalanced_build_stores_the_same_rows(spark, sf_small, workdir):
     assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "fact")
     plan = model.build_fact(read_table(spark, sf_small, "arrivals")).hint("rebalance", "year", "month")
     assert "REBALANCE_PARTITIONS_BY_COL" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_beside_the_fact_accounts_for_every_record(spark, sf_small, workdir):
+    manifest = {r.table_name: r.row_count for r in
+                warehouse.build_warehouse(spark, sf_small, workdir, quarantine=True).collect()}
+    quarantined = spark.read.parquet(warehouse.table_folder(workdir, warehouse.QUARANTINE_TABLE))
+    source = read_table(spark, sf_small, "arrivals").count()
+    assert manifest["fact_immigration"] + quarantined.count() == source
+    assert set(quarantined.columns) == set(model.ARRIVAL_COLUMNS) | {"reject_reason"}
