@@ -205,10 +205,12 @@ def compact_partitions(
     """Rewrite each partition of a stored table into files near ``target_bytes``.
 
     The number of files per partition comes from the stored sizes (file
-    metadata only). Rows are first copied to a staging folder, then each
-    partition is replaced as a whole by dynamic partition overwrite, so a
-    reader sees either the old or the new files of a partition, never a mix.
-    Returns the planned number of files per partition.
+    metadata only), so a partition holding a third of the table is spread
+    over many write tasks. Rows are first copied to a staging folder, then
+    each partition is replaced as a whole by dynamic partition overwrite:
+    a reader sees the old files of a partition or the new ones, never a mix
+    (for a moment during the swap, possibly neither). Returns the planned
+    number of files per partition.
     """
     sizes: dict[tuple, int] = {}
     base = path.rstrip("/")
