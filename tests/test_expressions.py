@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from starmart.functions import (
     calendar_columns,
     decimal_text_to_double,
@@ -70,7 +68,6 @@ def test_fact_projection_is_codegen_friendly(spark, sf_small):
 
     plan = jobs.fact(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 def test_casts_agree_with_python_on_generated_values(spark):
