@@ -138,34 +138,63 @@ def store_quarantine(spark: SparkSession, source_dir: str, root: str) -> None:
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, root: str, rebalance: bool = False,
-                    quarantine: bool = False) -> DataFrame:
+                    quarantine: bool = False, parallel_writes: int = 4) -> DataFrame:
     """Build and store all eight tables under ``root``; return the manifest.
 
-    Fails without writing anything more if a table folder already exists.
-    ``rebalance`` shuffles the partitioned tables into evenly sized files;
-    ``quarantine`` also stores the rejected records as ``quarantine_arrivals``.
+    Fails before writing anything if a table folder already exists. The
+    fact is stored first; the date dimension (read from the stored fact)
+    and the six other dimensions do not depend on each other, so up to
+    ``parallel_writes`` of their jobs are submitted at once and their
+    small stages overlap instead of queueing. ``rebalance`` shuffles the
+    partitioned tables into evenly sized files; ``quarantine`` also stores
+    the rejected records as ``quarantine_arrivals``.
     """
-    for spec in model.WAREHOUSE:
-        store_table(build_table(spark, source_dir, spec.name, stored_root=root), root, spec.name,
-                    rebalance=rebalance)
+    existing = [s.name for s in model.WAREHOUSE if storage.path_exists(spark, table_folder(root, s.name))]
+    if existing:
+        raise FileExistsError(f"warehouse tables already exist under {root}: {', '.join(existing)}")
+    first, rest = model.WAREHOUSE[0], model.WAREHOUSE[1:]
+    store_table(build_table(spark, source_dir, first.name), root, first.name, rebalance=rebalance)
+
+    def store(name: str) -> None:
+        store_table(build_table(spark, source_dir, name, stored_root=root), root, name, rebalance=rebalance)
+
+    _run_all([lambda n=s.name: store(n) for s in rest], parallel_writes)
     if quarantine:
         store_quarantine(spark, source_dir, root)
     return manifest(spark, root)
 
 
-def resume_warehouse_build(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def _run_all(tasks: list, parallel: int) -> None:
+    """Run independent Spark actions from a few threads; re-raise the first failure."""
+    if parallel <= 1:
+        for task in tasks:
+            task()
+        return
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
+def resume_warehouse_build(spark: SparkSession, source_dir: str, root: str, parallel_writes: int = 4) -> DataFrame:
     """Complete a build that stopped partway; return the manifest.
 
     Complete tables (with the success marker) are left untouched; a table
     folder without the marker was partly written and is replaced as a whole;
-    missing tables are written. Rerunning on a complete root writes nothing.
+    missing tables are written, the fact first since the date dimension is
+    read from it. Rerunning on a complete root writes nothing.
     """
-    for spec in model.WAREHOUSE:
-        folder = table_folder(root, spec.name)
+    def store(name: str) -> None:
+        folder = table_folder(root, name)
         if storage.is_complete_table(spark, folder):
-            continue
+            return
         partial = storage.path_exists(spark, folder)
-        store_table(build_table(spark, source_dir, spec.name, stored_root=root), root, spec.name, overwrite=partial)
+        store_table(build_table(spark, source_dir, name, stored_root=root), root, name, overwrite=partial)
+
+    first, rest = model.WAREHOUSE[0], model.WAREHOUSE[1:]
+    store(first.name)
+    _run_all([lambda n=s.name: store(n) for s in rest], parallel_writes)
     return manifest(spark, root)
 
 

@@ -16,8 +16,13 @@ from starmart.sources.tables import read_table
 def test_build_refuses_existing_tables(spark, sf_small, workdir):
     manifest = warehouse.build_warehouse(spark, sf_small, workdir)
     assert_same_rows(manifest.collect(), duck(sf_small).execute(WAREHOUSE_ROW_COUNTS).fetchall(), "manifest")
-    with pytest.raises(AnalysisException):
+    before = storage.file_fingerprints(spark, workdir)
+    with pytest.raises(FileExistsError):
         warehouse.build_warehouse(spark, sf_small, workdir)
+    assert storage.file_fingerprints(spark, workdir) == before
+    # A single table also refuses an existing folder.
+    with pytest.raises(AnalysisException):
+        warehouse.store_table(warehouse.build_table(spark, sf_small, "dim_visa"), workdir, "dim_visa")
 
 
 def test_partitioned_fact_reads_back_in_defined_order(spark, sf_small, workdir):
