@@ -50,50 +50,53 @@ def stream_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> D
     )
 
 
-def _run(query) -> None:
+def _start(writer, processing_time: str | None, path: str | None = None):
+    """Start a stream: drain what has landed and stop, or keep running.
+
+    Without ``processing_time`` the query processes every file present at
+    start (in as many batches as the batch size needs) and this call waits
+    for it to finish; run it again, for example from a daily scheduler, to
+    load later files. With ``processing_time`` (such as ``"5 minutes"``) the
+    query keeps running and is returned to the caller.
+    """
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start(path) if path is not None else writer.start()
+    if processing_time:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def ingest_fact(spark: SparkSession, source: str, fact_path: str, checkpoint: str,
-                files_per_batch: int = 1) -> None:
-    """Append every delivered record that passes the fact filter to the fact.
-
-    Runs until all files present at start are processed, then stops; run it
-    again (on a schedule, or continuously with a processing-time trigger) to
-    pick up later deliveries.
-    """
+                files_per_batch: int = 1, processing_time: str | None = None):
+    """Append every delivered record that passes the fact filter to the fact."""
     records = stream_source(spark, source, files_per_batch)
     fact = model.build_fact(records)
-    query = (
+    writer = (
         fact.writeStream.format("parquet")
         .partitionBy(*model.FACT_PARTITIONS)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(fact_path)
     )
-    _run(query)
+    return _start(writer, processing_time, fact_path)
 
 
-def _upsert_counts(spark: SparkSession, counts: DataFrame, table_path: str, checkpoint: str,
-                   keys: list[str], grows: str) -> None:
+def _upsert_counts(counts: DataFrame, table_path: str, checkpoint: str, keys: list[str], grows: str,
+                   processing_time: str | None):
     """Keep running counts in the state store and upsert each batch's changes."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, batch, table_path, keys, lambda cols: [F.col(grows).alias("_rank")], buckets=8)
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _start(writer, processing_time)
 
 
 def port_daily_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int = 1, processing_time: str | None = None):
     """Running arrivals per (port, arrival day), late records included."""
     fact = model.build_fact(stream_source(spark, source, files_per_batch))
     counts = (
@@ -101,11 +104,11 @@ def port_daily_counts(spark: SparkSession, source: str, table_path: str, checkpo
         .groupBy("port_code", "arrvl_dt")
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )
-    _upsert_counts(spark, counts, table_path, checkpoint, ["port_code", "arrvl_dt"], "arrivals")
+    return _upsert_counts(counts, table_path, checkpoint, ["port_code", "arrvl_dt"], "arrivals", processing_time)
 
 
 def delivery_quality(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int = 1, processing_time: str | None = None):
     """Per delivery day: records received, records the fact rejects, late records."""
     records = stream_source(spark, source, files_per_batch)
     lag = F.datediff(yyyymmdd_to_date("dtadfile"), sas_days_to_date("arrdate"))
@@ -114,24 +117,19 @@ def delivery_quality(spark: SparkSession, source: str, table_path: str, checkpoi
         F.count_if(~model.accepted_condition()).alias("rejected"),
         F.count_if(lag > 30).alias("late_over_30"),
     )
-    _upsert_counts(spark, counts, table_path, checkpoint, ["dtadfile"], "records")
+    return _upsert_counts(counts, table_path, checkpoint, ["dtadfile"], "records", processing_time)
 
 
 def current_records(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                    files_per_batch: int = 1) -> None:
+                    files_per_batch: int = 1, processing_time: str | None = None):
     """Upsert each batch of delivered records into the current-records table."""
     records = stream_source(spark, source, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_current_records(batch.sparkSession, batch, table_path)
 
-    query = (
-        records.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _start(writer, processing_time)
 
 
 # --------------------------------------------------------------------------

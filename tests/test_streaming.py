@@ -88,3 +88,18 @@ def test_current_records_survive_restart(spark, sf_small, workdir, landing_pair)
     expected = duck(sf_small).execute(MERGE_ARRIVAL_CORRECTIONS).fetchall()
     cols = read_table(spark, sf_small, "arrivals").columns
     assert_same_rows(read_current(spark, table).select(*cols).collect(), expected, "current records")
+
+
+def test_running_ingest_picks_up_later_deliveries(spark, sf_small, workdir, landing_pair):
+    table, ck = f"{workdir}/table", f"{workdir}/checkpoint"
+    query = streaming.ingest_fact(spark, f"{landing_pair}/delivery*.parquet", table, ck, files_per_batch=2,
+                                  processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, sf_small, landing_pair, [2, 3])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = spark.read.schema(STORED_SCHEMAS["fact_immigration"]).parquet(table)
+    expected = duck(sf_small).execute(BUILD_FACT_IMMIGRATION).fetchall()
+    assert_same_rows(stored.select(*STORED_SCHEMAS["fact_immigration"].names).collect(), expected, "running")
