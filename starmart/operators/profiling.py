@@ -24,17 +24,29 @@ def profile_nulls(df: DataFrame, table_name: str, columns: list[str] | None = No
     is then turned into one row per column.
     """
     cols = list(columns or df.columns)
-    aggs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
-    wide = df.agg(F.count(F.lit(1)).alias("row_count"), *aggs)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(cols)
-    ])).alias("p")
-    return wide.select(pairs, "row_count").select(
-        F.lit(table_name).alias("table_name"),
-        F.col("p.column_name").alias("column_name"),
-        F.col("p.null_count").alias("null_count"),
-        F.col("row_count"),
-    )
+    return profile_nulls_of_views(df, [(table_name, None, {c: F.col(f"`{c}`") for c in cols})])
+
+
+def profile_nulls_of_views(df: DataFrame, views: list[tuple[str, Column | None, dict[str, Column]]]) -> DataFrame:
+    """NULL counts of several views of one table, from a single scan.
+
+    Each view is ``(table_name, row_condition, {column: expression})``: the
+    rows meeting the condition (all rows when it is None) and columns
+    computed from them, such as a typed table built from raw records. All
+    counts of all views come from one aggregation.
+    """
+    aggs, pairs = [], []
+    for v, (name, cond, exprs) in enumerate(views):
+        keep = F.lit(True) if cond is None else cond
+        aggs.append(F.count_if(keep).alias(f"r{v}"))
+        for i, (col_name, expr) in enumerate(exprs.items()):
+            aggs.append(F.count_if(keep & expr.isNull()).alias(f"n{v}_{i}"))
+            pairs.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(col_name).alias("column_name"),
+                F.col(f"n{v}_{i}").alias("null_count"), F.col(f"r{v}").alias("row_count"),
+            ))
+    wide = df.agg(*aggs)
+    return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
 
 
 def key_as_text(col: Column, data_type: T.DataType) -> Column:

@@ -180,9 +180,10 @@ def preview_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_arrival_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of every raw arrival column and every fact column, with row counts."""
     raw = arrivals(spark, source_dir)
-    return profiling.profile_nulls(raw, "arrivals").unionByName(
-        profiling.profile_nulls(model.build_fact(raw), "fact_immigration")
-    )
+    return profiling.profile_nulls_of_views(raw, [
+        ("arrivals", None, {c: F.col(c) for c in raw.columns}),
+        ("fact_immigration", model.accepted_condition(), model.fact_expressions()),
+    ])
 
 
 def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:

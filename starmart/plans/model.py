@@ -74,24 +74,29 @@ DEMOGRAPHICS_COLUMNS = (
 )
 
 
+def fact_expressions() -> dict:
+    """The fact's typed columns, by name, as expressions over raw arrival columns."""
+    return {
+        "year": to_int("i94yr"),
+        "month": to_int("i94mon"),
+        "ctry_of_res_code": to_int("i94res"),
+        "port_code": F.col("i94port"),
+        "mode_code": to_int("i94mode"),
+        "dest_state_code": F.col("i94addr"),
+        "age": to_int("i94bir"),
+        "visa_code": to_int("i94visa"),
+        "dob": to_int("biryear"),
+        "gender": F.col("gender"),
+        "airline": F.col("airline"),
+        "visa_type": F.col("visatype"),
+        "arrvl_dt": sas_days_to_date("arrdate"),
+        "depart_dt": sas_days_to_date("depdate"),
+    }
+
+
 def fact_projection() -> list:
-    """The fact's typed columns as expressions over raw arrival columns."""
-    return [
-        to_int("i94yr").alias("year"),
-        to_int("i94mon").alias("month"),
-        to_int("i94res").alias("ctry_of_res_code"),
-        F.col("i94port").alias("port_code"),
-        to_int("i94mode").alias("mode_code"),
-        F.col("i94addr").alias("dest_state_code"),
-        to_int("i94bir").alias("age"),
-        to_int("i94visa").alias("visa_code"),
-        to_int("biryear").alias("dob"),
-        F.col("gender"),
-        F.col("airline"),
-        F.col("visatype").alias("visa_type"),
-        sas_days_to_date("arrdate").alias("arrvl_dt"),
-        sas_days_to_date("depdate").alias("depart_dt"),
-    ]
+    """The fact's typed columns, in order, ready for ``select``."""
+    return [expr.alias(name) for name, expr in fact_expressions().items()]
 
 
 def accepted_condition():

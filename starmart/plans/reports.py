@@ -230,21 +230,23 @@ def peak_day_per_port(fact: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def port_month_over_month_change(fact: DataFrame) -> DataFrame:
-    """Arrivals per port and record month against the calendar month before."""
+    """Arrivals per port and record month against the calendar month before.
+
+    The previous row of a port (by month) counts only when it is exactly the
+    calendar month before; otherwise the port had no arrivals then. The
+    window holds one port's months, a number the calendar bounds.
+    """
     counts = (
         fact.where(F.col("port_code").isNotNull())
         .groupBy("port_code", "year", "month")
         .agg(_count())
         .withColumn("_ym", F.col("year") * 12 + F.col("month") - 1)
     )
-    prev = counts.select(
-        F.col("port_code").alias("_p"), (F.col("_ym") + 1).alias("_pym"), F.col("arrivals").alias("prev_arrivals")
-    )
-    joined = counts.join(
-        prev, (counts["port_code"] == prev["_p"]) & (counts["_ym"] == prev["_pym"]), "left"
-    ).withColumn("prev_arrivals", F.coalesce("prev_arrivals", F.lit(0)).cast("bigint"))
+    w = Window.partitionBy("port_code").orderBy("_ym")
+    prev = F.when(F.lag("_ym").over(w) == F.col("_ym") - 1, F.lag("arrivals").over(w)).otherwise(F.lit(0))
+    withprev = counts.withColumn("prev_arrivals", prev.cast("bigint"))
     change = F.col("arrivals") - F.col("prev_arrivals")
-    return joined.select(
+    return withprev.select(
         "port_code", "year", "month", "arrivals", "prev_arrivals",
         change.alias("change"),
         F.when(F.col("prev_arrivals") != 0, change / F.col("prev_arrivals")).alias("pct_change"),
