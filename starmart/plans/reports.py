@@ -393,9 +393,12 @@ def missing_arrival_days(fact: DataFrame) -> DataFrame:
     A day without a single arrival usually means a delivery is missing. The
     calendar between the first and last arrival date is generated from one
     row (its length is bounded by the date range, not by the data) and the
-    days present are removed with an anti join against the distinct dates.
+    days present are removed with an anti join against the distinct dates,
+    which are checkpointed once since both steps read them.
     """
-    days = daily_arrivals(fact).select("arrvl_dt")
+    from starmart.sources.storage import checkpoint_df
+
+    days = checkpoint_df(daily_arrivals(fact).select("arrvl_dt"))
     bounds = days.agg(F.min("arrvl_dt").alias("lo"), F.max("arrvl_dt").alias("hi")).where(F.col("lo").isNotNull())
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("arrvl_dt"))
     gaps = calendar.join(days, "arrvl_dt", "left_anti")
