@@ -87,3 +87,29 @@ def test_label_shared_by_codes_sorts_codes(spark):
     labels = spark.createDataFrame([("b", "X"), ("a", "X"), ("B", "X"), ("c", "Y")], "code string, label string")
     rows = codes.label_shared_by_codes(labels, "t", "code", "label").collect()
     assert [(r.label, r.code_count, r.codes) for r in rows] == [("X", 3, ["B", "a", "b"])]
+
+
+# A made-up catalog with one list inside a comment and a padded text code.
+SMALL_CATALOG = """/* ZONE - a comment that mentions 'quotes' and a value */
+value zones
+   1 =  'NORTH '
+   20 = 'INVALID: NOWHERE' ;
+value $docks
+   'A1 ' = 'KING''S QUAY, SA   '
+   '007'='EAST; WEST'
+;
+/* PURPOSE - listed only in a comment:
+   1 = Work
+   2 = Leisure
+*/
+"""
+
+
+def test_small_catalog_rows(spark):
+    cats = spark.createDataFrame([(9, "z.sas", dt.date(2016, 1, 1), SMALL_CATALOG)],
+                                 "doc_id bigint, file_name string, issued date, text string")
+    rows = sorted(tuple(r)[1:] for r in codes.extract_code_labels(cats).collect())
+    assert rows == sorted([
+        ("zones", "1", "NORTH"), ("zones", "20", "INVALID: NOWHERE"), ("docks", "A1", "KING'S QUAY, SA"),
+        ("docks", "007", "EAST; WEST"), ("purpose", "1", "Work"), ("purpose", "2", "Leisure"),
+    ])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starmart.functions import (
     calendar_columns,
     decimal_text_to_double,
@@ -102,3 +104,24 @@ def test_casts_agree_with_python_on_generated_values(spark):
         return v if -2**31 <= v < 2**31 else None
 
     assert got_text == [expected_text(t) for t in texts]
+
+
+# SAS day numbers and the calendar attributes of their dates:
+# (day number, date, year, month, ISO week, day of year, day of month, day of week, quarter).
+CALENDAR_CASES = [
+    (-1.0, "1959-12-31", 1959, 12, 53, 365, 31, 5, 4),
+    (-0.75, "1960-01-01", 1960, 1, 53, 1, 1, 6, 1),
+    (3653.0, "1970-01-01", 1970, 1, 1, 1, 1, 5, 1),
+    (20456.0, "2016-01-03", 2016, 1, 53, 3, 3, 1, 1),
+    (20513.0, "2016-02-29", 2016, 2, 9, 60, 29, 2, 1),
+    (20545.75, "2016-04-01", 2016, 4, 13, 92, 1, 6, 2),
+    (21549.0, "2018-12-31", 2018, 12, 1, 365, 31, 2, 4),
+]
+
+
+def test_sas_days_and_calendar_table(spark):
+    rows = [(c[0],) for c in CALENDAR_CASES] + [(None,), (float("nan"),), (3e9,)]
+    df = spark.createDataFrame(rows, "x double").select(sas_days_to_date("x").alias("d"))
+    got = df.select(F.col("d").cast("string"), *[c.alias(n) for n, c in calendar_columns("d").items()]).collect()
+    assert [tuple(r) for r in got[:len(CALENDAR_CASES)]] == [c[1:] for c in CALENDAR_CASES]
+    assert all(all(v is None for v in r) for r in got[len(CALENDAR_CASES):])

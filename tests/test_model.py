@@ -91,3 +91,11 @@ def test_missing_arrival_days_lists_only_inner_gaps(spark):
     fact = model.build_fact(spark.createDataFrame(rows, ARRIVAL_SCHEMA))
     got = sorted(r.missing_date.isoformat() for r in missing_arrival_days(fact).collect())
     assert got == ["2016-01-02", "2016-01-03", "2016-01-05"]
+
+
+def test_duplicate_keys_treat_null_as_a_value(spark):
+    from starmart.operators.profiling import duplicate_keys
+
+    df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "k int")
+    rows = [(r.key_value, r.occurrences) for r in duplicate_keys(df, "t", ["k"]).collect()]
+    assert len(rows) == 2 and set(rows) == {("1", 2), (None, 2)}
