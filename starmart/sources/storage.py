@@ -37,6 +37,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing file (not a folder)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """True when a table folder holds the marker of a finished write."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")

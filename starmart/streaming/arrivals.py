@@ -31,16 +31,18 @@ from starmart.plans.current_records import read_current, upsert, upsert_current_
 from starmart.sources import storage
 
 
-def stream_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """Stream the Parquet files landing under ``path``, oldest first.
 
-    ``path`` is a landing folder, or a single file (watched as a one-file
-    pattern, since the file source needs a folder or a pattern).
+    ``path`` is a landing folder, a pattern, or a single file (watched as a
+    one-file pattern, since the file source needs a folder or a pattern).
+    Without ``schema`` the schema is read from the files already landed;
+    pass it to start watching a folder that is still empty.
     """
-    schema = spark.read.parquet(path).schema
-    fs, p = storage._fs_path(spark, path)
+    if schema is None:
+        schema = spark.read.parquet(path).schema
     watched = path
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
+    if storage.is_file(spark, path):
         watched = path[:-1] + f"[{path[-1]}]"
     return (
         spark.readStream.schema(schema)
