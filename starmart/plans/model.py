@@ -43,6 +43,7 @@ from starmart.functions import (
     to_int,
     whole_number_text_to_int,
 )
+from starmart.operators.shaping import all_present, rejected, shape
 
 # Columns of the raw arrival records, in stored order.
 ARRIVAL_COLUMNS = (
@@ -101,12 +102,12 @@ def fact_projection() -> list:
 
 def accepted_condition():
     """Condition a raw record must meet to enter the fact."""
-    return F.col("i94addr").isNotNull() & F.col("gender").isNotNull()
+    return all_present(REQUIRED_FIELDS)
 
 
 def build_fact(arrivals: DataFrame) -> DataFrame:
     """Raw arrival records to the typed fact (filter, then one projection)."""
-    return arrivals.where(accepted_condition()).select(*fact_projection())
+    return shape(arrivals, fact_expressions(), REQUIRED_FIELDS)
 
 
 def reject_reason():
@@ -122,7 +123,7 @@ def reject_reason():
 
 def rejected_records(arrivals: DataFrame) -> DataFrame:
     """Raw records the fact build drops, all columns kept, with the reason."""
-    return arrivals.where(~accepted_condition()).withColumn("reject_reason", reject_reason())
+    return rejected(arrivals, REQUIRED_FIELDS, reject_reason())
 
 
 def build_dim_date(fact: DataFrame) -> DataFrame:
