@@ -99,3 +99,16 @@ def test_duplicate_keys_treat_null_as_a_value(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "k int")
     rows = [(r.key_value, r.occurrences) for r in duplicate_keys(df, "t", ["k"]).collect()]
     assert len(rows) == 2 and set(rows) == {("1", 2), (None, 2)}
+
+
+def test_shape_filters_required_fields_and_projects_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.shaping import rejected, shape
+
+    df = spark.createDataFrame([(1, "a", 2.9), (2, None, 1.0), (None, "", -1.5)], "k int, s string, x double")
+    out = shape(df, {"x_int": F.col("x").try_cast("int"), "s": F.col("s")}, required=["s"])
+    assert out.columns == ["x_int", "s"]
+    assert sorted(map(tuple, out.collect()), key=str) == [(-1, ""), (2, "a")]
+    bad = rejected(df, ["s"], F.lit("missing_s")).collect()
+    assert [(r.k, r.reject_reason) for r in bad] == [(2, "missing_s")]
