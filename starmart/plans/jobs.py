@@ -596,3 +596,8 @@ def visa_class_purpose_consistency(spark: SparkSession, source_dir: str) -> Data
 def missing_arrival_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days inside the fact's arrival range without any arrival (a sign of a missing delivery)."""
     return reports.missing_arrival_days(fact(spark, source_dir))
+
+
+def port_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Busiest port, carrier and destination state per month, with their share of the rows."""
+    return reports.port_skew_report(fact(spark, source_dir))

@@ -647,6 +647,22 @@ FROM span WHERE d NOT IN (SELECT arrvl_dt FROM days)
 """).replace("\n, days AS", ",\ndays AS")
 
 
+PORT_SKEW_REPORT = with_star("""
+, pairs AS (
+  SELECT year, month, 'port' AS dimension, port_code AS value FROM fact
+  UNION ALL SELECT year, month, 'airline', airline FROM fact
+  UNION ALL SELECT year, month, 'state', dest_state_code FROM fact),
+counts AS (SELECT year, month, dimension, value, count(*) AS rows FROM pairs GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(sum(rows) OVER (PARTITION BY year, month, dimension) AS BIGINT) AS month_rows,
+         row_number() OVER (PARTITION BY year, month, dimension ORDER BY rows DESC, value ASC NULLS FIRST) AS rk
+  FROM counts)
+SELECT year, month, dimension, value AS top_value, rows AS top_rows, month_rows,
+       rows / month_rows AS top_share
+FROM ranked WHERE rk = 1
+""").replace("\n, pairs AS", ",\npairs AS")
+
+
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
     "build_fact_immigration": BUILD_FACT_IMMIGRATION,
@@ -715,4 +731,5 @@ REFERENCE_SQL = {
     "visa_class_purpose_consistency": VISA_CLASS_PURPOSE_CONSISTENCY,
     "describe_warehouse_schema": DESCRIBE_WAREHOUSE_SCHEMA,
     "missing_arrival_days": MISSING_ARRIVAL_DAYS,
+    "port_skew_report": PORT_SKEW_REPORT,
 }

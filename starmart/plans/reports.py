@@ -405,3 +405,35 @@ def missing_arrival_days(fact: DataFrame) -> DataFrame:
     return gaps.select(
         F.col("arrvl_dt").alias("missing_date"), F.year("arrvl_dt").alias("year"), F.month("arrvl_dt").alias("month")
     )
+
+
+# Columns whose busiest value per month the skew report measures: (dimension, fact column).
+SKEW_DIMENSIONS = (("port", "port_code"), ("airline", "airline"), ("state", "dest_state_code"))
+
+
+def port_skew_report(fact: DataFrame) -> DataFrame:
+    """Per record month and dimension: the busiest value and its share of the rows.
+
+    Loaders size partitions and salting from it: a value holding a large
+    share of a month lands in one task wherever that value is a key. Each
+    fact row is expanded into its (dimension, value) pairs and counted in
+    one aggregation; the ranking window then holds one month's values of
+    one dimension, a number the code lists bound. NULL values count as a
+    value; ties go to the smaller value.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value")) for d, c in SKEW_DIMENSIONS
+    ])).alias("p")
+    counts = (
+        fact.select("year", "month", pairs)
+        .groupBy("year", "month", F.col("p.dimension").alias("dimension"), F.col("p.value").alias("value"))
+        .agg(_count("rows"))
+    )
+    w = Window.partitionBy("year", "month", "dimension")
+    ranked = counts.withColumn("_total", F.sum("rows").over(w)).withColumn(
+        "_rank", F.row_number().over(w.orderBy(F.col("rows").desc(), F.col("value").asc_nulls_first()))
+    )
+    return ranked.where(F.col("_rank") == 1).select(
+        "year", "month", "dimension", F.col("value").alias("top_value"), F.col("rows").alias("top_rows"),
+        F.col("_total").alias("month_rows"), (F.col("rows") / F.col("_total")).alias("top_share"),
+    )
