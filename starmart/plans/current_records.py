@@ -19,6 +19,13 @@ shuffle is balanced even when one key held a third of the input.
 The winner of a key is the row with the greatest ranking, so applying the
 same rows again, or in another order or batch split, cannot change the
 table: an older version never replaces a newer one.
+
+Replacing a bucket is two file-system steps (remove the old folder, move
+the new one in). So that a job stopped between them loses nothing, each
+upsert records its staging folder in ``_swaps/<run>.pending`` before the
+swap and writes ``_swaps/<run>.done`` after it. The next upsert first
+replays every swap that has no done marker. Replaying is safe because a
+staging folder holds the complete merged buckets.
 """
 
 from __future__ import annotations
@@ -32,6 +39,8 @@ from starmart.operators.latest import arrival_version_rank, latest_per_key
 from starmart.sources import storage
 
 BUCKET_COLUMN = "_bucket"
+# Folder inside a stored table that logs bucket swaps (hidden from readers).
+SWAP_LOG = "_swaps"
 DEFAULT_BUCKETS = 64
 
 
@@ -73,6 +82,7 @@ def upsert(
         storage.write_parquet(_by_bucket(winners, buckets), path, [BUCKET_COLUMN])
         return
     staged_new = storage.checkpoint_df(winners)
+    replay_unfinished_swaps(spark, path, staged_new.schema, cols)
     touched = sorted(r[0] for r in staged_new.select(BUCKET_COLUMN).distinct().collect())
     if not touched:
         return
@@ -81,8 +91,38 @@ def upsert(
     staging = storage.new_run_folder(spark, "upsert-staging")
     storage.write_parquet(_by_bucket(merged.withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets)), buckets), staging,
                           [BUCKET_COLUMN])
-    staged = spark.read.schema(staged_new.schema).parquet(staging).select(*cols, BUCKET_COLUMN)
+    swap_bucket_files(spark, path, staging, staged_new.schema, cols)
+
+
+def _swap_log(path: str) -> str:
+    return f"{path.rstrip('/')}/{SWAP_LOG}"
+
+
+def swap_bucket_files(spark: SparkSession, path: str, staging: str, schema, cols: list[str]) -> None:
+    """Replace the buckets held in ``staging``, logging the swap around it."""
+    run = staging.rstrip("/").rsplit("/", 1)[-1]
+    log = _swap_log(path)
+    storage.write_text(spark, f"{log}/{run}.pending", staging)
+    staged = spark.read.schema(schema).parquet(staging).select(*cols, BUCKET_COLUMN)
     storage.replace_partitions(staged, path, [BUCKET_COLUMN])
+    storage.write_text(spark, f"{log}/{run}.done", staging)
+
+
+def replay_unfinished_swaps(spark: SparkSession, path: str, schema, cols: list[str]) -> list[str]:
+    """Finish swaps a stopped upsert began; returns the staging folders replayed."""
+    log = _swap_log(path)
+    names = storage.list_names(spark, log)
+    done = {n[: -len(".done")] for n in names if n.endswith(".done")}
+    replayed = []
+    for name in names:
+        if not name.endswith(".pending") or name[: -len(".pending")] in done:
+            continue
+        staging = storage.read_text(spark, f"{log}/{name}")
+        staged = spark.read.schema(schema).parquet(staging).select(*cols, BUCKET_COLUMN)
+        storage.replace_partitions(staged, path, [BUCKET_COLUMN])
+        storage.write_text(spark, f"{log}/{name[: -len('.pending')]}.done", staging)
+        replayed.append(staging)
+    return replayed
 
 
 def upsert_current_records(spark: SparkSession, arrivals: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:

@@ -85,6 +85,35 @@ def file_fingerprints(spark: SparkSession, path: str) -> dict[str, tuple[int, in
     return out
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it already exists (never overwrites)."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by ``write_text``."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
 # --------------------------------------------------------------------------
 # Work folders.
 # --------------------------------------------------------------------------

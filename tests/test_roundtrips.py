@@ -79,3 +79,31 @@ def test_upserts_in_any_order_and_repeated(spark, sf_small, workdir):
         for i in order:
             upsert_current_records(spark, batches[i], path, buckets=8)
         assert_same_rows(read_current(spark, path).select(*raw.columns).collect(), expected, label)
+
+
+def test_upsert_finishes_a_swap_left_unfinished(spark, sf_small, workdir):
+    from starmart.plans import current_records as cr
+    from starmart.sources import storage
+
+    raw = read_table(spark, sf_small, "arrivals")
+    parts = raw.withColumn("_p", F.pmod(F.xxhash64("cicid", "dtadfile", "i94addr"), F.lit(3)))
+    batches = [parts.where(F.col("_p") == i).drop("_p") for i in range(3)]
+    path = f"{workdir}/current"
+    upsert_current_records(spark, batches[0], path, buckets=8)
+
+    # An upsert of the second batch that stopped after staging its merged
+    # buckets and logging the swap, before replacing anything.
+    cols = raw.columns
+    rank = cr.arrival_version_rank
+    old = read_current(spark, path).select(*cols)
+    merged = cr._reduce(old.unionByName(batches[1]), ["cicid"], rank)
+    staging = storage.new_run_folder(spark, "upsert-staging")
+    storage.write_parquet(merged.withColumn(cr.BUCKET_COLUMN, cr._bucket_of(["cicid"], 8)), staging,
+                          [cr.BUCKET_COLUMN])
+    run = staging.rsplit("/", 1)[-1]
+    storage.write_text(spark, f"{path}/{cr.SWAP_LOG}/{run}.pending", staging)
+
+    upsert_current_records(spark, batches[2], path, buckets=8)
+    expected = current_arrival_records(raw).collect()
+    assert_same_rows(read_current(spark, path).select(*cols).collect(), expected, "after replay")
+    assert f"{run}.done" in storage.list_names(spark, f"{path}/{cr.SWAP_LOG}")
