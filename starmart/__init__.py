@@ -9,12 +9,15 @@ Layout:
 * ``functions``  - column expressions: safe casts, day-number dates, calendars.
 * ``sources``    - readers and writers: raw tables, delimited text, Parquet
   sinks that refuse to overwrite, partition replacement, run folders.
-* ``operators``  - generic DataFrame -> DataFrame operators: profiling,
-  checks, latest-version merges, lookup joins, code lists, sampling.
+* ``operators``  - generic DataFrame -> DataFrame operators: declared
+  shaping of typed tables, profiling, latest-version merges, lookup joins,
+  code lists, sampling.
 * ``plans``      - the arrival warehouse model (fact and dimensions), its
   build runner and the analyst reports, one job per report.
 * ``streaming``  - Structured Streaming jobs that keep the fact and its
   summaries current as deliveries arrive.
+
+Run a job from the command line with ``python -m starmart JOB SOURCE_DIR``.
 """
 
 __version__ = "0.1.0"
