@@ -601,3 +601,10 @@ def missing_arrival_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def port_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Busiest port, carrier and destination state per month, with their share of the rows."""
     return reports.port_skew_report(fact(spark, source_dir))
+
+
+def stay_outliers_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per admission class, departures before arrival or over a year past the admitted-until date."""
+    from starmart.plans.validation import stay_outliers_by_visa_type as outliers
+
+    return outliers(arrivals(spark, source_dir))

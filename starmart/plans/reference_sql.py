@@ -663,6 +663,17 @@ FROM ranked WHERE rk = 1
 """).replace("\n, pairs AS", ",\npairs AS")
 
 
+STAY_OUTLIERS_BY_VISA_TYPE = f"""
+SELECT visatype, count(*) AS records,
+       count(*) FILTER (WHERE a IS NOT NULL AND d IS NOT NULL) AS dated,
+       count(*) FILTER (WHERE a IS NOT NULL AND d IS NOT NULL AND d < a) AS departed_before_arrival,
+       count(*) FILTER (WHERE d IS NOT NULL AND u IS NOT NULL) AS checkable,
+       count(*) FILTER (WHERE d IS NOT NULL AND u IS NOT NULL AND d - u > 365) AS over_a_year_late
+FROM (SELECT visatype, {_sas('arrdate')} AS a, {_sas('depdate')} AS d, {_mdy('dtaddto')} AS u FROM arrivals)
+GROUP BY visatype
+"""
+
+
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
     "build_fact_immigration": BUILD_FACT_IMMIGRATION,
@@ -732,4 +743,5 @@ REFERENCE_SQL = {
     "describe_warehouse_schema": DESCRIBE_WAREHOUSE_SCHEMA,
     "missing_arrival_days": MISSING_ARRIVAL_DAYS,
     "port_skew_report": PORT_SKEW_REPORT,
+    "stay_outliers_by_visa_type": STAY_OUTLIERS_BY_VISA_TYPE,
 }

@@ -66,3 +66,25 @@ def visa_class_purpose_consistency(arrivals: DataFrame) -> DataFrame:
         F.count_if(F.col("expected").isNotNull() & ~F.col("purpose").eqNullSafe(F.col("expected")))
         .alias("mismatched"),
     )
+
+
+def stay_outliers_by_visa_type(arrivals: DataFrame) -> DataFrame:
+    """Per admission class: departures before arrival, or over a year past the admitted-until date.
+
+    Both usually mean a mistyped date. ``dated`` counts records with both an
+    arrival and a departure date; ``checkable`` those that also have a
+    readable admitted-until date (not ``D/S``). One aggregation.
+    """
+    from starmart.functions import mmddyyyy_to_date, sas_days_to_date
+
+    arrive, depart = sas_days_to_date("arrdate"), sas_days_to_date("depdate")
+    until = mmddyyyy_to_date("dtaddto")
+    dated = arrive.isNotNull() & depart.isNotNull()
+    checkable = depart.isNotNull() & until.isNotNull()
+    return arrivals.groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(dated).alias("dated"),
+        F.count_if(dated & (depart < arrive)).alias("departed_before_arrival"),
+        F.count_if(checkable).alias("checkable"),
+        F.count_if(checkable & (F.datediff(depart, until) > 365)).alias("over_a_year_late"),
+    )
