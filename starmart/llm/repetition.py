@@ -8,6 +8,7 @@ rules limit the share of words those passages cover and the longest of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -113,40 +114,60 @@ def _measure(part: Texts, min_repeat: int) -> list[np.ndarray]:
     return [n_words, word_chars, part.sums(_SYMBOLS[part.data]), n_dup_lines, n_repeat, in_repeat, longest]
 
 
-def quality_rules(
-    docs: DataFrame,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-    min_repeat: int = 8,
-    max_covered: float = 0.3,
-    max_longest: float = 0.2,
-) -> DataFrame:
-    """Measure every document and decide whether it is kept.
+@dataclass(frozen=True)
+class Rules:
+    """Limits of the quality rules.
 
     A text fails the base rules with fewer than ``min_words`` words, or when
     over ``max_repeat_percent`` of its words lie in three-word windows that
     recur in it. Others are kept unless repeated passages of ``min_repeat``
     words or more cover over ``max_covered`` of the words, or the longest one
-    over ``max_longest`` of them.
+    over ``max_longest`` of them. A null or blank text has no words and is
+    rejected.
+    """
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
-    or blank text has no words and is rejected. Each row is judged alone, so
-    repeated rows and repeated or null ids each keep a row of their own.
+    min_words: int = 50
+    max_repeat_percent: int = 50
+    min_repeat: int = 8
+    max_covered: float = 0.3
+    max_longest: float = 0.2
+
+    def judge(self, column: pa.Array) -> list[np.ndarray]:
+        """The measures and the verdict for each text, in the order of ``SCHEMA``."""
+        parts = [_measure(part, self.min_repeat) for part in texts(column)]
+        if not parts:
+            return [np.empty(0, kind) for kind in [*["i8"] * 5, "?", "f8", "i8", "?"]]
+        words, chars, symbols, lines, again, covered, longest = map(np.concatenate, zip(*parts))
+        failed = (words < self.min_words) | (100 * again > self.max_repeat_percent * words)
+        share = covered / np.maximum(words, 1)
+        kept = ~failed & (share <= self.max_covered) & (longest <= self.max_longest * words)
+        return [words, chars, symbols, lines, again, failed, share, longest, kept]
+
+
+def quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Measure every document and say whether it is kept.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each row
+    is judged alone, so repeated rows and repeated or null ids each keep a row
+    of their own.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_measure(part, min_repeat) for part in texts(batch.column(1))]
-            if not parts:
-                continue
-            words, chars, symbols, lines, again, covered, longest = map(np.concatenate, zip(*parts))
-            failed = (words < min_words) | (100 * again > max_repeat_percent * words)
-            share = covered / np.maximum(words, 1)
-            kept = ~failed & (share <= max_covered) & (longest <= max_longest * words)
-            columns = [words, chars, symbols, lines, again, failed, share, longest, kept]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns)],
+                [batch.column(0), *map(pa.array, rules.judge(batch.column(1)))],
                 names=[field.split()[0] for field in SCHEMA.split(", ")],
             )
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(measure, SCHEMA)
+
+
+def keep_good_texts(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows of ``docs`` whose text passes the rules, with all their columns."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(rules.judge(batch.column(at))[-1]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from starmart.llm.repetition import quality_rules
+from starmart.llm.repetition import keep_good_texts, quality_rules
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -72,8 +72,10 @@ def test_verdicts(spark):
     docs = spark.createDataFrame([(1, clean), (2, quoted), (3, doubled), (3, doubled)], "doc_id long, text string")
     got = sorted((r.doc_id, r.kept) for r in quality_rules(docs).collect())
     assert got == [(1, True), (2, True), (3, False), (3, False)]
+    assert sorted(keep_good_texts(docs).collect()) == [(1, clean), (2, quoted)]
 
 
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "kept string, text string, n_words string, doc_id int")
     assert quality_rules(docs).collect() == []
+    assert keep_good_texts(docs).collect() == []
