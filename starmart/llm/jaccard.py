@@ -24,6 +24,9 @@ from starmart.sources.storage import checkpoint_df
 #: Shingles and documents in one block of a comparison; they bound a task's memory.
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 1_000
+#: Bits of the filter that picks documents for the second reading, whatever their number. A few
+#: documents too many may pass; they cost time only.
+SLOTS, SLOTS_A_ROW = 1 << 24, 1 << 15
 #: A shingle in at least so many documents of a block is compared by matrix product.
 DENSE = 12
 
@@ -67,41 +70,61 @@ def _set_ids(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(np.diff(total[offsets])).view(np.int64)
 
 
-def _signatures(size: int, region: float):
-    """Per document: the set's id and size, and its shingles below a fixed hash value."""
-    limit = np.uint64(int(min(region, 1.0) * (2**64 - 1)))
+def _texts_to_sets(size: int, build):
+    """Run ``build`` on the sets of each slice of texts; it gets the batch rows too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch.column(1), 1 << 20):
-                keys, offsets = shingle_sets(part, size)
-                low = np.concatenate(([0], np.cumsum(keys <= limit)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(part.first, len(part)),
-                        pa.array(np.diff(offsets)),
-                        pa.array(_set_ids(keys, offsets)),
-                        _list(keys[keys <= limit], low[offsets]),
-                    ],
-                    names=["doc_id", "n", "set_id", "low"],
-                )
+                yield build(batch.slice(part.first, len(part)), *shingle_sets(part, size))
 
     return run
 
 
-def _full_sets(size: int):
-    """Whole sets of the documents asked for; a row whose text has another set is left out."""
+def _marks(rows: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    columns = [rows.column(0), pa.array(np.diff(offsets)), pa.array(_set_ids(keys, offsets))]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "set_id"])
+
+
+def _leading(limit: int):
+    """The shingles with a hash up to ``limit``, one row each."""
+
+    def build(rows: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        low = keys <= np.uint64(limit)
+        ids = np.repeat(_set_ids(keys, offsets), np.diff(offsets))
+        return pa.RecordBatch.from_arrays([pa.array(keys[low].view(np.int64)), pa.array(ids[low])], ["shingle", "set_id"])
+
+    return build
+
+
+def _whole_sets(limit: int, percent: int):
+    """Whole sets, and how many of their first shingles can be in the prefix."""
+
+    def build(rows: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        n = np.diff(offsets)
+        low = np.diff(np.concatenate(([0], np.cumsum(keys <= np.uint64(limit))))[offsets])
+        lead = np.maximum(low, n + (-n * percent) // 100 + 1)
+        columns = [pa.array(_set_ids(keys, offsets)), pa.array(n), pa.array(lead), _list(keys, offsets)]
+        return pa.RecordBatch.from_arrays(columns, ["set_id", "n", "lead", "shingles"]).filter(pa.array(n > 0))
+
+    return build
+
+
+def _only(marked: dict[int, bytes], build):
+    """Drop the rows whose ``slot`` is not marked before their texts are read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in texts(batch.column(1), 1 << 20):
-                keys, offsets = shingle_sets(part, size)
-                wanted = batch.column(0).slice(part.first, len(part))
-                found = pa.array(_set_ids(keys, offsets))
-                out = pa.RecordBatch.from_arrays(
-                    [found, pa.array(np.diff(offsets)), _list(keys, offsets)], names=["set_id", "n", "shingles"]
-                )
-                yield out.filter(pa.compute.equal(found, wanted))
+        bits = np.zeros((SLOTS // SLOTS_A_ROW, SLOTS_A_ROW // 8), np.uint8)
+        for row, content in marked.items():
+            bits[row] = np.frombuffer(content, np.uint8)
+        bits = bits.ravel()
+
+        def chosen() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slot = batch.column(2).to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))
+
+        yield from build(chosen())
 
     return run
 
@@ -178,17 +201,21 @@ def _links(percent: int):
     return run
 
 
-def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all similar sets; ``sets`` has set_id, n and shingles."""
-    counted = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
-    shared = counted.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    of_set = Window.partitionBy("set_id")
-    # Unique shingles come first in the order; a prefix holds what of its length they leave.
+def _similar_sets(sets: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar sets.
+
+    Shingles are ordered by hash up to ``limit`` or beyond it, then by how many
+    sets hold them, then by hash. Those beyond count as equally frequent.
+    """
+    first = sets.select("set_id", "n", F.explode(F.slice("shingles", 1, F.col("lead").cast("int"))).alias("shingle"))
+    held = first.groupBy("shingle").agg(F.count("*").alias("held"))
+    beyond = ~F.col("shingle").between(0, limit)
+    order = Window.partitionBy("set_id").orderBy(
+        beyond, F.when(beyond, 0).otherwise(F.col("held")), F.col("shingle").bitwiseXOR(F.lit(-(2**63)))
+    )
     prefix = (
-        counted.join(shared, "shingle")
-        .withColumn("place", F.row_number().over(of_set.orderBy("held", "shingle")))
-        .withColumn("unique", F.col("n") - F.count("*").over(of_set))
-        .where(f"unique + place <= n - ceil(n * {percent} / 100) + 1")
+        first.join(held, "shingle").withColumn("place", F.row_number().over(order))
+        .where(f"place <= n - ceil(n * {percent} / 100) + 1 and held > 1")
     )
     groups = (
         prefix.groupBy("set_id", "n")
@@ -244,30 +271,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Columns besides ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    # Enough shingles below a common hash value to fill a prefix with unique ones.
-    region = 2 * (1 - percent / 100) + 0.02
-    marked = checkpoint_df(
-        docs.mapInArrow(_signatures(size, region), "doc_id long, n long, set_id long, low array<long>")
-    )
-    sets = marked.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    # Enough shingles below one hash value to fill a prefix with unique ones.
+    limit = int(min(1.075 - percent / 100, 0.49) * 2**64)
     unique = (
-        marked.select("set_id", F.explode("low").alias("shingle"))
+        docs.mapInArrow(_texts_to_sets(size, _leading(limit)), "shingle long, set_id long")
         .groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("most"))
         .where("set_id = most").groupBy("set_id").agg(F.count("*").alias("unique"))
     )
+    marked = checkpoint_df(docs.mapInArrow(_texts_to_sets(size, _marks), "doc_id long, n long, set_id long"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
     open_sets = (
-        sets.join(unique, "set_id", "left")
-        .where(f"coalesce(unique, 0) < n - ceil(n * {percent} / 100) + 1")
-        .select(F.col("set_id").alias("wanted"), F.col("doc_id").alias("id"))
+        marked.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
+        .join(unique, "set_id", "left").where(f"coalesce(unique, 0) < n - ceil(n * {percent} / 100) + 1")
+        .select(slot.alias("slot"))
+        .groupBy(F.expr(f"slot div {SLOTS_A_ROW}").alias("row"))
+        .agg(F.bitmap_construct_agg(F.expr(f"slot % {SLOTS_A_ROW}")).alias("bits"))
     )
+    chosen = {r["row"]: bytes(r["bits"]) for r in open_sets.collect()}
+    read = _texts_to_sets(size, _whole_sets(limit, percent))
     whole = checkpoint_df(
-        docs.join(open_sets.hint("shuffle_hash"), F.expr("doc_id <=> id")).select("wanted", "text")
-        .mapInArrow(_full_sets(size), "set_id long, n long, shingles array<long>")
+        docs.withColumn("slot", slot)
+        .mapInArrow(_only(chosen, read), "set_id long, n long, lead long, shingles array<long>")
         .dropDuplicates(["set_id"])
     )
-    roots = connected_components(_similar_sets(whole, percent))
+    roots = connected_components(_similar_sets(whole, percent, limit))
     named = checkpoint_df(
-        marked.select("doc_id", "n", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
+        marked.join(roots, F.col("set_id") == F.col("node"), "left")
         .select("doc_id", "n", F.coalesce("root", "set_id").alias("root"))
     )
     least = (
