@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.groups import runs
 from starmart.llm.text import Texts, mix, texts, windows
 from starmart.sources.storage import checkpoint_df
 
@@ -129,29 +130,6 @@ def _only(marked: dict[int, bytes], build):
     return run
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Rows with equal values in the first ``keys`` columns, from sorted batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)]
-        change = np.zeros(batch.num_rows - 1, bool)
-        for values in columns:
-            change |= values[1:] != values[:-1]
-        cuts = [0, *(np.flatnonzero(change) + 1), batch.num_rows]
-        for lo, hi in zip(cuts[:-1], cuts[1:]):
-            key = tuple(values[lo] for values in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(lo, hi - lo))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def common_counts(holder: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
     """How many keys each two of ``n`` sets share; ``holder`` names the set of each key."""
     order = np.argsort(keys, kind="stable")

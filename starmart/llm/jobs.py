@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from starmart.llm.encoding import encode_texts
 from starmart.llm.jaccard import near_duplicates
+from starmart.llm.language import fold, identify_languages, learn_references
 from starmart.llm.mixing import mix
+from starmart.llm.nearest import top_matches
+from starmart.llm.recurrent import score_documents
 from starmart.llm.repetition import quality_rules
 from starmart.llm.secrets import secret_report
 from starmart.sources.tables import read_parquet
@@ -23,6 +26,25 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{sf_dir}/{name}.parquet")
 
 
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of them is held out of the training."""
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
+    scores = score_documents(_table(spark, sf_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out of the training."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    return identify_languages(docs, learn_references(docs.where(~held_out))).withColumn("held_out", held_out)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best matches for every twentieth vector, searched among all vectors."""
+    return top_matches(_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, by component."""
     return near_duplicates(_table(spark, sf_dir, "documents"), size=3, percent=90)
