@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.chat import format_conversations
 from starmart.llm.encoding import encode_texts
 from starmart.llm.jaccard import near_duplicates
 from starmart.llm.language import fold, identify_languages, learn_references
 from starmart.llm.mixing import mix
 from starmart.llm.nearest import top_matches
+from starmart.llm.personal import find_personal_data
 from starmart.llm.recurrent import score_documents
 from starmart.llm.repetition import quality_rules
 from starmart.llm.secrets import secret_report
@@ -45,6 +47,16 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_matches(_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", k=20)
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    return find_personal_data(_table(spark, sf_dir, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation with its roles in legal order, rendered turn by turn."""
+    return format_conversations(_table(spark, sf_dir, "conversations"))
+
+
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, by component."""
     return near_duplicates(_table(spark, sf_dir, "documents"), size=3, percent=90)

@@ -200,6 +200,23 @@ class GatedModel:
         return out
 
 
+def _frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The end and up to ``HELD_WORDS`` words with the highest counts, largest first.
+
+    A histogram of the counts gives the lowest count to take, so no more than
+    that many words ever reach the driver.
+    """
+    level = F.floor(8 * F.log2("count"))
+    least, n = 10_000, 1
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        n += r["n"]
+        if n > HELD_WORDS:
+            break
+        least = r["level"]
+    rows = counts.where((level >= least) | (F.col("word") == F.lit(END))).collect()
+    return sorted(((bytes(r["word"]), r["count"]) for r in rows), key=lambda x: (-x[1], x[0]))
+
+
 def _rest_class(word: bytes) -> int:
     return CLASSES * PER_CLASS + zlib.crc32(word[:2]) % REST_CLASSES
 
@@ -260,7 +277,7 @@ def score_documents(docs: DataFrame, training: Column, sample_documents: int = 1
     learn = docs.where("training")
     counts = checkpoint_df(count_words(learn))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    held = [(bytes(r["word"]), r["count"]) for r in counts.orderBy(F.desc("count"), "word").limit(HELD_WORDS).collect()]
+    held = _frequent_words(counts)
     ends = dict(held).get(END, 0)
     own = CLASSES * PER_CLASS
     frequent = [(END, ends), *(x for x in held if x[0] != END)][:own]
