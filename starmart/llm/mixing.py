@@ -74,7 +74,7 @@ def mix(
     docs: DataFrame,
     topic: Column | None = None,
     targets: dict[str, dict[str, float]] | None = None,
-    power: float = 0.7,
+    power: float = 0.85,
     most: float = 0.5,
     least_share: float = 0.02,
     seed: int = 17,
