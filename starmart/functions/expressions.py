@@ -22,6 +22,7 @@ SAS_EPOCH = _dt.date(1960, 1, 1)
 _EDGE_SPACE = r"^\s+|\s+$"
 # A whole number: optional sign, then digits only.
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def col_of(c: str | Column) -> Column:
@@ -55,9 +56,11 @@ def decimal_text_to_double(c: str | Column) -> Column:
     """Numeric text (padding allowed) to double; empty or unreadable text NULL.
 
     Thousands separators make a value unreadable on purpose: ``12,345`` is
-    ambiguous across locales, so it is reported rather than guessed.
+    ambiguous across locales, so it is reported rather than guessed. Neither
+    are number suffixes (``12D``), hexadecimal forms, ``NaN`` or ``Infinity``.
     """
-    return strip_space(c).try_cast("double")
+    s = strip_space(c)
+    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
 
 
 def sas_days_to_date(c: str | Column) -> Column:

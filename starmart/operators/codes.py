@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions import label_status, strip_space
 
-# A /* ... */ comment, across lines.
-_COMMENT = r"(?s)/\*.*?\*/"
 # A quoted text: single quotes, '' standing for one quote inside.
 _QUOTED = r"'(?:[^']|'')*+'"
+# A quoted text, or a /* ... */ comment across lines. Whichever begins first
+# wins, so a comment sign inside quotes is text and a quote in a comment is not.
+_QUOTED_OR_COMMENT = r"(?s)(" + _QUOTED + r")|(/\*.*?\*/)"
 # A value block: name, then quoted texts or other characters up to a ';'
 # that is not inside quotes.
 _BLOCK = r"(?i)\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)((?:" + _QUOTED + r"|[^';])*+);"
@@ -25,7 +26,7 @@ _BLOCK = r"(?i)\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)((?:" + _QUOTED + r"|[^';])*
 _ENTRY = r"([0-9]+|" + _QUOTED + r")\s*=\s*(" + _QUOTED + r")"
 # A comment's first word (the list name) and its 'digits = text' lines.
 _COMMENT_NAME = r"(?s)^/\*\s*(\$?[A-Za-z_][A-Za-z0-9_]*)"
-_COMMENT_ENTRY = r"(?m)^[ \t]*([0-9]+)[ \t]*=[ \t]*(.*?)[ \t]*$"
+_COMMENT_ENTRY = r"(?m)^[ \t]*([0-9]+)[ \t]*=[ \t]*(.*?)[ \t]*(?:\*/)?$"
 
 
 def _trim_blanks(c):
@@ -37,7 +38,7 @@ def extract_code_labels(catalogs: DataFrame) -> DataFrame:
     docs = catalogs.select("doc_id", "text")
 
     # Value blocks, read after removing comments.
-    plain = docs.select("doc_id", F.regexp_replace("text", _COMMENT, " ").alias("t"))
+    plain = docs.select("doc_id", F.regexp_replace("text", _QUOTED_OR_COMMENT, "$1 ").alias("t"))
     blocks = plain.select(
         "doc_id",
         F.explode(F.arrays_zip(
@@ -59,7 +60,7 @@ def extract_code_labels(catalogs: DataFrame) -> DataFrame:
 
     # Lists given only inside a comment.
     comments = docs.select(
-        "doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"(?s)(/\*.*?\*/)"), 1)).alias("c")
+        "doc_id", F.explode(F.regexp_extract_all("text", F.lit(_QUOTED_OR_COMMENT), 2)).alias("c")
     )
     comment_entries = comments.select(
         "doc_id",

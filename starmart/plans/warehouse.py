@@ -118,7 +118,7 @@ def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, re
 def manifest(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """``(table_name, row_count)`` of stored tables, read back in one job."""
     parts = [
-        spark.read.parquet(table_folder(root, n)).agg(F.count(F.lit(1)).alias("row_count"))
+        read_stored(spark, root, n).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
         for n in (names or [s.name for s in model.WAREHOUSE])
     ]
@@ -198,24 +198,34 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str, root: str, para
     return manifest(spark, root)
 
 
-def refresh_fact_months(spark: SparkSession, delivery: DataFrame, all_arrivals: DataFrame, root: str) -> list[tuple[int, int]]:
+def refresh_fact_months(
+    spark: SparkSession, delivery: DataFrame, all_arrivals: DataFrame, root: str
+) -> list[tuple[int | None, int | None]]:
     """Load a delivery by rebuilding only the fact months it touches.
 
     The months are the (year, month) pairs of the delivery's records (a tiny
-    distinct set, bounded by the calendar). Each touched month is rebuilt
-    from every arrival record of that month and its partition is replaced
-    with dynamic partition overwrite; other partitions keep their files.
-    The date dimension is then rebuilt from the stored fact. Applying the
+    distinct set, bounded by the calendar). A year or month that cannot be read
+    is NULL and a partition of its own, as in the full build. Each touched month
+    is rebuilt from every arrival record of that month and its partition is
+    replaced with dynamic partition overwrite; other partitions keep their
+    files. The date dimension is then rebuilt from the stored fact. Applying the
     same delivery again produces the same table.
     """
-    month_key = to_int("i94yr") * 100 + to_int("i94mon")
-    keys = sorted(r[0] for r in delivery.select(month_key.alias("k")).distinct().collect() if r[0] is not None)
-    if not keys:
+    year, month = to_int("i94yr"), to_int("i94mon")
+    months = [tuple(r) for r in delivery.select(year, month).distinct().collect()]
+    if not months:
         return []
-    rebuilt = model.build_fact(all_arrivals.where(month_key.isin(keys)))
+    touched = F.lit(False)
+    for y, m in months:
+        touched = touched | (year.eqNullSafe(F.lit(y)) & month.eqNullSafe(F.lit(m)))
+    # Ranges on the stored numbers reach the scan; the exact condition follows.
+    for name, values in (("i94yr", [y for y, _ in months]), ("i94mon", [m for _, m in months])):
+        if None not in values:
+            touched = touched & (F.col(name) > float(min(values) - 1)) & (F.col(name) < float(max(values) + 1))
+    rebuilt = model.build_fact(all_arrivals.where(touched))
     storage.replace_partitions(rebuilt, table_folder(root, "fact_immigration"), model.FACT_PARTITIONS)
     rebuild_dim_date(spark, root)
-    return [(k // 100, k % 100) for k in keys]
+    return sorted(months, key=lambda k: tuple(-1 if v is None else v for v in k))
 
 
 def rebuild_dim_date(spark: SparkSession, root: str) -> None:

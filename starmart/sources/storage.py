@@ -58,11 +58,13 @@ def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     if not fs.exists(p):
         return []
     out = []
+    # Hidden names count below the table only, not in the folders above it.
+    above = len(str(fs.makeQualified(p).toUri().getPath()))
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
         name = st.getPath().getName()
-        rel = str(st.getPath().toUri().getPath())
+        rel = str(st.getPath().toUri().getPath())[above:]
         if name.startswith(("_", ".")) or "/_" in rel or "/." in rel:
             continue
         out.append((str(st.getPath().toString()), int(st.getLen())))
@@ -163,9 +165,10 @@ def write_parquet(
 ) -> None:
     """Store a table as Parquet, optionally in ``col=value`` folders.
 
-    By default the write fails when the target folder already exists.
+    By default the write fails when the target folder already exists. An
+    overwrite replaces the whole table, whatever the session's overwrite mode.
     """
-    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
+    writer = df.write.mode("overwrite" if overwrite else "errorifexists").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -12,12 +12,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = (
-    "arrivals", "city_demographics", "country_labels", "port_labels", "state_labels", "mode_labels",
-    "visa_labels", "label_catalogs",
-)
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -53,14 +47,6 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-def datasets() -> list[str]:
-    root = data_root()
-    names = ["sf0.001"]
-    if os.path.isdir(os.path.join(root, "odd")):
-        names.append("odd")
-    return [os.path.join(root, n) for n in names]
-
-
 @pytest.fixture()
 def workdir(spark) -> str:
     """A fresh folder under the session's checkpoint folder."""

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 
 import duckdb
 
-from conftest import RAW_TABLES
+from starmart.sources.tables import RAW_TABLES
+
+
+def datasets() -> list[str]:
+    """The small table folders: the smallest scale and, when present, the odd copy."""
+    root = os.environ["TEST_DATA_DIR"]
+    return [os.path.join(root, n) for n in ("sf0.001", "odd") if n == "sf0.001" or os.path.isdir(os.path.join(root, n))]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import datasets
-from helpers import assert_same_rows, duck
+from helpers import assert_same_rows, datasets, duck
 from starmart.plans import jobs
 from starmart.plans.reference_sql import REFERENCE_SQL
 from starmart.streaming import arrivals as streaming

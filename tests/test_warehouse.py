@@ -132,6 +132,35 @@ def test_reconcile_detects_a_missing_row(spark, sf_small, workdir):
     assert not bad.passed and bad.difference == 1
 
 
+def test_refresh_keeps_unreadable_months(spark, sf_small, workdir):
+    # Some months are made unreadable for the test.
+    raw = read_table(spark, sf_small, "arrivals").withColumn(
+        "i94mon", F.when(F.col("cicid") % 9 == 0, float("nan")).otherwise(F.col("i94mon"))
+    )
+    early = F.col("dtadfile").isNull() | (F.col("dtadfile") <= F.lit("20161031"))
+    warehouse.store_table(model.build_fact(raw.where(early)), workdir, "fact_immigration")
+    warehouse.refresh_fact_months(spark, raw.where(~early), raw, workdir)
+    stored = warehouse.read_stored(spark, workdir, "fact_immigration")
+    assert_same_rows(stored.collect(), [tuple(r) for r in model.build_fact(raw).collect()], "refreshed")
+
+
+def test_overwrite_replaces_all_partitions_in_dynamic_mode(spark, workdir):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        storage.write_parquet(spark.range(4).selectExpr("id", "id as part"), f"{workdir}/_t", ["part"])
+        storage.write_parquet(spark.range(2).selectExpr("id", "id as part"), f"{workdir}/_t", ["part"], overwrite=True)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.parquet(f"{workdir}/_t").count() == 2
+    assert len(storage.list_data_files(spark, f"{workdir}/_t")) == 2
+
+
+def test_manifest_counts_an_empty_fact(spark, sf_small, workdir):
+    fact = model.build_fact(read_table(spark, sf_small, "arrivals").limit(0))
+    warehouse.store_table(fact, workdir, "fact_immigration")
+    assert [tuple(r) for r in warehouse.manifest(spark, workdir, ["fact_immigration"]).collect()] == [("fact_immigration", 0)]
+
+
 def test_dashboard_refresh_rewrites_only_touched_months(spark, sf_small, workdir):
     from starmart.plans.dashboard import read_dashboard, refresh_dashboard, store_dashboard
     from starmart.plans.reference_sql import DAILY_PORT_DASHBOARD
