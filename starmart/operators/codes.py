@@ -169,22 +169,3 @@ def label_shared_by_codes(labels: DataFrame, table_name: str, code_col: str, lab
     return agg.where(F.col("code_count") >= 2).select(
         F.lit(table_name).alias("table_name"), "label", "code_count", "codes"
     )
-
-
-def unmatched_codes(fact: DataFrame, relationship: str, col: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Fact codes per relationship, with a flag for codes the dimension lacks.
-
-    Returns ``(relationship, code, fact_rows, matched)`` for every distinct
-    fact code, NULL included; counts are taken before the join, so the join
-    sees one row per code, not one per fact row.
-    """
-    per_code = fact.groupBy(F.col(col).alias("code")).agg(F.count(F.lit(1)).alias("fact_rows"))
-    keys = dim.select(F.col(dim_key).alias("_known")).distinct().withColumn("_hit", F.lit(True))
-    joined = per_code.join(keys, per_code["code"] == keys["_known"], "left")
-    return joined.select(
-        F.lit(relationship).alias("relationship"),
-        F.col("code").cast("string").alias("code"),
-        F.col("code").isNull().alias("is_null"),
-        "fact_rows",
-        F.col("_hit").isNotNull().alias("matched"),
-    )

@@ -134,8 +134,3 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[st
                   buckets: int = 8) -> None:
     """Merge rows keyed by ``keys`` where a fixed ranking column decides the winner."""
     upsert(spark, rows, path, keys, lambda cols: [rank.alias("_rank")], buckets)
-
-
-def current_records(arrivals: DataFrame) -> DataFrame:
-    """Current version of each record, computed directly (no stored table)."""
-    return latest_per_key(arrivals, "cicid", arrival_version_rank(arrivals.columns))

@@ -95,11 +95,6 @@ def fact_expressions() -> dict:
     }
 
 
-def fact_projection() -> list:
-    """The fact's typed columns, in order, ready for ``select``."""
-    return [expr.alias(name) for name, expr in fact_expressions().items()]
-
-
 def accepted_condition():
     """Condition a raw record must meet to enter the fact."""
     return all_present(REQUIRED_FIELDS)
