@@ -1,70 +1,95 @@
-"""Upserts into stored tables that keep one current row per key.
+"""Stored tables that keep one current row per key, for any table size.
 
-Without a transactional table format, a stored table cannot be updated row
-by row, so the table is laid out in hash buckets of its key
-(``_bucket=0 .. n-1`` folders). An upsert:
+A table folder holds Parquet folders of rows and a ``_versions`` folder.
+Each file there lists the row folders that make up one version of the
+table, and readers follow the newest complete one. An upsert:
 
 1. reduces the incoming rows to one winner per key (a partial aggregate);
-2. finds the buckets those keys fall in (at most ``n`` values);
-3. reads only those buckets of the stored table (partition pruning);
-4. reduces old and new rows together to one winner per key and stores the
-   result in a staging folder;
-5. replaces exactly those buckets with dynamic partition overwrite.
-
-Before each write the reduced rows are shuffled by bucket, so each bucket
-is written by one task: a write makes one file per bucket instead of one
-per task and bucket. After the reduction every key holds one row, so this
-shuffle is balanced even when one key held a third of the input.
-
-The winner of a key is the row with the greatest ranking, so applying the
-same rows again, or in another order or batch split, cannot change the
-table: an older version never replaces a newer one.
-
-Replacing a bucket is two file-system steps (remove the old folder, move
-the new one in). So that a job stopped between them loses nothing, each
-upsert records its staging folder in ``_swaps/<run>.pending`` before the
-swap and writes ``_swaps/<run>.done`` after it. The next upsert first
-replays every swap that has no done marker. Replaying is safe because a
-staging folder holds the complete merged buckets.
+2. stores them as a new folder beside the rows already there;
+3. publishes a version that adds this folder.
+
+A small batch therefore writes only its own rows. Reading takes the winner
+per key over the folders of the version; a table of one folder is read
+without a shuffle. When the added folders together reach half the size of
+the first one, the upsert stores all rows merged into one folder and
+publishes that instead, so the rewriting stays in proportion to the data
+delivered.
+
+The winner of a key is the row with the greatest ranking, and the ranking is
+stored with the row. Applying the same rows again, or in another order or
+batch split, cannot change the table. A job stopped at any point leaves the
+last published version as it was; running it again completes the load. Row
+folders no longer listed stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.latest import arrival_version_rank, latest_per_key
+from starmart.operators.latest import arrival_version_rank
 from starmart.sources import storage
 
-BUCKET_COLUMN = "_bucket"
-# Folder inside a stored table that logs bucket swaps (hidden from readers).
-SWAP_LOG = "_swaps"
-DEFAULT_BUCKETS = 64
+VERSIONS = "_versions"
+RANK = "_rank"
+# Added folders are merged among themselves when a version lists more than this.
+MAX_FOLDERS = 16
 
 
-def _bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _reduce(df: DataFrame, keys: list[str], rank: Callable[[list[str]], list[Column]]) -> DataFrame:
-    cols = df.columns
-    packed = F.struct(*rank(cols), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"))
+def _winners(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the greatest by stored rank, then by the columns in order."""
+    cols = [c for c in df.columns if c != RANK]
+    packed = F.struct(F.col(RANK), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"))
     best = df.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
         F.max(packed).alias("_best")
     )
-    return best.select(*[F.col("_best._row").getField(c).alias(c) for c in cols])
+    return best.select(*[F.col("_best._row").getField(c).alias(c) for c in cols],
+                       F.col("_best").getField(RANK).alias(RANK))
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """Number of the newest version file, and the newest version that is complete.
+
+    A version is ``{"keys": [...], "folders": [...]}``. A file cut short by a
+    stopped job does not parse and is passed over; its number stays taken.
+    """
+    log = f"{path.rstrip('/')}/{VERSIONS}"
+    names = [n for n in storage.list_names(spark, log) if n.endswith(".json")]
+    for name in reversed(names):
+        try:
+            return int(names[-1].split(".")[0]), json.loads(storage.read_text(spark, f"{log}/{name}"))
+        except json.JSONDecodeError:
+            continue
+    return (int(names[-1].split(".")[0]) if names else 0), None
+
+
+def _publish(spark: SparkSession, path: str, number: int, keys: list[str], folders: list[str]) -> None:
+    """Add a version file; fails when another upsert has taken the number first."""
+    storage.write_text(spark, f"{path.rstrip('/')}/{VERSIONS}/{number:010d}.json",
+                       json.dumps({"keys": keys, "folders": folders}))
 
 
-def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """Rows grouped so that each bucket lands in exactly one write task."""
-    return df.repartition(buckets, F.col(BUCKET_COLUMN))
+def _read_folders(spark: SparkSession, path: str, folders: list[str], keys: list[str]) -> DataFrame:
+    rows = spark.read.parquet(*[f"{path.rstrip('/')}/{f}" for f in folders])
+    return rows if len(folders) == 1 else _winners(rows, keys)
+
+
+def _store(df: DataFrame, path: str) -> str:
+    folder = f"rows-{uuid.uuid4().hex[:12]}"
+    storage.write_parquet(df, f"{path.rstrip('/')}/{folder}")
+    return folder
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The stored current table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    """The current rows of a stored table: one per key."""
+    _, version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return _read_folders(spark, path, version["folders"], version["keys"]).drop(RANK)
 
 
 def upsert(
@@ -73,64 +98,36 @@ def upsert(
     path: str,
     keys: list[str],
     rank: Callable[[list[str]], list[Column]],
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge ``updates`` into the table at ``path``; greatest rank wins per key."""
-    cols = updates.columns
-    winners = _reduce(updates, keys, rank).withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets))
-    if not storage.path_exists(spark, path):
-        storage.write_parquet(_by_bucket(winners, buckets), path, [BUCKET_COLUMN])
-        return
-    staged_new = storage.checkpoint_df(winners)
-    replay_unfinished_swaps(spark, path, staged_new.schema, cols)
-    touched = sorted(r[0] for r in staged_new.select(BUCKET_COLUMN).distinct().collect())
-    if not touched:
-        return
-    old = spark.read.schema(staged_new.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
-    merged = _reduce(old.select(*cols).unionByName(staged_new.select(*cols)), keys, rank)
-    staging = storage.new_run_folder(spark, "upsert-staging")
-    storage.write_parquet(_by_bucket(merged.withColumn(BUCKET_COLUMN, _bucket_of(keys, buckets)), buckets), staging,
-                          [BUCKET_COLUMN])
-    swap_bucket_files(spark, path, staging, staged_new.schema, cols)
-
-
-def _swap_log(path: str) -> str:
-    return f"{path.rstrip('/')}/{SWAP_LOG}"
-
-
-def swap_bucket_files(spark: SparkSession, path: str, staging: str, schema, cols: list[str]) -> None:
-    """Replace the buckets held in ``staging``, logging the swap around it."""
-    run = staging.rstrip("/").rsplit("/", 1)[-1]
-    log = _swap_log(path)
-    storage.write_text(spark, f"{log}/{run}.pending", staging)
-    staged = spark.read.schema(schema).parquet(staging).select(*cols, BUCKET_COLUMN)
-    storage.replace_partitions(staged, path, [BUCKET_COLUMN])
-    storage.write_text(spark, f"{log}/{run}.done", staging)
-
-
-def replay_unfinished_swaps(spark: SparkSession, path: str, schema, cols: list[str]) -> list[str]:
-    """Finish swaps a stopped upsert began; returns the staging folders replayed."""
-    log = _swap_log(path)
-    names = storage.list_names(spark, log)
-    done = {n[: -len(".done")] for n in names if n.endswith(".done")}
-    replayed = []
-    for name in names:
-        if not name.endswith(".pending") or name[: -len(".pending")] in done:
-            continue
-        staging = storage.read_text(spark, f"{log}/{name}")
-        staged = spark.read.schema(schema).parquet(staging).select(*cols, BUCKET_COLUMN)
-        storage.replace_partitions(staged, path, [BUCKET_COLUMN])
-        storage.write_text(spark, f"{log}/{name[: -len('.pending')]}.done", staging)
-        replayed.append(staging)
-    return replayed
-
-
-def upsert_current_records(spark: SparkSession, arrivals: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``updates`` into the table at ``path``; greatest rank wins per key.
+
+    The keys are stored with the table, and an upsert by other keys is
+    refused. Of two upserts running at once, the later to publish fails
+    without changing the table and can be run again.
+    """
+    number, version = latest_version(spark, path)
+    if version is not None and version["keys"] != keys:
+        raise ValueError(f"table at {path} is keyed by {version['keys']}, not {keys}")
+    ranked = updates.withColumn(RANK, F.struct(*rank(updates.columns)))
+    folders = (version["folders"] if version else []) + [_store(_winners(ranked, keys), path)]
+    _publish(spark, path, number + 1, keys, _merged(spark, path, folders, keys))
+
+
+def _merged(spark: SparkSession, path: str, folders: list[str], keys: list[str]) -> list[str]:
+    """The folders to publish, merged where the added ones have grown large or many."""
+    sizes = [sum(size for _, size in storage.list_data_files(spark, f"{path.rstrip('/')}/{f}")) for f in folders]
+    if len(folders) > 1 and 2 * sum(sizes[1:]) >= sizes[0]:
+        return [_store(_read_folders(spark, path, folders, keys), path)]
+    if len(folders) > MAX_FOLDERS:
+        return [folders[0], _store(_read_folders(spark, path, folders[1:], keys), path)]
+    return folders
+
+
+def upsert_current_records(spark: SparkSession, arrivals: DataFrame, path: str) -> None:
     """Merge arrival records into the current-records table keyed by ``cicid``."""
-    upsert(spark, arrivals, path, ["cicid"], arrival_version_rank, buckets)
+    upsert(spark, arrivals, path, ["cicid"], arrival_version_rank)
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], rank: Column,
-                  buckets: int = 8) -> None:
+def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], rank: Column) -> None:
     """Merge rows keyed by ``keys`` where a fixed ranking column decides the winner."""
-    upsert(spark, rows, path, keys, lambda cols: [rank.alias("_rank")], buckets)
+    upsert(spark, rows, path, keys, lambda cols: [rank.alias("_by")])

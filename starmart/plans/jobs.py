@@ -326,11 +326,11 @@ def exact_duplicate_arrival_rows(spark: SparkSession, source_dir: str) -> DataFr
 
 def merge_arrival_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version of every record, upserted into a stored table by cicid."""
-    from starmart.plans.current_records import upsert_current_records
+    from starmart.plans.current_records import read_current, upsert_current_records
 
     path = f"{storage.new_run_folder(spark, 'current')}/current_arrivals"
     upsert_current_records(spark, arrivals(spark, source_dir), path)
-    return spark.read.parquet(path).select(*model.ARRIVAL_COLUMNS)
+    return read_current(spark, path).select(*model.ARRIVAL_COLUMNS)
 
 
 def build_dim_calendar_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -465,13 +465,13 @@ def extract_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current code list merged from all catalog issues, upserted into a stored table."""
-    from starmart.plans.current_records import upsert_by_key
+    from starmart.plans.current_records import read_current, upsert_by_key
 
     catalogs = read_table(spark, source_dir, "label_catalogs")
     current = codes.current_code_labels(codes.extract_code_labels(catalogs), catalogs)
     path = f"{storage.new_run_folder(spark, 'codes')}/current_code_labels"
     upsert_by_key(spark, current, path, ["list_name", "code"], F.struct("issued", "label"))
-    return spark.read.parquet(path).select("list_name", "code", "label", "issued", "retired")
+    return read_current(spark, path).select("list_name", "code", "label", "issued", "retired")
 
 
 def label_changes_between_issues(spark: SparkSession, source_dir: str) -> DataFrame:

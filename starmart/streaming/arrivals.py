@@ -91,7 +91,7 @@ def _upsert_counts(counts: DataFrame, table_path: str, checkpoint: str, keys: li
                    processing_time: str | None):
     """Keep running counts in the state store and upsert each batch's changes."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, keys, lambda cols: [F.col(grows).alias("_rank")], buckets=8)
+        upsert(batch.sparkSession, batch, table_path, keys, lambda cols: [F.col(grows)])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, processing_time)

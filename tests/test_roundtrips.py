@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
 from starmart.operators import codes
 from starmart.operators.latest import current_arrival_records
+from starmart.plans import current_records as cr
 from starmart.plans import model, reference_sql, warehouse
 from starmart.plans.current_records import read_current, upsert_current_records
+from starmart.sources import storage
 from starmart.sources.tables import read_table
 
 _LABEL_CHARS = "ABCDEFGHIJ klmnop,;=-()/.'"
@@ -72,38 +75,66 @@ def test_stored_warehouse_reads_back_equal_to_each_definition(spark, sf_small, w
 def test_upserts_in_any_order_and_repeated(spark, sf_small, workdir):
     raw = read_table(spark, sf_small, "arrivals")
     expected = current_arrival_records(raw).collect()
-    parts = raw.withColumn("_p", F.pmod(F.xxhash64("cicid", "dtadfile", "i94addr"), F.lit(3)))
-    batches = [parts.where(F.col("_p") == i).drop("_p") for i in range(3)]
+    batches = _batches(raw)
     for order, label in (([0, 1, 2], "forward"), ([2, 1, 0, 2, 1], "reversed with repeats")):
         path = f"{workdir}/current_{label.replace(' ', '_')}"
         for i in order:
-            upsert_current_records(spark, batches[i], path, buckets=8)
+            upsert_current_records(spark, batches[i], path)
         assert_same_rows(read_current(spark, path).select(*raw.columns).collect(), expected, label)
 
 
-def test_upsert_finishes_a_swap_left_unfinished(spark, sf_small, workdir):
-    from starmart.plans import current_records as cr
-    from starmart.sources import storage
+def _batches(raw, n=3):
+    parts = raw.withColumn("_p", F.pmod(F.xxhash64("cicid", "dtadfile", "i94addr"), F.lit(n)))
+    return [parts.where(F.col("_p") == i).drop("_p") for i in range(n)]
 
+
+def test_upsert_stopped_before_or_while_publishing_loses_nothing(spark, sf_small, workdir):
     raw = read_table(spark, sf_small, "arrivals")
-    parts = raw.withColumn("_p", F.pmod(F.xxhash64("cicid", "dtadfile", "i94addr"), F.lit(3)))
-    batches = [parts.where(F.col("_p") == i).drop("_p") for i in range(3)]
+    first, second, third = _batches(raw)
     path = f"{workdir}/current"
-    upsert_current_records(spark, batches[0], path, buckets=8)
-
-    # An upsert of the second batch that stopped after staging its merged
-    # buckets and logging the swap, before replacing anything.
-    cols = raw.columns
-    rank = cr.arrival_version_rank
-    old = read_current(spark, path).select(*cols)
-    merged = cr._reduce(old.unionByName(batches[1]), ["cicid"], rank)
-    staging = storage.new_run_folder(spark, "upsert-staging")
-    storage.write_parquet(merged.withColumn(cr.BUCKET_COLUMN, cr._bucket_of(["cicid"], 8)), staging,
-                          [cr.BUCKET_COLUMN])
-    run = staging.rsplit("/", 1)[-1]
-    storage.write_text(spark, f"{path}/{cr.SWAP_LOG}/{run}.pending", staging)
-
-    upsert_current_records(spark, batches[2], path, buckets=8)
+    upsert_current_records(spark, first, path)
+    before = read_current(spark, path).collect()
+
+    # A job that stored rows and then stopped halfway through its version file.
+    storage.write_parquet(second, f"{path}/rows-stopped")
+    storage.write_text(spark, f"{path}/{cr.VERSIONS}/{2:010d}.json", '{"keys": ["cicid"], "fold')
+    assert_same_rows(read_current(spark, path).collect(), before, "after the stop")
+
+    for batch in (second, third):
+        upsert_current_records(spark, batch, path)
     expected = current_arrival_records(raw).collect()
-    assert_same_rows(read_current(spark, path).select(*cols).collect(), expected, "after replay")
-    assert f"{run}.done" in storage.list_names(spark, f"{path}/{cr.SWAP_LOG}")
+    assert_same_rows(read_current(spark, path).select(*raw.columns).collect(), expected, "after the rerun")
+
+
+def test_small_upsert_keeps_the_stored_rows_in_place(spark, sf_small, workdir):
+    raw = read_table(spark, sf_small, "arrivals")
+    path = f"{workdir}/current"
+    upsert_current_records(spark, raw, path)
+    _, version = cr.latest_version(spark, path)
+    late = raw.orderBy("cicid").limit(20).withColumn("dtadfile", F.lit("20300101"))
+    for _ in range(2):
+        upsert_current_records(spark, late, path)
+    _, after = cr.latest_version(spark, path)
+    assert after["folders"][0] == version["folders"][0] and len(after["folders"]) == 3
+    expected = current_arrival_records(raw.unionByName(late)).collect()
+    assert_same_rows(read_current(spark, path).select(*raw.columns).collect(), expected, "small upsert")
+
+
+def test_many_small_upserts_are_merged_beside_the_first_folder(spark, workdir, monkeypatch):
+    monkeypatch.setattr(cr, "MAX_FOLDERS", 2)
+    path = f"{workdir}/counts"
+    base = spark.range(50_000).select(F.col("id").alias("k"), F.lit(0).alias("n"))
+    cr.upsert_by_key(spark, base, path, ["k"], F.col("n"))
+    for n in (1, 3, 2):
+        cr.upsert_by_key(spark, spark.createDataFrame([(7, n)], "k bigint, n int"), path, ["k"], F.col("n"))
+    assert len(cr.latest_version(spark, path)[1]["folders"]) <= 3
+    rows = read_current(spark, path)
+    assert rows.count() == 50_000 and rows.where("k = 7").first()["n"] == 3
+
+
+def test_upsert_by_other_keys_is_refused(spark, workdir):
+    path = f"{workdir}/counts"
+    rows = spark.createDataFrame([(1, 2)], "k bigint, n int")
+    cr.upsert_by_key(spark, rows, path, ["k"], F.col("n"))
+    with pytest.raises(ValueError):
+        cr.upsert_by_key(spark, rows, path, ["n"], F.col("n"))
