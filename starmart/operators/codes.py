@@ -161,6 +161,28 @@ def conform_codes(fact: DataFrame, col: str, dim: DataFrame, dim_key: str, fallb
     return joined.select(*[fixed.alias(c) if c == col else F.col(c) for c in fact.columns])
 
 
+def repair_codes(df: DataFrame, col: str, listed: DataFrame, listed_col: str, fallback: str | None = None) -> DataFrame:
+    """Give mistyped codes their listed form.
+
+    A code that is not listed, but equals exactly one listed code when case
+    and surrounding white space are ignored, takes that code. Others become
+    ``fallback``, or stay as they are without one. NULL stays NULL.
+    """
+    def plain(c):
+        return F.lower(strip_space(c))
+
+    known = listed.where(F.col(listed_col).isNotNull()).groupBy(plain(listed_col).alias("_plain")).agg(
+        F.collect_set(listed_col).alias("_listed"))
+    code = F.col(col)
+    fixed = (
+        F.when(code.isNull() | F.array_contains("_listed", code), code)
+        .when(F.size("_listed") == 1, F.col("_listed")[0])
+        .otherwise(F.lit(fallback) if fallback is not None else code)
+    )
+    joined = df.join(known, plain(col) == F.col("_plain"), "left")
+    return joined.select(*[fixed.alias(c) if c == col else F.col(c) for c in df.columns])
+
+
 def label_shared_by_codes(labels: DataFrame, table_name: str, code_col: str, label_col: str) -> DataFrame:
     """Labels held by two or more codes of one list, with the sorted codes."""
     agg = labels.groupBy(F.col(label_col).alias("label")).agg(

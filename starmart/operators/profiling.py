@@ -100,3 +100,16 @@ def exact_duplicate_rows(df: DataFrame, report_cols: list[str]) -> DataFrame:
     """Groups of rows equal in every column (NULL = NULL, NaN = NaN), size >= 2."""
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return counted.select(*report_cols, "copies")
+
+
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: the table's rows, the NULLs, and the distinct other values."""
+    totals = df.agg(F.count(F.lit(1)).alias("_rows"), *[
+        F.struct(F.count_if(F.col(c).isNull()).alias("null_count"),
+                 F.count_distinct(F.col(c)).alias("distinct_values")).alias(c)
+        for c in df.columns
+    ])
+    per_column = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`.null_count"),
+                                             F.col(f"`{c}`.distinct_values")) for c in df.columns]))
+    return totals.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"), per_column).select(
+        "table_name", "column_name", "row_count", "null_count", "distinct_values")

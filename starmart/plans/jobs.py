@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import codes, latest, profiling, sampling
-from starmart.plans import model, quality, reports, warehouse
+from starmart.plans import model, quality, reports, travellers, warehouse
 from starmart.sources import storage
 from starmart.sources.tables import read_table
 
@@ -608,3 +608,35 @@ def stay_outliers_by_visa_type(spark: SparkSession, source_dir: str) -> DataFram
     from starmart.plans.validation import stay_outliers_by_visa_type as outliers
 
     return outliers(arrivals(spark, source_dir))
+
+
+# --------------------------------------------------------------------------
+# Travellers: corrected records, their versions, stays and trips.
+# --------------------------------------------------------------------------
+
+def build_clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One corrected fact row per record id, codes repaired, stored by year and month."""
+    clean = travellers.build_clean_fact(
+        latest.current_arrival_records(arrivals(spark, source_dir)),
+        read_table(spark, source_dir, "port_labels"), read_table(spark, source_dir, "state_labels"),
+    )
+    path = f"{storage.new_run_folder(spark, 'clean-fact')}/fact_clean"
+    storage.write_parquet(clean, path, model.FACT_PARTITIONS)
+    return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
+
+
+def build_arrival_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each arrival record with its period of validity, stored."""
+    path = f"{storage.new_run_folder(spark, 'history')}/arrival_history"
+    travellers.add_to_history(spark, arrivals(spark, source_dir), path)
+    return travellers.read_history(spark, path)
+
+
+def travellers_present_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travellers in the country per destination state and day."""
+    return travellers.travellers_present_by_day(latest.current_arrival_records(arrivals(spark, source_dir)))
+
+
+def build_traveller_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each traveller's visits in order, with the time since the stay before."""
+    return travellers.build_traveller_trips(latest.current_arrival_records(arrivals(spark, source_dir)))

@@ -7,11 +7,14 @@ an exception for pipelines that must stop on bad data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.profiling import profile_columns
 from starmart.plans import model
-from starmart.plans.warehouse import table_folder
+from starmart.plans.warehouse import read_stored, table_folder
 from starmart.sources import storage
 
 REPORT_SCHEMA = "table_name string, check_name string, observed string, passed boolean"
@@ -94,3 +97,9 @@ def describe_warehouse(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def profile_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of each stored table: rows, NULLs and distinct values, to see what arrived."""
+    parts = [profile_columns(read_stored(spark, root, s.name), s.name) for s in model.WAREHOUSE]
+    return reduce(DataFrame.unionByName, parts)

@@ -528,6 +528,63 @@ LOAD_CITY_DEMOGRAPHICS_TYPED = (
 )
 
 
+def _listed_form(code: str, table: str, listed: str, fallback: str) -> str:
+    """The listed code equal to ``code``, or the only one equal but for case and padding."""
+    alike = f"FROM {table} l WHERE lower({_strip('l.' + listed)}) = lower({_strip(code)})"
+    return (f"CASE WHEN {code} IS NULL OR {code} IN (SELECT {listed} FROM {table} WHERE {listed} IS NOT NULL) "
+            f"THEN {code} WHEN (SELECT count(DISTINCT l.{listed}) {alike}) = 1 "
+            f"THEN (SELECT min(l.{listed}) {alike}) ELSE {fallback} END")
+
+
+BUILD_CLEAN_FACT = f"""
+WITH f AS ({FACT_SELECT.replace('SELECT ', 'SELECT cicid, ', 1).replace(
+    'FROM arrivals', f'FROM ({CURRENT_ARRIVAL_RECORDS_SELECT})')})
+SELECT cicid, year, month, ctry_of_res_code,
+       {_listed_form('f.port_code', 'port_labels', 'port_code', 'f.port_code')} AS port_code, mode_code,
+       {_listed_form('f.dest_state_code', 'state_labels', 'state_code', "'99'")} AS dest_state_code,
+       CASE WHEN age >= 0 THEN age END AS age, visa_code, dob, gender, airline, visa_type, arrvl_dt,
+       CASE WHEN depart_dt < arrvl_dt THEN NULL ELSE depart_dt END AS depart_dt
+FROM f
+"""
+
+_COMPARED = [c for c in ARRIVAL_COLUMNS if c != "dtadfile"]
+_CHANGES = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _COMPARED)
+
+BUILD_ARRIVAL_HISTORY = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY cicid, valid_from ORDER BY ({_NULL_COUNT}) ASC, {_ROW_ORDER}) AS rn
+  FROM (SELECT *, {_ymd('dtadfile')} AS valid_from FROM arrivals))
+SELECT {_ARRIVAL_COLS}, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(1) OVER w IS NULL AS is_current,
+       CASE WHEN lag(1) OVER w IS NULL THEN [] ELSE list_filter([{_CHANGES}], lambda x: x IS NOT NULL) END
+         AS changed_columns
+FROM v WHERE rn = 1 WINDOW w AS (PARTITION BY cicid ORDER BY valid_from NULLS FIRST)
+"""
+
+_STAYS = f"""
+SELECT cicid, admnum, i94addr AS dest_state_code, {_sas('arrdate')} AS a, {_sas('depdate')} AS d
+FROM ({CURRENT_ARRIVAL_RECORDS_SELECT}) WHERE {_sas('arrdate')} IS NOT NULL
+"""
+
+TRAVELLERS_PRESENT_BY_DAY = f"""
+WITH s AS ({_STAYS}),
+     p AS (SELECT dest_state_code, CAST(unnest(generate_series(a, d, INTERVAL 1 DAY)) AS DATE) AS day
+           FROM s WHERE d >= a),
+     n AS (SELECT dest_state_code, day, count(*) AS present FROM p GROUP BY ALL)
+SELECT dest_state_code, day, present,
+       (SELECT count(*) FROM s WHERE s.dest_state_code IS NOT DISTINCT FROM n.dest_state_code
+          AND s.d IS NULL AND s.a <= n.day) AS without_departure
+FROM n
+"""
+
+BUILD_TRAVELLER_TRIPS = f"""
+SELECT admnum, CAST(row_number() OVER w AS INTEGER) AS trip_number, cicid, a AS arrival_date, d AS departure_date,
+       a - max(d) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS days_since_last_stay
+FROM (SELECT cicid, admnum, a, CASE WHEN d >= a THEN d END AS d FROM ({_STAYS}))
+WINDOW w AS (PARTITION BY admnum ORDER BY a, cicid)
+"""
+
+
 # Label catalogs: value blocks read with comments removed, plus lists given
 # only inside a comment as 'digits = text' lines.
 _QUOTED = r"'(?:[^']|'')*'"
@@ -744,4 +801,8 @@ REFERENCE_SQL = {
     "missing_arrival_days": MISSING_ARRIVAL_DAYS,
     "port_skew_report": PORT_SKEW_REPORT,
     "stay_outliers_by_visa_type": STAY_OUTLIERS_BY_VISA_TYPE,
+    "build_clean_fact": BUILD_CLEAN_FACT,
+    "build_arrival_history": BUILD_ARRIVAL_HISTORY,
+    "travellers_present_by_day": TRAVELLERS_PRESENT_BY_DAY,
+    "build_traveller_trips": BUILD_TRAVELLER_TRIPS,
 }

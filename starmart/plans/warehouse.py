@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from starmart.functions import to_int
 from starmart.plans import model
 from starmart.sources import storage
-from starmart.sources.tables import read_table
+from starmart.sources.tables import Sources, read_table
 
 # Stored schemas, used to read tables back by column name (partition
 # columns come back from folder names, so their types are fixed here).
@@ -75,12 +75,12 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*model.SPECS[name].columns)
 
 
-def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw input table from the source folder."""
+def source_table(spark: SparkSession, source_dir: Sources, name: str) -> DataFrame:
+    """A raw input table from the source folder, or from its own path and format."""
     return read_table(spark, source_dir, name)
 
 
-def build_table(spark: SparkSession, source_dir: str, name: str, stored_root: str | None = None) -> DataFrame:
+def build_table(spark: SparkSession, source_dir: Sources, name: str, stored_root: str | None = None) -> DataFrame:
     """The rows of one warehouse table, built from the raw inputs.
 
     ``dim_date`` is built from the stored fact under ``stored_root`` when
@@ -131,13 +131,13 @@ def manifest(spark: SparkSession, root: str, names: list[str] | None = None) ->
 QUARANTINE_TABLE = "quarantine_arrivals"
 
 
-def store_quarantine(spark: SparkSession, source_dir: str, root: str) -> None:
+def store_quarantine(spark: SparkSession, source_dir: Sources, root: str) -> None:
     """Store the records the fact build rejects, with the reason, beside the fact."""
     rejected = model.rejected_records(source_table(spark, source_dir, "arrivals"))
     storage.write_parquet(rejected, table_folder(root, QUARANTINE_TABLE))
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, root: str, rebalance: bool = False,
+def build_warehouse(spark: SparkSession, source_dir: Sources, root: str, rebalance: bool = False,
                     quarantine: bool = False, parallel_writes: int = 4) -> DataFrame:
     """Build and store all eight tables under ``root``; return the manifest.
 
@@ -177,7 +177,7 @@ def _run_all(tasks: list, parallel: int) -> None:
             future.result()
 
 
-def resume_warehouse_build(spark: SparkSession, source_dir: str, root: str, parallel_writes: int = 4) -> DataFrame:
+def resume_warehouse_build(spark: SparkSession, source_dir: Sources, root: str, parallel_writes: int = 4) -> DataFrame:
     """Complete a build that stopped partway; return the manifest.
 
     Complete tables (with the success marker) are left untouched; a table

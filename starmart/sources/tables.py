@@ -9,6 +9,9 @@ numbers survive until a typed projection decides what they mean.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw tables of the arrival warehouse, as delivered.
@@ -29,9 +32,27 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a raw Parquet table with its stored schema."""
-    return spark.read.parquet(table_path(source_dir, name))
+@dataclass(frozen=True)
+class Source:
+    """Where one raw table lies and how it is stored: ``parquet`` or ``delimited`` text."""
+
+    path: str
+    format: str = "parquet"
+    sep: str = ";"
+
+
+# Either one folder of Parquet tables, or a source for each table by name.
+Sources = str | Mapping[str, Source]
+
+
+def read_table(spark: SparkSession, sources: Sources, name: str) -> DataFrame:
+    """Read a raw table: Parquet with its stored schema, or delimited text as strings."""
+    source = Source(table_path(sources, name)) if isinstance(sources, str) else sources[name]
+    if source.format == "parquet":
+        return spark.read.parquet(source.path)
+    if source.format == "delimited":
+        return normalise_header(read_delimited(spark, source.path, source.sep))
+    raise ValueError(f"unknown format {source.format!r} for table {name}")
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -58,7 +79,9 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 
     Padding is kept (no white-space trimming) and empty fields become NULL,
     so that a later typed projection sees exactly what the file holds.
-    Columns are named from the header, never bound by position.
+    Columns are named from the header, never bound by position. Quoted
+    fields may hold separators, line breaks and doubled quotes, so a file is
+    read by one task; deliver large tables as several files or as Parquet.
     """
     return (
         spark.read.option("header", True)
@@ -66,6 +89,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
