@@ -97,8 +97,19 @@ def describe_schema(df: DataFrame, table_name: str, column_order: list[str] | No
 
 
 def exact_duplicate_rows(df: DataFrame, report_cols: list[str]) -> DataFrame:
-    """Groups of rows equal in every column (NULL = NULL, NaN = NaN), size >= 2."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Groups of rows equal in every column (NULL = NULL, NaN = NaN), size >= 2.
+
+    Rows are compared by the reported columns and two 64-bit hashes of all
+    columns, so the shuffle carries these few values instead of whole rows.
+    Hashing skips NULLs, so the second hash starts with where they are.
+    """
+    where_null = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns])
+    rows = df.select(
+        *report_cols,
+        F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("_hash"),
+        F.xxhash64(where_null, *[F.col(f"`{c}`") for c in df.columns]).alias("_hash_with_nulls"),
+    )
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return counted.select(*report_cols, "copies")
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.storage import checkpoint_df
@@ -33,11 +33,24 @@ def _threshold(n: int, k: int) -> float:
     return min(1.0, (k + 10.0 * math.sqrt(k) + 10.0) / n)
 
 
-def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+def _uniform(seed: int, row_id: list[str] | None) -> Column:
+    """A number in [0, 1) for each row: from its id where there is one, else by position."""
+    if not row_id:
+        return F.rand(seed)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_id), 11) / F.lit(float(1 << 53))
+
+
+def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01, seed: int | None = None,
+                      row_id: list[str] | None = None) -> DataFrame:
+    """``ceil(n * fraction)`` rows of each stratum of ``n`` rows.
+
+    ``row_id`` names columns that identify a row and are left out of the
+    result. With them, a seed gives the same rows however the files are split.
+    """
     spark = df.sparkSession
     if seed is None:
         seed = random.randrange(1 << 31)
-    cols = df.columns
+    cols = [c for c in df.columns if c not in (row_id or [])]
 
     # Stratum sizes: one row per stratum, so the list is as small as the strata.
     sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n")).collect()
@@ -60,7 +73,7 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
             cond = e if cond is None else cond & e
         # The plan holds one row per stratum; its size was counted above.
         plan_side = F.broadcast(plan_df) if len(rows) <= 100_000 else plan_df
-        drawn = df.withColumn("_u", F.rand(seed + attempt))
+        drawn = df.withColumn("_u", _uniform(seed + attempt, row_id))
         cand = drawn.join(plan_side, cond, "inner").where(F.col("_u") <= F.col("_t")).select(
             *[drawn[c] for c in cols], drawn["_u"], *[plan_df[s].alias(f"_s_{s}") for s in strata], "_k", "_t"
         )

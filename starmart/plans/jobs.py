@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import codes, latest, profiling, sampling
+from starmart.operators.shaping import shape
 from starmart.plans import model, quality, reports, travellers, warehouse
 from starmart.sources import storage
 from starmart.sources.tables import read_table
@@ -150,15 +151,19 @@ def quarantine_rejected_arrivals(spark: SparkSession, source_dir: str) -> DataFr
     return spark.read.parquet(path).select(*model.ARRIVAL_COLUMNS, "reject_reason")
 
 
-def validate_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validity rule violations, one row per record and rule, stored as a report."""
+def validate_arrival_records(spark: SparkSession, source_dir: str, report_path: str | None = None) -> DataFrame:
+    """Validity rule violations, one row per record and rule, stored as a report.
+
+    The report goes to ``report_path``, for example beside the source. Without
+    one it goes to a fresh work folder, since a source may be read-only.
+    """
     from starmart.plans.validation import arrival_rule_violations
 
     report = arrival_rule_violations(
         arrivals(spark, source_dir), read_table(spark, source_dir, "state_labels"),
         read_table(spark, source_dir, "mode_labels"),
     )
-    path = f"{storage.new_run_folder(spark, 'validation')}/arrival_violations"
+    path = report_path or f"{storage.new_run_folder(spark, 'validation')}/arrival_violations"
     storage.write_parquet(report, path)
     return spark.read.parquet(path).select("cicid", "dtadfile", "rule")
 
@@ -545,8 +550,14 @@ def approx_median_stay_by_visa_type(spark: SparkSession, source_dir: str) -> Dat
 
 
 def sample_fact_by_month(spark: SparkSession, source_dir: str, seed: int | None = None) -> DataFrame:
-    """One percent of the fact, exactly ceil(n/100) rows per record month."""
-    return sampling.stratified_sample(fact(spark, source_dir), ["year", "month"], 0.01, seed)
+    """One percent of the fact, exactly ceil(n/100) rows per record month.
+
+    Rows are drawn by their place in the source files, so a seed gives the
+    same rows on any cluster.
+    """
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    rows = shape(arrivals(spark, source_dir), model.fact_expressions() | place, model.REQUIRED_FIELDS)
+    return sampling.stratified_sample(rows, ["year", "month"], 0.01, seed, row_id=list(place))
 
 
 def load_city_demographics_typed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def arrival_rule_violations(arrivals: DataFrame, state_labels: DataFrame, mode_l
 CLASS_PURPOSE = (("K", 1), ("P", 2), ("S", 3))
 
 
-def visa_class_purpose_consistency(arrivals: DataFrame) -> DataFrame:
+def visa_class_purpose_consistency(
+    arrivals: DataFrame, class_purpose: tuple[tuple[str, int], ...] = CLASS_PURPOSE
+) -> DataFrame:
     """Per admission class: purposes recorded and records whose purpose disagrees.
 
     Each class belongs to one visit purpose, given by its first letter; a
@@ -54,7 +56,7 @@ def visa_class_purpose_consistency(arrivals: DataFrame) -> DataFrame:
     """
     letter = F.substring(F.col("visatype"), 1, 1)
     expected = None
-    for prefix, purpose in CLASS_PURPOSE:
+    for prefix, purpose in class_purpose:
         expected = F.when(letter == prefix, F.lit(purpose)) if expected is None else expected.when(
             letter == prefix, F.lit(purpose))
     purpose = F.col("i94visa").try_cast("int")

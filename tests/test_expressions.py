@@ -17,6 +17,7 @@ from starmart.functions import (
     whole_number_text_to_long,
     yyyymmdd_to_date,
 )
+from starmart.operators.profiling import exact_duplicate_rows
 
 
 def test_to_int_truncates_and_nulls_bad_numbers(spark):
@@ -125,3 +126,9 @@ def test_sas_days_and_calendar_table(spark):
     got = df.select(F.col("d").cast("string"), *[c.alias(n) for n, c in calendar_columns("d").items()]).collect()
     assert [tuple(r) for r in got[:len(CALENDAR_CASES)]] == [c[1:] for c in CALENDAR_CASES]
     assert all(all(v is None for v in r) for r in got[len(CALENDAR_CASES):])
+
+
+def test_duplicates_differing_only_in_where_nulls_lie_are_not_copies(spark):
+    rows = [(1, "a", None), (1, None, "a"), (2, "b", None), (2, "b", None)]
+    df = spark.createDataFrame(rows, "k int, x string, y string")
+    assert [tuple(r) for r in exact_duplicate_rows(df, ["k"]).collect()] == [(2, 2)]

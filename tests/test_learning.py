@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from helpers import assert_same_rows
 from starmart.plans import jobs, learning, reports
 
 
@@ -13,6 +16,24 @@ def test_state_clusters_cover_every_state(spark, sf_mid):
     assert {r.cluster for r in rows} <= set(range(4)) and len({r.cluster for r in rows}) > 1
 
 
+def test_fitted_model_scores_every_fact_row(spark, sf_small):
+    fact = jobs.fact(spark, sf_small)
+    _, model = learning.stay_length_model(fact)
+    scored = learning.score_arrivals(model, fact)
+    assert scored.count() == fact.count()
+    assert scored.where("prediction IS NULL").count() == 0
+
+
+def test_a_stray_late_date_does_not_move_the_forecast(spark, sf_small):
+    daily = reports.port_daily_arrivals(jobs.fact(spark, sf_small))
+    port = daily.where("port_code IS NOT NULL").first().port_code
+    stray = daily.sparkSession.createDataFrame([(port, dt.date(2028, 1, 1), 1)], daily.select(
+        "port_code", "arrvl_dt", "arrivals").schema)
+    expected = learning.forecast_port_arrivals(daily).collect()
+    got = learning.forecast_port_arrivals(daily.select("port_code", "arrvl_dt", "arrivals").union(stray)).collect()
+    assert_same_rows(got, expected)
+
+
 def test_stay_model_beats_the_mean_on_held_out_rows(spark, sf_mid):
     metrics = {r.metric: r for r in jobs.predict_stay_length(spark, sf_mid).collect()}
     assert metrics["rmse"].model < metrics["rmse"].baseline

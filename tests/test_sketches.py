@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
 from starmart.operators.sampling import stratified_sample
 from starmart.plans import jobs, model
 
@@ -88,3 +89,13 @@ def test_stratified_sample_large_fraction(spark):
     got = {r.g: r["count"] for r in sample.groupBy("g").count().collect()}
     assert got == {0: 167, 1: 167, 2: 167}   # ceil of half of 334, 333 and 333 rows
     assert sample.select("id").distinct().count() == 501
+
+
+def test_seeded_sample_is_the_same_for_any_file_split(spark, sf_mid):
+    expected = jobs.sample_fact_by_month(spark, sf_mid, seed=5).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert_same_rows(jobs.sample_fact_by_month(spark, sf_mid, seed=5).collect(), expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
