@@ -24,7 +24,6 @@ folders no longer listed stay on disk for readers that still use them.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 
@@ -33,8 +32,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.latest import arrival_version_rank
 from starmart.sources import storage
+from starmart.sources.versions import latest_version, publish
 
-VERSIONS = "_versions"
 RANK = "_rank"
 # Added folders are merged among themselves when a version lists more than this.
 MAX_FOLDERS = 16
@@ -51,28 +50,6 @@ def _winners(df: DataFrame, keys: list[str]) -> DataFrame:
                        F.col("_best").getField(RANK).alias(RANK))
 
 
-def latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
-    """Number of the newest version file, and the newest version that is complete.
-
-    A version is ``{"keys": [...], "folders": [...]}``. A file cut short by a
-    stopped job does not parse and is passed over; its number stays taken.
-    """
-    log = f"{path.rstrip('/')}/{VERSIONS}"
-    names = [n for n in storage.list_names(spark, log) if n.endswith(".json")]
-    for name in reversed(names):
-        try:
-            return int(names[-1].split(".")[0]), json.loads(storage.read_text(spark, f"{log}/{name}"))
-        except json.JSONDecodeError:
-            continue
-    return (int(names[-1].split(".")[0]) if names else 0), None
-
-
-def _publish(spark: SparkSession, path: str, number: int, keys: list[str], folders: list[str]) -> None:
-    """Add a version file; fails when another upsert has taken the number first."""
-    storage.write_text(spark, f"{path.rstrip('/')}/{VERSIONS}/{number:010d}.json",
-                       json.dumps({"keys": keys, "folders": folders}))
-
-
 def _read_folders(spark: SparkSession, path: str, folders: list[str], keys: list[str]) -> DataFrame:
     rows = spark.read.parquet(*[f"{path.rstrip('/')}/{f}" for f in folders])
     return rows if len(folders) == 1 else _winners(rows, keys)
@@ -110,7 +87,7 @@ def upsert(
         raise ValueError(f"table at {path} is keyed by {version['keys']}, not {keys}")
     ranked = updates.withColumn(RANK, F.struct(*rank(updates.columns)))
     folders = (version["folders"] if version else []) + [_store(_winners(ranked, keys), path)]
-    _publish(spark, path, number + 1, keys, _merged(spark, path, folders, keys))
+    publish(spark, path, number + 1, {"keys": keys, "folders": _merged(spark, path, folders, keys)})
 
 
 def _merged(spark: SparkSession, path: str, folders: list[str], keys: list[str]) -> list[str]:

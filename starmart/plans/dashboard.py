@@ -2,8 +2,8 @@
 
 Month-to-date totals depend only on rows of their own calendar month, so a
 late delivery is loaded by recomputing just the arrival months it touches
-and replacing those ``year=/month=`` partitions; other months keep their
-files.
+and replacing those ``year=/month=`` partitions in one step; other months
+keep their files.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.reports import daily_port_dashboard
-from starmart.sources import storage
+from starmart.sources.partitions import read_partitions, replace_partitions
 
 DASHBOARD_COLUMNS = ("arrvl_dt", "port_code", "port_name", "arrivals", "month_to_date")
 
@@ -24,7 +24,7 @@ def _month_key(date_col: str):
 def store_dashboard(fact: DataFrame, port_labels: DataFrame, path: str) -> None:
     """Compute the whole dashboard and store it by year and month of arrival."""
     board = daily_port_dashboard(fact, port_labels)
-    storage.replace_partitions(
+    replace_partitions(
         board.withColumn("year", F.year("arrvl_dt")).withColumn("month", F.month("arrvl_dt")), path,
         ["year", "month"],
     )
@@ -48,4 +48,4 @@ def refresh_dashboard(fact: DataFrame, delivery_fact: DataFrame, port_labels: Da
 
 
 def read_dashboard(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
+    return read_partitions(spark, path).select(*DASHBOARD_COLUMNS)

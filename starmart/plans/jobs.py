@@ -303,7 +303,7 @@ def overstays_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_port_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily port counts with month-to-date totals, stored by month of arrival.
 
-    Stored with dynamic partition overwrite, so a later refresh
+    Stored by year and month, so a later refresh
     (``plans.dashboard.refresh_dashboard``) rewrites only the months it
     recomputes.
     """

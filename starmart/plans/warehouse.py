@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from starmart.functions import to_int
 from starmart.plans import model
 from starmart.sources import storage
+from starmart.sources.partitions import in_partitions, partition_files, read_partitions, replace_partitions
 from starmart.sources.tables import Sources, read_table
 
 # Stored schemas, used to read tables back by column name (partition
@@ -71,7 +72,7 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored warehouse table back, columns in their defined order."""
     path = table_folder(root, name)
     schema = STORED_SCHEMAS.get(name)
-    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+    df = read_partitions(spark, path, schema) if schema is not None else spark.read.parquet(path)
     return df.select(*model.SPECS[name].columns)
 
 
@@ -206,10 +207,11 @@ def refresh_fact_months(
     The months are the (year, month) pairs of the delivery's records (a tiny
     distinct set, bounded by the calendar). A year or month that cannot be read
     is NULL and a partition of its own, as in the full build. Each touched month
-    is rebuilt from every arrival record of that month and its partition is
-    replaced with dynamic partition overwrite; other partitions keep their
-    files. The date dimension is then rebuilt from the stored fact. Applying the
-    same delivery again produces the same table.
+    is rebuilt from every arrival record of that month and all their partitions
+    are replaced in one step; other partitions keep their files. The date
+    dimension is then rebuilt from the stored fact. Applying the same delivery
+    again produces the same table. The fact may have been stored by a build or
+    by the streaming ingest.
     """
     year, month = to_int("i94yr"), to_int("i94mon")
     months = [tuple(r) for r in delivery.select(year, month).distinct().collect()]
@@ -223,7 +225,7 @@ def refresh_fact_months(
         if None not in values:
             touched = touched & (F.col(name) > float(min(values) - 1)) & (F.col(name) < float(max(values) + 1))
     rebuilt = model.build_fact(all_arrivals.where(touched))
-    storage.replace_partitions(rebuilt, table_folder(root, "fact_immigration"), model.FACT_PARTITIONS)
+    replace_partitions(rebuilt, table_folder(root, "fact_immigration"), model.FACT_PARTITIONS)
     rebuild_dim_date(spark, root)
     return sorted(months, key=lambda k: tuple(-1 if v is None else v for v in k))
 
@@ -231,7 +233,7 @@ def refresh_fact_months(
 def rebuild_dim_date(spark: SparkSession, root: str) -> None:
     """Rebuild the date dimension from the stored fact."""
     fact = read_stored(spark, root, "fact_immigration")
-    storage.write_parquet(model.build_dim_date(fact), table_folder(root, "dim_date"), ["year", "month"], overwrite=True)
+    replace_partitions(model.build_dim_date(fact), table_folder(root, "dim_date"), ["year", "month"], whole=True)
 
 
 def compact_partitions(
@@ -240,55 +242,29 @@ def compact_partitions(
     partition_by: tuple[str, ...],
     schema: T.StructType,
     target_bytes: int = 128 * 1024 * 1024,
-) -> dict[tuple, int]:
-    """Rewrite each partition of a stored table into files near ``target_bytes``.
+) -> dict[str, int]:
+    """Rewrite partitions of a stored table into files near ``target_bytes``.
 
     The number of files per partition comes from the stored sizes (file
     metadata only), so a partition holding a third of the table is spread
-    over many write tasks. Rows are first copied to a staging folder, then
-    each partition is replaced as a whole by dynamic partition overwrite:
-    a reader sees the old files of a partition or the new ones, never a mix
-    (for a moment during the swap, possibly neither). Returns the planned
+    over many write tasks. Partitions that have no more files than planned are
+    left alone; the others are shuffled and written once, then replaced in one
+    step, so a reader sees the old files or the new ones. Returns the planned
     number of files per partition.
     """
-    sizes: dict[tuple, int] = {}
-    base = path.rstrip("/")
-    for f, size in storage.list_data_files(spark, base):
-        segs = [seg.split("=", 1) for seg in f.split("/") if "=" in seg]
-        key = tuple(v for _, v in segs[-len(partition_by):])
-        sizes[key] = sizes.get(key, 0) + size
-    plan = {k: max(1, math.ceil(v / target_bytes)) for k, v in sizes.items()}
-    if not plan:
+    files = partition_files(spark, path, len(partition_by))
+    plan = {p: max(1, math.ceil(sum(sizes) / target_bytes)) for p, sizes in files.items()}
+    scattered = {p: n for p, n in plan.items() if len(files[p]) > n}
+    if not scattered:
         return plan
-
-    df = spark.read.schema(schema).parquet(path)
-    cols = df.columns
-    # One bucket per planned file; a partition's rows spread over its buckets.
-    plan_rows = [(*[None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in k], n) for k, n in plan.items()]
-    plan_schema = ", ".join(f"_p{i} string" for i in range(len(partition_by))) + ", _files int"
-    plan_df = spark.createDataFrame(plan_rows, plan_schema)
-    cond = None
-    for i, c in enumerate(partition_by):
-        e = df[c].cast("string").eqNullSafe(plan_df[f"_p{i}"])
-        cond = e if cond is None else cond & e
-    # The plan has one row per stored partition: a size bounded by the
-    # calendar, checked here before it is broadcast.
-    if len(plan_rows) > 100_000:
-        joined = df.join(plan_df, cond, "left")
-    else:
-        joined = df.join(F.broadcast(plan_df), cond, "left")
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.coalesce(F.col("_files"), F.lit(1)))
-    staged_df = joined.select(*cols, bucket.alias("_bucket"))
-    total = sum(plan.values())
-    staging = storage.new_run_folder(spark, "compaction-staging")
-    (
-        staged_df.repartition(total, *[F.col(c) for c in partition_by], F.col("_bucket"))
-        .drop("_bucket")
-        .write.partitionBy(*partition_by)
-        .parquet(staging)
+    rows = read_partitions(spark, path, schema)
+    by_count: dict[int, list[str]] = {}
+    for p, n in scattered.items():
+        by_count.setdefault(n, []).append(p)
+    # A partition's rows are spread over its planned files.
+    count = F.coalesce(*(F.when(in_partitions(of), n) for n, of in by_count.items()))
+    spread = F.pmod(F.xxhash64(*rows.columns), count)
+    replace_partitions(
+        rows.where(in_partitions(scattered)).repartition(sum(scattered.values()), *partition_by, spread), path, partition_by
     )
-    # Each staged file belongs to one partition and is near the target size,
-    # so the swap is a plain copy with no shuffle.
-    staged = spark.read.schema(schema).parquet(staging).select(*cols)
-    storage.replace_partitions(staged, path, partition_by)
     return plan

@@ -1,12 +1,12 @@
 """Readers of raw inputs, Parquet sinks, partition replacement, work folders."""
 
+from starmart.sources.partitions import read_partitions, replace_partitions
 from starmart.sources.storage import (
     checkpoint_df,
     is_complete_table,
     list_data_files,
     new_run_folder,
     path_exists,
-    replace_partitions,
     shared_root,
     write_parquet,
 )
@@ -29,6 +29,7 @@ __all__ = [
     "path_exists",
     "read_delimited",
     "read_parquet",
+    "read_partitions",
     "read_table",
     "replace_partitions",
     "shared_root",

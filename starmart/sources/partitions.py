@@ -1,0 +1,109 @@
+"""Partitioned tables whose partitions are replaced in a single step.
+
+A table folder holds ``column=value`` folders as a batch or a stream wrote
+them, and those files are never touched. A replacement is stored beside them,
+under ``_replaced``, and takes effect when a version is published that names
+it. A version says for each replaced partition which folder holds its rows
+now, and up to which time the files of the table folder are out of date for
+it; files that a stream adds later count again. Folders no longer named stay
+on disk for readers that still use them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starmart.sources import storage
+from starmart.sources.versions import latest_version, publish
+
+REPLACED = "_replaced"
+NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition(file: str, depth: int) -> str:
+    """The ``a=1/b=2`` part of a data file's path."""
+    return "/".join(file.split("/")[-depth - 1 : -1])
+
+
+def in_partitions(partitions: Iterable[str]) -> Column:
+    """Whether a row lies in one of the partitions, each given as ``a=1/b=2``."""
+    def holds(folder: str) -> Column:
+        name, value = folder.split("=", 1)
+        return F.col(name).eqNullSafe(F.lit(None if value == NULL_VALUE else unquote(value)))
+
+    return reduce(or_, (reduce(lambda a, b: a & b, map(holds, p.split("/"))) for p in partitions), F.lit(False))
+
+
+def partition_files(spark: SparkSession, path: str, depth: int) -> dict[str, list[int]]:
+    """Sizes of the files that make up each partition now; ``depth`` is the number of partition columns."""
+    path = path.rstrip("/")
+    replaced = latest_version(spark, path)[1] or {}
+    sizes: dict[str, list[int]] = {}
+    for file, (size, changed) in storage.file_fingerprints(spark, path).items():
+        partition = _partition(file, depth)
+        if partition not in replaced or changed > replaced[partition]["until"]:
+            sizes.setdefault(partition, []).append(size)
+    for folder in {r["folder"] for r in replaced.values()} - {None}:
+        for file, size in storage.list_data_files(spark, f"{path}/{REPLACED}/{folder}"):
+            partition = _partition(file, depth)
+            if replaced[partition]["folder"] == folder:
+                sizes.setdefault(partition, []).append(size)
+    return sizes
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current rows of a partitioned table.
+
+    Replaced partitions are pruned from the scan of the table folder, except
+    for files added since.
+    """
+    path = path.rstrip("/")
+    table = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    columns = table.columns
+    replaced = latest_version(spark, path)[1]
+    if not replaced:
+        return table
+    by_time: dict[int, list[str]] = {}
+    for partition, now in replaced.items():
+        by_time.setdefault(now["until"], []).append(partition)
+    rows = table.where(~in_partitions(replaced))
+    changed = F.unix_millis("_metadata.file_modification_time")
+    since = F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(min(by_time)))
+    newer = reduce(or_, ((changed > until) & in_partitions(of) for until, of in by_time.items()))
+    rows = rows.unionByName(table.where(since & newer))
+    folders = [f"{path}/{REPLACED}/{now['folder']}/{p}" for p, now in replaced.items() if now["folder"]]
+    if folders:
+        stored = spark.read.schema(table.schema).option("basePath", f"{path}/{REPLACED}").parquet(*folders)
+        rows = rows.unionByName(stored.select(*columns))
+    return rows
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], whole: bool = False) -> None:
+    """Replace the partitions that ``df`` holds rows for, all at once.
+
+    With ``whole``, partitions without rows in ``df`` become empty. A table
+    that does not exist yet is created. Of two replacements running at once,
+    the later to publish fails without changing the table and can be run
+    again. A stream may add to the table before or after, but not during, a
+    replacement.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    if not storage.path_exists(spark, path):
+        storage.write_parquet(df, path, partition_by)
+        return
+    number, version = latest_version(spark, path)
+    present = partition_files(spark, path, len(partition_by)) if whole else {}
+    until = max((changed for _, changed in storage.file_fingerprints(spark, path).values()), default=0)
+    folder = f"rows={uuid.uuid4().hex[:12]}"
+    storage.write_parquet(df, f"{path}/{REPLACED}/{folder}", partition_by)
+    new = {_partition(f, len(partition_by)) for f, _ in storage.list_data_files(spark, f"{path}/{REPLACED}/{folder}")}
+    changes = {p: {"folder": folder if p in new else None, "until": until} for p in {*new, *present}}
+    publish(spark, path, number + 1, (version or {}) | changes)

@@ -1,4 +1,4 @@
-"""Parquet sinks, partition replacement and run folders.
+"""Parquet sinks, file listings and run folders.
 
 Stored tables are plain Parquet folders. A completed write leaves Spark's
 ``_SUCCESS`` marker in the table folder; a folder without it was left by a
@@ -48,45 +48,33 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """All data files under a folder (recursively) with their sizes in bytes.
+def file_fingerprints(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time (milliseconds) of all data files under a folder.
 
     Hidden files and folders (names starting with ``_`` or ``.``) are skipped,
     as Spark's readers skip them. Only file metadata reaches the driver.
     """
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    # Hidden names count below the table only, not in the folders above it.
-    above = len(str(fs.makeQualified(p).toUri().getPath()))
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        rel = str(st.getPath().toUri().getPath())[above:]
-        if name.startswith(("_", ".")) or "/_" in rel or "/." in rel:
-            continue
-        out.append((str(st.getPath().toString()), int(st.getLen())))
-    return out
-
-
-def file_fingerprints(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
-    """Map of data file path to (size, modification time), for change checks."""
-    fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return {}
     out = {}
+    # Hidden names count below the table only, not in the folders above it.
+    above = len(str(fs.makeQualified(p).toUri().getPath()))
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        rel = str(st.getPath().toUri().getPath())
+        rel = "/" + str(st.getPath().toUri().getPath())[above:].lstrip("/")
         if "/_" in rel or "/." in rel:
             continue
         out[str(st.getPath().toString())] = (int(st.getLen()), int(st.getModificationTime()))
     return out
 
 
+def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """All data files under a folder (recursively) with their sizes in bytes."""
+    return [(file, size) for file, (size, _) in file_fingerprints(spark, path).items()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fails if it already exists (never overwrites)."""
     fs, p = _fs_path(spark, path)
@@ -174,20 +162,6 @@ def write_parquet(
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...]) -> None:
-    """Replace exactly the partitions that ``df`` holds rows for.
-
-    Dynamic partition overwrite: partitions absent from ``df`` keep their
-    files untouched. Rewriting the same rows again gives the same table.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def checkpoint_df(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     shared_root(df.sparkSession)

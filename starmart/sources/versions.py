@@ -1,0 +1,39 @@
+"""Versions of a stored table, published one file at a time.
+
+A table folder may hold a ``_versions`` folder of numbered files. Each file
+describes one version of the table in full. Readers follow the newest complete
+one, so creating a file switches all of them in one step, and a job stopped
+before that leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+from starmart.sources import storage
+
+VERSIONS = "_versions"
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """Number of the newest version file, and the newest version that is complete.
+
+    A file cut short by a stopped job does not parse and is passed over; its
+    number stays taken.
+    """
+    log = f"{path.rstrip('/')}/{VERSIONS}"
+    names = [n for n in storage.list_names(spark, log) if n.endswith(".json")]
+    newest = int(names[-1].split(".")[0]) if names else 0
+    for name in reversed(names):
+        try:
+            return newest, json.loads(storage.read_text(spark, f"{log}/{name}"))
+        except json.JSONDecodeError:
+            continue
+    return newest, None
+
+
+def publish(spark: SparkSession, path: str, number: int, version: dict) -> None:
+    """Add a version file; fails when another job has taken the number first."""
+    storage.write_text(spark, f"{path.rstrip('/')}/{VERSIONS}/{number:010d}.json", json.dumps(version))

@@ -1,0 +1,75 @@
+"""Replacing partitions of a stored table: in one step, also beside a stream."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from starmart.sources import partitions, storage
+from starmart.sources.partitions import partition_files, read_partitions, replace_partitions
+
+
+def rows(df):
+    return sorted(df.select("id", "part").collect(), key=str)
+
+
+def table(spark, values):
+    return spark.createDataFrame(values, "id long, part string")
+
+
+def test_replaces_only_the_partitions_given(spark, workdir):
+    replace_partitions(table(spark, [(1, "a b"), (2, None), (3, "c/d")]), workdir, ["part"])
+    before = storage.file_fingerprints(spark, workdir)
+    replace_partitions(table(spark, [(4, "a b"), (5, None), (6, "new")]), workdir, ["part"])
+    assert rows(read_partitions(spark, workdir)) == [(3, "c/d"), (4, "a b"), (5, None), (6, "new")]
+    replace_partitions(table(spark, [(7, None)]), workdir, ["part"])
+    assert rows(read_partitions(spark, workdir)) == [(3, "c/d"), (4, "a b"), (6, "new"), (7, None)]
+    assert {len(sizes) for sizes in partition_files(spark, workdir, 1).values()} == {1}
+    assert storage.file_fingerprints(spark, workdir) == before
+    replace_partitions(table(spark, [(8, "new")]), workdir, ["part"], whole=True)
+    assert rows(read_partitions(spark, workdir)) == [(8, "new")]
+
+
+def test_a_stopped_replacement_changes_nothing(spark, workdir, monkeypatch):
+    replace_partitions(table(spark, [(1, "a"), (2, "b")]), workdir, ["part"])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            replace_partitions(table(spark, [(3, "a")]), workdir, ["part"])
+    # A version file cut short is passed over.
+    storage.write_text(spark, f"{workdir}/_versions/{1:010d}.json", '{"part=a": {"fol')
+    assert rows(read_partitions(spark, workdir)) == [(1, "a"), (2, "b")]
+    replace_partitions(table(spark, [(3, "a")]), workdir, ["part"])
+    assert rows(read_partitions(spark, workdir)) == [(2, "b"), (3, "a")]
+
+
+def test_replaced_partitions_are_not_scanned(spark, workdir):
+    replace_partitions(table(spark, [(1, "a"), (2, "b")]), workdir, ["part"])
+    replace_partitions(table(spark, [(3, "a")]), workdir, ["part"])
+    old = [f for f in storage.file_fingerprints(spark, workdir) if "part=a" in f]
+    fs, file = storage._fs_path(spark, old[0])
+    fs.delete(file, False)
+    assert rows(read_partitions(spark, workdir)) == [(2, "b"), (3, "a")]
+
+
+def test_streamed_table_takes_replacements_and_later_files(spark, workdir):
+    landing, stored, progress = f"{workdir}/landing", f"{workdir}/stored", f"{workdir}/progress"
+
+    def deliver(values):
+        table(spark, values).write.mode("append").parquet(landing)
+        source = spark.readStream.schema("id long, part string").parquet(landing)
+        writer = source.writeStream.partitionBy("part").option("checkpointLocation", progress).trigger(availableNow=True)
+        writer.format("parquet").start(stored).awaitTermination()
+
+    schema = table(spark, []).schema
+    deliver([(1, "a"), (2, "b")])
+    replace_partitions(table(spark, [(10, "a")]), stored, ["part"])
+    assert rows(read_partitions(spark, stored, schema)) == [(10, "a"), (2, "b")]
+    deliver([(3, "a"), (4, "c")])
+    assert rows(read_partitions(spark, stored, schema)) == [(10, "a"), (2, "b"), (3, "a"), (4, "c")]
+    replace_partitions(read_partitions(spark, stored, schema).withColumn("id", F.col("id") + 100), stored, ["part"])
+    assert rows(read_partitions(spark, stored, schema)) == [(102, "b"), (103, "a"), (104, "c"), (110, "a")]

@@ -97,7 +97,7 @@ def test_upsert_stopped_before_or_while_publishing_loses_nothing(spark, sf_small
 
     # A job that stored rows and then stopped halfway through its version file.
     storage.write_parquet(second, f"{path}/rows-stopped")
-    storage.write_text(spark, f"{path}/{cr.VERSIONS}/{2:010d}.json", '{"keys": ["cicid"], "fold')
+    storage.write_text(spark, f"{path}/_versions/{2:010d}.json", '{"keys": ["cicid"], "fold')
     assert_same_rows(read_current(spark, path).collect(), before, "after the stop")
 
     for batch in (second, third):

@@ -11,6 +11,7 @@ from starmart.plans import model, quality, warehouse
 from starmart.plans.reference_sql import BUILD_FACT_IMMIGRATION, WAREHOUSE_ROW_COUNTS
 from starmart.sources import storage
 from starmart.sources.tables import read_table
+from starmart.sources.versions import latest_version
 
 
 def test_build_refuses_existing_tables(spark, sf_small, workdir):
@@ -82,14 +83,21 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf_small, workdir):
     fact = warehouse.build_table(spark, sf_small, "fact_immigration").repartition(16)
     warehouse.store_table(fact, workdir, "fact_immigration")
     path = warehouse.table_folder(workdir, "fact_immigration")
-    files_before = len(storage.list_data_files(spark, path))
+
+    def files_read() -> int:
+        return warehouse.read_stored(spark, workdir, "fact_immigration").select(F.input_file_name()).distinct().count()
+
+    files_before = files_read()
     schema = warehouse.STORED_SCHEMAS["fact_immigration"]
     plan = warehouse.compact_partitions(spark, path, model.FACT_PARTITIONS, schema)
-    files_after = len(storage.list_data_files(spark, path))
-    assert files_after <= files_before and files_after == len(plan)
+    files_after = files_read()
+    assert files_after < files_before and files_after == len(plan)
     expected = duck(sf_small).execute(BUILD_FACT_IMMIGRATION).fetchall()
     assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "compacted")
+    # Compact partitions are left alone.
+    version = latest_version(spark, path)
     warehouse.compact_partitions(spark, path, model.FACT_PARTITIONS, schema)
+    assert latest_version(spark, path) == version
     assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "twice")
 
 
