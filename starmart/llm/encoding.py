@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from starmart.sources.storage import local_path
 #: Bytes the rolling hash sees, and the share of places where it cuts: one in 2**CUT_BITS.
 HASH_BYTES = 16
 CUT_BITS = 10
-#: Words and chunks kept by one worker; when full, the store starts afresh.
+#: Words and chunks kept by one task; when full, the store starts afresh.
 KEPT_WORDS = 400_000
 KEPT_CHUNKS = 10_000
 
@@ -119,12 +118,6 @@ class ChunkEncoder:
         return packed, self.tokenizer.decode(np.frombuffer(packed, "<u4").tolist(), skip_special_tokens=False)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkEncoder:
-    """One encoder per worker, kept between tasks."""
-    return ChunkEncoder(definition)
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every text and decode it again.
 
@@ -138,7 +131,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        # The worker outlives the task; what the encoder keeps should not.
+        encoder = ChunkEncoder(definition.value)
         for batch in batches:
             for part in texts(batch.column(1), 4 * SLICE_BYTES):
                 places = np.union1d(part.offsets, cut_points(part))

@@ -8,6 +8,7 @@ form feed and carriage return, which is also what ``bytes.split()`` returns.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -107,6 +108,14 @@ class Texts:
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
 
+def release_unused() -> None:
+    """Return freed memory to the system, since workers wait between tasks with all they hold."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def texts(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """Split a string column into slices of bounded size; null counts as empty."""
     column = pc.fill_null(column, "")
@@ -125,6 +134,7 @@ def texts(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         part = offsets[at : to + 1]
         yield Texts(at, data[part[0] : part[-1]], part - part[0])
         at = to
+    release_unused()
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
