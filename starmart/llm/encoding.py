@@ -23,8 +23,8 @@ from starmart.sources.storage import local_path
 HASH_BYTES = 16
 CUT_BITS = 10
 #: Words and chunks kept by one task; when full, the store starts afresh.
-KEPT_WORDS = 400_000
-KEPT_CHUNKS = 10_000
+KEPT_WORDS = 200_000
+KEPT_CHUNKS = 4_000
 
 _WHITE = b" \t\n\r\x0b\x0c"
 
