@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
     x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return x
 
 
 class GatedModel:
@@ -221,12 +223,16 @@ def _rest_class(word: bytes) -> int:
     return CLASSES * PER_CLASS + zlib.crc32(word[:2]) % REST_CLASSES
 
 
-def _scorer(model: GatedModel, symbol: dict[bytes, int], held: dict[bytes, float], rest_log: np.ndarray):
-    """Per text one row with what the task knows, and one row for each word it has no count of."""
+def _scorer(model, place, symbol_of: np.ndarray, log_of: np.ndarray, rest_log: np.ndarray):
+    """Per text one row with what the task knows, and one row for each word it has no count of.
+
+    ``place`` (broadcast, like ``model``) gives a word's position in ``symbol_of`` and ``log_of``,
+    whose last entries stand for all other words.
+    """
     own = CLASSES * PER_CLASS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = held.value
+        find = place.value.get
         for whole in batches:
             for at in range(0, whole.num_rows, 2048):
                 batch = whole.slice(at, 2048)
@@ -234,10 +240,11 @@ def _scorer(model: GatedModel, symbol: dict[bytes, int], held: dict[bytes, float
                 sequences, sums, known, of_row, rare = [], [], [], [], []
                 for row, text in zip(rows, batch.column(2)):
                     words = words_of(text.as_py())
-                    logs = [counts.get(w) for w in words]
-                    missing = [w for w, x in zip(words, logs) if x is None]
-                    ids = np.array([symbol.value.get(w) or _rest_class(w) if w != END else 0 for w in words])
-                    values = np.array([0.0 if x is None else x for x in logs])
+                    at_word = np.fromiter(map(find, words, repeat(-1)), np.int64, len(words))
+                    ids, values = symbol_of[at_word], log_of[at_word]
+                    absent = np.flatnonzero(at_word < 0)
+                    missing = [words[i] for i in absent]
+                    ids[absent] = [0 if w == END else _rest_class(w) for w in missing]
                     rest = ids >= own
                     sums.append((values.sum(), values[rest].sum() - rest_log[ids[rest] - own].sum()))
                     known.append(len(words) - len(missing))
@@ -306,8 +313,10 @@ def score_documents(docs: DataFrame, training: Column, sample_documents: int = 1
     model.fit(np.array(symbols[: sample_words + 1]))
 
     share = spark.sparkContext.broadcast
-    logs = {w: float(np.log10(n + 0.1)) for w, n in held}
-    run = _scorer(share(model), share(symbol), share(logs), np.log10(rest_total))
+    place = {w: i for i, (w, _) in enumerate(held)}
+    symbol_of = np.array([symbol[w] if w in symbol else _rest_class(w) for w in place] + [0])
+    log_of = np.append(np.log10([n + 0.1 for _, n in held]), 0.0)
+    run = _scorer(share(model), share(place), symbol_of, log_of, np.log10(rest_total))
     parts = docs.select("row", "doc_id", "text").mapInArrow(
         run, "row long, word binary, doc_id long, n_tokens long, n_known long, base double, score double"
     )
