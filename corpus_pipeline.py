@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.encoding import encode_texts
 from starmart.llm.jaccard import near_duplicates
-from starmart.llm.mixing import mix
+from starmart.llm.mixing import mix, repeat_sampled
 from starmart.llm.repetition import keep_good_texts
 from starmart.llm.secrets import redact_secrets
 from starmart.sources.storage import new_run_folder
@@ -40,8 +40,11 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target weights."""
-    return mix(docs).where("mix_sampled").select(docs.columns)
+    """Sample as many tokens as there are, so that sources, languages and topics meet their targets.
+
+    Documents of rare kinds come several times.
+    """
+    return repeat_sampled(mix(docs)).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

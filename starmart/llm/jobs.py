@@ -73,11 +73,11 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixture_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's weight in the balanced mixture, and whether the sample takes it."""
+    """Every document's weight in the balanced mixture, and how often the sample takes it."""
     return mix(_table(spark, sf_dir, "documents")).select(
         "doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("n_tokens"),
         F.col("mix_weight").alias("weight"), F.col("mix_probability").alias("probability"),
-        F.col("mix_sampled").alias("sampled"),
+        F.col("mix_sampled").alias("sampled"), F.col("mix_copies").alias("copies"),
     )
 
 

@@ -2,8 +2,9 @@
 
 Iterative proportional fitting scales the token weights of each source, each
 language and each topic in turn until all three distributions meet their
-targets. A document's weight is the product of its three factors, and its
-chance to be sampled is in proportion to that weight.
+targets. A document's weight is the product of its three factors. The sample
+holds it as often as the weight and the token budget ask: rare kinds repeat,
+frequent ones are thinned out.
 """
 
 from __future__ import annotations
@@ -77,12 +78,14 @@ def mix(
     power: float = 0.85,
     most: float = 0.5,
     least_share: float = 0.02,
+    budget: float | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """Add each document's token count, calibrated weight and sampling decision.
 
-    Adds ``mix_topic``, ``mix_tokens``, ``mix_weight``, ``mix_probability`` and
-    ``mix_sampled`` to ``docs``, which needs doc_id, text, lang and source.
+    Adds ``mix_topic``, ``mix_tokens``, ``mix_weight``, ``mix_probability``,
+    ``mix_copies`` and ``mix_sampled`` to ``docs``, which needs doc_id, text,
+    lang and source.
     ``targets`` may give shares per value for ``source``, ``lang`` or
     ``topic``, ``REST`` included; else a share is its present one to the
     ``power``, at most ``most``. Values with under ``least_share`` of the
@@ -90,8 +93,11 @@ def mix(
     values a margin and the table to fit has a fixed size limit. A null value
     counts as a value of its own. The default topic is the text's form.
 
-    The highest weight gets probability one. The draw is a hash of id and
-    text, so it does not depend on partitioning and identical rows share it.
+    The sample has about ``budget`` tokens, by default as many as ``docs``. A
+    document belongs into it ``mix_copies`` times: its weight, scaled to the
+    budget and rounded up or down by a draw. ``mix_probability`` is the chance
+    of at least one copy. The draw is a hash of id and text, so it does not
+    depend on partitioning and identical rows share it.
     """
     words = F.col("mix_tokens")
     marked = docs.withColumn("mix_tokens", word_count()).withColumn(
@@ -121,8 +127,8 @@ def mix(
         goal = np.where(shares > 0, goal, 0)
         goals.append(goal / goal.sum() if goal.sum() else goal)
     factors = rake(weights, goals)
-    joint = reduce(np.multiply.outer, factors)
-    top = joint[weights > 0].max() if (weights > 0).any() else 1.0
+    # The weights' mean over all tokens is one, so the budget alone sets the scale.
+    scale = 1.0 if budget is None else budget / max(total, 1)
 
     def factor(k: str, of: np.ndarray) -> Column:
         pairs = [F.lit(x) for v, f in zip(named[k], of) for x in (v, float(f))]
@@ -131,8 +137,16 @@ def mix(
 
     weight = reduce(mul, (factor(k, of) for k, of in zip(margins, factors)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
+    expected = F.col("mix_weight") * scale
     return (
         marked.withColumn("mix_weight", weight)
-        .withColumn("mix_probability", F.least(F.col("mix_weight") / float(top), F.lit(1.0)))
-        .withColumn("mix_sampled", draw < F.col("mix_probability"))
+        .withColumn("mix_probability", F.least(expected, F.lit(1.0)))
+        .withColumn("mix_copies", F.floor(expected) + (draw < expected - F.floor(expected)).cast("long"))
+        .withColumn("mix_sampled", F.col("mix_copies") > 0)
     )
+
+
+def repeat_sampled(mixed: DataFrame) -> DataFrame:
+    """The sample itself: each row of ``mix`` as often as ``mix_copies`` says."""
+    copies = F.array_repeat(F.lit(True), F.col("mix_copies").cast("int"))
+    return mixed.where("mix_sampled").withColumn("mix_sampled", F.explode(copies))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.mixing import REST, mix, rake, tempered
+from starmart.llm.mixing import REST, mix, rake, repeat_sampled, tempered
 
 
 def test_rake_meets_all_margins():
@@ -40,13 +40,22 @@ def test_sample_follows_targets(spark):
     weighed = {r["lang"]: r["w"] for r in out.groupBy("lang").agg(F.sum(F.expr("mix_tokens * mix_weight")).alias("w")).collect()}
     total = sum(weighed.values())
     assert {k: v / total for k, v in weighed.items()} == pytest.approx({"en": 0.5, "de": 0.25, None: 0.25})
-    taken = out.where("mix_sampled")
+    taken = repeat_sampled(out)
     tokens = taken.agg(F.sum("mix_tokens")).first()[0]
     assert taken.where("source = 'big'").agg(F.sum("mix_tokens")).first()[0] / tokens == pytest.approx(0.2, abs=0.03)
-    again = mix(made_docs(spark).repartition(5), targets=targets).where("mix_sampled")
+    again = repeat_sampled(mix(made_docs(spark).repartition(5), targets=targets))
     assert taken.exceptAll(again).isEmpty() and again.exceptAll(taken).isEmpty()
 
 
+def test_rare_value_leaves_the_rest_in(spark):
+    # Made-up documents: one of 6000 has no language.
+    docs = made_docs(spark).withColumn("lang", F.when(F.col("doc_id") > 0, F.lit("en")))
+    total = mix(docs).agg(F.sum("mix_tokens")).first()[0]
+    for budget in (None, total / 4):
+        tokens = repeat_sampled(mix(docs, budget=budget)).agg(F.sum("mix_tokens")).first()[0]
+        assert tokens == pytest.approx(budget or total, rel=0.05)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None, 1), (1, "", "en", "a", 2), (1, "", "en", "a", 2), (2, "x | y", "en", "b", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, tokens int")

@@ -26,7 +26,9 @@ def test_each_stage_takes_effect(spark):
     changed = clean.where(F.col("text").contains("[SECRET]")).collect()
     assert [r.doc_id for r in changed] == [103] and changed[0].n_chars == len(changed[0].text)
     sample = pipeline.sample_mixture(spark, clean, "")
-    assert 0 < sample.count() <= 41
+    # Documents can repeat; the texts are equally long, so the rows show that the token budget is met.
+    assert {r.doc_id for r in sample.collect()} <= {r.doc_id for r in clean.collect()}
+    assert 36 <= sample.count() <= 46
     for stage in (good, single, clean, sample):
         assert stage.dtypes == docs.dtypes
     assert pipeline.encode_documents(spark, sample, "").count() == sample.count()
