@@ -3,14 +3,15 @@
 The model reads a text word by word, predicts the class of the next word, then
 the word within its class. Frequent words have their own weights; all others
 fall into classes by their first bytes, inside which their corpus counts give
-the probability. Word counts, class sizes and the starting weights come from
-every training text; the recurrent weights are fitted on a bounded sample by
-backpropagation through short windows. State is carried from window to window,
-so a score is the probability of the complete document.
+the probability. All weights are learned from every training text: each task
+fits them to its own texts by backpropagation through short windows, and after
+each round the tasks' weights are averaged. State is carried from window to
+window, so a score is the probability of the complete document.
 """
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -21,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.storage import checkpoint_df
+from starmart.sources.storage import checkpoint_df, new_run_folder, write_parquet
+from starmart.sources.tables import read_parquet
 
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
@@ -30,6 +32,11 @@ HIDDEN = 24
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 HELD_WORDS = 100_000
 FLUSH_WORDS = 500_000
+#: Where each round of training ends, as a share of the texts: short ones first, so that tasks start alike.
+ROUNDS = (1 / 16, 1 / 4, 5 / 8, 1.0)
+#: Words a task fits at once, and weights averaged in one row.
+FIT_WORDS = 1 << 21
+PIECE = 1 << 14
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -131,16 +138,23 @@ class GatedModel:
                 back[at] += error @ w["word"][c].T
         return out, back
 
-    def fit(self, symbols: np.ndarray, streams: int = 64, window: int = 16, rate: float = 0.01) -> None:
-        """One pass over a symbol sequence, cut into parallel streams, with Adam."""
-        length = (len(symbols) - 1) // streams
-        if length < 1:
-            return
-        read = symbols[: length * streams].reshape(streams, length).T
-        target = symbols[1 : length * streams + 1].reshape(streams, length).T
+    def fit(
+        self, symbols: np.ndarray, streams: int = 64, window: int = 16, rate: float = 0.01, moments: tuple | None = None
+    ) -> tuple | None:
+        """One pass over a symbol sequence, cut into parallel streams, with Adam.
+
+        The last stream is filled up from the beginning. Returns Adam's turn
+        and moments, for the next sequence.
+        """
+        if len(symbols) < 2:
+            return moments
+        length = -(-(len(symbols) - 1) // streams)
+        symbols = np.resize(symbols, length * streams + 1)
+        read = symbols[:-1].reshape(streams, length).T
+        target = symbols[1:].reshape(streams, length).T
         state = np.zeros((streams, HIDDEN), np.float32)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for turn, at in enumerate(range(0, length, window), 1):
+        turn, mean, square = moments or (0, *({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2)))
+        for turn, at in enumerate(range(0, length, window), turn + 1):
             kept, states = [], []
             for row in read[at : at + window]:
                 after = self.step(row, state)
@@ -156,10 +170,12 @@ class GatedModel:
                 square[k] += 0.001 * (slope**2 - square[k])
                 pace = rate * np.sqrt(1 - 0.999**turn) / (1 - 0.9**turn)
                 self.weights[k] -= pace * mean[k] / (np.sqrt(square[k]) + 1e-8)
+        return turn, mean, square
 
     def _backward(self, kept: list[tuple], back: np.ndarray, slopes: dict) -> None:
         """Gradients through the steps of one window, last to first."""
         carry = np.zeros_like(back[0])
+        inputs = []
         matrix = self.weights["state"]
         for (symbols, before, update, reset, fresh, carried), more in zip(reversed(kept), back[::-1]):
             carry = carry + more
@@ -168,10 +184,14 @@ class GatedModel:
             gates = np.concatenate(
                 (carry * (before - fresh) * update * (1 - update), new * carried * reset * (1 - reset)), axis=1
             )
-            np.add.at(slopes["input"], symbols, np.concatenate((gates, new), axis=1))
+            inputs.append((symbols, np.concatenate((gates, new), axis=1)))
             pushed = np.concatenate((gates, through), axis=1)
             slopes["state"] += before.T @ pushed
             carry = carry * update + pushed @ matrix.T
+        symbols, more = map(np.concatenate, zip(*inputs))
+        order = np.argsort(symbols, kind="stable")
+        held, first = np.unique(symbols[order], return_index=True)
+        slopes["input"][held] += np.add.reduceat(more[order], first, axis=0)
 
     def score(self, texts: list[np.ndarray], window: int = 16, together: int = 1024) -> np.ndarray:
         """Natural log probability of each whole text, read from an empty state after an end."""
@@ -223,6 +243,84 @@ def _rest_class(word: bytes) -> int:
     return CLASSES * PER_CLASS + zlib.crc32(word[:2]) % REST_CLASSES
 
 
+def _look_up(words: list[bytes], find, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Positions of the words (-1 where there is none), their symbols, and the words without a position."""
+    at_word = np.fromiter(map(find, words, repeat(-1)), np.int64, len(words))
+    ids = symbol_of[at_word]
+    absent = np.flatnonzero(at_word < 0)
+    missing = [words[i] for i in absent]
+    ids[absent] = [0 if w == END else _rest_class(w) for w in missing]
+    return at_word, ids, missing
+
+
+def _trainer(model, place, symbol_of: np.ndarray, rate: float):
+    """Fit a copy of the model to all texts of a task; its weights come in pieces, with the words read."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, moments, words, held, parts = copy.deepcopy(model.value), None, 0, 0, []
+
+        def fit() -> None:
+            nonlocal moments, words, held
+            # Few words are read in narrow steps, so that there are enough of them.
+            streams = int(np.clip(held // 5000, 64, 512))
+            moments = own.fit(np.concatenate([[0], *parts]), streams, rate=rate, moments=moments)
+            words, held = words + held, 0
+            parts.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                parts.append(_look_up(words_of(text.as_py()), place.value.get, symbol_of)[1].astype(np.int16))
+                held += len(parts[-1])
+                if held >= FIT_WORDS:
+                    fit()
+        if held:
+            fit()
+        if words:
+            flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float32)
+            pieces = [flat[at : at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(pieces)), pa.int32()), pa.array([words] * len(pieces)), pa.array(pieces, pa.binary())],
+                ["piece", "words", "weights"],
+            )
+
+    return run
+
+
+def _average(rows: pa.Table) -> pa.Table:
+    """Mean of one piece of the weights over all tasks, by the words each has read."""
+    total, words = 0.0, 0
+    for n, piece in sorted(zip(rows["words"].to_pylist(), rows["weights"].to_pylist())):
+        total, words = total + n * np.frombuffer(piece, np.float32).astype(float), words + n
+    mean = (total / words).astype(np.float32).tobytes()
+    return pa.table({"piece": rows["piece"][:1], "words": [words], "weights": pa.array([mean], pa.binary())})
+
+
+def fit_to_all(model: GatedModel, learn: DataFrame, place, symbol_of: np.ndarray) -> int:
+    """Fit the model to every text of ``learn``, once each, and return how many words that were.
+
+    Every round takes a share of the texts, drawn by a hash, from all
+    partitions. The tasks' weights are stored in the shared checkpoint folder
+    and averaged there; only the mean comes back.
+    """
+    spark = learn.sparkSession
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit("round")), 11) / F.lit(float(1 << 53))
+    schema, read, low = "piece int, words long, weights binary", 0, 0.0
+    for turn, high in enumerate(ROUNDS, 1):
+        run = _trainer(spark.sparkContext.broadcast(model), place, symbol_of, 0.01 / turn)
+        folder = new_run_folder(spark, "recurrent-weights")
+        write_parquet(learn.where((draw >= low) & (draw < high)).select("text").mapInArrow(run, schema), folder)
+        rows = read_parquet(spark, folder).groupBy("piece").applyInArrow(_average, schema).collect()
+        if rows:
+            flat = np.frombuffer(b"".join(r["weights"] for r in sorted(rows, key=lambda r: r["piece"])), np.float32)
+            ends = np.cumsum([w.size for w in model.weights.values()])
+            model.weights = {
+                k: part.reshape(w.shape).copy() for (k, w), part in zip(model.weights.items(), np.split(flat, ends[:-1]))
+            }
+            read += rows[0]["words"]
+        low = high
+    return read
+
+
 def _scorer(model, place, symbol_of: np.ndarray, log_of: np.ndarray, rest_log: np.ndarray):
     """Per text one row with what the task knows, and one row for each word it has no count of.
 
@@ -240,11 +338,8 @@ def _scorer(model, place, symbol_of: np.ndarray, log_of: np.ndarray, rest_log: n
                 sequences, sums, known, of_row, rare = [], [], [], [], []
                 for row, text in zip(rows, batch.column(2)):
                     words = words_of(text.as_py())
-                    at_word = np.fromiter(map(find, words, repeat(-1)), np.int64, len(words))
-                    ids, values = symbol_of[at_word], log_of[at_word]
-                    absent = np.flatnonzero(at_word < 0)
-                    missing = [words[i] for i in absent]
-                    ids[absent] = [0 if w == END else _rest_class(w) for w in missing]
+                    at_word, ids, missing = _look_up(words, find, symbol_of)
+                    values = log_of[at_word]
                     rest = ids >= own
                     sums.append((values.sum(), values[rest].sum() - rest_log[ids[rest] - own].sum()))
                     known.append(len(words) - len(missing))
@@ -269,12 +364,10 @@ def _scorer(model, place, symbol_of: np.ndarray, log_of: np.ndarray, rest_log: n
     return run
 
 
-def score_documents(docs: DataFrame, training: Column, sample_documents: int = 1500, sample_words: int = 1_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of every whole text under the model and under plain word counts.
 
-    Word counts are taken over all rows where ``training`` holds. The recurrent
-    weights are fitted on about ``sample_documents`` of them, at most
-    ``sample_words`` words, drawn by a hash of the id. Returns ``doc_id``,
+    Both learn from all rows where ``training`` holds. Returns ``doc_id``,
     ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` and ``score``, a row for each row of
     ``docs``. A null text counts as empty.
@@ -302,21 +395,12 @@ def score_documents(docs: DataFrame, training: Column, sample_documents: int = 1
     rest_total = rest[:, 0] + 0.1 * (rest[:, 1] + 1)
 
     model = GatedModel(mass, rest_total)
-    n_learn = max(ends, 1)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11) / F.lit(float(1 << 53))
-    sample = learn.where(draw < sample_documents / n_learn).orderBy(draw, "row").limit(2 * sample_documents).select("text")
-    symbols: list[int] = [0]
-    for r in sample.toLocalIterator():
-        symbols += [symbol[w] if w in symbol else _rest_class(w) for w in words_of(r["text"])]
-        if len(symbols) > sample_words:
-            break
-    model.fit(np.array(symbols[: sample_words + 1]))
-
     share = spark.sparkContext.broadcast
-    place = {w: i for i, (w, _) in enumerate(held)}
-    symbol_of = np.array([symbol[w] if w in symbol else _rest_class(w) for w in place] + [0])
+    place = share({w: i for i, (w, _) in enumerate(held)})
+    symbol_of = np.array([symbol[w] if w in symbol else _rest_class(w) for w in place.value] + [0])
     log_of = np.append(np.log10([n + 0.1 for _, n in held]), 0.0)
-    run = _scorer(share(model), share(place), symbol_of, log_of, np.log10(rest_total))
+    fit_to_all(model, learn, place, symbol_of)
+    run = _scorer(share(model), place, symbol_of, log_of, np.log10(rest_total))
     parts = docs.select("row", "doc_id", "text").mapInArrow(
         run, "row long, word binary, doc_id long, n_tokens long, n_known long, base double, score double"
     )

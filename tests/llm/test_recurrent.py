@@ -75,6 +75,20 @@ def test_baseline_and_unseen_texts(spark, sf_mid, monkeypatch):
     assert gain > 0
 
 
+def test_every_training_text_is_fitted(spark, monkeypatch):
+    # Made-up texts: far more documents than one task fits at once, and one that is longer than all others.
+    monkeypatch.setattr(recurrent, "FIT_WORDS", 500)
+    texts = [(i, "b a " * (i % 5 + 1)) for i in range(3000)] + [(3000, "a b " * 5000), (3001, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    mass = np.full(recurrent.CLASSES * recurrent.PER_CLASS, 0.1)
+    model = GatedModel(mass, np.full(recurrent.REST_CLASSES, 0.1))
+    place = spark.sparkContext.broadcast({recurrent.END: 0, b"a": 1, b"b": 2})
+    symbols = [np.array([1, 2] * 20 + [0])]
+    before = model.score(symbols)[0]
+    assert recurrent.fit_to_all(model, docs, place, np.array([0, 1, 2, 0])) == sum(len(words_of(t)) for _, t in texts)
+    assert model.score(symbols)[0] > before
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, None), (None, "a b"), (2, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
