@@ -1,9 +1,9 @@
 """Language identification by cross-parsing.
 
 A text is cut greedily into the longest phrases that occur in a language's
-reference text. The language that needs the fewest phrases, weighted by what it
-costs to point into its reference, describes the text best. A suffix automaton
-of each reference yields the phrases in one pass over the text.
+reference text. The language that needs the fewest phrases describes the text
+best. A suffix automaton of each reference yields the phrases in one pass over
+the text.
 """
 
 from __future__ import annotations
@@ -89,7 +89,8 @@ class CrossParser:
         self.code = np.ones(0x110000, np.int32)
         self.code[alphabet] = np.arange(2, len(alphabet) + 2)
         self.width = len(alphabet) + 2
-        self.cost = np.log2([max(len(p), 2) for p in plain])
+        # Bits to point into a reference: the same for all, or a tiny one would be cheap for any text.
+        self.cost = np.log2(max(2, *map(len, plain)))
         tables, at = [], 0
         self.roots = []
         for text in plain:
@@ -154,10 +155,11 @@ def learn_references(labelled: DataFrame, letters: int = 20_000, documents: int
     """One reference text per language from a bounded sample.
 
     About ``documents`` labelled texts a language are drawn by a hash of their
-    id; whole texts are joined until they hold ``letters`` characters, and the
-    last is cut there. Null labels and texts are left out.
+    id. All of them share the reference's ``letters`` characters: each gives
+    an equal part from its beginning, or all it has. Null labels and texts
+    without letters are left out.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return ()
@@ -165,14 +167,23 @@ def learn_references(labelled: DataFrame, letters: int = 20_000, documents: int
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("reference")), 11) / F.lit(float(1 << 53))
     sample = (
         labelled.where(draw < F.try_element_at(share, "lang"))
-        .select("lang", F.substring("text", 1, letters).alias("text"), draw.alias("draw"), "doc_id")
+        .select("lang", F.regexp_replace("text", "^\\P{L}+", "").substr(1, letters).alias("text"), draw.alias("draw"), "doc_id")
     )
-    texts_of: dict[str, str] = {}
+    texts_of: dict[str, list[str]] = {}
     for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["draw"], r["doc_id"] or 0, r["text"])):
-        held = texts_of.get(r["lang"], "")
-        if len(held) < letters:
-            texts_of[r["lang"]] = f"{held} {r['text']}"[:letters]
-    return tuple(sorted(texts_of.items()))
+        texts_of.setdefault(r["lang"], []).append("".join(map(chr, letters_only(r["text"]))))
+    return tuple((lang, " ".join(_equal_parts(found, letters))) for lang, found in sorted(texts_of.items()))
+
+
+def _equal_parts(found: list[str], letters: int) -> list[str]:
+    """The beginnings of all texts, as long as ``letters`` allows when the short ones are taken whole."""
+    left, part = letters, 0
+    for n, size in zip(range(len(found), 0, -1), sorted(map(len, found))):
+        part = -(-left // n)
+        if size > part:
+            break
+        left, part = left - size, size
+    return [text[:part] for text in found]
 
 
 def identify_languages(docs: DataFrame, references: tuple[tuple[str, str], ...]) -> DataFrame:

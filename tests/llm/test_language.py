@@ -39,6 +39,21 @@ def test_unseen_texts(spark, sf_mid):
     assert held_out.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_tiny_references_win_nothing(spark, sf_mid):
+    # The labels xx, yy and zz and their texts are made up for the test.
+    docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet")).select("doc_id", "text", "lang")
+    odd = spark.createDataFrame([(-1, "", "xx"), (-2, "12 34", "yy"), (-3, "ea ae", "zz")], docs.schema)
+    out = identify_languages(docs.where("length(text) > 100"), learn_references(docs.union(odd)))
+    assert out.where("lang_pred in ('xx', 'yy', 'zz')").isEmpty()
+
+
+def test_reference_holds_many_documents(spark):
+    # Made-up texts: one is much longer than the others.
+    rows = [(i, chr(0x4E00 + i) * (50_000 if i == 7 else 90), "zh") for i in range(100)]
+    ((_, reference),) = learn_references(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(set(reference) - {" "}) == 100 and len(reference) >= 20_000
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "en"), (2, "", "en"), (3, "123 !?", None), (4, "the words", "en"), (4, "the words", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
