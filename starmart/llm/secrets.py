@@ -3,7 +3,7 @@
 Known forms (assigned passwords and tokens, cloud access keys, long hex
 strings) are matched by pattern. Other strings are judged by how random they
 look: the Shannon entropy of a window that slides over them, against a limit
-for their class of characters. Listed harmless forms are left alone.
+for their class of characters. Listed harmless forms are taken out first.
 """
 
 from __future__ import annotations
@@ -94,13 +94,24 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(text) >= window, F.log2(F.lit(float(window))) - least / window)
 
 
-def _looks_random(found: Column, allowed: tuple[str, ...]) -> Column:
+def _looks_random(found: Column) -> Column:
     limit = F.coalesce(*(F.when(found.rlike(f"^({chars})$"), F.lit(bits)) for chars, bits in CLASSES))
     mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
-    harmless = F.lit(False)
-    for pattern in allowed:
-        harmless = harmless | found.rlike(pattern)
-    return F.when(mixed & ~harmless, peak_entropy(found) >= limit).otherwise(False)
+    return F.when(mixed, peak_entropy(found) >= limit).otherwise(False)
+
+
+def _random_runs(text: Column, allowed: tuple[str, ...]) -> Column:
+    """Runs of key characters that look random even without the ``allowed`` forms in them."""
+
+    def judged(span: Column) -> Column:
+        rest = span["found"]
+        for pattern in allowed:
+            rest = F.regexp_replace(rest, pattern, "")
+        return F.struct(span.alias("span"), rest.alias("rest"))
+
+    # The rest is stored before it is judged, as the entropy reads it many times.
+    runs = F.transform(_matches(text, CANDIDATE, 3), judged)
+    return F.transform(F.filter(runs, lambda r: _looks_random(r["rest"])), lambda r: r["span"])
 
 
 def _joined(spans: Column) -> Column:
@@ -116,7 +127,8 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, into: str
     Each has ``start`` and ``end`` in code points, end exclusive, ``kind`` (an
     index into ``KINDS``) and ``found``, the string itself; they are ordered by
     start. Known forms may overlap; a random-looking string is added where it
-    meets none of them. Null texts have none. A column already named ``into``
+    meets none of them. A form in ``allowed`` excuses only the characters it
+    matches. Null texts have none. A column already named ``into``
     is replaced, all others stay.
     """
     text = F.coalesce("text", F.lit(""))
@@ -125,7 +137,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, into: str
         _matches(text, ACCESS, 1),
         _matches(text, HEX, 2),
     )
-    random = F.filter(_matches(text, CANDIDATE, 3), lambda s: _looks_random(s["found"], allowed))
+    random = _random_runs(text, allowed)
 
     def apart(r: Column) -> Column:
         return ~F.exists(F.col(into)["known"], lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
