@@ -4,24 +4,44 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.mixing import REST, mix, rake, repeat_sampled, tempered
+from starmart.llm.mixing import REST, margin_targets, mix, rake, repeat_sampled
 
 
-def test_rake_meets_all_margins():
+def test_rake_meets_all_margins(spark):
     rng = np.random.default_rng(1)
     weights = rng.random((4, 3, 2))
     weights[0, 1] = 0
     weights /= weights.sum()
     goals = [np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.5, 0.3, 0.2]), np.array([0.6, 0.4])]
-    a, b, c = rake(weights, goals)
-    fitted = weights * a[:, None, None] * b[None, :, None] * c
+    rows = [(*map(int, at), float(w), *(float(g[i]) for g, i in zip(goals, at))) for at, w in np.ndenumerate(weights)]
+    cells = spark.createDataFrame(rows, "a int, b int, c int, share double, a_target double, b_target double, c_target double")
+    fitted = np.zeros(weights.shape)
+    for r in rake(cells, ["a", "b", "c"], {"a", "c"}).collect():
+        fitted[r.a, r.b, r.c] = r.share * r.weight
     for axis, goal in enumerate(goals):
         assert fitted.sum(axis=tuple({0, 1, 2} - {axis})) == pytest.approx(goal, abs=1e-7)
 
 
-def test_tempered_shares():
-    assert tempered(np.array([0.9, 0.1]), 1.0, 0.5) == pytest.approx([0.5, 0.5])
-    assert tempered(np.array([0.6, 0.3, 0.1]), 1.0, 0.4) == pytest.approx([0.4, 0.4, 0.2])
+def test_tempered_shares(spark):
+    def tempered(shares, power, most):
+        cells = spark.createDataFrame([(str(i), s) for i, s in enumerate(shares)], "lang string, share double")
+        return [r.lang_target for r in margin_targets(cells, "lang", None, power, most)[0].orderBy("lang").collect()]
+
+    assert tempered([0.9, 0.1], 1.0, 0.5) == pytest.approx([0.5, 0.5])
+    assert tempered([0.6, 0.3, 0.1], 1.0, 0.4) == pytest.approx([0.4, 0.4, 0.2])
+
+
+def test_every_small_source_has_its_own_target(spark):
+    # Made-up documents: 60 sources, each with less than a fiftieth of the words except the first.
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("en").alias("lang"),
+        F.concat(F.lit("s"), F.when(F.col("id") < 2000, 0).otherwise(F.floor(F.sqrt(F.col("id") - 2000)))).alias("source"),
+    )
+    held = {r.source: (r.n / 6000, r.w / 6000) for r in mix(docs).groupBy("source").agg(F.count("*").alias("n"), F.sum("mix_weight").alias("w")).collect()}
+    whole = sum(n**0.85 for n, _ in held.values())
+    assert len(held) > 60 and held["s0"][1] < held["s0"][0]
+    for n, weighed in held.values():
+        assert weighed == pytest.approx(n**0.85 / whole, rel=1e-6)
 
 
 def made_docs(spark, n=6000):
