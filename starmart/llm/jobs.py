@@ -19,6 +19,7 @@ from starmart.llm.mixing import mix
 from starmart.llm.nearest import top_matches
 from starmart.llm.personal import find_personal_data
 from starmart.llm.recurrent import score_documents
+from starmart.llm.repeats import remove_repeats
 from starmart.llm.repetition import quality_rules
 from starmart.llm.secrets import secret_report
 from starmart.sources.tables import read_parquet
@@ -87,3 +88,10 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode_texts(_table(spark, sf_dir, "documents"), tokenizer).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 13 or more words that an earlier one holds."""
+    return remove_repeats(_table(spark, sf_dir, "documents"), length=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
