@@ -18,10 +18,12 @@ from starmart.llm.language import fold, identify_languages, learn_references
 from starmart.llm.mixing import mix
 from starmart.llm.nearest import top_matches
 from starmart.llm.personal import find_personal_data
+from starmart.llm.ranking import build_index, search
 from starmart.llm.recurrent import score_documents
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.repetition import quality_rules
 from starmart.llm.secrets import secret_report
+from starmart.sources.storage import new_run_folder
 from starmart.sources.tables import read_parquet
 
 
@@ -95,3 +97,10 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeats(_table(spark, sf_dir, "documents"), length=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, from a stored index of all documents."""
+    folder = new_run_folder(spark, "ranking-index")
+    build_index(_table(spark, sf_dir, "documents")).write.parquet(folder)
+    return search(read_parquet(spark, folder), _table(spark, sf_dir, "benchmark"), k=50)

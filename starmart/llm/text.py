@@ -22,6 +22,8 @@ SLICE_BYTES = 1 << 17
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, 9, 10, 11, 12, 13]] = True
+#: Every ASCII character but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -87,9 +89,9 @@ class Texts:
         _, inverse = _powers(len(self.data) + 1)
         return mix((prefix[ends] - prefix[starts]) * inverse[starts])
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and text index of every word."""
-        solid = ~_WHITE[self.data]
+    def words(self, between: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text index of every word; ``between`` flags the bytes that separate them."""
+        solid = ~between[self.data]
         bounds = self.offsets[1:-1]
         bounds = bounds[bounds < len(self.data)]
         begins = solid.copy()
