@@ -1,6 +1,6 @@
 """Ranked search for the documents that share the rarest words with a text.
 
-The index is a table. Each of its rows covers some thousands of documents: their
+The index is a table. Each of its rows covers up to a thousand documents: their
 ids, their vocabulary, and the grid of terms and documents as a treap of impacts.
 A search reads the table twice, once to count in how many documents the terms
 occur and once to descend the grids, carrying the best documents found so far
@@ -21,7 +21,7 @@ from starmart.llm.text import PUNCTUATION, texts
 from starmart.llm.treap import Treap, build
 
 #: Documents and terms in one row of the index, unless a single text is longer; they bound a task's memory.
-GRID_DOCUMENTS, GRID_TERMS = 4096, 2_000_000
+GRID_DOCUMENTS, GRID_TERMS = 1024, 500_000
 #: Items searched for in one pass over the index, and bytes of their texts.
 PASS_ITEMS, PASS_BYTES = 1000, 4_000_000
 #: Parts in which an item's best documents are first compared, so that no task gets those of all others.

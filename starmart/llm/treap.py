@@ -54,14 +54,13 @@ class Treap:
     """A stored grid, ready for searches."""
 
     height: int
-    bits: np.ndarray
     leads_to: np.ndarray
     most: np.ndarray
 
     @classmethod
     def load(cls, height: int, packed: np.ndarray, steps: np.ndarray) -> Treap:
         bits = np.unpackbits(packed)
-        most = np.concatenate((steps, [0])).astype(np.int64)
+        most = np.append(steps, steps.dtype.type(0))
         inside = np.flatnonzero(bits) // 4
         begin, end, quarters = 0, 1, 0
         for _ in range(height):
@@ -70,8 +69,10 @@ class Treap:
             begin, end = end, end + nodes
             most[begin:end] = most[inside[begin - 1 : end - 1]] - most[begin:end]
         # Cell -1 stands for an empty one: no quarters, no entries.
-        bits = np.concatenate((bits[: 4 * end], np.zeros(4 * (end + 1) - len(bits[: 4 * end]), np.uint8)))
-        return cls(height, bits, np.where(bits, np.cumsum(bits, dtype=np.int32), np.int32(-1)), most)
+        leads_to = np.full(4 * (end + 1), -1, np.int32)
+        set_bits = np.flatnonzero(bits)
+        leads_to[set_bits] = np.arange(1, len(set_bits) + 1, dtype=np.int32)
+        return cls(height, leads_to, most)
 
     def best_columns(self, rows: np.ndarray, weights: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Columns and weighted sums of those that can be among the ``k`` best, given ``least`` to reach.
