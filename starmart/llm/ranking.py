@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.text import PUNCTUATION, texts
+from starmart.llm.text import PUNCTUATION, release_unused, texts
 from starmart.llm.treap import Treap, build
 
 #: Documents and terms in one row of the index, unless a single text is longer; they bound a task's memory.
@@ -27,7 +27,8 @@ PASS_ITEMS, PASS_BYTES = 1000, 4_000_000
 #: Parts in which an item's best documents are first compared, so that no task gets those of all others.
 PARTS = 64
 NO_ID = 2**63 - 1
-INDEX = ("ids array<long>, terms array<long>, held array<int>, height int, quarters binary, steps array<int>")
+#: A grid's document ids, term hashes, documents that hold each term, and treap; arrays are kept as their bytes.
+INDEX = "ids binary, terms binary, held binary, height int, quarters binary, steps binary"
 
 
 def _term_hashes(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -54,13 +55,15 @@ def _grid(ids: list[np.ndarray], hashes: list[np.ndarray], owner: list[np.ndarra
     longer = {n: 50 + 50 * n * documents // total for n in np.unique(length).tolist()}
     discount = np.array([longer[n] for n in length.tolist()], np.int64)[columns]
     height, quarters, steps = build(rows, columns, 1_000_000_000 * times // (1000 * times + 20 * discount))
-    row = [ids, terms.view(np.int64), np.bincount(rows).astype(np.int32), height, quarters.tobytes(), steps.astype(np.int32)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([x], t) for x, t in zip(row, (
-            pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary(), pa.list_(pa.int32())
-        ))],
-        ["ids", "terms", "held", "height", "quarters", "steps"],
-    )
+    held = np.bincount(rows)
+    return pa.RecordBatch.from_pydict({
+        "ids": [ids.tobytes()], "terms": [terms.tobytes()], "held": [held.astype(np.int32).tobytes()],
+        "height": pa.array([height], pa.int32()), "quarters": [quarters.tobytes()], "steps": [steps.astype(np.int32).tobytes()],
+    })
+
+
+def _array(value: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -100,10 +103,8 @@ def _held(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for terms, held in zip(batch.column(0), batch.column(1)):
-                terms = terms.values.to_numpy().view(np.uint64)
-                _, at, to = np.intersect1d(terms, wanted, assume_unique=True, return_indices=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(to), pa.array(held.values.to_numpy()[at].astype(np.int64))], ["term", "held"])
+                _, at, to = np.intersect1d(_array(terms, np.uint64), wanted, assume_unique=True, return_indices=True)
+                yield pa.RecordBatch.from_pydict({"term": to, "held": _array(held, np.int32)[at].astype(np.int64)})
 
     return run
 
@@ -116,8 +117,8 @@ def _search(items: list[tuple[np.ndarray, np.ndarray]], k: int):
         for batch in batches:
             for at in range(batch.num_rows):
                 ids, terms, height, quarters, steps = (batch.column(c)[at] for c in range(5))
-                ids, terms = ids.values.to_numpy(), terms.values.to_numpy().view(np.uint64)
-                grid = Treap.load(height.as_py(), np.frombuffer(quarters.as_py(), np.uint8), steps.values.to_numpy())
+                ids, terms = _array(ids, np.int64), _array(terms, np.uint64)
+                grid = Treap.load(height.as_py(), _array(quarters, np.uint8), _array(steps, np.int32))
                 for i, (wanted, weights) in enumerate(items):
                     rows = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
                     here = terms[rows] == wanted
@@ -129,6 +130,8 @@ def _search(items: list[tuple[np.ndarray, np.ndarray]], k: int):
                     docs, scores = np.append(docs, ids[columns]), np.append(scores, sums)
                     order = np.lexsort((docs, -scores))[:k]
                     best[i] = docs[order], scores[order]
+                del grid
+                release_unused()
         yield pa.RecordBatch.from_arrays([
             pa.array(np.repeat(np.arange(len(items)), [len(d) for d, _ in best])),
             pa.array(np.concatenate([d for d, _ in best])), pa.array(np.concatenate([s for _, s in best])),
@@ -184,8 +187,8 @@ def search(index: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     an item without known terms has no rows. Items are taken in portions, each of
     which reads the index twice.
     """
-    documents = index.select(F.sum(F.size("ids"))).first()[0] or 0
+    size = index.select(F.sum(F.octet_length("ids"))).first()[0] or 0
     result = index.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
     for portion in _passes(items.select(F.col("item_id").cast("long").alias("item_id"), "text")):
-        result = result.union(_ranked(index, portion, documents, k))
+        result = result.union(_ranked(index, portion, size // 8, k))
     return result
