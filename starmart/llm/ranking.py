@@ -27,7 +27,8 @@ PASS_ITEMS, PASS_BYTES = 1000, 4_000_000
 #: Parts in which an item's best documents are first compared, so that no task gets those of all others.
 PARTS = 64
 NO_ID = 2**63 - 1
-#: A grid's document ids, term hashes, documents that hold each term, and treap; arrays are kept as their bytes.
+#: A grid's document ids, term hashes, documents that hold each term, and treap; arrays are kept as their bytes,
+#: the treap's distances compressed.
 INDEX = "ids binary, terms binary, held binary, height int, quarters binary, steps binary"
 
 
@@ -58,7 +59,7 @@ def _grid(ids: list[np.ndarray], hashes: list[np.ndarray], owner: list[np.ndarra
     held = np.bincount(rows)
     return pa.RecordBatch.from_pydict({
         "ids": [ids.tobytes()], "terms": [terms.tobytes()], "held": [held.astype(np.int32).tobytes()],
-        "height": pa.array([height], pa.int32()), "quarters": [quarters.tobytes()], "steps": [steps.astype(np.int32).tobytes()],
+        "height": pa.array([height], pa.int32()), "quarters": [quarters.tobytes()], "steps": [pa.compress(steps.astype(np.int32).tobytes(), "zstd", asbytes=True)],
     })
 
 
@@ -66,6 +67,12 @@ def _array(value: pa.BinaryScalar, kind: type) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), kind)
 
 
+def _unpacked(steps: pa.BinaryScalar, quarters: pa.BinaryScalar) -> np.ndarray:
+    """The distances: one for the whole grid and one for each quarter with entries."""
+    cells = 1 + int(np.bitwise_count(_array(quarters, np.uint8)).sum(dtype=np.int64))
+    return np.frombuffer(pa.decompress(steps.as_buffer(), 4 * cells, "zstd"), np.int32)
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """Index all documents that have a term; store the result as a table to search it several times.
 
@@ -118,7 +125,7 @@ def _search(items: list[tuple[np.ndarray, np.ndarray]], k: int):
             for at in range(batch.num_rows):
                 ids, terms, height, quarters, steps = (batch.column(c)[at] for c in range(5))
                 ids, terms = _array(ids, np.int64), _array(terms, np.uint64)
-                grid = Treap.load(height.as_py(), _array(quarters, np.uint8), _array(steps, np.int32))
+                grid = Treap.load(height.as_py(), _array(quarters, np.uint8), _unpacked(steps, quarters))
                 for i, (wanted, weights) in enumerate(items):
                     rows = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
                     here = terms[rows] == wanted
