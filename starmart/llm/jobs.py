@@ -23,6 +23,7 @@ from starmart.llm.recurrent import score_documents
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.repetition import quality_rules
 from starmart.llm.secrets import secret_report
+from starmart.llm.whitening import whiten
 from starmart.sources.storage import new_run_folder
 from starmart.sources.tables import read_parquet
 
@@ -104,3 +105,8 @@ def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "ranking-index")
     build_index(_table(spark, sf_dir, "documents")).write.parquet(folder)
     return search(read_parquet(spark, folder), _table(spark, sf_dir, "benchmark"), k=50)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector on the four leading components of all distinct ones, at unit variance."""
+    return whiten(_table(spark, sf_dir, "embeddings"), components=4)
