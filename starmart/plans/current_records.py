@@ -1,110 +1,68 @@
 """Stored tables that keep one current row per key, for any table size.
 
-A table folder holds Parquet folders of rows and a ``_versions`` folder.
-Each file there lists the row folders that make up one version of the
-table, and readers follow the newest complete one. An upsert:
-
-1. reduces the incoming rows to one winner per key (a partial aggregate);
-2. stores them as a new folder beside the rows already there;
-3. publishes a version that adds this folder.
-
-A small batch therefore writes only its own rows. Reading takes the winner
-per key over the folders of the version; a table of one folder is read
-without a shuffle. When the added folders together reach half the size of
-the first one, the upsert stores all rows merged into one folder and
-publishes that instead, so the rewriting stays in proportion to the data
-delivered.
-
-The winner of a key is the row with the greatest ranking, and the ranking is
-stored with the row. Applying the same rows again, or in another order or
-batch split, cannot change the table. A job stopped at any point leaves the
-last published version as it was; running it again completes the load. Row
-folders no longer listed stay on disk for readers that still use them.
+The rows lie in partitions that follow from their keys: blocks of record ids,
+or months. An upsert reads and rewrites only the partitions that its rows
+belong to, and new records come with new ids, so the work follows the delivery
+and not the table.
+
+The winner of a key is the row with the greatest ranking, which follows from
+the row itself. Applying the same rows again, or in another order or batch
+split, cannot change the table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.latest import arrival_version_rank
-from starmart.sources import storage
-from starmart.sources.versions import latest_version, publish
+from starmart.sources import catalog
 
-RANK = "_rank"
-# Added folders are merged among themselves when a version lists more than this.
-MAX_FOLDERS = 16
+#: Record ids in one partition of a table of arrival records.
+ID_BLOCK = 10_000_000
 
 
-def _winners(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the greatest by stored rank, then by the columns in order."""
-    cols = [c for c in df.columns if c != RANK]
-    packed = F.struct(F.col(RANK), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"))
-    best = df.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
-        F.max(packed).alias("_best")
-    )
-    return best.select(*[F.col("_best._row").getField(c).alias(c) for c in cols],
-                       F.col("_best").getField(RANK).alias(RANK))
+def by_record_id() -> dict[str, Column]:
+    """Partitions of arrival records: blocks of their ids."""
+    return {"id_block": F.floor(F.col("cicid") / ID_BLOCK).cast("long")}
 
 
-def _read_folders(spark: SparkSession, path: str, folders: list[str], keys: list[str]) -> DataFrame:
-    rows = spark.read.parquet(*[f"{path.rstrip('/')}/{f}" for f in folders])
-    return rows if len(folders) == 1 else _winners(rows, keys)
+def winners(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFrame:
+    """One row per key: the greatest by rank, then by the columns in order."""
+    packed = F.struct(*rank, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"))
+    best = df.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.max(packed).alias("_best"))
+    return best.select("_best._row.*")
 
 
-def _store(df: DataFrame, path: str) -> str:
-    folder = f"rows-{uuid.uuid4().hex[:12]}"
-    storage.write_parquet(df, f"{path.rstrip('/')}/{folder}")
-    return folder
+def upsert(updates: DataFrame, table: str, keys: list[str], rank: list[Column], partition_by: Mapping[str, Column]) -> None:
+    """Merge rows into a catalog table, which the first call creates; the greatest rank wins per key.
 
-
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a stored table: one per key."""
-    _, version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no stored table at {path}")
-    return _read_folders(spark, path, version["folders"], version["keys"]).drop(RANK)
-
-
-def upsert(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    rank: Callable[[list[str]], list[Column]],
-) -> None:
-    """Merge ``updates`` into the table at ``path``; greatest rank wins per key.
-
-    The keys are stored with the table, and an upsert by other keys is
-    refused. Of two upserts running at once, the later to publish fails
-    without changing the table and can be run again.
+    ``partition_by`` names a column for each partition key and how it follows
+    from a row's keys. Its values must be numbers or dates.
     """
-    number, version = latest_version(spark, path)
-    if version is not None and version["keys"] != keys:
-        raise ValueError(f"table at {path} is keyed by {version['keys']}, not {keys}")
-    ranked = updates.withColumn(RANK, F.struct(*rank(updates.columns)))
-    folders = (version["folders"] if version else []) + [_store(_winners(ranked, keys), path)]
-    publish(spark, path, number + 1, {"keys": keys, "folders": _merged(spark, path, folders, keys)})
-
-
-def _merged(spark: SparkSession, path: str, folders: list[str], keys: list[str]) -> list[str]:
-    """The folders to publish, merged where the added ones have grown large or many."""
-    sizes = [sum(size for _, size in storage.list_data_files(spark, f"{path.rstrip('/')}/{f}")) for f in folders]
-    if len(folders) > 1 and 2 * sum(sizes[1:]) >= sizes[0]:
-        return [_store(_read_folders(spark, path, folders, keys), path)]
-    if len(folders) > MAX_FOLDERS:
-        return [folders[0], _store(_read_folders(spark, path, folders[1:], keys), path)]
-    return folders
-
-
-def upsert_current_records(spark: SparkSession, arrivals: DataFrame, path: str) -> None:
+    spark, parts = updates.sparkSession, list(partition_by)
+    rows = updates.withColumns(dict(partition_by))
+    if not spark.catalog.tableExists(table):
+        database, _, name = table.rpartition(".")
+        folder = f"{catalog.database_folder(spark, database or spark.catalog.currentDatabase())}/{name}"
+        catalog.create_table(winners(rows, keys, rank), table, folder, tuple(parts))
+        return
+    touched = [reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v)) for c, v in r.asDict().items()))
+               for r in rows.select(*parts).distinct().collect()]
+    if touched:
+        stored = catalog.read_table(spark, table).where(reduce(or_, touched))
+        catalog.replace_partitions(winners(stored.unionByName(rows).select(*rows.columns), keys, rank), table)
+
+
+def upsert_current_records(arrivals: DataFrame, table: str) -> None:
     """Merge arrival records into the current-records table keyed by ``cicid``."""
-    upsert(spark, arrivals, path, ["cicid"], arrival_version_rank)
+    upsert(arrivals, table, ["cicid"], arrival_version_rank(arrivals.columns), by_record_id())
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], rank: Column) -> None:
-    """Merge rows keyed by ``keys`` where a fixed ranking column decides the winner."""
-    upsert(spark, rows, path, keys, lambda cols: [rank.alias("_by")])
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a stored table: one per key."""
+    return catalog.read_table(spark, table)

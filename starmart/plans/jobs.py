@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators import codes, latest, profiling, sampling
 from starmart.operators.shaping import shape
 from starmart.plans import model, quality, reports, travellers, warehouse
-from starmart.sources import storage
+from starmart.sources import catalog, storage
 from starmart.sources.tables import read_table
 
 
@@ -130,12 +130,13 @@ def reconcile_fact_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compact_fact_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the fact, compact its partitions, return it read back."""
-    root = storage.new_run_folder(spark, "warehouse")
+    """Store the fact, compact its partitions, return it as the catalog then has it."""
+    database = catalog.new_database(spark, "compaction")
+    root = catalog.database_folder(spark, database)
     warehouse.store_table(warehouse.build_table(spark, source_dir, "fact_immigration"), root, "fact_immigration")
-    path = warehouse.table_folder(root, "fact_immigration")
-    warehouse.compact_partitions(spark, path, model.FACT_PARTITIONS, warehouse.STORED_SCHEMAS["fact_immigration"])
-    return warehouse.read_stored(spark, root, "fact_immigration")
+    warehouse.register_warehouse(spark, root, database)
+    warehouse.compact_partitions(spark, f"{database}.fact_immigration")
+    return warehouse.read_registered(spark, database, "fact_immigration")
 
 
 def quarantine_rejected_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,15 +304,16 @@ def overstays_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_port_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily port counts with month-to-date totals, stored by month of arrival.
 
-    Stored by year and month, so a later refresh
+    Stored as a catalog table by year and month, so a later refresh
     (``plans.dashboard.refresh_dashboard``) rewrites only the months it
     recomputes.
     """
     from starmart.plans.dashboard import read_dashboard, store_dashboard
 
-    path = f"{storage.new_run_folder(spark, 'dashboard')}/daily_port_dashboard"
-    store_dashboard(fact(spark, source_dir), read_table(spark, source_dir, "port_labels"), path)
-    return read_dashboard(spark, path)
+    database = catalog.new_database(spark, "dashboard")
+    table, path = f"{database}.daily_port", f"{catalog.database_folder(spark, database)}/daily_port"
+    store_dashboard(fact(spark, source_dir), read_table(spark, source_dir, "port_labels"), table, path)
+    return read_dashboard(spark, table)
 
 
 def heavy_hitter_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,9 +335,9 @@ def merge_arrival_corrections(spark: SparkSession, source_dir: str) -> DataFrame
     """Current version of every record, upserted into a stored table by cicid."""
     from starmart.plans.current_records import read_current, upsert_current_records
 
-    path = f"{storage.new_run_folder(spark, 'current')}/current_arrivals"
-    upsert_current_records(spark, arrivals(spark, source_dir), path)
-    return read_current(spark, path).select(*model.ARRIVAL_COLUMNS)
+    table = f"{catalog.new_database(spark, 'current')}.current_arrivals"
+    upsert_current_records(arrivals(spark, source_dir), table)
+    return read_current(spark, table).select(*model.ARRIVAL_COLUMNS)
 
 
 def build_dim_calendar_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -469,14 +471,13 @@ def extract_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current code list merged from all catalog issues, upserted into a stored table."""
-    from starmart.plans.current_records import read_current, upsert_by_key
-
+    """Current code list merged from all catalog issues, stored with one folder per list."""
     catalogs = read_table(spark, source_dir, "label_catalogs")
     current = codes.current_code_labels(codes.extract_code_labels(catalogs), catalogs)
-    path = f"{storage.new_run_folder(spark, 'codes')}/current_code_labels"
-    upsert_by_key(spark, current, path, ["list_name", "code"], F.struct("issued", "label"))
-    return read_current(spark, path).select("list_name", "code", "label", "issued", "retired")
+    database = catalog.new_database(spark, "codes")
+    table, path = f"{database}.current_labels", f"{catalog.database_folder(spark, database)}/current_labels"
+    catalog.create_table(current, table, path, ("list_name",))
+    return catalog.read_table(spark, table).select("list_name", "code", "label", "issued", "retired")
 
 
 def label_changes_between_issues(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -638,9 +639,9 @@ def build_clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_arrival_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each arrival record with its period of validity, stored."""
-    path = f"{storage.new_run_folder(spark, 'history')}/arrival_history"
-    travellers.add_to_history(spark, arrivals(spark, source_dir), path)
-    return travellers.read_history(spark, path)
+    table = f"{catalog.new_database(spark, 'history')}.arrival_history"
+    travellers.add_to_history(arrivals(spark, source_dir), table)
+    return travellers.read_history(spark, table)
 
 
 def travellers_present_by_day(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from starmart.functions import sas_days_to_date, yyyymmdd_to_date
 from starmart.operators.codes import repair_codes
 from starmart.operators.latest import arrival_version_rank
 from starmart.plans import model
-from starmart.plans.current_records import read_current, upsert
+from starmart.plans.current_records import by_record_id, read_current, upsert
 from starmart.sources.storage import checkpoint_df
 
 # Catch-all of the state list, for destinations it does not know.
@@ -38,16 +38,16 @@ def build_clean_fact(current: DataFrame, port_labels: DataFrame, state_labels: D
     }).select(*typed)
 
 
-def add_to_history(spark: SparkSession, deliveries: DataFrame, path: str) -> None:
+def add_to_history(deliveries: DataFrame, table: str) -> None:
     """Store every version of the delivered records: one per record id and delivery date.
 
     Deliveries can be loaded in any order and more than once.
     """
     versions = deliveries.select(*model.ARRIVAL_COLUMNS, yyyymmdd_to_date("dtadfile").alias("valid_from"))
-    upsert(spark, versions, path, ["cicid", "valid_from"], lambda cols: arrival_version_rank(model.ARRIVAL_COLUMNS))
+    upsert(versions, table, ["cicid", "valid_from"], arrival_version_rank(model.ARRIVAL_COLUMNS), by_record_id())
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, table: str) -> DataFrame:
     """The stored versions with their periods of validity and the columns each one changed.
 
     ``valid_to`` is the delivery date of the next version. Undated versions
@@ -57,7 +57,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """
     by_date = Window.partitionBy("cicid").orderBy(F.col("valid_from").asc_nulls_first())
     compared = [c for c in model.ARRIVAL_COLUMNS if c != "dtadfile"]
-    rows = read_current(spark, path).select(
+    rows = read_current(spark, table).select(
         "*",
         F.lead("valid_from").over(by_date).alias("valid_to"),
         F.lead(F.lit(True)).over(by_date).isNull().alias("is_current"),

@@ -3,7 +3,9 @@
 The warehouse is a root folder with one Parquet folder per table. The fact
 and the date dimension are stored in ``year=/month=`` folders; the other
 dimensions are unpartitioned. A table folder is complete when it holds
-Spark's ``_SUCCESS`` marker, which the committer writes last.
+Spark's ``_SUCCESS`` marker, which the committer writes last. To change
+stored tables while others read them, register them in a database of Spark's
+catalog (``register_warehouse``) and read them by name.
 
 Design notes for large inputs:
 
@@ -13,22 +15,21 @@ Design notes for large inputs:
   files. ``compact_partitions`` later merges small files per partition.
 * ``dim_date`` is derived from the stored fact, reading only ``arrvl_dt``,
   rather than by scanning the raw records a second time.
-* Row counts for the manifest are read back from the stored tables in one
-  job (a union of eight count aggregates).
+* Row counts for the manifest are observed while the tables are written.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import to_int
-from starmart.plans import model
-from starmart.sources import storage
-from starmart.sources.partitions import in_partitions, partition_files, read_partitions, replace_partitions
+from starmart.plans import dictionary, model
+from starmart.sources import catalog, storage
 from starmart.sources.tables import Sources, read_table
 
 # Stored schemas, used to read tables back by column name (partition
@@ -72,7 +73,7 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored warehouse table back, columns in their defined order."""
     path = table_folder(root, name)
     schema = STORED_SCHEMAS.get(name)
-    df = read_partitions(spark, path, schema) if schema is not None else spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     return df.select(*model.SPECS[name].columns)
 
 
@@ -99,8 +100,11 @@ def build_table(spark: SparkSession, source_dir: Sources, name: str, stored_root
     return model.DIMENSION_BUILDERS[name](source_table(spark, source_dir, spec.source))
 
 
-def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, rebalance: bool = False) -> None:
-    """Store one warehouse table under ``root``; refuses an existing folder.
+def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, rebalance: bool = False) -> int:
+    """Store one warehouse table under ``root`` and return its row count; refuses an existing folder.
+
+    Rows are counted as they are written. Each column's meaning and origin are
+    stored with it (``plans.dictionary``).
 
     By default a partitioned table is written straight from its input tasks
     (no shuffle; each task writes one file per partition it holds). With
@@ -113,20 +117,16 @@ def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, re
     spec = model.SPECS[name]
     if rebalance and spec.partition_by:
         df = df.hint("rebalance", *spec.partition_by)
+    written = Observation()
+    df = dictionary.documented(df, name).observe(written, F.count(F.lit(1)).alias("rows"))
     storage.write_parquet(df, table_folder(root, name), list(spec.partition_by) or None, overwrite=overwrite)
+    return written.get["rows"]
 
 
-def manifest(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
-    """``(table_name, row_count)`` of stored tables, read back in one job."""
-    parts = [
-        read_stored(spark, root, n).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(n).alias("table_name"), "row_count")
-        for n in (names or [s.name for s in model.WAREHOUSE])
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def manifest(spark: SparkSession, row_counts: dict[str, int]) -> DataFrame:
+    """``(table_name, row_count)`` of the warehouse tables."""
+    rows = [(s.name, row_counts[s.name]) for s in model.WAREHOUSE]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 QUARANTINE_TABLE = "quarantine_arrivals"
@@ -154,15 +154,16 @@ def build_warehouse(spark: SparkSession, source_dir: Sources, root: str, rebalan
     if existing:
         raise FileExistsError(f"warehouse tables already exist under {root}: {', '.join(existing)}")
     first, rest = model.WAREHOUSE[0], model.WAREHOUSE[1:]
-    store_table(build_table(spark, source_dir, first.name), root, first.name, rebalance=rebalance)
+    rows = {first.name: store_table(build_table(spark, source_dir, first.name), root, first.name, rebalance=rebalance)}
 
     def store(name: str) -> None:
-        store_table(build_table(spark, source_dir, name, stored_root=root), root, name, rebalance=rebalance)
+        table = build_table(spark, source_dir, name, stored_root=root)
+        rows[name] = store_table(table, root, name, rebalance=rebalance)
 
     _run_all([lambda n=s.name: store(n) for s in rest], parallel_writes)
     if quarantine:
         store_quarantine(spark, source_dir, root)
-    return manifest(spark, root)
+    return manifest(spark, rows)
 
 
 def _run_all(tasks: list, parallel: int) -> None:
@@ -184,34 +185,51 @@ def resume_warehouse_build(spark: SparkSession, source_dir: Sources, root: str,
     Complete tables (with the success marker) are left untouched; a table
     folder without the marker was partly written and is replaced as a whole;
     missing tables are written, the fact first since the date dimension is
-    read from it. Rerunning on a complete root writes nothing.
+    read from it. Rerunning on a complete root writes nothing. Only tables
+    found complete are read, to count their rows.
     """
+    rows = {}
+
     def store(name: str) -> None:
         folder = table_folder(root, name)
         if storage.is_complete_table(spark, folder):
+            rows[name] = read_stored(spark, root, name).count()
             return
         partial = storage.path_exists(spark, folder)
-        store_table(build_table(spark, source_dir, name, stored_root=root), root, name, overwrite=partial)
+        table = build_table(spark, source_dir, name, stored_root=root)
+        rows[name] = store_table(table, root, name, overwrite=partial)
 
     first, rest = model.WAREHOUSE[0], model.WAREHOUSE[1:]
     store(first.name)
     _run_all([lambda n=s.name: store(n) for s in rest], parallel_writes)
-    return manifest(spark, root)
+    return manifest(spark, rows)
+
+
+def register_warehouse(spark: SparkSession, root: str, database: str) -> None:
+    """Name the tables stored under ``root`` in a database of the catalog, ready for SQL and for refreshes."""
+    for spec in model.WAREHOUSE:
+        path = table_folder(root, spec.name)
+        if storage.is_complete_table(spark, path):
+            schema = STORED_SCHEMAS.get(spec.name) or spark.read.parquet(path).schema
+            catalog.register_table(spark, f"{database}.{spec.name}", path, schema, spec.partition_by)
+
+
+def read_registered(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A warehouse table as the catalog has it now, columns in their defined order."""
+    return catalog.read_table(spark, f"{database}.{name}").select(*model.SPECS[name].columns)
 
 
 def refresh_fact_months(
-    spark: SparkSession, delivery: DataFrame, all_arrivals: DataFrame, root: str
+    spark: SparkSession, delivery: DataFrame, all_arrivals: DataFrame, database: str
 ) -> list[tuple[int | None, int | None]]:
     """Load a delivery by rebuilding only the fact months it touches.
 
     The months are the (year, month) pairs of the delivery's records (a tiny
     distinct set, bounded by the calendar). A year or month that cannot be read
     is NULL and a partition of its own, as in the full build. Each touched month
-    is rebuilt from every arrival record of that month and all their partitions
-    are replaced in one step; other partitions keep their files. The date
-    dimension is then rebuilt from the stored fact. Applying the same delivery
-    again produces the same table. The fact may have been stored by a build or
-    by the streaming ingest.
+    is rebuilt from every arrival record of that month and takes effect as a
+    whole; other months keep their files. The date dimension is then rebuilt from
+    the fact. Applying the same delivery again produces the same tables.
     """
     year, month = to_int("i94yr"), to_int("i94mon")
     months = [tuple(r) for r in delivery.select(year, month).distinct().collect()]
@@ -224,47 +242,40 @@ def refresh_fact_months(
     for name, values in (("i94yr", [y for y, _ in months]), ("i94mon", [m for _, m in months])):
         if None not in values:
             touched = touched & (F.col(name) > float(min(values) - 1)) & (F.col(name) < float(max(values) + 1))
-    rebuilt = model.build_fact(all_arrivals.where(touched))
-    replace_partitions(rebuilt, table_folder(root, "fact_immigration"), model.FACT_PARTITIONS)
-    rebuild_dim_date(spark, root)
+    catalog.replace_partitions(model.build_fact(all_arrivals.where(touched)), f"{database}.fact_immigration")
+    rebuild_dim_date(spark, database)
     return sorted(months, key=lambda k: tuple(-1 if v is None else v for v in k))
 
 
-def rebuild_dim_date(spark: SparkSession, root: str) -> None:
-    """Rebuild the date dimension from the stored fact."""
-    fact = read_stored(spark, root, "fact_immigration")
-    replace_partitions(model.build_dim_date(fact), table_folder(root, "dim_date"), ["year", "month"], whole=True)
+def rebuild_dim_date(spark: SparkSession, database: str) -> None:
+    """Rebuild the date dimension from the fact."""
+    dates = model.build_dim_date(read_registered(spark, database, "fact_immigration"))
+    catalog.replace_partitions(dates, f"{database}.dim_date", whole=True)
 
 
-def compact_partitions(
-    spark: SparkSession,
-    path: str,
-    partition_by: tuple[str, ...],
-    schema: T.StructType,
-    target_bytes: int = 128 * 1024 * 1024,
-) -> dict[str, int]:
-    """Rewrite partitions of a stored table into files near ``target_bytes``.
+def compact_partitions(spark: SparkSession, table: str, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Rewrite partitions of a catalog table into files near ``target_bytes``; return how many were rewritten.
 
-    The number of files per partition comes from the stored sizes (file
-    metadata only), so a partition holding a third of the table is spread
-    over many write tasks. Partitions that have no more files than planned are
-    left alone; the others are shuffled and written once, then replaced in one
-    step, so a reader sees the old files or the new ones. Returns the planned
-    number of files per partition.
+    The number of files per partition comes from the sizes of its files, so a
+    partition holding a third of the table is spread over many write tasks.
+    Partitions that have no more files than planned are left alone; the others
+    are shuffled and written once.
     """
-    files = partition_files(spark, path, len(partition_by))
-    plan = {p: max(1, math.ceil(sum(sizes) / target_bytes)) for p, sizes in files.items()}
-    scattered = {p: n for p, n in plan.items() if len(files[p]) > n}
+    rows = catalog.read_table(spark, table)
+    partition_by = catalog.partition_columns(spark, table)
+    files = rows.select(*partition_by, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")).distinct()
+    scattered = [
+        (r.asDict(), n) for r in files.groupBy(*partition_by).agg(F.count("*").alias("_files"), F.sum("_size").alias("_size")).collect()
+        if r["_files"] > (n := math.ceil(r["_size"] / target_bytes))
+    ]
     if not scattered:
-        return plan
-    rows = read_partitions(spark, path, schema)
-    by_count: dict[int, list[str]] = {}
-    for p, n in scattered.items():
-        by_count.setdefault(n, []).append(p)
+        return 0
+    planned = F.coalesce(*(
+        F.when(reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(of[c])) for c in partition_by)), n) for of, n in scattered
+    ))
     # A partition's rows are spread over its planned files.
-    count = F.coalesce(*(F.when(in_partitions(of), n) for n, of in by_count.items()))
-    spread = F.pmod(F.xxhash64(*rows.columns), count)
-    replace_partitions(
-        rows.where(in_partitions(scattered)).repartition(sum(scattered.values()), *partition_by, spread), path, partition_by
+    spread = F.pmod(F.xxhash64(*rows.columns), planned)
+    catalog.replace_partitions(
+        rows.where(planned.isNotNull()).repartition(sum(n for _, n in scattered), *partition_by, spread), table
     )
-    return plan
+    return len(scattered)

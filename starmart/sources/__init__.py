@@ -1,6 +1,6 @@
-"""Readers of raw inputs, Parquet sinks, partition replacement, work folders."""
+"""Readers of raw inputs, Parquet sinks, catalog tables, work folders."""
 
-from starmart.sources.partitions import read_partitions, replace_partitions
+from starmart.sources.catalog import create_table, register_table, replace_partitions
 from starmart.sources.storage import (
     checkpoint_df,
     is_complete_table,
@@ -22,6 +22,7 @@ from starmart.sources.tables import (
 __all__ = [
     "RAW_TABLES",
     "checkpoint_df",
+    "create_table",
     "is_complete_table",
     "list_data_files",
     "new_run_folder",
@@ -29,8 +30,8 @@ __all__ = [
     "path_exists",
     "read_delimited",
     "read_parquet",
-    "read_partitions",
     "read_table",
+    "register_table",
     "replace_partitions",
     "shared_root",
     "table_path",

@@ -10,10 +10,11 @@ files. Each sink is written so that a replayed batch changes nothing:
 * the fact is appended through Spark's file sink, which commits each batch
   once in its own log (exactly once per batch);
 * running counts are kept in Spark's state store; each batch's updated
-  counts replace the stored ones through a keyed upsert, and counts only
-  grow, so the greater count always wins;
-* current records are upserted by id with the version ranking, so an older
-  version never replaces a newer one, whatever the batch order.
+  counts replace those of a catalog table through a keyed upsert, and counts
+  only grow, so the greater count always wins;
+* current records are upserted by id into a catalog table with the version
+  ranking, so an older version never replaces a newer one, whatever the batch
+  order.
 
 No watermark drops records for lateness: the state of the counts grows with
 the number of (port, day) or delivery-day keys, which the calendar and the
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from starmart.functions import sas_days_to_date, yyyymmdd_to_date
 from starmart.plans import model
 from starmart.plans.current_records import read_current, upsert, upsert_current_records
-from starmart.sources import storage
+from starmart.sources import catalog, storage
 
 
 def stream_source(spark: SparkSession, path: str, files_per_batch: int = 1, schema=None) -> DataFrame:
@@ -87,17 +88,22 @@ def ingest_fact(spark: SparkSession, source: str, fact_path: str, checkpoint: st
     return _start(writer, processing_time, fact_path)
 
 
-def _upsert_counts(counts: DataFrame, table_path: str, checkpoint: str, keys: list[str], grows: str,
+def _month_of(day) -> dict:
+    """Partitions by calendar month, as ``yyyymm`` numbers."""
+    return {"month": F.year(day) * 100 + F.month(day)}
+
+
+def _upsert_counts(counts: DataFrame, table: str, checkpoint: str, keys: list[str], grows: str, partition_by: dict,
                    processing_time: str | None):
     """Keep running counts in the state store and upsert each batch's changes."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, keys, lambda cols: [F.col(grows)])
+        upsert(batch, table, keys, [F.col(grows)], partition_by)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, processing_time)
 
 
-def port_daily_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+def port_daily_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                       files_per_batch: int = 1, processing_time: str | None = None):
     """Running arrivals per (port, arrival day), late records included."""
     fact = model.build_fact(stream_source(spark, source, files_per_batch))
@@ -106,10 +112,11 @@ def port_daily_counts(spark: SparkSession, source: str, table_path: str, checkpo
         .groupBy("port_code", "arrvl_dt")
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )
-    return _upsert_counts(counts, table_path, checkpoint, ["port_code", "arrvl_dt"], "arrivals", processing_time)
+    return _upsert_counts(counts, table, checkpoint, ["port_code", "arrvl_dt"], "arrivals", _month_of("arrvl_dt"),
+                          processing_time)
 
 
-def delivery_quality(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+def delivery_quality(spark: SparkSession, source: str, table: str, checkpoint: str,
                      files_per_batch: int = 1, processing_time: str | None = None):
     """Per delivery day: records received, records the fact rejects, late records."""
     records = stream_source(spark, source, files_per_batch)
@@ -119,16 +126,17 @@ def delivery_quality(spark: SparkSession, source: str, table_path: str, checkpoi
         F.count_if(~model.accepted_condition()).alias("rejected"),
         F.count_if(lag > 30).alias("late_over_30"),
     )
-    return _upsert_counts(counts, table_path, checkpoint, ["dtadfile"], "records", processing_time)
+    return _upsert_counts(counts, table, checkpoint, ["dtadfile"], "records", _month_of(yyyymmdd_to_date("dtadfile")),
+                          processing_time)
 
 
-def current_records(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+def current_records(spark: SparkSession, source: str, table: str, checkpoint: str,
                     files_per_batch: int = 1, processing_time: str | None = None):
     """Upsert each batch of delivered records into the current-records table."""
     records = stream_source(spark, source, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_records(batch.sparkSession, batch, table_path)
+        upsert_current_records(batch, table)
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, processing_time)
@@ -139,35 +147,35 @@ def current_records(spark: SparkSession, source: str, table_path: str, checkpoin
 # --------------------------------------------------------------------------
 
 def _work(spark: SparkSession, label: str) -> tuple[str, str]:
-    run = storage.new_run_folder(spark, label)
-    return f"{run}/table", f"{run}/checkpoint"
+    """A new catalog table and a checkpoint folder."""
+    return f"{catalog.new_database(spark, label)}.streamed", f"{storage.new_run_folder(spark, label)}/checkpoint"
 
 
 def stream_fact_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the arrival records into a new partitioned fact and return it read back."""
     from starmart.plans.warehouse import STORED_SCHEMAS
 
-    table, ck = _work(spark, "stream-fact")
-    ingest_fact(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", table, ck)
-    return spark.read.schema(STORED_SCHEMAS["fact_immigration"]).parquet(table).select(*model.FACT_COLUMNS)
+    run = storage.new_run_folder(spark, "stream-fact")
+    ingest_fact(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", f"{run}/table", f"{run}/checkpoint")
+    return spark.read.schema(STORED_SCHEMAS["fact_immigration"]).parquet(f"{run}/table").select(*model.FACT_COLUMNS)
 
 
 def stream_port_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the arrival records into running (port, day) counts; return the stored counts."""
-    table, ck = _work(spark, "stream-port-days")
+    table, ck = _work(spark, "port_days")
     port_daily_counts(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", table, ck)
     return read_current(spark, table).select("port_code", "arrvl_dt", "arrivals")
 
 
 def stream_delivery_quality_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the arrival records into per-delivery-day quality counts; return them."""
-    table, ck = _work(spark, "stream-deliveries")
+    table, ck = _work(spark, "deliveries")
     delivery_quality(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", table, ck)
     return read_current(spark, table).select("dtadfile", "records", "rejected", "late_over_30")
 
 
 def stream_current_records_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the arrival records into the current-records table; return it read back."""
-    table, ck = _work(spark, "stream-current")
+    table, ck = _work(spark, "current")
     current_records(spark, f"{source_dir.rstrip('/')}/arrivals.parquet", table, ck)
     return read_current(spark, table).select(*model.ARRIVAL_COLUMNS)

@@ -53,3 +53,11 @@ def workdir(spark) -> str:
     from starmart.sources.storage import new_run_folder
 
     return new_run_folder(spark, "test")
+
+
+@pytest.fixture()
+def database(spark) -> str:
+    """A fresh database of the catalog, stored under the session's checkpoint folder."""
+    from starmart.sources.catalog import new_database
+
+    return new_database(spark, "test")

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, duck
 from starmart.operators import codes
 from starmart.operators.latest import current_arrival_records
-from starmart.plans import current_records as cr
-from starmart.plans import model, reference_sql, warehouse
-from starmart.plans.current_records import read_current, upsert_current_records
-from starmart.sources import storage
+from starmart.plans import current_records, model, reference_sql, warehouse
+from starmart.plans.current_records import read_current, upsert, upsert_current_records
+from starmart.sources import catalog
 from starmart.sources.tables import read_table
 
 _LABEL_CHARS = "ABCDEFGHIJ klmnop,;=-()/.'"
@@ -72,15 +71,20 @@ def test_stored_warehouse_reads_back_equal_to_each_definition(spark, sf_small, w
         assert_same_rows(stored.collect(), con.execute(sql).fetchall(), spec.name)
 
 
-def test_upserts_in_any_order_and_repeated(spark, sf_small, workdir):
+@pytest.fixture()
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(current_records, "ID_BLOCK", 1000)
+
+
+def test_upserts_in_any_order_and_repeated(spark, sf_small, database, small_blocks):
     raw = read_table(spark, sf_small, "arrivals")
     expected = current_arrival_records(raw).collect()
     batches = _batches(raw)
-    for order, label in (([0, 1, 2], "forward"), ([2, 1, 0, 2, 1], "reversed with repeats")):
-        path = f"{workdir}/current_{label.replace(' ', '_')}"
+    for order, label in (([0, 1, 2], "forward"), ([2, 1, 0, 2, 1], "reversed_with_repeats")):
+        table = f"{database}.{label}"
         for i in order:
-            upsert_current_records(spark, batches[i], path)
-        assert_same_rows(read_current(spark, path).select(*raw.columns).collect(), expected, label)
+            upsert_current_records(batches[i], table)
+        assert_same_rows(read_current(spark, table).select(*raw.columns).collect(), expected, label)
 
 
 def _batches(raw, n=3):
@@ -88,53 +92,46 @@ def _batches(raw, n=3):
     return [parts.where(F.col("_p") == i).drop("_p") for i in range(n)]
 
 
-def test_upsert_stopped_before_or_while_publishing_loses_nothing(spark, sf_small, workdir):
+def test_upsert_stopped_before_it_takes_effect_loses_nothing(spark, sf_small, database, monkeypatch):
     raw = read_table(spark, sf_small, "arrivals")
     first, second, third = _batches(raw)
-    path = f"{workdir}/current"
-    upsert_current_records(spark, first, path)
-    before = read_current(spark, path).collect()
+    table = f"{database}.current_arrivals"
+    upsert_current_records(first, table)
+    before = read_current(spark, table).collect()
+
+    def stop(*args):
+        raise KeyboardInterrupt
 
-    # A job that stored rows and then stopped halfway through its version file.
-    storage.write_parquet(second, f"{path}/rows-stopped")
-    storage.write_text(spark, f"{path}/_versions/{2:010d}.json", '{"keys": ["cicid"], "fold')
-    assert_same_rows(read_current(spark, path).collect(), before, "after the stop")
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "_spec", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_current_records(second, table)
+    assert_same_rows(read_current(spark, table).collect(), before, "after the stop")
 
     for batch in (second, third):
-        upsert_current_records(spark, batch, path)
+        upsert_current_records(batch, table)
     expected = current_arrival_records(raw).collect()
-    assert_same_rows(read_current(spark, path).select(*raw.columns).collect(), expected, "after the rerun")
+    assert_same_rows(read_current(spark, table).select(*raw.columns).collect(), expected, "after the rerun")
 
 
-def test_small_upsert_keeps_the_stored_rows_in_place(spark, sf_small, workdir):
+def test_small_upsert_rewrites_only_its_partitions(spark, sf_small, database, small_blocks):
     raw = read_table(spark, sf_small, "arrivals")
-    path = f"{workdir}/current"
-    upsert_current_records(spark, raw, path)
-    _, version = cr.latest_version(spark, path)
+    table = f"{database}.current_arrivals"
+    upsert_current_records(raw, table)
+    before = set(read_current(spark, table).inputFiles())
     late = raw.orderBy("cicid").limit(20).withColumn("dtadfile", F.lit("20300101"))
-    for _ in range(2):
-        upsert_current_records(spark, late, path)
-    _, after = cr.latest_version(spark, path)
-    assert after["folders"][0] == version["folders"][0] and len(after["folders"]) == 3
+    upsert_current_records(late, table)
+    blocks = late.select(F.floor(F.col("cicid") / 1000)).distinct().count()
+    gone = before - set(read_current(spark, table).inputFiles())
+    assert len({file.split("/")[-2] for file in gone}) == blocks < len({file.split("/")[-2] for file in before})
     expected = current_arrival_records(raw.unionByName(late)).collect()
-    assert_same_rows(read_current(spark, path).select(*raw.columns).collect(), expected, "small upsert")
-
-
-def test_many_small_upserts_are_merged_beside_the_first_folder(spark, workdir, monkeypatch):
-    monkeypatch.setattr(cr, "MAX_FOLDERS", 2)
-    path = f"{workdir}/counts"
-    base = spark.range(50_000).select(F.col("id").alias("k"), F.lit(0).alias("n"))
-    cr.upsert_by_key(spark, base, path, ["k"], F.col("n"))
-    for n in (1, 3, 2):
-        cr.upsert_by_key(spark, spark.createDataFrame([(7, n)], "k bigint, n int"), path, ["k"], F.col("n"))
-    assert len(cr.latest_version(spark, path)[1]["folders"]) <= 3
-    rows = read_current(spark, path)
-    assert rows.count() == 50_000 and rows.where("k = 7").first()["n"] == 3
-
-
-def test_upsert_by_other_keys_is_refused(spark, workdir):
-    path = f"{workdir}/counts"
-    rows = spark.createDataFrame([(1, 2)], "k bigint, n int")
-    cr.upsert_by_key(spark, rows, path, ["k"], F.col("n"))
-    with pytest.raises(ValueError):
-        cr.upsert_by_key(spark, rows, path, ["n"], F.col("n"))
+    assert_same_rows(read_current(spark, table).select(*raw.columns).collect(), expected, "small upsert")
+
+
+def test_greatest_count_wins_in_null_and_dated_partitions(spark, database):
+    table = f"{database}.counts"
+    for rows in ([(1, 5, 2), (2, None, 4)], [(1, 5, 1), (2, None, 7), (3, 6, 1)]):
+        batch = spark.createDataFrame(rows, "k bigint, month int, n int")
+        upsert(batch, table, ["k"], [F.col("n")], {"month": F.col("month")})
+    assert sorted(map(tuple, read_current(spark, table).select("k", "month", "n").collect())) == [
+        (1, 5, 2), (2, None, 7), (3, 6, 1)]

@@ -52,8 +52,8 @@ def landing_pair(spark, sf_small, workdir):
     return landing
 
 
-def _run_twice(spark, sf_small, workdir, landing, job):
-    table, ck = f"{workdir}/table", f"{workdir}/checkpoint"
+def _run_twice(spark, sf_small, workdir, landing, job, table):
+    ck = f"{workdir}/checkpoint"
     job(spark, f"{landing}/delivery*.parquet", table, ck)
     land(spark, sf_small, landing, [2, 3])
     job(spark, f"{landing}/delivery*.parquet", table, ck)
@@ -63,28 +63,28 @@ def _run_twice(spark, sf_small, workdir, landing, job):
 
 
 def test_fact_ingest_survives_restart(spark, sf_small, workdir, landing_pair):
-    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.ingest_fact)
+    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.ingest_fact, f"{workdir}/table")
     stored = spark.read.schema(STORED_SCHEMAS["fact_immigration"]).parquet(table)
     expected = duck(sf_small).execute(BUILD_FACT_IMMIGRATION).fetchall()
     assert_same_rows(stored.select(*STORED_SCHEMAS["fact_immigration"].names).collect(), expected, "ingest")
 
 
-def test_port_daily_counts_survive_restart(spark, sf_small, workdir, landing_pair):
-    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.port_daily_counts)
+def test_port_daily_counts_survive_restart(spark, sf_small, workdir, database, landing_pair):
+    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.port_daily_counts, f"{database}.streamed")
     expected = duck(sf_small).execute(PORT_DAILY_COUNTS).fetchall()
     got = read_current(spark, table).select("port_code", "arrvl_dt", "arrivals").collect()
     assert_same_rows(got, expected, "port counts")
 
 
-def test_delivery_quality_survives_restart(spark, sf_small, workdir, landing_pair):
-    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.delivery_quality)
+def test_delivery_quality_survives_restart(spark, sf_small, workdir, database, landing_pair):
+    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.delivery_quality, f"{database}.streamed")
     expected = duck(sf_small).execute(DELIVERY_QUALITY).fetchall()
     got = read_current(spark, table).select("dtadfile", "records", "rejected", "late_over_30").collect()
     assert_same_rows(got, expected, "delivery quality")
 
 
-def test_current_records_survive_restart(spark, sf_small, workdir, landing_pair):
-    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.current_records)
+def test_current_records_survive_restart(spark, sf_small, workdir, database, landing_pair):
+    table = _run_twice(spark, sf_small, workdir, landing_pair, streaming.current_records, f"{database}.streamed")
     expected = duck(sf_small).execute(MERGE_ARRIVAL_CORRECTIONS).fetchall()
     cols = read_table(spark, sf_small, "arrivals").columns
     assert_same_rows(read_current(spark, table).select(*cols).collect(), expected, "current records")

@@ -19,14 +19,14 @@ def stays(spark, rows):
     return spark.createDataFrame(rows, "cicid double, admnum double, i94addr string, arrdate double, depdate double")
 
 
-def test_history_is_the_same_in_any_batches_and_its_current_rows_are_the_current_records(spark, sf_small, workdir):
+def test_history_is_the_same_in_any_batches_and_its_current_rows_are_the_current_records(spark, sf_small, database):
     raw = read_table(spark, sf_small, "arrivals")
     late = F.coalesce(F.col("dtadfile") > "20160701", F.lit(False))
-    travellers.add_to_history(spark, raw, f"{workdir}/once")
+    travellers.add_to_history(raw, f"{database}.once")
     for batch in (raw.where(late), raw.where(~late), raw.where(late)):
-        travellers.add_to_history(spark, batch, f"{workdir}/batches")
-    once = travellers.read_history(spark, f"{workdir}/once")
-    assert_same_rows(travellers.read_history(spark, f"{workdir}/batches").collect(), once.collect(), "batches")
+        travellers.add_to_history(batch, f"{database}.batches")
+    once = travellers.read_history(spark, f"{database}.once")
+    assert_same_rows(travellers.read_history(spark, f"{database}.batches").collect(), once.collect(), "batches")
     current = once.where("is_current").select(*raw.columns)
     assert_same_rows(current.collect(), current_arrival_records(raw).collect(), "current")
 

@@ -9,9 +9,8 @@ from pyspark.sql.utils import AnalysisException
 from helpers import assert_same_rows, duck
 from starmart.plans import model, quality, warehouse
 from starmart.plans.reference_sql import BUILD_FACT_IMMIGRATION, WAREHOUSE_ROW_COUNTS
-from starmart.sources import storage
+from starmart.sources import catalog, storage
 from starmart.sources.tables import read_table
-from starmart.sources.versions import latest_version
 
 
 def test_build_refuses_existing_tables(spark, sf_small, workdir):
@@ -55,50 +54,54 @@ def test_resume_replaces_partial_table_and_keeps_complete_ones(spark, sf_small,
     assert storage.file_fingerprints(spark, workdir) == all_before
 
 
-def test_refresh_replaces_only_touched_months(spark, sf_small, workdir):
-    raw = read_table(spark, sf_small, "arrivals")
+def first_load(spark, raw, database):
+    """The fact and its dates from all but the late records, and the late ones."""
     early = F.col("dtadfile").isNull() | (F.col("dtadfile") <= F.lit("20161031"))
-    warehouse.store_table(model.build_fact(raw.where(early)), workdir, "fact_immigration")
-    warehouse.rebuild_dim_date(spark, workdir)
-    fact_path = warehouse.table_folder(workdir, "fact_immigration")
-    before = storage.file_fingerprints(spark, fact_path)
+    root = catalog.database_folder(spark, database)
+    warehouse.store_table(model.build_fact(raw.where(early)), root, "fact_immigration")
+    warehouse.store_table(model.build_dim_date(warehouse.read_stored(spark, root, "fact_immigration")), root, "dim_date")
+    warehouse.register_warehouse(spark, root, database)
+    return raw.where(~early)
+
+
+def test_refresh_replaces_only_touched_months(spark, sf_small, database):
+    raw = read_table(spark, sf_small, "arrivals")
+    delivery = first_load(spark, raw, database)
+    fact = f"{database}.fact_immigration"
+    before = set(spark.table(fact).inputFiles())
+    other = spark.newSession()
+    assert other.table(fact).count() < model.build_fact(raw).count()
 
-    months = warehouse.refresh_fact_months(spark, raw.where(~early), raw, workdir)
+    months = warehouse.refresh_fact_months(spark, delivery, raw, database)
     assert months
     expected = duck(sf_small).execute(BUILD_FACT_IMMIGRATION).fetchall()
-    assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "refreshed")
-    after = storage.file_fingerprints(spark, fact_path)
-    touched = {f"year={y}/month={m}/" for y, m in months}
-    for f, print_ in before.items():
-        if not any(t in f for t in touched):
-            assert after.get(f) == print_, f"untouched partition file changed: {f}"
+    # Anyone who reads the table by name gets the new rows.
+    assert_same_rows(spark.table(fact).select(*model.FACT_COLUMNS).collect(), expected, "refreshed")
+    other.catalog.refreshTable(fact)
+    assert_same_rows(other.table(fact).select(*model.FACT_COLUMNS).collect(), expected, "another session")
+    touched = {f"year={y}/month={m}" for y, m in months}
+    kept = {file for file in before if "/".join(file.split("/")[-3:-1]) not in touched}
+    assert kept and kept == before & set(spark.table(fact).inputFiles())
     # The same delivery again changes no row.
-    warehouse.refresh_fact_months(spark, raw.where(~early), raw, workdir)
-    assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "twice")
-    dim_dates = warehouse.read_stored(spark, workdir, "dim_date").count()
+    warehouse.refresh_fact_months(spark, delivery, raw, database)
+    assert_same_rows(warehouse.read_registered(spark, database, "fact_immigration").collect(), expected, "twice")
+    dim_dates = warehouse.read_registered(spark, database, "dim_date").count()
     assert dim_dates == model.build_fact(raw).select("arrvl_dt").distinct().count()
 
 
-def test_compaction_keeps_rows_and_reduces_files(spark, sf_small, workdir):
+def test_compaction_keeps_rows_and_reduces_files(spark, sf_small, database):
+    root, table = catalog.database_folder(spark, database), f"{database}.fact_immigration"
     fact = warehouse.build_table(spark, sf_small, "fact_immigration").repartition(16)
-    warehouse.store_table(fact, workdir, "fact_immigration")
-    path = warehouse.table_folder(workdir, "fact_immigration")
-
-    def files_read() -> int:
-        return warehouse.read_stored(spark, workdir, "fact_immigration").select(F.input_file_name()).distinct().count()
-
-    files_before = files_read()
-    schema = warehouse.STORED_SCHEMAS["fact_immigration"]
-    plan = warehouse.compact_partitions(spark, path, model.FACT_PARTITIONS, schema)
-    files_after = files_read()
-    assert files_after < files_before and files_after == len(plan)
+    warehouse.store_table(fact, root, "fact_immigration")
+    warehouse.register_warehouse(spark, root, database)
+    months = warehouse.compact_partitions(spark, table)
+    files = spark.table(table).inputFiles()
+    assert len(files) == months == fact.select("year", "month").distinct().count()
     expected = duck(sf_small).execute(BUILD_FACT_IMMIGRATION).fetchall()
-    assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "compacted")
-    # Compact partitions are left alone.
-    version = latest_version(spark, path)
-    warehouse.compact_partitions(spark, path, model.FACT_PARTITIONS, schema)
-    assert latest_version(spark, path) == version
-    assert_same_rows(warehouse.read_stored(spark, workdir, "fact_immigration").collect(), expected, "twice")
+    assert_same_rows(warehouse.read_registered(spark, database, "fact_immigration").collect(), expected, "compacted")
+    # Compact partitions are left alone; large ones are spread over several files.
+    assert warehouse.compact_partitions(spark, table) == 0
+    assert sorted(spark.table(table).inputFiles()) == sorted(files)
 
 
 def test_quality_checks_report_failures(spark, sf_small, workdir):
@@ -140,15 +143,13 @@ def test_reconcile_detects_a_missing_row(spark, sf_small, workdir):
     assert not bad.passed and bad.difference == 1
 
 
-def test_refresh_keeps_unreadable_months(spark, sf_small, workdir):
+def test_refresh_keeps_unreadable_months(spark, sf_small, database):
     # Some months are made unreadable for the test.
     raw = read_table(spark, sf_small, "arrivals").withColumn(
         "i94mon", F.when(F.col("cicid") % 9 == 0, float("nan")).otherwise(F.col("i94mon"))
     )
-    early = F.col("dtadfile").isNull() | (F.col("dtadfile") <= F.lit("20161031"))
-    warehouse.store_table(model.build_fact(raw.where(early)), workdir, "fact_immigration")
-    warehouse.refresh_fact_months(spark, raw.where(~early), raw, workdir)
-    stored = warehouse.read_stored(spark, workdir, "fact_immigration")
+    warehouse.refresh_fact_months(spark, first_load(spark, raw, database), raw, database)
+    stored = warehouse.read_registered(spark, database, "fact_immigration")
     assert_same_rows(stored.collect(), [tuple(r) for r in model.build_fact(raw).collect()], "refreshed")
 
 
@@ -163,29 +164,33 @@ def test_overwrite_replaces_all_partitions_in_dynamic_mode(spark, workdir):
     assert len(storage.list_data_files(spark, f"{workdir}/_t")) == 2
 
 
-def test_manifest_counts_an_empty_fact(spark, sf_small, workdir):
-    fact = model.build_fact(read_table(spark, sf_small, "arrivals").limit(0))
-    warehouse.store_table(fact, workdir, "fact_immigration")
-    assert [tuple(r) for r in warehouse.manifest(spark, workdir, ["fact_immigration"]).collect()] == [("fact_immigration", 0)]
+def test_rows_are_counted_while_written(spark, sf_small, workdir, monkeypatch):
+    fact = model.build_fact(read_table(spark, sf_small, "arrivals"))
+    assert warehouse.store_table(fact.limit(0), f"{workdir}/empty", "fact_immigration") == 0
+    assert warehouse.store_table(fact, workdir, "fact_immigration") == fact.count()
+    # A build reads back the fact alone, for its dates.
+    read = []
+    monkeypatch.setattr(warehouse, "read_stored", lambda s, r, n, f=warehouse.read_stored: read.append(n) or f(s, r, n))
+    warehouse.build_warehouse(spark, sf_small, f"{workdir}/whole").collect()
+    assert read == ["fact_immigration"]
 
 
-def test_dashboard_refresh_rewrites_only_touched_months(spark, sf_small, workdir):
+def test_dashboard_refresh_rewrites_only_touched_months(spark, sf_small, workdir, database):
     from starmart.plans.dashboard import read_dashboard, refresh_dashboard, store_dashboard
     from starmart.plans.reference_sql import DAILY_PORT_DASHBOARD
 
     raw = read_table(spark, sf_small, "arrivals")
     ports = read_table(spark, sf_small, "port_labels")
     early = F.col("dtadfile").isNull() | (F.col("dtadfile") <= F.lit("20160930"))
-    path = f"{workdir}/dashboard"
-    store_dashboard(model.build_fact(raw.where(early)), ports, path)
-    before = storage.file_fingerprints(spark, path)
-    months = refresh_dashboard(model.build_fact(raw), model.build_fact(raw.where(~early)), ports, path)
+    table = f"{database}.dashboard"
+    store_dashboard(model.build_fact(raw.where(early)), ports, table, workdir)
+    before = set(spark.table(table).inputFiles())
+    months = refresh_dashboard(model.build_fact(raw), model.build_fact(raw.where(~early)), ports, table)
     expected = duck(sf_small).execute(DAILY_PORT_DASHBOARD).fetchall()
-    assert_same_rows(read_dashboard(spark, path).collect(), expected, "dashboard")
-    touched = {f"year={m // 100}/month={m % 100}/" for m in months}
-    for f, print_ in before.items():
-        if not any(t in f for t in touched):
-            assert storage.file_fingerprints(spark, path).get(f) == print_
+    assert_same_rows(read_dashboard(spark, table).collect(), expected, "dashboard")
+    touched = {f"year={m // 100}/month={m % 100}" for m in months}
+    kept = {file for file in before if "/".join(file.split("/")[-3:-1]) not in touched}
+    assert kept == before & set(spark.table(table).inputFiles())
 
 
 def test_rebalanced_build_stores_the_same_rows(spark, sf_small, workdir):
