@@ -109,6 +109,24 @@ def describe_warehouse_schema(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.describe_warehouse(spark, root)
 
 
+def build_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meaning and origin of every column of a freshly stored warehouse, read from its tables."""
+    from starmart.plans.dictionary import data_dictionary
+
+    root = storage.new_run_folder(spark, "warehouse")
+    warehouse.build_warehouse(spark, source_dir, root)
+    return data_dictionary(spark, {s.name: warehouse.table_folder(root, s.name) for s in model.WAREHOUSE})
+
+
+def lay_out_fact_by_port_and_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact in blocks by port and date; per filter value, the rows it has and those to read."""
+    from starmart.plans.layout import lay_out_fact, rows_to_read
+
+    path = f"{storage.new_run_folder(spark, 'layout')}/fact_immigration"
+    lay_out_fact(fact(spark, source_dir), path)
+    return rows_to_read(spark, path)
+
+
 def run_quality_checks(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Build the warehouse, then run the sixteen checks on the stored tables.
 
@@ -536,6 +554,16 @@ def approx_distinct_travellers_by_month(spark: SparkSession, source_dir: str) ->
     return run(arrivals(spark, source_dir))
 
 
+def travellers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct travellers of every span of months, from stored monthly summaries."""
+    from starmart.plans import monthly_travellers
+
+    database = catalog.new_database(spark, "travellers")
+    table, path = f"{database}.monthly_travellers", f"{catalog.database_folder(spark, database)}/monthly_travellers"
+    monthly_travellers.store_summaries(arrivals(spark, source_dir), table, path)
+    return monthly_travellers.travellers_by_period(spark, table)
+
+
 def approx_age_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile age per country of residence."""
     from starmart.plans.sketches import approx_age_quantiles_by_country as run

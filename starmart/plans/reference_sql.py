@@ -625,13 +625,13 @@ SELECT doc_id, lower(regexp_replace(name, '^\\$', '')) AS list_name,
 FROM raw
 """
 
-_DATED_ENTRIES = f"""
+DATED_ENTRIES = f"""
 entries AS ({EXTRACT_CODE_LABELS}),
 dated AS (SELECT e.*, c.issued FROM entries e JOIN label_catalogs c USING (doc_id))
 """
 
 CURRENT_CODE_LABELS = f"""
-WITH {_DATED_ENTRIES.strip()},
+WITH {DATED_ENTRIES.strip()},
 best AS (SELECT list_name, code, max({{'issued': issued, 'label': label}}) AS v FROM dated GROUP BY list_name, code),
 list_latest AS (SELECT list_name, max(issued) AS li FROM dated GROUP BY list_name)
 SELECT b.list_name, b.code, b.v.label AS label, b.v.issued AS issued, b.v.issued < l.li AS retired
@@ -639,7 +639,7 @@ FROM best b JOIN list_latest l USING (list_name)
 """
 
 LABEL_CHANGES_BETWEEN_ISSUES = f"""
-WITH {_DATED_ENTRIES.strip()},
+WITH {DATED_ENTRIES.strip()},
 issues AS (SELECT DISTINCT list_name, issued FROM dated),
 pairs AS (SELECT list_name, issued, lag(issued) OVER (PARTITION BY list_name ORDER BY issued) AS prev FROM issues),
 labels AS (SELECT list_name, issued, code, max(label) AS label FROM dated GROUP BY ALL),

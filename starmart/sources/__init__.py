@@ -14,7 +14,9 @@ from starmart.sources.tables import (
     RAW_TABLES,
     normalise_header,
     read_delimited,
+    read_documents,
     read_parquet,
+    read_records,
     read_table,
     table_path,
 )
@@ -29,7 +31,9 @@ __all__ = [
     "normalise_header",
     "path_exists",
     "read_delimited",
+    "read_documents",
     "read_parquet",
+    "read_records",
     "read_table",
     "register_table",
     "replace_partitions",

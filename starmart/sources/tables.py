@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Raw tables of the arrival warehouse, as delivered.
 RAW_TABLES = (
@@ -94,3 +95,37 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def read_records(spark: SparkSession, path: str, fields: tuple[str, ...], folders: str = "", sep: str = ";",
+                 multi_line: bool = True) -> DataFrame:
+    """Read delimited records of known fields, malformed ones included.
+
+    Returns the fields as strings, empty ones NULL; ``malformed``, a record's
+    full text where it has too few or too many fields, else NULL; ``n_fields``,
+    how many it has; ``file_name``; and the columns of ``folders`` (``"year int,
+    month int"``), which ``column=value`` folders above the files give. Every
+    record is returned once. A header with other names than ``fields`` is an
+    error. Fields may hold quoted line breaks, which makes one task read a whole
+    file; without ``multi_line``, large files are split.
+    """
+    schema = ", ".join([*(f"`{f}` string" for f in fields), "malformed string", *filter(None, [folders])])
+    rows = (
+        spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"')
+        .option("multiLine", multi_line).option("enforceSchema", False).option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "malformed").option("columnPruning", False).csv(path)
+    )
+    # Separators outside of quotes: a quoted field begins where a field can begin.
+    bare = F.regexp_replace("malformed", f'(?s)(^|{sep})"(?:[^"]|"")*+"', "$1")
+    n_fields = F.when(F.col("malformed").isNull(), len(fields)).otherwise(F.length(F.regexp_replace(bare, f"[^{sep}]", "")) + 1)
+    return rows.select("*", n_fields.alias("n_fields"), F.col("_metadata.file_name").alias("file_name"))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files whole, one row each, from ``issued=yyyy-mm-dd`` folders.
+
+    Returns ``doc_id`` (a hash of the file's place), ``file_name``, ``issued`` and ``text``.
+    """
+    files = spark.read.schema("text string, issued date").text(path, wholetext=True)
+    return files.select(F.xxhash64("_metadata.file_path").alias("doc_id"), F.col("_metadata.file_name").alias("file_name"),
+                        "issued", "text")
