@@ -47,3 +47,23 @@ def latest_per_key(df: DataFrame, key: str, rank: list[Column]) -> DataFrame:
 def current_arrival_records(arrivals: DataFrame) -> DataFrame:
     """Current version of each arrival record id (``cicid``)."""
     return latest_per_key(arrivals, "cicid", arrival_version_rank(arrivals.columns))
+
+
+def current_arrival_fields(arrivals: DataFrame, fields: list[str]) -> DataFrame:
+    """``cicid`` and some fields of each record's current version.
+
+    Only these fields are shuffled. Versions that tie on delivery date and filled
+    fields differ as whole rows, if at all; a hash of the row tells, and the few
+    records with such ties are read again and settled on all columns.
+    """
+    columns = arrivals.columns
+    empty = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in columns])
+    content = F.xxhash64(empty, *[F.col(f"`{c}`") for c in columns])
+    rank = arrival_version_rank(columns)
+    best = arrivals.select("cicid", F.struct(*rank).alias("_rank"), content.alias("_hash"), F.struct(*fields).alias("_row")).groupBy("cicid").agg(
+        F.max(F.struct("_rank", "_hash", "_row")).alias("_best"),
+        F.max(F.struct("_rank", F.bitwise_not("_hash").alias("_hash"))).alias("_other"))
+    best = best.withColumn("_tied", F.col("_best._hash") != F.bitwise_not(F.col("_other._hash")))
+    tied = best.where("_tied").select("cicid")
+    settled = current_arrival_records(arrivals.join(tied, "cicid", "left_semi").select(*columns))
+    return best.where("not _tied").select("cicid", "_best._row.*").unionByName(settled.select("cicid", *fields))

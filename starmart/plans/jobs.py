@@ -316,7 +316,8 @@ def monthly_new_vs_returning_travellers(spark: SparkSession, source_dir: str) ->
 
 def overstays_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current records departing after their admitted-until date, per admission class."""
-    return reports.overstays_by_visa_type(latest.current_arrival_records(arrivals(spark, source_dir)))
+    current = latest.current_arrival_fields(arrivals(spark, source_dir), ["visatype", "arrdate", "depdate", "dtaddto"])
+    return reports.overstays_by_visa_type(current)
 
 
 def daily_port_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,17 +406,18 @@ RELATIONSHIPS = (
 def _code_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per relationship and distinct fact code: rows and whether it is listed.
 
-    The fact is scanned once: each row is expanded into its six codes, and
-    one aggregation counts rows per (relationship, code).
+    The fact is scanned once. Rows are counted by their combination of codes
+    first, and only the counted combinations are expanded into single codes.
     """
-    f = fact(spark, source_dir)
+    codes_of_row = list(dict.fromkeys(col for _, col, _, _ in RELATIONSHIPS))
+    f = fact(spark, source_dir).groupBy(*codes_of_row).agg(F.count(F.lit(1)).alias("_n"))
     pairs = F.explode(F.array(*[
         F.struct(F.lit(rel).alias("relationship"), F.col(col).cast("string").alias("code"))
         for rel, col, _, _ in RELATIONSHIPS
     ])).alias("p")
-    per_code = f.select(pairs).groupBy(
+    per_code = f.select(pairs, "_n").groupBy(
         F.col("p.relationship").alias("relationship"), F.col("p.code").alias("code")
-    ).agg(F.count(F.lit(1)).alias("fact_rows"))
+    ).agg(F.sum("_n").alias("fact_rows"))
     known = None
     for rel, _, dim_name, key in RELATIONSHIPS:
         d = dimension(spark, source_dir, dim_name).select(
@@ -680,3 +682,25 @@ def travellers_present_by_day(spark: SparkSession, source_dir: str) -> DataFrame
 def build_traveller_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each traveller's visits in order, with the time since the stay before."""
     return travellers.build_traveller_trips(latest.current_arrival_records(arrivals(spark, source_dir)))
+
+
+def stay_survival_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per admission class, the share of travellers still in the country after each number of days."""
+    from starmart.functions import yyyymmdd_to_date
+
+    raw = arrivals(spark, source_dir)
+    last_day = raw.select(F.max(yyyymmdd_to_date("dtadfile"))).scalar()
+    return travellers.stay_survival_by_visa_type(
+        latest.current_arrival_fields(raw, ["visatype", "arrdate", "depdate"]), last_day)
+
+
+def publish_anonymous_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals in groups of at least ten travellers, rare combinations made coarser."""
+    return travellers.publish_anonymous_fact(latest.current_arrival_records(arrivals(spark, source_dir)))[0]
+
+
+def coding_changes_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coded columns whose values changed from one monthly file to the next, and by how much."""
+    from starmart.plans.validation import coding_changes_by_month as changes
+
+    return changes(arrivals(spark, source_dir))

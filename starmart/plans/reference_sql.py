@@ -585,6 +585,60 @@ WINDOW w AS (PARTITION BY admnum ORDER BY a, cicid)
 """
 
 
+STAY_SURVIVAL_BY_VISA_TYPE = f"""
+WITH seen AS (SELECT max({_ymd('dtadfile')}) AS last_day FROM arrivals),
+     s AS (SELECT visatype, {_sas('depdate')} IS NOT NULL AS gone,
+                  coalesce({_sas('depdate')}, last_day) - {_sas('arrdate')} AS stay
+           FROM ({CURRENT_ARRIVAL_RECORDS_SELECT}), seen),
+     d AS (SELECT visatype, stay, count(*) FILTER (gone) AS departures,
+                  sum(count(*)) OVER (PARTITION BY visatype ORDER BY stay DESC) AS at_risk
+           FROM s WHERE stay >= 0 GROUP BY visatype, stay)
+SELECT visatype, CAST(stay AS INTEGER) AS stay_days, CAST(at_risk AS BIGINT) AS at_risk, departures,
+       product(1 - departures / at_risk) OVER (PARTITION BY visatype ORDER BY stay) AS share_staying
+FROM d WHERE departures > 0
+"""
+
+
+def _anonymous_groups() -> str:
+    """One query per level over the records that no finer level published."""
+    columns = ["year", "month", "ctry_of_res_code", "dest_state_code", "gender", "age_from"]
+    kept, parts, ctes = list(columns), [], []
+    for level, left_out in enumerate([None, "age_from", "gender", "dest_state_code", "ctry_of_res_code"], 1):
+        kept = [c for c in kept if c != left_out]
+        keys = ", ".join(kept)
+        same = " AND ".join(f"r.{c} IS NOT DISTINCT FROM g.{c}" for c in kept)
+        ctes.append(f"g{level} AS (SELECT {keys}, count(DISTINCT admnum) AS travellers, count(*) AS arrivals "
+                    f"FROM r{level} GROUP BY {keys} HAVING count(DISTINCT admnum) >= 10)")
+        ctes.append(f"r{level + 1} AS (SELECT * FROM r{level} r WHERE NOT EXISTS (SELECT 1 FROM g{level} g WHERE {same}))")
+        row = ", ".join(c if c in kept else f"NULL AS {c}" for c in columns)
+        parts.append(f"SELECT {level} AS level, {row}, travellers, arrivals FROM g{level}")
+    age = _int("i94bir")
+    first = (f"r1 AS (SELECT {_int('i94yr')} AS year, {_int('i94mon')} AS month, {_int('i94res')} AS ctry_of_res_code, "
+             f"i94addr AS dest_state_code, gender, CASE WHEN {age} >= 0 THEN {age} // 10 * 10 END AS age_from, admnum "
+             f"FROM ({CURRENT_ARRIVAL_RECORDS_SELECT}) WHERE i94addr IS NOT NULL AND gender IS NOT NULL)")
+    return "WITH " + ",\n".join([first, *ctes]) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_ANONYMOUS_FACT = _anonymous_groups()
+
+CODING_CHANGES_BY_MONTH = f"""
+WITH a AS (SELECT *, dense_rank() OVER (ORDER BY {_int('i94yr')}, {_int('i94mon')}) AS file FROM arrivals),
+     files AS (SELECT file, {_int('any_value(i94yr)')} AS year, {_int('any_value(i94mon)')} AS month, count(*) AS rows
+               FROM a GROUP BY file),
+     counts AS ({' UNION ALL '.join(
+         f"SELECT '{c}' AS column_name, file, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM a GROUP BY ALL"
+         for c in ('i94cit', 'i94res', 'i94port', 'i94mode', 'i94addr', 'i94visa', 'visapost', 'occup', 'entdepa',
+                   'entdepd', 'entdepu', 'matflag', 'gender', 'airline', 'visatype'))}),
+     shares AS (SELECT column_name, file, value, n / rows AS share FROM counts JOIN files USING (file)),
+     both_files AS (SELECT column_name, file, value, share AS new, 0 AS old FROM shares
+                    UNION ALL SELECT column_name, file + 1, value, 0, share FROM shares),
+     pairs AS (SELECT column_name, file, value, sum(new) AS new, sum(old) AS old FROM both_files GROUP BY ALL)
+SELECT column_name, year, month, sum(abs(new - old)) / 2 AS distance,
+       count(*) FILTER (value IS NOT NULL AND old = 0) AS new_values,
+       count(*) FILTER (value IS NOT NULL AND new = 0) AS lost_values
+FROM pairs JOIN files USING (file) WHERE file > 1 GROUP BY column_name, year, month
+"""
+
 # Label catalogs: value blocks read with comments removed, plus lists given
 # only inside a comment as 'digits = text' lines.
 _QUOTED = r"'(?:[^']|'')*'"
@@ -733,6 +787,9 @@ GROUP BY visatype
 
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
+    "stay_survival_by_visa_type": STAY_SURVIVAL_BY_VISA_TYPE,
+    "publish_anonymous_fact": PUBLISH_ANONYMOUS_FACT,
+    "coding_changes_by_month": CODING_CHANGES_BY_MONTH,
     "build_fact_immigration": BUILD_FACT_IMMIGRATION,
     "build_dim_date": BUILD_DIM_DATE,
     "build_dim_demographics": BUILD_DIM_DEMOGRAPHICS,

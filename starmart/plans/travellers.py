@@ -7,7 +7,9 @@ current row per record id, or keeps every version with its dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import sas_days_to_date, yyyymmdd_to_date
@@ -175,3 +177,53 @@ def arrivals_by_port_city(fact: DataFrame, port_labels: DataFrame, cities: DataF
         "city", "state_code", F.coalesce("ports", F.lit(0).cast("long")).alias("ports"),
         F.coalesce("arrivals", F.lit(0).cast("long")).alias("arrivals"), "total_pop", "foreign_born",
     )
+
+
+def stay_survival_by_visa_type(current: DataFrame, last_day: Column) -> DataFrame:
+    """Share of each admission class still in the country after each number of days (Kaplan-Meier).
+
+    A stay without a departure counts as under way until ``last_day``, the end of
+    observation. Stays are counted per class and length first, so the running
+    totals pass over days.
+    """
+    arrived, left = sas_days_to_date("arrdate"), sas_days_to_date("depdate")
+    lengths = current.select("visatype", F.datediff(F.coalesce(left, last_day), arrived).alias("stay_days"), left.isNotNull().alias("_left"))
+    per_day = lengths.where("stay_days >= 0").groupBy("visatype", "stay_days").agg(
+        F.count("*").alias("_stays"), F.count_if("_left").alias("departures"))
+    by_length = Window.partitionBy("visatype").orderBy("stay_days")
+    at_risk = F.sum("_stays").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    rows = per_day.withColumn("at_risk", at_risk).where("departures > 0")
+    staying = F.product(1 - F.col("departures") / F.col("at_risk")).over(by_length)
+    return rows.select("visatype", "stay_days", "at_risk", "departures", staying.alias("share_staying"))
+
+
+# Columns of a published group, and those left out one after another while a group is too small.
+GROUP_COLUMNS = ("year", "month", "ctry_of_res_code", "dest_state_code", "gender", "age_from")
+COARSER = ("age_from", "gender", "dest_state_code", "ctry_of_res_code")
+
+
+def publish_anonymous_fact(current: DataFrame, least: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Arrivals in groups of at least ``least`` travellers, and the number of records withheld.
+
+    Records whose group is too small are grouped again with one column less,
+    through all of ``COARSER``; the rest is withheld. Every record counts in one
+    group at most. Records are first counted per traveller and finest group.
+    """
+    fact = {name: value for name, value in model.fact_expressions().items() if name in GROUP_COLUMNS}
+    age = model.fact_expressions()["age"]
+    fact["age_from"] = F.when(age >= 0, F.floor(age / 10).cast("int") * 10)
+    rest = current.where(model.accepted_condition()).groupBy(
+        *[fact[c].alias(c) for c in GROUP_COLUMNS], F.col("admnum").alias("traveller")).agg(F.count("*").alias("records"))
+    published = None
+    for level in range(1, len(COARSER) + 2):
+        rest = checkpoint_df(rest)
+        kept = [c for c in GROUP_COLUMNS if c not in COARSER[: level - 1]]
+        groups = rest.groupBy(*kept).agg(
+            F.count_distinct("traveller").alias("travellers"), F.sum("records").alias("arrivals")).where(F.col("travellers") >= least)
+        groups = checkpoint_df(groups)
+        of_group = reduce(lambda a, b: a & b, (rest[c].eqNullSafe(groups[c]) for c in kept))
+        rest = rest.join(groups, of_group, "left_anti")
+        whole = [F.col(c) if c in kept else F.lit(None).cast(rest.schema[c].dataType).alias(c) for c in GROUP_COLUMNS]
+        part = groups.select(F.lit(level).alias("level"), *whole, "travellers", "arrivals")
+        published = part if published is None else published.unionByName(part)
+    return published, rest.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("withheld_records"))

@@ -8,10 +8,10 @@ reduced to one row per code first so a record is never multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import whole_number_text_to_int
+from starmart.functions import to_int, whole_number_text_to_int
 
 
 def arrival_rule_violations(arrivals: DataFrame, state_labels: DataFrame, mode_labels: DataFrame) -> DataFrame:
@@ -90,3 +90,37 @@ def stay_outliers_by_visa_type(arrivals: DataFrame) -> DataFrame:
         F.count_if(checkable).alias("checkable"),
         F.count_if(checkable & (F.datediff(depart, until) > 365)).alias("over_a_year_late"),
     )
+
+
+# Coded columns whose mix of values should be alike from month to month.
+CODED_COLUMNS = (
+    "i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94visa", "visapost", "occup", "entdepa", "entdepd", "entdepu",
+    "matflag", "gender", "airline", "visatype",
+)
+
+
+def coding_changes_by_month(arrivals: DataFrame) -> DataFrame:
+    """How much each coded column's mix of values differs from the monthly file before.
+
+    ``distance`` is half the sum of the differences between the values' shares:
+    0 for the same mix, 1 without a common value. Each file's shares are set
+    against the next file's by moving them one place on, not by a join of files.
+    """
+    month = [to_int("i94yr").alias("year"), to_int("i94mon").alias("month")]
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in CODED_COLUMNS])
+    counts = arrivals.select(*month, F.inline(values)).groupBy("year", "month", "column_name", "value").agg(F.count("*").alias("n"))
+    files = arrivals.groupBy(*month).agg(F.count("*").alias("rows"))
+    in_order = Window.orderBy("year", "month")
+    files = files.select(
+        "year", "month", "rows", F.lead("year").over(in_order).alias("next_year"), F.lead("month").over(in_order).alias("next_month"),
+        (F.row_number().over(in_order) > 1).alias("compared"))
+    shares = counts.join(files, ["year", "month"]).withColumn("share", F.col("n") / F.col("rows"))
+    new = shares.where("compared").select("column_name", "year", "month", "value", F.col("share").alias("new"), F.lit(0.0).alias("old"))
+    old = shares.where("next_year is not null").select(
+        "column_name", F.col("next_year").alias("year"), F.col("next_month").alias("month"), "value", F.lit(0.0).alias("new"), F.col("share").alias("old"))
+    both = new.unionByName(old).groupBy("column_name", "year", "month", "value").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    return both.groupBy("column_name", "year", "month").agg(
+        (F.sum(F.abs(F.col("new") - F.col("old"))) / 2).alias("distance"),
+        F.count_if(F.col("value").isNotNull() & (F.col("old") == 0)).alias("new_values"),
+        F.count_if(F.col("value").isNotNull() & (F.col("new") == 0)).alias("lost_values"),
+    )
