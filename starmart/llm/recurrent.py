@@ -12,6 +12,7 @@ window, so a score is the probability of the complete document.
 from __future__ import annotations
 
 import copy
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -37,6 +38,8 @@ ROUNDS = (1 / 16, 1 / 4, 5 / 8, 1.0)
 #: Words a task fits at once, and weights averaged in one row.
 FIT_WORDS = 1 << 21
 PIECE = 1 << 14
+#: Bound of the output weights. States lie between -1 and 1 and biases below 0, so no score exceeds 24 times this.
+LARGEST = 3.0
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -70,13 +73,24 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def _softmax(x: np.ndarray, target: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of each row's target and, if asked, the slopes of the scores, which are overwritten.
+
+    Scores are bounded (``LARGEST``), so their exponentials need no common shift.
+    """
+    rows = np.arange(len(x))
+    chosen = x[rows, target]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    if slopes:
+        x *= (1 / total)[:, None]
+        x[rows, target] -= 1
+    return chosen - np.log(total), x if slopes else None
 
 
 class GatedModel:
@@ -90,22 +104,24 @@ class GatedModel:
         rng = np.random.default_rng(seed)
         own = CLASSES * PER_CLASS
         draw = lambda *shape: (rng.normal(size=shape) * 0.1).astype(np.float32)
-        mass = np.concatenate((word_mass.reshape(CLASSES, PER_CLASS).sum(axis=1), rest_mass))
+        by_class = word_mass.reshape(CLASSES, PER_CLASS)
+        mass = np.concatenate((by_class.sum(axis=1), rest_mass))
         self.weights = {
             "input": draw(own + REST_CLASSES, 3 * HIDDEN),
             "state": draw(HIDDEN, 3 * HIDDEN),
             "class": np.zeros((HIDDEN, CLASSES + REST_CLASSES), np.float32),
             "class_bias": np.log(mass / mass.sum()).astype(np.float32),
             "word": np.zeros((CLASSES, HIDDEN, PER_CLASS), np.float32),
-            "word_bias": np.log(word_mass).astype(np.float32).reshape(CLASSES, PER_CLASS),
+            "word_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32),
         }
 
     def step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """New state after reading one symbol in each row, with the gates for training."""
         gates = self.weights["input"][symbols]
         carried = state @ self.weights["state"]
-        update, reset = np.split(_sigmoid(gates[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN]), 2, axis=1)
-        fresh = np.tanh(gates[:, 2 * HIDDEN :] + reset * carried[:, 2 * HIDDEN :])
+        both = _sigmoid(gates[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN])
+        update, reset = both[:, :HIDDEN], both[:, HIDDEN:]
+        fresh = 2 * _sigmoid(2 * (gates[:, 2 * HIDDEN :] + reset * carried[:, 2 * HIDDEN :])) - 1
         return fresh + update * (state - fresh), update, reset, fresh, carried[:, 2 * HIDDEN :]
 
     def log_probability(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None):
@@ -113,29 +129,31 @@ class GatedModel:
         w = self.weights
         own = CLASSES * PER_CLASS
         group = np.where(targets < own, targets // PER_CLASS, targets - own + CLASSES)
-        of_class = _log_softmax(states @ w["class"] + w["class_bias"])
-        rows = np.arange(len(targets))
-        out = of_class[rows, group]
-        back = None
+        # In the order of their groups, a class's rows lie side by side.
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        states, group, word = states[order], group[order], targets[order] % PER_CLASS
+        found, error = _softmax(states @ w["class"] + w["class_bias"], group, slopes is not None)
+        more = None
         if slopes is not None:
-            error = np.exp(of_class)
-            error[rows, group] -= 1
             slopes["class"] += states.T @ error
             slopes["class_bias"] += error.sum(axis=0)
-            back = error @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
+            more = error @ w["class"].T
+        cuts = np.searchsorted(group, np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[c] : cuts[c + 1]]
-            seen, word = states[at], targets[at] % PER_CLASS
-            in_class = _log_softmax(seen @ w["word"][c] + w["word_bias"][c])
-            out[at] += in_class[np.arange(len(at)), word]
+            at = slice(cuts[c], cuts[c + 1])
+            seen = states[at]
+            in_class, error = _softmax(seen @ w["word"][c] + w["word_bias"][c], word[at], slopes is not None)
+            found[at] += in_class
             if slopes is not None:
-                error = np.exp(in_class)
-                error[np.arange(len(at)), word] -= 1
-                slopes["word"][c] += seen.T @ error
-                slopes["word_bias"][c] += error.sum(axis=0)
-                back[at] += error @ w["word"][c].T
+                np.matmul(seen.T, error, out=slopes["word"][c])
+                np.sum(error, axis=0, out=slopes["word_bias"][c])
+                more[at] += error @ w["word"][c].T
+        out = np.empty_like(found)
+        out[order] = found
+        if slopes is None:
+            return out, None
+        back = np.empty_like(more)
+        back[order] = more
         return out, back
 
     def fit(
@@ -161,37 +179,49 @@ class GatedModel:
                 kept.append((row, state, *after[1:]))
                 state = after[0]
                 states.append(state)
-            slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
+            slopes = {k: np.zeros_like(v) for k, v in self.weights.items() if k != "input"}
             _, back = self.log_probability(np.concatenate(states), target[at : at + window].ravel(), slopes)
-            self._backward(kept, back.reshape(len(kept), streams, HIDDEN), slopes)
-            for k, slope in slopes.items():
-                slope = slope / (len(kept) * streams)
-                mean[k] += 0.1 * (slope - mean[k])
-                square[k] += 0.001 * (slope**2 - square[k])
-                pace = rate * np.sqrt(1 - 0.999**turn) / (1 - 0.9**turn)
-                self.weights[k] -= pace * mean[k] / (np.sqrt(square[k]) + 1e-8)
+            held, of_input = self._backward(kept, back.reshape(len(kept), streams, HIDDEN), slopes)
+            pace = rate * math.sqrt(1 - 0.999**turn) / (1 - 0.9**turn)
+            for k, slope in [*slopes.items(), ("input", of_input)]:
+                # Only the input weights of symbols that were read have slopes and move.
+                part = held if k == "input" else slice(None)
+                slope /= len(kept) * streams
+                first, second = mean[k][part], square[k][part]
+                first += 0.1 * (slope - first)
+                second += 0.001 * (slope * slope - second)
+                moved = self.weights[k][part] - pace * first / (np.sqrt(second) + 1e-8)
+                if k in ("class", "word"):
+                    np.clip(moved, -LARGEST, LARGEST, out=moved)
+                elif k.endswith("bias"):
+                    np.minimum(moved, 0, out=moved)
+                mean[k][part], square[k][part], self.weights[k][part] = first, second, moved
         return turn, mean, square
 
-    def _backward(self, kept: list[tuple], back: np.ndarray, slopes: dict) -> None:
-        """Gradients through the steps of one window, last to first."""
+    def _backward(self, kept: list[tuple], back: np.ndarray, slopes: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients through the steps of one window, last to first; the symbols read and their slopes."""
         carry = np.zeros_like(back[0])
-        inputs = []
-        matrix = self.weights["state"]
-        for (symbols, before, update, reset, fresh, carried), more in zip(reversed(kept), back[::-1]):
-            carry = carry + more
-            new = carry * (1 - update) * (1 - fresh**2)
-            through = new * reset
-            gates = np.concatenate(
-                (carry * (before - fresh) * update * (1 - update), new * carried * reset * (1 - reset)), axis=1
-            )
-            inputs.append((symbols, np.concatenate((gates, new), axis=1)))
-            pushed = np.concatenate((gates, through), axis=1)
-            slopes["state"] += before.T @ pushed
-            carry = carry * update + pushed @ matrix.T
-        symbols, more = map(np.concatenate, zip(*inputs))
-        order = np.argsort(symbols, kind="stable")
+        matrix = self.weights["state"].T.copy()
+        symbols = np.concatenate([k[0] for k in kept])
+        of_gates = np.empty((len(kept), len(carry), 3 * HIDDEN), np.float32)
+        of_state = np.empty_like(of_gates)
+        for t in range(len(kept) - 1, -1, -1):
+            _, before, update, reset, fresh, carried = kept[t]
+            carry += back[t]
+            rest = 1 - update
+            kept_on = carry * update
+            new = carry * rest * (1 - fresh * fresh)
+            gates, pushed = of_gates[t], of_state[t]
+            np.multiply(kept_on * rest, before - fresh, out=gates[:, :HIDDEN])
+            np.multiply(new * carried, reset * (1 - reset), out=gates[:, HIDDEN : 2 * HIDDEN])
+            gates[:, 2 * HIDDEN :] = new
+            pushed[:, : 2 * HIDDEN] = gates[:, : 2 * HIDDEN]
+            np.multiply(new, reset, out=pushed[:, 2 * HIDDEN :])
+            carry = kept_on + pushed @ matrix
+        slopes["state"] += np.concatenate([k[1] for k in kept]).T @ of_state.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(symbols.astype(np.int16), kind="stable")
         held, first = np.unique(symbols[order], return_index=True)
-        slopes["input"][held] += np.add.reduceat(more[order], first, axis=0)
+        return held, np.add.reduceat(of_gates.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
 
     def score(self, texts: list[np.ndarray], window: int = 16, together: int = 1024) -> np.ndarray:
         """Natural log probability of each whole text, read from an empty state after an end."""

@@ -32,7 +32,8 @@ def test_gradients_match_differences():
             states.append(state)
         found, back = model.log_probability(np.concatenate(states), target.ravel(), slopes)
         if slopes is not None:
-            model._backward(kept, back.reshape(5, 3, -1), slopes)
+            held, of_input = model._backward(kept, back.reshape(5, 3, -1), slopes)
+            slopes["input"][held] = of_input
         return -found.sum()
 
     slopes = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -89,6 +90,43 @@ def test_every_training_text_is_fitted(spark, monkeypatch):
     assert model.score(symbols)[0] > before
 
 
+def test_scores_equal_a_word_by_word_evaluation(spark, monkeypatch):
+    # The weights are drawn anew, so that every part of the model counts; the texts are made up.
+    words = [f"w{i}" for i in range(9)] + ["é", "X"]
+    rng = np.random.default_rng(1)
+    texts = [" ".join(rng.choice(words, n)) for n in (0, 1, 5, 40)] + ["new w1 newer"]
+    drawn = {}
+
+    def draw(model, learn, place, symbol_of):
+        model.weights = {k: v + (0.3 * rng.normal(size=v.shape)).astype(v.dtype) for k, v in model.weights.items()}
+        drawn.update(w=model.weights, place=place.value, symbol_of=symbol_of)
+
+    monkeypatch.setattr(recurrent, "fit_to_all", draw)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_documents(docs, fold("doc_id", 1) == 0).collect()}
+    w, size, own = drawn["w"], recurrent.HIDDEN, recurrent.CLASSES * recurrent.PER_CLASS
+    counts = Counter(x for text in texts for x in words_of(text))
+
+    def sigmoid(x):
+        return 1 / (1 + np.exp(-x))
+
+    def share(scores, at):
+        return math.log10(np.exp(scores[at]) / np.exp(scores).sum())
+
+    for i, text in enumerate(texts):
+        state, last, total = np.zeros(size), 0, 0.0
+        for word in words_of(text):
+            gates, carried = w["input"][last], state @ w["state"]
+            update, reset = sigmoid(gates[:size] + carried[:size]), sigmoid(gates[size : 2 * size] + carried[size : 2 * size])
+            fresh = np.tanh(gates[2 * size :] + reset * carried[2 * size :])
+            state = update * state + (1 - update) * fresh
+            last = drawn["symbol_of"][drawn["place"][word]]
+            assert last < own and counts[word]
+            group, place = divmod(last, recurrent.PER_CLASS)
+            total += share(state @ w["class"] + w["class_bias"], group) + share(state @ w["word"][group] + w["word_bias"][group], place)
+        assert got[i] == pytest.approx(total, rel=1e-4)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, None), (None, "a b"), (2, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
