@@ -18,6 +18,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Runs of key characters long enough for one window.
 WINDOW = 20
+#: Characters in which a window slides at once.
+PIECE = 256
 CANDIDATE = f"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Per class of characters, a pattern for the whole string and the least bits a window must reach.
 CLASSES = (
@@ -58,6 +60,19 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
 def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of any ``window`` characters in a row.
 
+    Null for a shorter text.
+    """
+    return F.array_max(F.transform(_pieces(text, window), lambda p: _peak_of_piece(p, window)))
+
+
+def _pieces(text: Column, window: int) -> Column:
+    """The text in pieces that hold every window between them, so that work grows with its length."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{PIECE}}})).{{1,{PIECE - window + 1}}}"), F.lit(1))
+
+
+def _peak_of_piece(text: Column, window: int) -> Column:
+    """The highest entropy of one piece.
+
     The sum of c * log2(c) over the characters' counts c is kept up to date:
     each step takes out one character and puts in the next.
     """
@@ -94,24 +109,37 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(text) >= window, F.log2(F.lit(float(window))) - least / window)
 
 
-def _looks_random(found: Column) -> Column:
-    limit = F.coalesce(*(F.when(found.rlike(f"^({chars})$"), F.lit(bits)) for chars, bits in CLASSES))
+def _limit(found: Column) -> Column:
+    """The least bits a window of the string must reach to look random; null where none can."""
     mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
-    return F.when(mixed, peak_entropy(found) >= limit).otherwise(False)
+    return F.when(mixed, F.coalesce(*(F.when(found.rlike(f"^({chars})$"), F.lit(bits)) for chars, bits in CLASSES)))
 
 
 def _random_runs(text: Column, allowed: tuple[str, ...]) -> Column:
     """Runs of key characters that look random even without the ``allowed`` forms in them."""
 
-    def judged(span: Column) -> Column:
+    def without_allowed(span: Column) -> Column:
         rest = span["found"]
         for pattern in allowed:
             rest = F.regexp_replace(rest, pattern, "")
         return F.struct(span.alias("span"), rest.alias("rest"))
 
-    # The rest is stored before it is judged, as the entropy reads it many times.
-    runs = F.transform(_matches(text, CANDIDATE, 3), judged)
-    return F.transform(F.filter(runs, lambda r: _looks_random(r["rest"])), lambda r: r["span"])
+    def in_pieces(run: Column) -> Column:
+        limit = _limit(run["rest"])
+        pieces = F.when(limit.isNotNull(), _pieces(run["rest"], WINDOW)).otherwise(F.array().cast("array<string>"))
+        return F.struct(run["span"].alias("span"), limit.alias("limit"), pieces.alias("pieces"))
+
+    def looks_random(run: Column) -> Column:
+        # Few different characters can't reach the limit; the first piece that does settles it.
+        def reaches(piece: Column) -> Column:
+            varied = F.size(F.array_distinct(F.split(piece, ""))) >= F.pow(F.lit(2.0), run["limit"])
+            return F.when(varied, F.coalesce(_peak_of_piece(piece, WINDOW) >= run["limit"], F.lit(False))).otherwise(False)
+
+        return F.exists(run["pieces"], reaches)
+
+    # Each step is stored before the next one, which reads it many times.
+    runs = F.transform(F.transform(_matches(text, CANDIDATE, 3), without_allowed), in_pieces)
+    return F.transform(F.filter(runs, looks_random), lambda r: r["span"])
 
 
 def _joined(spans: Column) -> Column:

@@ -34,6 +34,19 @@ def test_each_stage_takes_effect(spark):
     assert pipeline.encode_documents(spark, sample, "").count() == sample.count()
 
 
+def test_texts_with_shared_or_missing_ids_are_judged_by_their_texts(spark):
+    # Made-up texts: each letter is a text of its own, a trailing word makes a near copy.
+    def text(letter, more=""):
+        return " ".join(f"{letter}{i}" for i in range(80)) + more
+
+    rows = [(7, text("a")), (7, text("b")), (3, text("a", " end")), (None, text("b", " end")), (None, text("c")), (None, text("c")),
+            (8, text("d")), (8, text("d")), (9, None), (10, None), (11, ""), (11, text("e")), (11, text("e", " end"))]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = pipeline.drop_near_duplicates(spark, docs.repartition(3), "").select("doc_id", "text").collect()
+    found = sorted(((r.doc_id, (r.text or "none")[:1]) for r in kept), key=str)
+    assert found == sorted([(3, "a"), (7, "b"), (None, "c"), (8, "d"), (9, "n"), (10, "n"), (11, "n"), (11, "e")], key=str)
+
+
 def test_empty_table(spark, tmp_path):
     made_docs(spark).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert pipeline.run(spark, str(tmp_path)).collect() == []
