@@ -24,31 +24,44 @@ from starmart.sources.tables import read_parquet
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short or repeat themselves, null texts among them."""
     return keep_good_texts(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; identical rows count once."""
-    surplus = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents that share an id are told apart by their texts, and rows equal in
+    both count once. Null ids come after all others. A text without words, null
+    included, has no duplicates but those with its id.
+    """
+    key = F.xxhash64("doc_id", "text")
+    ids = docs.select(key.alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id", key.alias("key")).alias("by_id"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    kept = (
+        groups.distinct().join(ids.distinct(), "key").groupBy("component_id")
+        .agg(F.min("by_id").alias("first")).select(F.col("first.key").alias("kept key"))
+    )
+    keyed = docs.withColumn("key of text", key)
+    return keyed.join(kept, F.col("key of text") == F.col("kept key"), "left_semi").dropDuplicates(["key of text"]).select(docs.columns)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark, keeping every document."""
+    """Replace secrets in the texts by a mark, keeping every document; null texts stay null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample as many tokens as there are, so that sources, languages and topics meet their targets.
 
-    Documents of rare kinds come several times.
+    Documents of rare kinds come several times, with the same id. A null text has
+    no tokens.
     """
     return repeat_sampled(mix(docs)).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text and the text they decode to."""
+    """Token ids of every text and the text they decode to; a null text counts as empty."""
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
