@@ -1,4 +1,4 @@
-"""Check a delivery's record ids against the records already stored.
+"""Take in deliveries: check their record ids, hold back bad ones, publish the corrected fact.
 
 The stored records are a table bucketed by record id: rows of one id lie in
 one bucket, so a check shuffles the delivery and leaves the table where it is.
@@ -8,10 +8,15 @@ would not find in their buckets; the table has them as whole numbers besides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import yyyymmdd_to_date
 from starmart.plans import model
+from starmart.plans.current_records import by_record_id, read_current, upsert_current_records
 from starmart.sources import catalog
 
 
@@ -59,3 +64,51 @@ def check_delivery_keys(delivery: DataFrame, table: str) -> DataFrame:
     ).where("delivered_rows > 0")
     status = F.when(F.col("stored_rows") == 0, "new").when(F.col("_changed"), "correction").otherwise("repeat")
     return found.select("cicid", "delivered_rows", "stored_rows", status.alias("status"))
+
+
+# Catalog tables of published deliveries: the fact, the current records behind it, and held deliveries.
+PUBLISHED, CURRENT, HELD = "fact_immigration", "current_arrivals", "held_arrivals"
+
+
+def publish_delivery(delivery: DataFrame, database: str) -> None:
+    """Merge a delivery into the current records and publish the fact that follows from them.
+
+    Only the blocks of record ids that the delivery touches are rebuilt. Readers of
+    the published fact see all of the delivery or nothing of it, and taking it in
+    again changes nothing.
+    """
+    spark = delivery.sparkSession
+    upsert_current_records(delivery, f"{database}.{CURRENT}")
+    (key, block), = by_record_id().items()
+    blocks = [r[0] for r in delivery.select(block.alias(key)).distinct().collect()]
+    touched = reduce(or_, (F.col(key).eqNullSafe(F.lit(b)) for b in blocks), F.lit(False))
+    current = read_current(spark, f"{database}.{CURRENT}").where(touched & model.accepted_condition())
+    fact = current.select(*[value.alias(name) for name, value in model.fact_expressions().items()], key)
+    catalog.publish_partitions(
+        fact, f"{database}.{PUBLISHED}", f"{catalog.database_folder(spark, database)}/{PUBLISHED}", key, blocks)
+
+
+def take_in_deliveries(arrivals: DataFrame, database: str, most_rejected: float = 1 / 8) -> DataFrame:
+    """Take in the deliveries of all months among the records, in order, undated ones first.
+
+    A delivery in which more than ``most_rejected`` of the records lack a
+    destination state or a gender is kept apart in ``held_arrivals``, to be mended
+    and delivered again. Returns a row per delivery: its month, records and
+    rejected records, whether it was accepted, and the published fact's rows then.
+    """
+    spark: SparkSession = arrivals.sparkSession
+    month = F.trunc(yyyymmdd_to_date("dtadfile"), "month")
+    found = arrivals.groupBy(month.alias("month")).agg(
+        F.count("*").alias("records"), F.count_if(~model.accepted_condition()).alias("rejected"))
+    report, published = [], 0
+    for r in found.orderBy(F.col("month").asc_nulls_first()).collect():
+        delivery = arrivals.where(month.eqNullSafe(F.lit(r["month"])))
+        accepted = r["rejected"] <= most_rejected * r["records"]
+        if accepted:
+            publish_delivery(delivery, database)
+            published = catalog.read_table(spark, f"{database}.{PUBLISHED}").count()
+        else:
+            delivery.write.mode("append").saveAsTable(f"{database}.{HELD}")
+        report.append((r["month"], r["records"], r["rejected"], accepted, published))
+    return spark.createDataFrame(
+        report, "delivery_month date, records bigint, rejected bigint, accepted boolean, published_rows bigint")

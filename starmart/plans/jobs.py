@@ -704,3 +704,10 @@ def coding_changes_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     from starmart.plans.validation import coding_changes_by_month as changes
 
     return changes(arrivals(spark, source_dir))
+
+
+def publish_checked_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in each month's delivery, hold back the bad ones, publish the corrected fact."""
+    from starmart.plans.deliveries import take_in_deliveries
+
+    return take_in_deliveries(arrivals(spark, source_dir), catalog.new_database(spark, "published"))

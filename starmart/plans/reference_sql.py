@@ -639,6 +639,22 @@ SELECT column_name, year, month, sum(abs(new - old)) / 2 AS distance,
 FROM pairs JOIN files USING (file) WHERE file > 1 GROUP BY column_name, year, month
 """
 
+PUBLISH_CHECKED_DELIVERIES = f"""
+WITH a AS (SELECT *, CAST(date_trunc('month', {_ymd('dtadfile')}) AS DATE) AS delivery_month FROM arrivals),
+     d AS (SELECT delivery_month, count(*) AS records, count(*) FILTER (i94addr IS NULL OR gender IS NULL) AS rejected,
+                  8 * count(*) FILTER (i94addr IS NULL OR gender IS NULL) <= count(*) AS accepted,
+                  row_number() OVER (ORDER BY delivery_month NULLS FIRST) AS turn
+           FROM a GROUP BY delivery_month),
+     taken AS (SELECT a.*, d.turn FROM a JOIN d ON a.delivery_month IS NOT DISTINCT FROM d.delivery_month WHERE accepted),
+     v AS (SELECT d.turn AS upto, t.i94addr, t.gender,
+                  row_number() OVER (PARTITION BY d.turn, cicid ORDER BY {_ymd('dtadfile')} DESC NULLS LAST,
+                                     ({_NULL_COUNT}) ASC, {_ROW_ORDER}) AS rn
+           FROM d JOIN taken t ON t.turn <= d.turn)
+SELECT delivery_month, records, rejected, accepted,
+       (SELECT count(*) FROM v WHERE upto = turn AND rn = 1 AND i94addr IS NOT NULL AND gender IS NOT NULL) AS published_rows
+FROM d
+"""
+
 # Label catalogs: value blocks read with comments removed, plus lists given
 # only inside a comment as 'digits = text' lines.
 _QUOTED = r"'(?:[^']|'')*'"
@@ -787,6 +803,7 @@ GROUP BY visatype
 
 # Job name -> reference statement, for every job whose result SQL can state.
 REFERENCE_SQL = {
+    "publish_checked_deliveries": PUBLISH_CHECKED_DELIVERIES,
     "stay_survival_by_visa_type": STAY_SURVIVAL_BY_VISA_TYPE,
     "publish_anonymous_fact": PUBLISH_ANONYMOUS_FACT,
     "coding_changes_by_month": CODING_CHANGES_BY_MONTH,

@@ -11,6 +11,11 @@ stay on disk for queries that still read them.
 Other sessions see a change when they share the catalog (a Hive metastore,
 for example); one that has read the table before needs ``REFRESH TABLE``.
 A table takes one writer at a time.
+
+Where readers must not see some partitions changed and others not yet, a
+published table (``publish_partitions``) is a view: the next version is put
+together beside it, unchanged partitions by their place, and the view then
+turns to it in one step.
 """
 
 from __future__ import annotations
@@ -101,3 +106,28 @@ def replace_partitions(df: DataFrame, table: str, whole: bool = False) -> None:
             spark.sql(f"ALTER TABLE {table} ADD {_spec(partition)} {place}")
     for partition in sorted(old - new) if whole else ():
         spark.sql(f"ALTER TABLE {table} DROP {_spec(partition)}")
+
+
+def publish_partitions(df: DataFrame, view: str, path: str, partition_by: str, replaced: list) -> None:
+    """Replace partitions of a published table, all at once; the first call creates it.
+
+    ``df`` holds the new rows of the partitions with the values ``replaced``;
+    those it has no rows for become empty. Readers use the view's name. Earlier
+    versions stay in the catalog under names of their own.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex[:12]
+    folder = f"{path}/{version}"
+    storage.write_parquet(df, folder, [partition_by])
+    places = {}
+    if spark.catalog.tableExists(view):
+        gone = {f"{partition_by}={NULL_VALUE if v is None else v}" for v in replaced}
+        kept = {file.rsplit("/", 1)[0] for file in read_table(spark, view).inputFiles()}
+        places = {place.rsplit("/", 1)[1]: place for place in kept if place.rsplit("/", 1)[1] not in gone}
+    places |= {(name := _partition(file, 1)): f"{folder}/{name}" for file, _ in storage.list_data_files(spark, folder)}
+    table = f"{view}_{version}"
+    columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({_name(partition_by)}) LOCATION {_quoted(folder)}")
+    if places:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+            f"{_spec(name)} LOCATION {_quoted(place)}" for name, place in sorted(places.items())))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
 from test_sources import write_text
-from starmart.plans import deliveries, model, text_arrivals, warehouse
+from starmart.operators.latest import current_arrival_records
+from starmart.plans import current_records, deliveries, model, text_arrivals, warehouse
 from starmart.plans.dated_labels import decode_as_of_arrival, labels_in_force
+from starmart.sources import catalog
 from starmart.sources.tables import read_documents, read_records, read_table
 
 
@@ -76,3 +80,38 @@ def test_labels_hold_until_the_next_issue_of_their_list(spark, workdir):
     assert [got[d, "AA"] for d in days] == [
         (None, None), ("Old", "Air"), ("Old", "Air"), ("Newer", "Air"), ("Newer", "Flight"), (None, None)]
     assert [got[d, "BB"][0] for d in days] == [None, "Gone", "Gone", None, None, None]
+
+
+def test_readers_see_a_whole_delivery_or_none_of_it(spark, sf_small, database, monkeypatch):
+    monkeypatch.setattr(current_records, "ID_BLOCK", 1000)
+    raw = read_table(spark, sf_small, "arrivals")
+    late = F.coalesce(F.col("dtadfile") > "20160901", F.lit(False))
+    deliveries.publish_delivery(raw.where(~late), database)
+    fact = f"{database}.{deliveries.PUBLISHED}"
+    first = spark.table(fact).count()
+
+    def stop(partition):
+        raise KeyboardInterrupt
+
+    # Stopped while the next version is put together: readers keep the old one, and a second try completes it.
+    monkeypatch.setattr(deliveries, "upsert_current_records", lambda rows, table, f=deliveries.upsert_current_records: (
+        f(rows, table), monkeypatch.setattr(catalog, "_spec", stop)))
+    with pytest.raises(KeyboardInterrupt):
+        deliveries.publish_delivery(raw.where(late), database)
+    assert spark.table(fact).count() == first
+    monkeypatch.undo()
+    monkeypatch.setattr(current_records, "ID_BLOCK", 1000)
+    for _ in range(2):
+        deliveries.publish_delivery(raw.where(late), database)
+        expected = model.build_fact(current_arrival_records(raw)).collect()
+        assert_same_rows(spark.table(fact).select(*model.FACT_COLUMNS).collect(), [tuple(r) for r in expected], "published")
+
+
+def test_a_bad_delivery_is_held(spark, sf_small, database):
+    # Half the records of one month lose their gender for the test.
+    raw = read_table(spark, sf_small, "arrivals").where("dtadfile between '20160301' and '20160531'")
+    bad = raw.withColumn("gender", F.when((F.substring("dtadfile", 5, 2) != "04") | (F.col("cicid") % 2 == 0), F.col("gender")))
+    report = deliveries.take_in_deliveries(bad, database).collect()
+    assert [r.accepted for r in report] == [True, False, True]
+    assert report[1].published_rows == report[0].published_rows < report[2].published_rows
+    assert spark.table(f"{database}.{deliveries.HELD}").count() == report[1].records
