@@ -100,11 +100,13 @@ def build_table(spark: SparkSession, source_dir: Sources, name: str, stored_root
     return model.DIMENSION_BUILDERS[name](source_table(spark, source_dir, spec.source))
 
 
-def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, rebalance: bool = False) -> int:
-    """Store one warehouse table under ``root`` and return its row count; refuses an existing folder.
+def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, rebalance: bool = False,
+                counted: bool = False) -> int | None:
+    """Store one warehouse table under ``root``; refuses an existing folder.
 
-    Rows are counted as they are written. Each column's meaning and origin are
-    stored with it (``plans.dictionary``).
+    Each column's meaning and origin are stored with it (``plans.dictionary``).
+    With ``counted``, rows are counted as they are written and their number is
+    returned; see ``counting_session``.
 
     By default a partitioned table is written straight from its input tasks
     (no shuffle; each task writes one file per partition it holds). With
@@ -117,10 +119,24 @@ def store_table(df: DataFrame, root: str, name: str, overwrite: bool = False, re
     spec = model.SPECS[name]
     if rebalance and spec.partition_by:
         df = df.hint("rebalance", *spec.partition_by)
-    written = Observation()
-    df = dictionary.documented(df, name).observe(written, F.count(F.lit(1)).alias("rows"))
+    df, written = dictionary.documented(df, name), Observation()
+    if counted:
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     storage.write_parquet(df, table_folder(root, name), list(spec.partition_by) or None, overwrite=overwrite)
-    return written.get["rows"]
+    return written.get["rows"] if counted else None
+
+
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings for writes that count their rows.
+
+    Spark cannot serialise a session that has observed a write, which some of its
+    models need to do later on, so the caller's session is left out of it.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
 
 
 def manifest(spark: SparkSession, row_counts: dict[str, int]) -> DataFrame:
@@ -153,12 +169,14 @@ def build_warehouse(spark: SparkSession, source_dir: Sources, root: str, rebalan
     existing = [s.name for s in model.WAREHOUSE if storage.path_exists(spark, table_folder(root, s.name))]
     if existing:
         raise FileExistsError(f"warehouse tables already exist under {root}: {', '.join(existing)}")
-    first, rest = model.WAREHOUSE[0], model.WAREHOUSE[1:]
-    rows = {first.name: store_table(build_table(spark, source_dir, first.name), root, first.name, rebalance=rebalance)}
+    first, rest, own = model.WAREHOUSE[0], model.WAREHOUSE[1:], counting_session(spark)
+    rows = {}
 
     def store(name: str) -> None:
-        table = build_table(spark, source_dir, name, stored_root=root)
-        rows[name] = store_table(table, root, name, rebalance=rebalance)
+        table = build_table(own, source_dir, name, stored_root=root)
+        rows[name] = store_table(table, root, name, rebalance=rebalance, counted=True)
+
+    store(first.name)
 
     _run_all([lambda n=s.name: store(n) for s in rest], parallel_writes)
     if quarantine:
@@ -188,7 +206,7 @@ def resume_warehouse_build(spark: SparkSession, source_dir: Sources, root: str,
     read from it. Rerunning on a complete root writes nothing. Only tables
     found complete are read, to count their rows.
     """
-    rows = {}
+    rows, own = {}, counting_session(spark)
 
     def store(name: str) -> None:
         folder = table_folder(root, name)
@@ -196,8 +214,8 @@ def resume_warehouse_build(spark: SparkSession, source_dir: Sources, root: str,
             rows[name] = read_stored(spark, root, name).count()
             return
         partial = storage.path_exists(spark, folder)
-        table = build_table(spark, source_dir, name, stored_root=root)
-        rows[name] = store_table(table, root, name, overwrite=partial)
+        table = build_table(own, source_dir, name, stored_root=root)
+        rows[name] = store_table(table, root, name, overwrite=partial, counted=True)
 
     first, rest = model.WAREHOUSE[0], model.WAREHOUSE[1:]
     store(first.name)

@@ -165,9 +165,11 @@ def test_overwrite_replaces_all_partitions_in_dynamic_mode(spark, workdir):
 
 
 def test_rows_are_counted_while_written(spark, sf_small, workdir, monkeypatch):
-    fact = model.build_fact(read_table(spark, sf_small, "arrivals"))
-    assert warehouse.store_table(fact.limit(0), f"{workdir}/empty", "fact_immigration") == 0
-    assert warehouse.store_table(fact, workdir, "fact_immigration") == fact.count()
+    own = warehouse.counting_session(spark)
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    fact = model.build_fact(read_table(own, sf_small, "arrivals"))
+    assert warehouse.store_table(fact.limit(0), f"{workdir}/empty", "fact_immigration", counted=True) == 0
+    assert warehouse.store_table(fact, workdir, "fact_immigration", counted=True) == fact.count()
     # A build reads back the fact alone, for its dates.
     read = []
     monkeypatch.setattr(warehouse, "read_stored", lambda s, r, n, f=warehouse.read_stored: read.append(n) or f(s, r, n))
