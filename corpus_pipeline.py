@@ -19,9 +19,12 @@ from starmart.llm.jaccard import near_duplicates
 from starmart.llm.mixing import mix, repeat_sampled
 from starmart.llm.repetition import keep_good_texts
 from starmart.llm.secrets import redact_secrets
-from starmart.sources.storage import new_run_folder
+from starmart.sources.storage import checkpoint_df, new_run_folder
 from starmart.sources.tables import read_parquet
 
+#: Marked documents that are sent to all tasks, of 9 bytes each; more of them are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves, null texts among them."""
@@ -36,14 +39,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     included, has no duplicates but those with its id.
     """
     key = F.xxhash64("doc_id", "text")
-    ids = docs.select(key.alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id", key.alias("key")).alias("by_id"))
+    rows = docs.select(key.alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id", key.alias("key")).alias("by_id"))
+    rows = rows.groupBy("key").agg(F.first("by_id").alias("by_id"), F.count("*").alias("copies"))
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
-    kept = (
-        groups.distinct().join(ids.distinct(), "key").groupBy("component_id")
-        .agg(F.min("by_id").alias("first")).select(F.col("first.key").alias("kept key"))
+    kept = groups.distinct().join(rows, "key").groupBy("component_id").agg(F.min("by_id").alias("first"))
+    # What sets a document apart: another one stays for it, or it comes several times.
+    marks = checkpoint_df(
+        rows.join(kept.select(F.col("first.key").alias("kept")), F.col("key") == F.col("kept"), "left")
+        .where("kept is null or copies > 1").select(F.col("key").alias("marked key"), F.col("kept").isNotNull().alias("stays once"))
     )
+    if marks.count() <= BROADCAST_ROWS:
+        marks = F.broadcast(marks)
     keyed = docs.withColumn("key of text", key)
-    return keyed.join(kept, F.col("key of text") == F.col("kept key"), "left_semi").dropDuplicates(["key of text"]).select(docs.columns)
+    same = F.col("key of text") == F.col("marked key")
+    single = keyed.join(marks, same, "left_anti")
+    if not marks.where("`stays once`").isEmpty():
+        several = keyed.join(marks.where("`stays once`"), same, "left_semi")
+        single = single.unionByName(several.dropDuplicates(["key of text"]))
+    return single.select(docs.columns)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
