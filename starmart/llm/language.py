@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.text import texts
@@ -45,8 +45,8 @@ def letters_only(text: str) -> np.ndarray:
     return np.where(is_letter, lower[points], 32)[keep]
 
 
-def suffix_automaton(symbols: list[int], n_symbols: int) -> np.ndarray:
-    """Transitions of the suffix automaton of a sequence; -1 where there is none."""
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """The suffix automaton of a sequence: for each state, the next state by symbol."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in symbols:
@@ -72,10 +72,49 @@ def suffix_automaton(symbols: list[int], n_symbols: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.full((len(moves), n_symbols), -1, np.int32)
-    for state, row in enumerate(moves):
-        table[state, list(row)] = list(row.values())
-    return table
+    return moves
+
+
+class Reference:
+    """One language's automaton in arrays, small also for thousands of different letters.
+
+    Most states have a single move, which is kept by itself; only states where
+    the text forks have a row with an entry for every letter. A move is twice
+    its target, plus one where a phrase begins.
+    """
+
+    def __init__(self, symbols: np.ndarray, alphabet: int):
+        own = np.unique(symbols)
+        self.local = np.zeros(alphabet, np.int32)
+        self.local[own] = np.arange(1, len(own) + 1)
+        moves = suffix_automaton(self.local[symbols].tolist())
+        # Row 0: the phrase ends, and the letter begins the next one at the root.
+        fresh = np.ones(len(own) + 1, np.int32)
+        fresh[list(moves[0])] = 2 * np.array(list(moves[0].values()), np.int32) + 1
+        forks = [state for state, found in enumerate(moves) if state and len(found) > 1]
+        table = np.tile(fresh, (len(forks) + 1, 1))
+        self.row = np.zeros(len(moves), np.int32)
+        for at, state in enumerate(forks, 1):
+            self.row[state] = at * len(fresh)
+            table[at, list(moves[state])] = 2 * np.array(list(moves[state].values()), np.int32)
+        self.table = table.ravel()
+        self.letter = np.full(len(moves), -1, np.int32)
+        self.target = np.zeros(len(moves), np.int32)
+        for state, found in enumerate(moves):
+            if state and len(found) == 1:
+                ((self.letter[state], to),) = found.items()
+                self.target[state] = 2 * to
+
+    def phrases(self, steps: np.ndarray, active: np.ndarray) -> np.ndarray:
+        """Phrases in each column of ``steps``; step ``i`` concerns the first ``active[i]`` columns."""
+        state = np.zeros(steps.shape[1], np.int32)
+        found = np.zeros(steps.shape[1], np.int32)
+        for symbols, n in zip(steps, active):
+            at, letters = state[:n], self.local[symbols[:n]]
+            move = np.where(self.letter[at] == letters, self.target[at], self.table[self.row[at] + letters])
+            found[:n] += move & 1
+            state[:n] = move >> 1
+        return found
 
 
 class CrossParser:
@@ -88,24 +127,9 @@ class CrossParser:
         # Code 0 pads short units and 1 stands for letters in no reference.
         self.code = np.ones(0x110000, np.int32)
         self.code[alphabet] = np.arange(2, len(alphabet) + 2)
-        self.width = len(alphabet) + 2
         # Bits to point into a reference: the same for all, or a tiny one would be cheap for any text.
         self.cost = np.log2(max(2, *map(len, plain)))
-        tables, at = [], 0
-        self.roots = []
-        for text in plain:
-            table = suffix_automaton(self.code[text].tolist(), self.width)
-            start = np.maximum(table[0], 0)
-            # The lowest bit marks that a phrase begins: at the root, or where a move is missing.
-            broken = table < 0
-            broken[0] = True
-            table = 2 * self.width * (np.where(broken, start, table) + at) + broken
-            # Padding stays where it is and begins nothing.
-            table[:, 0] = 2 * self.width * (np.arange(len(table)) + at)
-            tables.append(table)
-            self.roots.append(2 * self.width * at)
-            at += len(table)
-        self.moves = np.concatenate(tables).ravel()
+        self.references = [Reference(self.code[text], len(alphabet) + 2) for text in plain]
 
     def phrases(self, plain: list[np.ndarray]) -> np.ndarray:
         """Phrases per text and language; texts are parsed side by side in units."""
@@ -123,15 +147,8 @@ class CrossParser:
         steps = np.ascontiguousarray(rows[:, : filled[0] if len(filled) else 0].T)
         active = np.searchsorted(-filled, -np.arange(1, len(steps) + 1), side="right")
         counts = np.zeros((len(plain), len(self.languages)))
-        for k, root in enumerate(self.roots):
-            state = np.full(len(rows), root, np.int32)
-            found = np.zeros(len(rows), np.int32)
-            for symbols, n in zip(steps, active):
-                move = self.moves[(state[:n] >> 1) + symbols[:n]]
-                broken = move & 1
-                found[:n] += broken
-                state[:n] = move - broken
-            np.add.at(counts[:, k], owner, found)
+        for k, reference in enumerate(self.references):
+            np.add.at(counts[:, k], owner, reference.phrases(steps, active))
         return counts
 
     def predict(self, batch: list[str]) -> tuple[list[str], np.ndarray]:
@@ -152,12 +169,14 @@ def _parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def learn_references(labelled: DataFrame, letters: int = 20_000, documents: int = 200) -> tuple[tuple[str, str], ...]:
-    """One reference text per language from a bounded sample.
+    """One reference text per language, made of whole texts from a bounded sample of documents.
 
     About ``documents`` labelled texts a language are drawn by a hash of their
-    id. All of them share the reference's ``letters`` characters: each gives
-    an equal part from its beginning, or all it has. Null labels and texts
-    without letters are left out.
+    id and added until the reference holds ``letters`` characters. Texts up to
+    a twentieth of that come first, in random order, then longer ones by size,
+    so that no single text dominates while there are others. A language with
+    nothing but longer texts gets its shortest. Null labels and texts without
+    letters are left out.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -165,25 +184,18 @@ def learn_references(labelled: DataFrame, letters: int = 20_000, documents: int
         return ()
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("reference")), 11) / F.lit(float(1 << 53))
-    sample = (
-        labelled.where(draw < F.try_element_at(share, "lang"))
-        .select("lang", F.regexp_replace("text", "^\\P{L}+", "").substr(1, letters).alias("text"), draw.alias("draw"), "doc_id")
+    size = F.length(F.regexp_replace("text", "\\P{L}+", " "))
+    order = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(letters // 20)), "draw", "doc_id", "text")
+    chosen = (
+        labelled.where(draw < F.try_element_at(share, "lang")).select("doc_id", "lang", "text", draw.alias("draw"), size.alias("size"))
+        .withColumn("place", F.row_number().over(order))
+        .withColumn("total", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where((F.col("place") == 1) | (F.col("total") <= letters))
     )
     texts_of: dict[str, list[str]] = {}
-    for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["draw"], r["doc_id"] or 0, r["text"])):
-        texts_of.setdefault(r["lang"], []).append("".join(map(chr, letters_only(r["text"]))))
-    return tuple((lang, " ".join(_equal_parts(found, letters))) for lang, found in sorted(texts_of.items()))
-
-
-def _equal_parts(found: list[str], letters: int) -> list[str]:
-    """The beginnings of all texts, as long as ``letters`` allows when the short ones are taken whole."""
-    left, part = letters, 0
-    for n, size in zip(range(len(found), 0, -1), sorted(map(len, found))):
-        part = -(-left // n)
-        if size > part:
-            break
-        left, part = left - size, size
-    return [text[:part] for text in found]
+    for r in sorted(chosen.select("lang", "place", "text").collect()):
+        texts_of.setdefault(r["lang"], []).append(r["text"])
+    return tuple((lang, " ".join(found)) for lang, found in sorted(texts_of.items()))
 
 
 def identify_languages(docs: DataFrame, references: tuple[tuple[str, str], ...]) -> DataFrame:

@@ -47,11 +47,25 @@ def test_tiny_references_win_nothing(spark, sf_mid):
     assert out.where("lang_pred in ('xx', 'yy', 'zz')").isEmpty()
 
 
-def test_reference_holds_many_documents(spark):
+def test_reference_holds_whole_texts_of_many_documents(spark):
     # Made-up texts: one is much longer than the others.
-    rows = [(i, chr(0x4E00 + i) * (50_000 if i == 7 else 90), "zh") for i in range(100)]
-    ((_, reference),) = learn_references(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert len(set(reference) - {" "}) == 100 and len(reference) >= 20_000
+    rows = [(i, chr(0x4E00 + i) * (50_000 if i == 7 else 900), "zh") for i in range(100)] + [(100, "long " * 9000, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    (_, english), (_, chinese) = learn_references(docs)
+    found = chinese.split(" ")
+    assert english == "long " * 9000
+    assert len(found) == 22 and set(found) < {text for _, text, _ in rows} and "\u4e07" not in chinese
+
+
+def test_many_letters_need_little_memory():
+    # Made-up languages, one of them with 2,500 different letters.
+    rng = random.Random(2)
+    made = lambda first, letters: "".join(chr(first + int(letters * rng.random() ** 3)) for _ in range(20_000))
+    references = [("zh", made(0x4E00, 2500))] + [(f"l{k}", made(0x561 + k, 30)) for k in range(9)]
+    parser = CrossParser(tuple(references))
+    arrays = [a for r in parser.references for a in vars(r).values()]
+    assert sum(a.nbytes for a in arrays) < 100 << 20
+    assert parser.predict([references[0][1][500:700], references[3][1][500:700]])[0] == ["zh", "l2"]
 
 
 def test_odd_rows(spark):
