@@ -10,6 +10,7 @@ anew, after which the ids equal those of the whole text.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,9 @@ from starmart.sources.storage import local_path
 #: Bytes the rolling hash sees, and the share of places where it cuts: one in 2**CUT_BITS.
 HASH_BYTES = 16
 CUT_BITS = 10
-#: Words and chunks kept by one task; when full, the store starts afresh.
-KEPT_WORDS = 200_000
+#: Words and chunks kept by one task. When full, the store of chunks starts afresh; words that
+#: are used again outlast two fillings.
+KEPT_WORDS = 100_000
 KEPT_CHUNKS = 4_000
 
 _WHITE = b" \t\n\r\x0b\x0c"
@@ -48,21 +50,30 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         if self._ids("a b") != self._ids("a") + self._ids(" b") or self._ids(" a") != self._ids("a\n"):
             raise ValueError("chunks can be joined only for a tokenizer that drops white space")
+        # Without a decoder of its own, a tokenizer puts a space between tokens.
         self.joined_by_space = self.tokenizer.decoder is None
+        self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, tuple[bytes, str]] = {}
+        self.older_words: dict[bytes, tuple[bytes, str]] = {}
         self.chunks: dict[bytes, tuple[bytes, bytes, str, bytes] | None] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[bytes]) -> None:
+        """Add words to the store, from its older half where they are there."""
         if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        for word, found in zip(
-            words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ):
-            text = self.tokenizer.decode(found.ids, skip_special_tokens=False) if self.joined_by_space else ""
-            self.words[word] = np.array(found.ids, "<u4").tobytes(), text
+            self.older_words, self.words = self.words, {}
+        new = []
+        for word in words:
+            if word in self.older_words:
+                self.words[word] = self.older_words[word]
+            else:
+                new.append(word)
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            ids = found.ids
+            text = " ".join([self.tokens[i] for i in ids]) if self.joined_by_space else ""
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids), text
 
     def _encode(self, words: list[bytes]) -> tuple[bytes, str]:
         """Ids and decoded text of whole words."""
