@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.groups import runs
-from starmart.llm.text import Texts, mix, texts, windows
+from starmart.llm.text import SLICE_BYTES, Texts, mix, texts, windows
 from starmart.sources.storage import checkpoint_df
 
 #: Shingles and documents in one block of a comparison; they bound a task's memory.
@@ -76,7 +76,7 @@ def _texts_to_sets(size: int, build):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch.column(1), 1 << 20):
+            for part in texts(batch.column(1), 4 * SLICE_BYTES):
                 yield build(batch.slice(part.first, len(part)), *shingle_sets(part, size))
 
     return run

@@ -50,14 +50,16 @@ _powers_cache: list[np.ndarray] = []
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2**64."""
-    if not _powers_cache or len(_powers_cache[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        steps = [np.full(size, b, np.uint64) for b in (_BASE, _BASE_INVERSE)]
-        for x in steps:
-            x[0] = 1
-        _powers_cache[:] = map(np.cumprod, steps)
-    return _powers_cache[0], _powers_cache[1]
+    """Powers of the hash base and of its inverse, modulo 2**64; those for a very long text are not kept."""
+    if _powers_cache and len(_powers_cache[0]) >= n:
+        return _powers_cache[0], _powers_cache[1]
+    steps = [np.full(max(n, SLICE_BYTES + 1), b, np.uint64) for b in (_BASE, _BASE_INVERSE)]
+    for x in steps:
+        x[0] = 1
+        np.cumprod(x, out=x)
+    if n <= 8 * SLICE_BYTES + 1:
+        _powers_cache[:] = steps
+    return steps[0], steps[1]
 
 
 @dataclass
