@@ -58,6 +58,20 @@ def test_all_links_are_found(spark, size, percent, monkeypatch):
     assert sorted(map(tuple, near_duplicates(docs, size, percent).collect())) == brute_force(rows, size, percent)
 
 
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_links_between_parts_of_a_family(spark, blocks, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 2)
+    monkeypatch.setattr(jaccard, "TASK_BLOCKS", blocks)
+    rows = edited_texts(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted(map(tuple, near_duplicates(docs, 3, 90).collect())) == brute_force(rows, 3, 90)
+
+
+def test_sets_of_a_large_family_are_sent_few_times(spark):
+    placed = spark.range(30_000).selectExpr("id * 7919 set_id", "200L n", "1L family")
+    assert jaccard._part_pairs(placed).count() <= 2 * 30_000
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, n string, set_id string")
     assert near_duplicates(docs).collect() == []
