@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arrival deliveries.
 
 Deliveries land as Parquet files in a folder. Every job reads them with the
-file stream source (one or more files per micro-batch, oldest first), keeps
-its progress in a checkpoint folder, and can be stopped and restarted at
+file stream source (oldest files first, as many per micro-batch as make up its
+size, or a given number), keeps its progress in a checkpoint folder, and can be stopped and restarted at
 any point: on restart it resumes after the last committed batch, and a
 batch that was running when the job stopped is replayed with the same
 files. Each sink is written so that a replayed batch changes nothing:
@@ -32,12 +32,17 @@ from starmart.plans.current_records import read_current, upsert, upsert_current_
 from starmart.sources import catalog, storage
 
 
-def stream_source(spark: SparkSession, path: str, files_per_batch: int = 1, schema=None) -> DataFrame:
+#: Bytes of files in one micro-batch. Every batch costs a merge, so small files are taken together.
+BATCH_BYTES = 1 << 30
+
+
+def stream_source(spark: SparkSession, path: str, files_per_batch: int | None = None, schema=None) -> DataFrame:
     """Stream the Parquet files landing under ``path``, oldest first.
 
     ``path`` is a landing folder, a pattern, or a single file (watched as a
     one-file pattern, since the file source needs a folder or a pattern).
-    Without ``schema`` the schema is read from the files already landed;
+    A micro-batch takes about ``BATCH_BYTES`` of files, or ``files_per_batch``
+    files. Without ``schema`` the schema is read from the files already landed;
     pass it to start watching a folder that is still empty.
     """
     if schema is None:
@@ -45,9 +50,10 @@ def stream_source(spark: SparkSession, path: str, files_per_batch: int = 1, sche
     watched = path
     if storage.is_file(spark, path):
         watched = path[:-1] + f"[{path[-1]}]"
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", False)
         .parquet(watched)
     )
@@ -76,7 +82,7 @@ def _start(writer, processing_time: str | None, path: str | None = None):
 
 
 def ingest_fact(spark: SparkSession, source: str, fact_path: str, checkpoint: str,
-                files_per_batch: int = 1, processing_time: str | None = None):
+                files_per_batch: int | None = None, processing_time: str | None = None):
     """Append every delivered record that passes the fact filter to the fact."""
     records = stream_source(spark, source, files_per_batch)
     fact = model.build_fact(records)
@@ -104,7 +110,7 @@ def _upsert_counts(counts: DataFrame, table: str, checkpoint: str, keys: list[st
 
 
 def port_daily_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      files_per_batch: int = 1, processing_time: str | None = None):
+                      files_per_batch: int | None = None, processing_time: str | None = None):
     """Running arrivals per (port, arrival day), late records included."""
     fact = model.build_fact(stream_source(spark, source, files_per_batch))
     counts = (
@@ -117,7 +123,7 @@ def port_daily_counts(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def delivery_quality(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     files_per_batch: int = 1, processing_time: str | None = None):
+                     files_per_batch: int | None = None, processing_time: str | None = None):
     """Per delivery day: records received, records the fact rejects, late records."""
     records = stream_source(spark, source, files_per_batch)
     lag = F.datediff(yyyymmdd_to_date("dtadfile"), sas_days_to_date("arrdate"))
@@ -131,7 +137,7 @@ def delivery_quality(spark: SparkSession, source: str, table: str, checkpoint: s
 
 
 def current_records(spark: SparkSession, source: str, table: str, checkpoint: str,
-                    files_per_batch: int = 1, processing_time: str | None = None):
+                    files_per_batch: int | None = None, processing_time: str | None = None):
     """Upsert each batch of delivered records into the current-records table."""
     records = stream_source(spark, source, files_per_batch)
 

@@ -22,6 +22,7 @@ from starmart.plans.reference_sql import (
     PORT_DAILY_COUNTS,
 )
 from starmart.plans.warehouse import STORED_SCHEMAS
+from starmart.sources import storage
 from starmart.sources.tables import read_table
 from starmart.streaming import arrivals as streaming
 
@@ -90,6 +91,12 @@ def test_current_records_survive_restart(spark, sf_small, workdir, database, lan
     assert_same_rows(read_current(spark, table).select(*cols).collect(), expected, "current records")
 
 
+def test_small_files_are_taken_together(spark, workdir, database, landing_pair):
+    streaming.port_daily_counts(spark, f"{landing_pair}/delivery*.parquet", f"{database}.streamed", f"{workdir}/checkpoint")
+    batches = [name for name in storage.list_names(spark, f"{workdir}/checkpoint/commits") if name.isdigit()]
+    assert len(batches) == 1
+
+
 def test_running_ingest_picks_up_later_deliveries(spark, sf_small, workdir, landing_pair):
     table, ck = f"{workdir}/table", f"{workdir}/checkpoint"
     query = streaming.ingest_fact(spark, f"{landing_pair}/delivery*.parquet", table, ck, files_per_batch=2,
