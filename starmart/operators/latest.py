@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import yyyymmdd_to_date
+from starmart.sources import storage
+
+
+#: Slots that the ids of tied records fall into.
+TIE_SLOTS = 1 << 20
 
 
 def null_count(columns: list[str]) -> Column:
@@ -54,7 +59,9 @@ def current_arrival_fields(arrivals: DataFrame, fields: list[str]) -> DataFrame:
 
     Only these fields are shuffled. Versions that tie on delivery date and filled
     fields differ as whole rows, if at all; a hash of the row tells, and the few
-    records with such ties are read again and settled on all columns.
+    records with such ties are read again and settled on all columns. A broadcast
+    list of their ids' slots, whose length is bounded, keeps other whole rows out
+    of that shuffle.
     """
     columns = arrivals.columns
     empty = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in columns])
@@ -63,7 +70,13 @@ def current_arrival_fields(arrivals: DataFrame, fields: list[str]) -> DataFrame:
     best = arrivals.select("cicid", F.struct(*rank).alias("_rank"), content.alias("_hash"), F.struct(*fields).alias("_row")).groupBy("cicid").agg(
         F.max(F.struct("_rank", "_hash", "_row")).alias("_best"),
         F.max(F.struct("_rank", F.bitwise_not("_hash").alias("_hash"))).alias("_other"))
-    best = best.withColumn("_tied", F.col("_best._hash") != F.bitwise_not(F.col("_other._hash")))
+    best = best.select("cicid", "_best._row.*", (F.col("_best._hash") != F.bitwise_not(F.col("_other._hash"))).alias("_tied"))
+    # Kept in a work table: the ties and the result both follow from it, and it is a single shuffle's work.
+    path = f"{storage.new_run_folder(arrivals.sparkSession, 'current-fields')}/best"
+    storage.write_parquet(best, path)
+    best = arrivals.sparkSession.read.schema(best.schema).parquet(path)
     tied = best.where("_tied").select("cicid")
-    settled = current_arrival_records(arrivals.join(tied, "cicid", "left_semi").select(*columns))
-    return best.where("not _tied").select("cicid", "_best._row.*").unionByName(settled.select("cicid", *fields))
+    slot = F.pmod(F.xxhash64("cicid"), F.lit(TIE_SLOTS)).alias("_slot")
+    near = arrivals.select("*", slot).join(F.broadcast(tied.select(slot).distinct()), "_slot", "left_semi")
+    settled = current_arrival_records(near.join(tied, "cicid", "left_semi").select(*columns))
+    return best.where("not _tied").select("cicid", *fields).unionByName(settled.select("cicid", *fields))

@@ -10,7 +10,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starmart.operators.latest import current_arrival_records
+from starmart.operators.latest import current_arrival_fields, current_arrival_records
 from starmart.plans import model, reports
 from test_model import ARRIVAL_SCHEMA, arrival
 
@@ -73,3 +73,12 @@ def test_hot_port_ranks_and_shares_exactly(spark):
             assert top[(y, m, i)] == (port, n)
     shares = reports.airline_share_by_port(fact.withColumn("airline", F.lit("ZZ")))
     assert all(abs(r.share - 1.0) < 1e-12 for r in shares.collect())
+
+
+def test_some_fields_of_the_current_versions_take_one_shuffle(spark):
+    raw = spark.createDataFrame(_rows(random.Random(3)), ARRIVAL_SCHEMA)
+    fields = ["i94addr", "i94port", "arrdate"]
+    found = current_arrival_fields(raw, fields)
+    assert sorted(map(str, found.collect())) == sorted(map(str, current_arrival_records(raw).select("cicid", *fields).collect()))
+    # The ranking of all records is done; only ties are left to the result's plan.
+    assert "_other" not in found._jdf.queryExecution().optimizedPlan().toString()
