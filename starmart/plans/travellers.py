@@ -22,6 +22,10 @@ from starmart.sources.storage import checkpoint_df
 # Catch-all of the state list, for destinations it does not know.
 OTHER_STATE = "99"
 
+# Arrival columns that stays and published groups need besides ``cicid``.
+STAY_FIELDS = ("admnum", "i94addr", "arrdate", "depdate")
+GROUP_FIELDS = ("admnum", "i94yr", "i94mon", "i94res", "i94addr", "i94bir", "gender")
+
 
 def build_clean_fact(current: DataFrame, port_labels: DataFrame, state_labels: DataFrame) -> DataFrame:
     """The fact with one row per record, repaired codes and no impossible values.
