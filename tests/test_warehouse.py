@@ -104,6 +104,17 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf_small, database):
     assert sorted(spark.table(table).inputFiles()) == sorted(files)
 
 
+def test_compaction_does_not_sort_its_rows(spark, sf_small, database, monkeypatch):
+    root, written = catalog.database_folder(spark, database), []
+    warehouse.store_table(warehouse.build_table(spark, sf_small, "fact_immigration").repartition(4), root, "fact_immigration")
+    warehouse.register_warehouse(spark, root, database)
+    monkeypatch.setattr(catalog, "replace_partitions", lambda df, table: written.append(df.sparkSession))
+    warehouse.compact_partitions(spark, f"{database}.fact_immigration")
+    # Spark sorts the rows of a partitioned write unless it may hold several files open.
+    assert int(written[0].conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+
+
 def test_quality_checks_report_failures(spark, sf_small, workdir):
     warehouse.build_warehouse(spark, sf_small, workdir)
     report = quality.run_quality_checks(spark, workdir)
