@@ -26,6 +26,21 @@ def test_malformed_records_are_kept_with_their_text(spark, workdir):
     assert len(rows) == 7 and {(r.month, r.file_name) for r in rows} == {(4, "x.csv")}
 
 
+def test_only_files_with_line_breaks_are_read_whole(spark, workdir):
+    write_text(workdir, "month=4/plain [1].csv", "a;b\n" + "".join(f"{i};x\n" for i in range(5000)))
+    write_text(workdir, "month=5/broken.csv", 'a;b\n1;"x\ny"\n2;z\n')
+    before = {c: spark.conf.get(f"spark.sql.files.{c}") for c in ("maxPartitionBytes", "openCostInBytes")}
+    try:
+        for c in before:
+            spark.conf.set(f"spark.sql.files.{c}", "4096")
+        rows = read_records(spark, workdir, ("a", "b"), "month int")
+        assert rows.where("month = 4").select(F.spark_partition_id()).distinct().count() > 2
+        assert {r.b for r in rows.where("month = 5").collect()} == {"x\ny", "z"} and rows.count() == 5002
+    finally:
+        for c, value in before.items():
+            spark.conf.set(f"spark.sql.files.{c}", value)
+
+
 def test_text_load_accounts_for_every_record(spark, workdir):
     header = ";".join(model.ARRIVAL_COLUMNS)
     record = dict.fromkeys(model.ARRIVAL_COLUMNS, "") | {"cicid": "7.0", "i94yr": "2016.0", "i94mon": "4.0", "i94addr": "NT", "gender": "F"}
