@@ -7,19 +7,23 @@ as a partial aggregate: every task reduces its rows to one candidate per id
 before the shuffle, so a hot id never ships all its versions to one task,
 and applying the same rows again (in any order or batch split) cannot
 change the winner.
+
+Most ids come once. Only their hashes are shuffled to find that out; the rows
+themselves stay where they lie, and only those that may share an id meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import yyyymmdd_to_date
-from starmart.sources import storage
 
 
-#: Slots that the ids of tied records fall into.
-TIE_SLOTS = 1 << 20
+#: Numbers of 64 marks each that tell which keys may come more than once.
+MARK_WORDS = 1 << 20
 
 
 def null_count(columns: list[str]) -> Column:
@@ -41,42 +45,44 @@ def arrival_version_rank(columns: list[str]) -> list[Column]:
     ]
 
 
-def latest_per_key(df: DataFrame, key: str, rank: list[Column]) -> DataFrame:
-    """One row per ``key``: the row whose (rank, columns in order) is greatest."""
-    cols = df.columns
-    packed = F.struct(*rank, F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"))
-    best = df.groupBy(F.col(f"`{key}`").alias("_k")).agg(F.max(packed).alias("_best"))
-    return best.select(*[F.col("_best._row").getField(c).alias(c) for c in cols])
+def settle_repeats(df: DataFrame, keys: list[str], settle: Callable[[DataFrame], DataFrame], columns: list[str] | None = None) -> DataFrame:
+    """``df`` with ``settle`` applied to the rows that may share their keys with another row.
+
+    Keys are counted by their hashes. A broadcast table of marks, whose size is
+    bounded, then tells the rows apart where they lie. Where marks collide, a few
+    rows with keys of their own go through ``settle`` too, which must keep them.
+    ``columns`` are those to return; only these are read of the other rows.
+    """
+    columns = columns or df.columns
+    hashed = F.xxhash64(*[F.col(f"`{k}`") for k in keys]).alias("_hash")
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(MARK_WORDS)).alias("_word")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("_hash", F.lit(64)).cast("int"))
+    repeated = df.select(hashed).groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1")
+    marks = F.broadcast(repeated.groupBy(word).agg(F.bit_or(mark).alias("_marks")))
+    told = df.select("*", hashed).select("*", word).join(marks, "_word", "left")
+    shared = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
+    names = [F.col(f"`{c}`") for c in columns]
+    return told.where(~shared).select(*names).unionByName(
+        settle(told.where(shared).select(*[F.col(f"`{c}`") for c in df.columns])).select(*names))
+
+
+def greatest_rows(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFrame:
+    """One row per key: the greatest by rank, then by the columns in order."""
+    packed = F.struct(*rank, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"))
+    best = df.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.max(packed).alias("_best"))
+    return best.select("_best._row.*")
+
+
+def latest_per_key(df: DataFrame, keys: list[str], rank: list[Column], columns: list[str] | None = None) -> DataFrame:
+    """``greatest_rows`` for tables of wide rows in which most keys come once; ``columns`` are those to return."""
+    return settle_repeats(df, keys, lambda rows: greatest_rows(rows, keys, rank), columns)
 
 
 def current_arrival_records(arrivals: DataFrame) -> DataFrame:
     """Current version of each arrival record id (``cicid``)."""
-    return latest_per_key(arrivals, "cicid", arrival_version_rank(arrivals.columns))
+    return latest_per_key(arrivals, ["cicid"], arrival_version_rank(arrivals.columns))
 
 
 def current_arrival_fields(arrivals: DataFrame, fields: list[str]) -> DataFrame:
-    """``cicid`` and some fields of each record's current version.
-
-    Only these fields are shuffled. Versions that tie on delivery date and filled
-    fields differ as whole rows, if at all; a hash of the row tells, and the few
-    records with such ties are read again and settled on all columns. A broadcast
-    list of their ids' slots, whose length is bounded, keeps other whole rows out
-    of that shuffle.
-    """
-    columns = arrivals.columns
-    empty = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in columns])
-    content = F.xxhash64(empty, *[F.col(f"`{c}`") for c in columns])
-    rank = arrival_version_rank(columns)
-    best = arrivals.select("cicid", F.struct(*rank).alias("_rank"), content.alias("_hash"), F.struct(*fields).alias("_row")).groupBy("cicid").agg(
-        F.max(F.struct("_rank", "_hash", "_row")).alias("_best"),
-        F.max(F.struct("_rank", F.bitwise_not("_hash").alias("_hash"))).alias("_other"))
-    best = best.select("cicid", "_best._row.*", (F.col("_best._hash") != F.bitwise_not(F.col("_other._hash"))).alias("_tied"))
-    # Kept in a work table: the ties and the result both follow from it, and it is a single shuffle's work.
-    path = f"{storage.new_run_folder(arrivals.sparkSession, 'current-fields')}/best"
-    storage.write_parquet(best, path)
-    best = arrivals.sparkSession.read.schema(best.schema).parquet(path)
-    tied = best.where("_tied").select("cicid")
-    slot = F.pmod(F.xxhash64("cicid"), F.lit(TIE_SLOTS)).alias("_slot")
-    near = arrivals.select("*", slot).join(F.broadcast(tied.select(slot).distinct()), "_slot", "left_semi")
-    settled = current_arrival_records(near.join(tied, "cicid", "left_semi").select(*columns))
-    return best.where("not _tied").select("cicid", *fields).unionByName(settled.select("cicid", *fields))
+    """``cicid`` and some fields of each record's current version; of ids that come once, only these are read."""
+    return latest_per_key(arrivals, ["cicid"], arrival_version_rank(arrivals.columns), ["cicid", *fields])

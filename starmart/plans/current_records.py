@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.latest import arrival_version_rank
+from starmart.operators.latest import arrival_version_rank, latest_per_key
 from starmart.sources import catalog
 
 #: Record ids in one partition of a table of arrival records.
@@ -31,13 +31,6 @@ def by_record_id() -> dict[str, Column]:
     return {"id_block": F.floor(F.col("cicid") / ID_BLOCK).cast("long")}
 
 
-def winners(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFrame:
-    """One row per key: the greatest by rank, then by the columns in order."""
-    packed = F.struct(*rank, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"))
-    best = df.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.max(packed).alias("_best"))
-    return best.select("_best._row.*")
-
-
 def upsert(updates: DataFrame, table: str, keys: list[str], rank: list[Column], partition_by: Mapping[str, Column]) -> None:
     """Merge rows into a catalog table, which the first call creates; the greatest rank wins per key.
 
@@ -49,13 +42,13 @@ def upsert(updates: DataFrame, table: str, keys: list[str], rank: list[Column],
     if not spark.catalog.tableExists(table):
         database, _, name = table.rpartition(".")
         folder = f"{catalog.database_folder(spark, database or spark.catalog.currentDatabase())}/{name}"
-        catalog.create_table(winners(rows, keys, rank), table, folder, tuple(parts))
+        catalog.create_table(latest_per_key(rows, keys, rank), table, folder, tuple(parts))
         return
     touched = [reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v)) for c, v in r.asDict().items()))
                for r in rows.select(*parts).distinct().collect()]
     if touched:
         stored = catalog.read_table(spark, table).where(reduce(or_, touched))
-        catalog.replace_partitions(winners(stored.unionByName(rows).select(*rows.columns), keys, rank), table)
+        catalog.replace_partitions(latest_per_key(stored.unionByName(rows).select(*rows.columns), keys, rank), table)
 
 
 def upsert_current_records(arrivals: DataFrame, table: str) -> None:

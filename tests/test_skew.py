@@ -10,6 +10,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from starmart.operators import latest
 from starmart.operators.latest import current_arrival_fields, current_arrival_records
 from starmart.plans import model, reports
 from test_model import ARRIVAL_SCHEMA, arrival
@@ -82,3 +83,23 @@ def test_some_fields_of_the_current_versions_take_one_shuffle(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, current_arrival_records(raw).select("cicid", *fields).collect()))
     # The ranking of all records is done; only ties are left to the result's plan.
     assert "_other" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_whose_id_comes_once_are_not_shuffled(spark, workdir, monkeypatch):
+    rows = [arrival(cicid=float(i), dtadfile="20160301", gender="F") for i in range(2000)]
+    rows += [arrival(cicid=float(i), dtadfile="20160302", gender="M") for i in range(0, 2000, 200)]
+    spark.createDataFrame(rows, ARRIVAL_SCHEMA).write.parquet(f"{workdir}/in")
+    raw = spark.read.parquet(f"{workdir}/in")
+    met = []
+
+    def counted(df, keys, rank, greatest=latest.greatest_rows):
+        met.append(df.count())
+        return greatest(df, keys, rank)
+
+    monkeypatch.setattr(latest, "greatest_rows", counted)
+    got = current_arrival_records(raw).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, _python_current(rows, list(model.ARRIVAL_COLUMNS))))
+    assert 20 <= met[0] < 40
+    # All marks collide: every record is compared, with the same result.
+    monkeypatch.setattr(latest, "MARK_WORDS", 1)
+    assert sorted(map(str, current_arrival_records(raw).collect())) == sorted(map(str, got))
