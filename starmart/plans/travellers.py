@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import sas_days_to_date, yyyymmdd_to_date
 from starmart.operators.codes import repair_codes
-from starmart.operators.latest import arrival_version_rank
+from starmart.operators.latest import arrival_version_rank, settle_repeats
 from starmart.plans import model
 from starmart.plans.current_records import by_record_id, read_current, upsert
 from starmart.sources.storage import checkpoint_df
@@ -58,21 +58,27 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
 
     ``valid_to`` is the delivery date of the next version. Undated versions
     come before all dates. The periods are worked out here, so a late
-    delivery never has to rewrite the versions around it. A record has at
-    most one version a day, which bounds the rows a window holds.
+    delivery never has to rewrite the versions around it. Records with a single
+    version stay where they are stored. Others have at most one version a day,
+    which bounds the rows a window holds.
     """
+    first = {"valid_to": F.lit(None).cast("date"), "is_current": F.lit(True), "changed_columns": F.array().cast("array<string>")}
+    versions = read_current(spark, table).select(*model.ARRIVAL_COLUMNS, "valid_from", *[v.alias(c) for c, v in first.items()])
     by_date = Window.partitionBy("cicid").orderBy(F.col("valid_from").asc_nulls_first())
     compared = [c for c in model.ARRIVAL_COLUMNS if c != "dtadfile"]
-    rows = read_current(spark, table).select(
-        "*",
-        F.lead("valid_from").over(by_date).alias("valid_to"),
-        F.lead(F.lit(True)).over(by_date).isNull().alias("is_current"),
-        F.lag(F.struct(*compared)).over(by_date).alias("_before"),
-    )
-    changes = F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in compared])
-    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(changes))
-    return rows.select(*model.ARRIVAL_COLUMNS, "valid_from", "valid_to", "is_current",
-                       changed.alias("changed_columns"))
+
+    def with_periods(rows: DataFrame) -> DataFrame:
+        rows = rows.select(
+            *model.ARRIVAL_COLUMNS, "valid_from",
+            F.lead("valid_from").over(by_date).alias("valid_to"),
+            F.lead(F.lit(True)).over(by_date).isNull().alias("is_current"),
+            F.lag(F.struct(*compared)).over(by_date).alias("_before"),
+        )
+        changes = F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in compared])
+        changed = F.when(F.col("_before").isNull(), first["changed_columns"]).otherwise(F.array_compact(changes))
+        return rows.withColumn("changed_columns", changed)
+
+    return settle_repeats(versions, ["cicid"], with_periods)
 
 
 def _stays(current: DataFrame) -> DataFrame:
