@@ -62,7 +62,8 @@ def register_table(spark: SparkSession, table: str, path: str, schema: T.StructT
 
 def create_table(df: DataFrame, table: str, path: str, partition_by: tuple[str, ...]) -> None:
     """Store rows in a new folder, partitioned, and name it in the catalog."""
-    storage.write_parquet(df, path, partition_by)
+    with storage.files_side_by_side(df.sparkSession):
+        storage.write_parquet(df, path, partition_by)
     register_table(df.sparkSession, table, path, df.schema, partition_by)
 
 
@@ -95,7 +96,8 @@ def replace_partitions(df: DataFrame, table: str, whole: bool = False) -> None:
     columns = partition_columns(spark, table)
     location = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")
     folder = f"{location}/_replaced/{uuid.uuid4().hex[:12]}"
-    storage.write_parquet(df.select(*read_table(spark, table).columns), folder, columns)
+    with storage.files_side_by_side(spark):
+        storage.write_parquet(df.select(*read_table(spark, table).columns), folder, columns)
     new = {_partition(file, len(columns)) for file, _ in storage.list_data_files(spark, folder)}
     old = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for partition in sorted(new):
@@ -117,7 +119,8 @@ def publish_partitions(df: DataFrame, view: str, path: str, partition_by: str, r
     """
     spark, version = df.sparkSession, uuid.uuid4().hex[:12]
     folder = f"{path}/{version}"
-    storage.write_parquet(df, folder, [partition_by])
+    with storage.files_side_by_side(spark):
+        storage.write_parquet(df, folder, [partition_by])
     places = {}
     if spark.catalog.tableExists(view):
         gone = {f"{partition_by}={NULL_VALUE if v is None else v}" for v in replaced}

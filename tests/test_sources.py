@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from starmart.plans import model
-from starmart.sources import normalise_header, read_delimited, storage
+from starmart.sources import catalog, normalise_header, read_delimited, storage
 
 # Made-up demographics lines in the semicolon layout of the source files,
 # with padding, an empty field and a thousands separator.
@@ -67,3 +67,14 @@ def test_sink_refuses_existing_folder_unless_asked(spark, workdir):
         storage.write_parquet(df, path)
     storage.write_parquet(df.union(df), path, overwrite=True)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_stored_partitions_are_written_without_sorting_their_rows(spark, database, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(name), []
+    monkeypatch.setattr(storage, "write_parquet", lambda *a, write=storage.write_parquet: (seen.append(int(spark.conf.get(name))), write(*a)))
+    rows = spark.range(100).selectExpr("id", "id % 40 as part")
+    catalog.create_table(rows, f"{database}.t", f"{catalog.database_folder(spark, database)}/t", ("part",))
+    catalog.replace_partitions(rows.where("part = 1").selectExpr("id + 1000 as id", "part"), f"{database}.t")
+    assert seen == [storage.OPEN_FILES] * 2 and spark.conf.get(name) == before
+    assert {r.id for r in spark.table(f"{database}.t").collect()} == {i + 1000 * (i % 40 == 1) for i in range(100)}
