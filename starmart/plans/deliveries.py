@@ -21,18 +21,27 @@ from starmart.sources import catalog
 
 
 BUCKET_KEY = "id_number"
+#: Records in a bucket of a new table: about 200 MB while they are sorted.
+BUCKET_ROWS = 500_000
 
 
 def _with_key(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn(BUCKET_KEY, F.col("cicid").cast("long"))
 
 
-def add_records(arrivals: DataFrame, table: str, buckets: int = 1024) -> None:
+def add_records(arrivals: DataFrame, table: str, buckets: int | None = None) -> None:
     """Append records to a catalog table bucketed by ``cicid``, which the first call creates.
 
-    Later calls must name the same number of buckets. Each is written by one task,
-    so choose as many as keep a bucket's rows within a few hundred megabytes.
+    Each bucket is sorted and written by one task, so a new table gets as many as
+    keep that in memory: one for every ``BUCKET_ROWS`` of its first records. Name
+    more when much larger deliveries will follow; later calls keep the number.
     """
+    spark = arrivals.sparkSession
+    if spark.catalog.tableExists(table):
+        found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+        buckets = int(found.data_type)
+    elif buckets is None:
+        buckets = -(-arrivals.count() // BUCKET_ROWS) or 1
     rows = _with_key(arrivals.select(*model.ARRIVAL_COLUMNS)).repartition(buckets, BUCKET_KEY)
     rows.write.mode("append").bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY).saveAsTable(table)
 

@@ -77,6 +77,16 @@ def test_checking_a_delivery_does_not_shuffle_the_stored_records(spark, sf_small
     assert {r.status for r in deliveries.check_delivery_keys(other, table).collect()} == {"correction"}
 
 
+def test_buckets_follow_from_the_first_records(spark, sf_small, database, monkeypatch):
+    monkeypatch.setattr(deliveries, "BUCKET_ROWS", 1000)
+    raw, table = read_table(spark, sf_small, "arrivals"), f"{database}.stored"
+    for _ in range(2):
+        deliveries.add_records(raw, table)
+        described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        assert int(described["Num Buckets"]) == -(-raw.count() // 1000) > 1
+    assert spark.table(table).count() == 2 * raw.count()
+
+
 def test_labels_hold_until_the_next_issue_of_their_list(spark, workdir):
     # Made-up catalogs: the second renames a port and drops another, the third has no ports.
     issues = {
