@@ -12,14 +12,14 @@ split, cannot change the table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.latest import arrival_version_rank, latest_per_key
+from starmart.operators.latest import arrival_version_rank, greatest_rows, latest_per_key
 from starmart.sources import catalog
 
 #: Record ids in one partition of a table of arrival records.
@@ -31,29 +31,31 @@ def by_record_id() -> dict[str, Column]:
     return {"id_block": F.floor(F.col("cicid") / ID_BLOCK).cast("long")}
 
 
-def upsert(updates: DataFrame, table: str, keys: list[str], rank: list[Column], partition_by: Mapping[str, Column]) -> None:
+def upsert(updates: DataFrame, table: str, keys: list[str], rank: list[Column], partition_by: Mapping[str, Column],
+           merge: Callable[..., DataFrame] = greatest_rows) -> None:
     """Merge rows into a catalog table, which the first call creates; the greatest rank wins per key.
 
     ``partition_by`` names a column for each partition key and how it follows
-    from a row's keys. Its values must be numbers or dates.
+    from a row's keys. Its values must be numbers or dates. ``merge`` picks the
+    winners: ``latest_per_key`` shuffles less where rows are wide and few keys repeat.
     """
     spark, parts = updates.sparkSession, list(partition_by)
     rows = updates.withColumns(dict(partition_by))
     if not spark.catalog.tableExists(table):
         database, _, name = table.rpartition(".")
         folder = f"{catalog.database_folder(spark, database or spark.catalog.currentDatabase())}/{name}"
-        catalog.create_table(latest_per_key(rows, keys, rank), table, folder, tuple(parts))
+        catalog.create_table(merge(rows, keys, rank), table, folder, tuple(parts))
         return
     touched = [reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v)) for c, v in r.asDict().items()))
                for r in rows.select(*parts).distinct().collect()]
     if touched:
         stored = catalog.read_table(spark, table).where(reduce(or_, touched))
-        catalog.replace_partitions(latest_per_key(stored.unionByName(rows).select(*rows.columns), keys, rank), table)
+        catalog.replace_partitions(merge(stored.unionByName(rows).select(*rows.columns), keys, rank), table)
 
 
 def upsert_current_records(arrivals: DataFrame, table: str) -> None:
     """Merge arrival records into the current-records table keyed by ``cicid``."""
-    upsert(arrivals, table, ["cicid"], arrival_version_rank(arrivals.columns), by_record_id())
+    upsert(arrivals, table, ["cicid"], arrival_version_rank(arrivals.columns), by_record_id(), latest_per_key)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
