@@ -11,10 +11,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import yyyymmdd_to_date
+from starmart.operators.latest import arrival_version_rank, settle_repeats
 from starmart.plans import model
 from starmart.plans.current_records import by_record_id, read_current, upsert_current_records
 from starmart.sources import catalog
@@ -79,22 +80,67 @@ def check_delivery_keys(delivery: DataFrame, table: str) -> DataFrame:
 PUBLISHED, CURRENT, HELD = "fact_immigration", "current_arrivals", "held_arrivals"
 
 
-def publish_delivery(delivery: DataFrame, database: str) -> None:
-    """Merge a delivery into the current records and publish the fact that follows from them.
+def current_spans(versions: DataFrame, end: int) -> DataFrame:
+    """The versions of arrival records that are current at some time, and from which delivery to which.
+
+    ``since`` numbers the delivery that a version came with; ``until`` is added:
+    the delivery that replaces it, or ``end``. Only records whose id repeats are shuffled.
+    """
+    names = [c for c in versions.columns if c != "since"]
+    packed = F.struct(*arrival_version_rank(names), F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
+    in_turn = Window.partitionBy("cicid").orderBy("since")
+
+    def settle(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("cicid", "since").agg(F.max(packed).alias("_best"))
+        before = F.max("_best").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+        best = best.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_best") > F.col("_before")))
+        until = F.coalesce(F.lead("since").over(in_turn), F.lit(end))
+        return best.withColumn("until", until).select("_best._row.*", "since", "until")
+
+    return settle_repeats(versions.withColumn("until", F.lit(end)), ["cicid"], settle)
 
-    Only the blocks of record ids that the delivery touches are rebuilt. Readers of
-    the published fact see all of the delivery or nothing of it, and taking it in
-    again changes nothing.
+
+def publish_deliveries(arrivals: DataFrame, turn: Column, turns: int, database: str) -> list[int]:
+    """Merge deliveries into the current records and publish the fact that follows from each, in order.
+
+    ``turn`` tells a record's delivery, from 1 to ``turns``. Every row is written once,
+    with the deliveries between which it is current, so the work follows the records
+    and not the number of deliveries. Only the blocks of record ids that they touch
+    are rebuilt. Readers of the published fact see all of a delivery or nothing of it,
+    and taking one in again changes nothing. Returns the fact's rows after each.
     """
-    spark = delivery.sparkSession
-    upsert_current_records(delivery, f"{database}.{CURRENT}")
+    spark, names = arrivals.sparkSession, arrivals.columns
+    current, view = f"{database}.{CURRENT}", f"{database}.{PUBLISHED}"
     (key, block), = by_record_id().items()
-    blocks = [r[0] for r in delivery.select(block.alias(key)).distinct().collect()]
-    touched = reduce(or_, (F.col(key).eqNullSafe(F.lit(b)) for b in blocks), F.lit(False))
-    current = read_current(spark, f"{database}.{CURRENT}").where(touched & model.accepted_condition())
-    fact = current.select(*[value.alias(name) for name, value in model.fact_expressions().items()], key)
-    catalog.publish_partitions(
-        fact, f"{database}.{PUBLISHED}", f"{catalog.database_folder(spark, database)}/{PUBLISHED}", key, blocks)
+    parts = [key, "since", "until"]
+    blocks = [r[0] for r in arrivals.select(block.alias(key)).distinct().collect()]
+    versions = arrivals.withColumn("since", turn)
+    if spark.catalog.tableExists(current):
+        touched = reduce(or_, (F.col(key).eqNullSafe(F.lit(b)) for b in blocks), F.lit(False))
+        versions = versions.unionByName(read_current(spark, current).where(touched).select(*names, F.lit(0).alias("since")))
+    fact = current_spans(versions, turns + 1).where(model.accepted_condition()).select(
+        *[value.alias(name) for name, value in model.fact_expressions().items()], block.alias(key), "since", "until")
+    path = f"{catalog.database_folder(spark, database)}/{PUBLISHED}"
+    new = catalog.store_partitions(fact.hint("rebalance", *parts), path, parts)
+    upsert_current_records(arrivals, current)
+    replaced = {f"{key}={catalog.NULL_VALUE if b is None else b}" for b in blocks}
+    kept = {name: place for name, place in catalog.published_places(spark, view, len(parts)).items()
+            if name.split("/")[0] not in replaced}
+    published = []
+    for now in range(1, turns + 1):
+        shown = {}
+        for name, place in new.items():
+            since, until = (int(p.split("=")[1]) for p in name.split("/")[1:])
+            if since <= now < until:
+                shown[name] = place
+        catalog.publish_partitions(spark, view, path, fact.schema, parts, kept | shown)
+        published.append(catalog.read_table(spark, view).count())
+    return published
+
+
+def publish_delivery(delivery: DataFrame, database: str) -> None:
+    """Merge one delivery into the current records and publish the fact that follows from them."""
+    publish_deliveries(delivery, F.lit(1), 1, database)
 
 
 def take_in_deliveries(arrivals: DataFrame, database: str, most_rejected: float = 1 / 8) -> DataFrame:
@@ -109,15 +155,16 @@ def take_in_deliveries(arrivals: DataFrame, database: str, most_rejected: float
     month = F.trunc(yyyymmdd_to_date("dtadfile"), "month")
     found = arrivals.groupBy(month.alias("month")).agg(
         F.count("*").alias("records"), F.count_if(~model.accepted_condition()).alias("rejected"))
-    report, published = [], 0
-    for r in found.orderBy(F.col("month").asc_nulls_first()).collect():
-        delivery = arrivals.where(month.eqNullSafe(F.lit(r["month"])))
-        accepted = r["rejected"] <= most_rejected * r["records"]
-        if accepted:
-            publish_delivery(delivery, database)
-            published = catalog.read_table(spark, f"{database}.{PUBLISHED}").count()
-        else:
-            delivery.write.mode("append").saveAsTable(f"{database}.{HELD}")
-        report.append((r["month"], r["records"], r["rejected"], accepted, published))
+    found = found.orderBy(F.col("month").asc_nulls_first()).collect()
+    taken = [r["month"] for r in found if r["rejected"] <= most_rejected * r["records"]]
+    turn = F.coalesce(*[F.when(month.eqNullSafe(F.lit(m)), i) for i, m in enumerate(taken, 1)], F.lit(0))
+    if len(taken) < len(found):
+        arrivals.where(turn == 0).write.mode("append").saveAsTable(f"{database}.{HELD}")
+    published = publish_deliveries(arrivals.where(turn > 0), turn, len(taken), database) if taken else []
+    report, rows = [], 0
+    for r in found:
+        accepted = r["month"] in taken
+        rows = published.pop(0) if accepted else rows
+        report.append((r["month"], r["records"], r["rejected"], accepted, rows))
     return spark.createDataFrame(
         report, "delivery_month date, records bigint, rejected bigint, accepted boolean, published_rows bigint")

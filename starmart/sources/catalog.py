@@ -110,26 +110,32 @@ def replace_partitions(df: DataFrame, table: str, whole: bool = False) -> None:
         spark.sql(f"ALTER TABLE {table} DROP {_spec(partition)}")
 
 
-def publish_partitions(df: DataFrame, view: str, path: str, partition_by: str, replaced: list) -> None:
-    """Replace partitions of a published table, all at once; the first call creates it.
+def store_partitions(df: DataFrame, path: str, partition_by: list[str]) -> dict[str, str]:
+    """Write rows to a new folder under ``path`` and tell where each partition lies (``a=1/b=2``: its folder)."""
+    spark, folder = df.sparkSession, f"{path}/{uuid.uuid4().hex[:12]}"
+    with storage.files_side_by_side(spark):
+        storage.write_parquet(df, folder, partition_by)
+    names = {_partition(file, len(partition_by)) for file, _ in storage.list_data_files(spark, folder)}
+    return {name: f"{folder}/{name}" for name in names if name}
+
+
+def published_places(spark: SparkSession, view: str, depth: int) -> dict[str, str]:
+    """Where the partitions of a published table lie; none before its first version."""
+    files = read_table(spark, view).inputFiles() if spark.catalog.tableExists(view) else []
+    return {_partition(file, depth): file.rsplit("/", 1)[0] for file in files}
+
 
-    ``df`` holds the new rows of the partitions with the values ``replaced``;
-    those it has no rows for become empty. Readers use the view's name. Earlier
-    versions stay in the catalog under names of their own.
+def publish_partitions(spark: SparkSession, view: str, path: str, schema: T.StructType, partition_by: list[str], places: dict[str, str]) -> None:
+    """Make stored partitions the published table, all at once; the first call creates it.
+
+    Readers use the view's name. Earlier versions stay in the catalog under names
+    of their own.
     """
-    spark, version = df.sparkSession, uuid.uuid4().hex[:12]
-    folder = f"{path}/{version}"
-    with storage.files_side_by_side(spark):
-        storage.write_parquet(df, folder, [partition_by])
-    places = {}
-    if spark.catalog.tableExists(view):
-        gone = {f"{partition_by}={NULL_VALUE if v is None else v}" for v in replaced}
-        kept = {file.rsplit("/", 1)[0] for file in read_table(spark, view).inputFiles()}
-        places = {place.rsplit("/", 1)[1]: place for place in kept if place.rsplit("/", 1)[1] not in gone}
-    places |= {(name := _partition(file, 1)): f"{folder}/{name}" for file, _ in storage.list_data_files(spark, folder)}
+    version = uuid.uuid4().hex[:12]
     table = f"{view}_{version}"
-    columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in df.schema)
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({_name(partition_by)}) LOCATION {_quoted(folder)}")
+    columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(map(_name, partition_by))}) "
+              f"LOCATION {_quoted(f'{path}/{version}')}")
     if places:
         spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
             f"{_spec(name)} LOCATION {_quoted(place)}" for name, place in sorted(places.items())))

@@ -140,3 +140,21 @@ def test_a_bad_delivery_is_held(spark, sf_small, database):
     assert [r.accepted for r in report] == [True, False, True]
     assert report[1].published_rows == report[0].published_rows < report[2].published_rows
     assert spark.table(f"{database}.{deliveries.HELD}").count() == report[1].records
+
+
+def test_deliveries_taken_in_together_are_merged_once(spark, sf_small, database, monkeypatch):
+    # Made-up corrections: every third record comes again two months later, some without a state, some as they were.
+    raw = read_table(spark, sf_small, "arrivals").where("dtadfile between '20160301' and '20160731'")
+    again = raw.where("cicid % 3 = 0 and dtadfile < '20160601'").withColumns({
+        "dtadfile": F.concat(F.lit("20160"), F.substring("dtadfile", 6, 1).cast("int") + 2, F.lit("15")),
+        "i94addr": F.when(F.col("cicid") % 30 != 0, F.col("i94addr"))})
+    rows, merges = raw.unionByName(again).localCheckpoint(), []
+    monkeypatch.setattr(deliveries, "upsert_current_records",
+                        lambda *a, f=deliveries.upsert_current_records: (merges.append(a), f(*a)))
+    report = deliveries.take_in_deliveries(rows, database, 1).collect()
+    assert len(report) == 5 and len(merges) == 1
+    for r in report:
+        so_far = model.build_fact(current_arrival_records(rows.where(F.substring("dtadfile", 1, 6) <= r.delivery_month.strftime("%Y%m"))))
+        assert r.published_rows == so_far.count()
+    fact = spark.table(f"{database}.{deliveries.PUBLISHED}").select(*model.FACT_COLUMNS)
+    assert_same_rows(fact.collect(), [tuple(r) for r in so_far.collect()], "published")
