@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from helpers import assert_same_rows
 from starmart.plans import jobs, learning, reports
 
@@ -34,6 +36,15 @@ def test_a_stray_late_date_does_not_move_the_forecast(spark, sf_small):
     assert_same_rows(got, expected)
 
 
+def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(learning, "TASK_ROWS", 1000)
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("cast(id as string) as code", "id % 7 as label")
+    parts = learning._split(rows, 0.2, 7)
+    assert sum(p.count() for p in parts) == 20_000
+    for part in parts:
+        assert max(r["count"] for r in part.groupBy(F.spark_partition_id()).count().collect()) <= 1500
+
+
 def test_stay_model_beats_the_mean_on_held_out_rows(spark, sf_mid):
     metrics = {r.metric: r for r in jobs.predict_stay_length(spark, sf_mid).collect()}
     assert metrics["rmse"].model < metrics["rmse"].baseline
