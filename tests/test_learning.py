@@ -59,6 +59,15 @@ def test_departure_model_is_no_worse_than_the_base_rate(spark, sf_mid):
     assert 0.4 <= metrics["auc"].model <= 1.0
 
 
+def test_features_are_prepared_once_for_all_penalties(spark, sf_small, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(learning.StringIndexer, "_fit", lambda self, rows, f=learning.StringIndexer._fit: (fitted.append(1), f(self, rows))[1])
+    fact = jobs.fact(spark, sf_small)
+    _, model = learning.departure_recorded_model(fact)
+    assert len(fitted) == 1
+    assert learning.score_arrivals(model, fact).where("probability between 0 and 1").count() == fact.count()
+
+
 def test_forecast_horizon_and_backtest(spark, sf_mid):
     daily = reports.port_daily_arrivals(jobs.fact(spark, sf_mid))
     fc = learning.forecast_port_arrivals(daily, horizon_days=28)
