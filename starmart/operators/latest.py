@@ -14,8 +14,10 @@ themselves stay where they lie, and only those that may share an id meet.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from starmart.functions import yyyymmdd_to_date
 
 #: Numbers of 64 marks each that tell which keys may come more than once.
 MARK_WORDS = 1 << 20
+#: Hashes a task packs at once, and the ranges of hashes that are compared each by itself.
+PACKED_HASHES = 1 << 20
+HASH_RANGES = 512
 
 
 def null_count(columns: list[str]) -> Column:
@@ -45,10 +50,44 @@ def arrival_version_rank(columns: list[str]) -> list[Column]:
     ]
 
 
+def repeated_hashes(hashes: DataFrame) -> DataFrame:
+    """The values that come more than once in ``_hash``, the only column, a long that is never null.
+
+    Tasks pack their hashes into one row per range, 8 bytes each, and sort them
+    as arrays. That takes a fraction of the memory that a count per value does,
+    so nothing spills. However often a value comes, a task packs it at most twice at once.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            values, counts = np.unique(np.concatenate(held), return_counts=True)
+            values = np.repeat(values, np.minimum(counts, 2))
+            ranges, first = np.unique(values // (2**63 // (HASH_RANGES // 2)), return_index=True)
+            parts = [part.tobytes() for part in np.split(values, first[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(ranges, pa.int64()), pa.array(parts, pa.binary())], ["range", "hashes"])
+
+        for batch in batches:
+            held.append(batch.column(0).to_numpy())
+            size += batch.num_rows
+            if size >= PACKED_HASHES:
+                yield packed()
+                held, size = [], 0
+        if size:
+            yield packed()
+
+    def repeated(rows: pa.Table) -> pa.Table:
+        values = np.sort(np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.int64))
+        return pa.table({"_hash": np.unique(values[1:][values[1:] == values[:-1]])})
+
+    return hashes.mapInArrow(pack, "range long, hashes binary").groupBy("range").applyInArrow(repeated, "_hash long")
+
+
 def settle_repeats(df: DataFrame, keys: list[str], settle: Callable[[DataFrame], DataFrame], columns: list[str] | None = None) -> DataFrame:
     """``df`` with ``settle`` applied to the rows that may share their keys with another row.
 
-    Keys are counted by their hashes. A broadcast table of marks, whose size is
+    Keys are compared by their hashes. A broadcast table of marks, whose size is
     bounded, then tells the rows apart where they lie. Where marks collide, a few
     rows with keys of their own go through ``settle`` too, which must keep them.
     ``columns`` are those to return; only these are read of the other rows.
@@ -57,8 +96,7 @@ def settle_repeats(df: DataFrame, keys: list[str], settle: Callable[[DataFrame],
     hashed = F.xxhash64(*[F.col(f"`{k}`") for k in keys]).alias("_hash")
     word = F.pmod(F.shiftright("_hash", 6), F.lit(MARK_WORDS)).alias("_word")
     mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("_hash", F.lit(64)).cast("int"))
-    repeated = df.select(hashed).groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1")
-    marks = F.broadcast(repeated.groupBy(word).agg(F.bit_or(mark).alias("_marks")))
+    marks = F.broadcast(repeated_hashes(df.select(hashed)).groupBy(word).agg(F.bit_or(mark).alias("_marks")))
     told = df.select("*", hashed).select("*", word).join(marks, "_word", "left")
     shared = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
     names = [F.col(f"`{c}`") for c in columns]

@@ -103,3 +103,18 @@ def test_records_whose_id_comes_once_are_not_shuffled(spark, workdir, monkeypatc
     # All marks collide: every record is compared, with the same result.
     monkeypatch.setattr(latest, "MARK_WORDS", 1)
     assert sorted(map(str, current_arrival_records(raw).collect())) == sorted(map(str, got))
+
+
+def test_repeated_ids_are_found_without_a_count_per_id(spark, monkeypatch):
+    draw = random.Random(5)
+    edges = [-(2**63), 2**63 - 1, -1, 0, 2**55, -(2**55)]
+    values = edges * 2 + [draw.getrandbits(64) - 2**63 for _ in range(3000)] + [7] * 5000 + [v + 2 for v in edges if v < 2**62]
+    draw.shuffle(values)
+    hashes = spark.createDataFrame([(v,) for v in values], "_hash long").repartition(3)
+    for packed in (latest.PACKED_HASHES, 100):
+        monkeypatch.setattr(latest, "PACKED_HASHES", packed)
+        assert sorted(r["_hash"] for r in latest.repeated_hashes(hashes).collect()) == sorted([*edges, 7])
+    assert latest.repeated_hashes(hashes.limit(0)).collect() == []
+    # A hash table of all ids would not fit a task's memory for large tables.
+    raw = spark.createDataFrame(_rows(random.Random(3)), ARRIVAL_SCHEMA)
+    assert "Aggregate [_hash" not in current_arrival_records(raw)._jdf.queryExecution().optimizedPlan().toString()
