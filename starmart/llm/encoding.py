@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmart.llm.text import SLICE_BYTES, Texts, texts
+from starmart.llm.text import Texts, release_unused, texts
 from starmart.sources.storage import local_path
 
 #: Bytes the rolling hash sees, and the share of places where it cuts: one in 2**CUT_BITS.
@@ -53,9 +53,12 @@ class ChunkEncoder:
         # Without a decoder of its own, a tokenizer puts a space between tokens.
         self.joined_by_space = self.tokenizer.decoder is None
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
-        self.words: dict[bytes, tuple[bytes, str]] = {}
-        self.older_words: dict[bytes, tuple[bytes, str]] = {}
-        self.chunks: dict[bytes, tuple[bytes, bytes, str, bytes] | None] = {}
+        # Only packed ids are kept; the text follows from them.
+        self.words: dict[bytes, bytes] = {}
+        self.older_words: dict[bytes, bytes] = {}
+        self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
+        # Reading the definition takes more memory than the tokenizer that comes of it.
+        release_unused()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -72,11 +75,10 @@ class ChunkEncoder:
                 new.append(word)
         for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             ids = found.ids
-            text = " ".join([self.tokens[i] for i in ids]) if self.joined_by_space else ""
-            self.words[word] = struct.pack(f"<{len(ids)}I", *ids), text
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
 
-    def _encode(self, words: list[bytes]) -> tuple[bytes, str]:
-        """Ids and decoded text of whole words."""
+    def _encode(self, words: list[bytes]) -> bytes:
+        """Packed ids of whole words."""
         try:
             found = [self.words[w] for w in words]
         except KeyError:
@@ -84,10 +86,10 @@ class ChunkEncoder:
             if any(w not in self.words for w in words):
                 self._learn(list(set(words)))
             found = [self.words[w] for w in words]
-        return b"".join([ids for ids, _ in found]), " ".join([text for ids, text in found if ids])
+        return b"".join(found)
 
-    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, str, bytes] | None:
-        """First piece of a word, ids and text of the whole words, last piece; None without white space."""
+    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes] | None:
+        """First piece of a word, ids of the whole words, last piece; None without white space."""
         if chunk in self.chunks:
             return self.chunks[chunk]
         words = chunk.split()
@@ -96,7 +98,7 @@ class ChunkEncoder:
         else:
             lead = words.pop(0) if words and chunk[0] not in _WHITE else b""
             tail = words.pop() if words and chunk[-1] not in _WHITE else b""
-            entry = lead, *self._encode(words), tail
+            entry = lead, self._encode(words), tail
         if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()
         self.chunks[chunk] = entry
@@ -104,29 +106,24 @@ class ChunkEncoder:
 
     def run(self, chunks: list[bytes]) -> tuple[bytes, str]:
         """Packed ids and decoded text of the document that the chunks make up."""
-        ids, decoded, open_word = [], [], b""
-
-        def add(more: bytes, text: str) -> None:
-            if more:
-                ids.append(more)
-                decoded.append(text)
-
+        ids, open_word = [], b""
         for chunk in chunks:
             entry = self._chunk(chunk)
             if entry is None:
                 open_word += chunk
                 continue
-            lead, inner, text, tail = entry
+            lead, inner, tail = entry
             if open_word or lead:
-                add(*self._encode([open_word + lead]))
-            add(inner, text)
+                ids.append(self._encode([open_word + lead]))
+            ids.append(inner)
             open_word = tail
         if open_word:
-            add(*self._encode([open_word]))
+            ids.append(self._encode([open_word]))
         packed = b"".join(ids)
+        found = np.frombuffer(packed, "<u4").tolist()
         if self.joined_by_space:
-            return packed, " ".join(decoded)
-        return packed, self.tokenizer.decode(np.frombuffer(packed, "<u4").tolist(), skip_special_tokens=False)
+            return packed, " ".join(map(self.tokens.__getitem__, found))
+        return packed, self.tokenizer.decode(found, skip_special_tokens=False)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -145,7 +142,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         # The worker outlives the task; what the encoder keeps should not.
         encoder = ChunkEncoder(definition.value)
         for batch in batches:
-            for part in texts(batch.column(1), 4 * SLICE_BYTES):
+            for part in texts(batch.column(1)):
                 places = np.union1d(part.offsets, cut_points(part))
                 where = np.searchsorted(places, part.offsets)
                 data, places = part.data.tobytes(), places.tolist()
@@ -162,6 +159,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     ],
                     names=["doc_id", "n_tokens", "ids", "decoded"],
                 )
+        del encoder
+        release_unused()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids binary, decoded string"

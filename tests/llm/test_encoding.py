@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -61,3 +62,18 @@ def test_other_tokenizers_are_refused(tokenizer_file):
     other = os.path.join(os.path.dirname(tokenizer_file), "byte_bpe_50k.json")
     with open(other, encoding="utf-8") as file, pytest.raises(ValueError):
         encoding.ChunkEncoder(file.read())
+
+
+def test_little_is_kept_for_each_word(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = encoding.ChunkEncoder(file.read())
+    rng = random.Random(4)
+    # Words made up for the test.
+    words = [b"%08x" % rng.getrandbits(32) for _ in range(40_000)]
+    tracemalloc.start()
+    for word in words:
+        encoder.run([b" " + word + b" "])
+        encoder.chunks.clear()
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept / len(words) < 200
