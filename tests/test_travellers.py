@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from starmart.operators.latest import current_arrival_records
-from starmart.plans import quality, travellers, warehouse
+from starmart.plans import jobs, quality, travellers, warehouse
 from starmart.sources import storage
 from starmart.sources.tables import Source, read_table
+from test_model import ARRIVAL_SCHEMA, arrival
 
 
 def stays(spark, rows):
@@ -90,3 +91,20 @@ def test_warehouse_is_built_from_delimited_files_at_their_own_paths(spark, sf_sm
     assert report["dim_demographics", "vet_cnt"] == (1, 1, 0)
     with pytest.raises(FileExistsError):
         warehouse.build_warehouse(spark, sources, workdir)
+
+
+def test_clean_fact_is_stored_by_month_without_sorting_its_rows(spark, workdir, monkeypatch):
+    rows = [arrival(cicid=float(i), i94mon=float(1 + i % 12), i94addr="AA", gender="F") for i in range(48)]
+    spark.createDataFrame(rows, ARRIVAL_SCHEMA).write.parquet(f"{workdir}/arrivals.parquet")
+    for name in ("port", "state"):
+        labels = spark.createDataFrame([("AA", "Made up")], f"{name}_code string, {name}_name string")
+        labels.write.parquet(f"{workdir}/{name}_labels.parquet")
+    open_files, write = [], storage.write_parquet
+
+    def watched(*args, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*args, **options)
+
+    monkeypatch.setattr(storage, "write_parquet", watched)
+    assert jobs.build_clean_fact(spark, workdir).count() == 48
+    assert min(open_files) >= 12
