@@ -107,15 +107,19 @@ def publish_deliveries(arrivals: DataFrame, turn: Column, turns: int, database:
     with the deliveries between which it is current, so the work follows the records
     and not the number of deliveries. Only the blocks of record ids that they touch
     are rebuilt. Readers of the published fact see all of a delivery or nothing of it,
-    and taking one in again changes nothing. Returns the fact's rows after each.
+    and taking one in again changes nothing. Returns the fact's rows after each, which
+    follow from one count of the rows in each partition.
     """
     spark, names = arrivals.sparkSession, arrivals.columns
     current, view = f"{database}.{CURRENT}", f"{database}.{PUBLISHED}"
     (key, block), = by_record_id().items()
     parts = [key, "since", "until"]
-    blocks = [r[0] for r in arrivals.select(block.alias(key)).distinct().collect()]
+    merged = spark.catalog.tableExists(current)
+    # Without earlier deliveries there is nothing that these touch.
+    known = merged or spark.catalog.tableExists(view)
+    blocks = [r[0] for r in arrivals.select(block.alias(key)).distinct().collect()] if known else []
     versions = arrivals.withColumn("since", turn)
-    if spark.catalog.tableExists(current):
+    if merged:
         touched = reduce(or_, (F.col(key).eqNullSafe(F.lit(b)) for b in blocks), F.lit(False))
         versions = versions.unionByName(read_current(spark, current).where(touched).select(*names, F.lit(0).alias("since")))
     fact = current_spans(versions, turns + 1).where(model.accepted_condition()).select(
@@ -123,9 +127,17 @@ def publish_deliveries(arrivals: DataFrame, turn: Column, turns: int, database:
     path = f"{catalog.database_folder(spark, database)}/{PUBLISHED}"
     new = catalog.store_partitions(fact.hint("rebalance", *parts), path, parts)
     upsert_current_records(arrivals, current)
-    replaced = {f"{key}={catalog.NULL_VALUE if b is None else b}" for b in blocks}
+
+    def folder(b: int | None) -> str:
+        return f"{key}={catalog.NULL_VALUE if b is None else b}"
+
+    replaced = {folder(b) for b in blocks}
     kept = {name: place for name, place in catalog.published_places(spark, view, len(parts)).items()
             if name.split("/")[0] not in replaced}
+    counted = catalog.name_partitions(spark, view, path, fact.schema, parts, kept | new)
+    rows = {f"{folder(b)}/since={since}/until={until}": n
+            for b, since, until, n in catalog.read_table(spark, counted).groupBy(*parts).count().collect()}
+    spark.sql(f"DROP TABLE {counted}")
     published = []
     for now in range(1, turns + 1):
         shown = {}
@@ -134,7 +146,7 @@ def publish_deliveries(arrivals: DataFrame, turn: Column, turns: int, database:
             if since <= now < until:
                 shown[name] = place
         catalog.publish_partitions(spark, view, path, fact.schema, parts, kept | shown)
-        published.append(catalog.read_table(spark, view).count())
+        published.append(sum(rows.get(name, 0) for name in kept | shown))
     return published
 
 

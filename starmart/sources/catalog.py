@@ -125,12 +125,8 @@ def published_places(spark: SparkSession, view: str, depth: int) -> dict[str, st
     return {_partition(file, depth): file.rsplit("/", 1)[0] for file in files}
 
 
-def publish_partitions(spark: SparkSession, view: str, path: str, schema: T.StructType, partition_by: list[str], places: dict[str, str]) -> None:
-    """Make stored partitions the published table, all at once; the first call creates it.
-
-    Readers use the view's name. Earlier versions stay in the catalog under names
-    of their own.
-    """
+def name_partitions(spark: SparkSession, view: str, path: str, schema: T.StructType, partition_by: list[str], places: dict[str, str]) -> str:
+    """Make stored partitions a table of their own, named after the published table, and return its name."""
     version = uuid.uuid4().hex[:12]
     table = f"{view}_{version}"
     columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in schema)
@@ -139,4 +135,14 @@ def publish_partitions(spark: SparkSession, view: str, path: str, schema: T.Stru
     if places:
         spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
             f"{_spec(name)} LOCATION {_quoted(place)}" for name, place in sorted(places.items())))
+    return table
+
+
+def publish_partitions(spark: SparkSession, view: str, path: str, schema: T.StructType, partition_by: list[str], places: dict[str, str]) -> None:
+    """Make stored partitions the published table, all at once; the first call creates it.
+
+    Readers use the view's name. Earlier versions stay in the catalog under names
+    of their own.
+    """
+    table = name_partitions(spark, view, path, schema, partition_by, places)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")

@@ -158,3 +158,26 @@ def test_deliveries_taken_in_together_are_merged_once(spark, sf_small, database,
         assert r.published_rows == so_far.count()
     fact = spark.table(f"{database}.{deliveries.PUBLISHED}").select(*model.FACT_COLUMNS)
     assert_same_rows(fact.collect(), [tuple(r) for r in so_far.collect()], "published")
+
+
+def test_published_rows_are_counted_once_for_all_deliveries(spark, sf_small, database, monkeypatch):
+    # Blocks of 1000 ids, so that the later deliveries leave some as they are; a record without an id is made up.
+    monkeypatch.setattr(current_records, "ID_BLOCK", 1000)
+    raw = read_table(spark, sf_small, "arrivals").where("dtadfile between '20160301' and '20160731'")
+    nameless = raw.where("i94addr is not null and gender is not null").limit(1).withColumn("cicid", F.lit(None).cast("double"))
+    rows, read = raw.unionByName(nameless).localCheckpoint(), []
+    monkeypatch.setattr(catalog, "read_table", lambda session, table, f=catalog.read_table: (read.append(table), f(session, table))[1])
+    report = deliveries.take_in_deliveries(rows, database, 1).collect()
+    assert len(report) == 5 and len(read) == 1
+    fact = f"{database}.{deliveries.PUBLISHED}"
+    assert report[-1].published_rows == spark.table(fact).count() == model.build_fact(current_arrival_records(rows)).count()
+    # New records and corrections that lose their state, both in the first block only, over two more months.
+    late = rows.where("cicid < 1000").withColumns({
+        "dtadfile": F.when(F.col("cicid") % 2 == 0, "20160815").otherwise("20160915"),
+        "i94addr": F.when(F.col("cicid") % 3 != 0, F.col("i94addr")),
+        "cicid": F.when(F.col("cicid") % 5 == 0, F.col("cicid") + 0.5).otherwise(F.col("cicid"))})
+    again = deliveries.take_in_deliveries(late, database, 1).collect()
+    for r, day in zip(again, ("20160831", "20160930"), strict=True):
+        so_far = rows.unionByName(late.where(F.col("dtadfile") <= day))
+        assert r.published_rows == model.build_fact(current_arrival_records(so_far)).count()
+    assert r.published_rows == spark.table(fact).count() != report[-1].published_rows
