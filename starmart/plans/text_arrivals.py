@@ -2,6 +2,8 @@
 
 The files lie in ``year=/month=`` folders. They are parsed once, into a work
 table; the fact, the table of malformed records and the report follow from it.
+Both tables are stored by month without sorting rows, which would spill where
+a task reads a large part of the work table.
 """
 
 from __future__ import annotations
@@ -42,8 +44,9 @@ def load_arrivals_from_text(spark: SparkSession, path: str, root: str, multi_lin
     parsed = spark.read.parquet(folder)
     whole = F.col("malformed").isNull()
     malformed = parsed.where(~whole).select("year", "month", "file_name", "n_fields", F.col("malformed").alias("text"))
-    storage.write_parquet(malformed, table_folder(root, MALFORMED_TABLE), ["year", "month"])
-    store_table(model.build_fact(typed_arrivals(parsed.where(whole))), root, "fact_immigration")
+    with storage.files_side_by_side(spark):
+        storage.write_parquet(malformed, table_folder(root, MALFORMED_TABLE), ["year", "month"])
+        store_table(model.build_fact(typed_arrivals(parsed.where(whole))), root, "fact_immigration")
 
     fields = len(model.ARRIVAL_COLUMNS)
     read = parsed.groupBy("year", "month").agg(

@@ -12,7 +12,7 @@ from test_sources import write_text
 from starmart.operators.latest import current_arrival_records
 from starmart.plans import current_records, deliveries, model, text_arrivals, warehouse
 from starmart.plans.dated_labels import decode_as_of_arrival, labels_in_force
-from starmart.sources import catalog
+from starmart.sources import catalog, storage
 from starmart.sources.tables import read_documents, read_records, read_table
 
 
@@ -54,6 +54,24 @@ def test_text_load_accounts_for_every_record(spark, workdir):
     assert {(r.text, r.file_name) for r in bad} == {(good + ";x", "x.csv"), ("7.0;2016.0", "x.csv")}
 
 
+def test_text_load_stores_its_months_without_sorting_rows(spark, workdir, monkeypatch):
+    # Made-up records of three months; in the second, one has no last field and one no gender.
+    record = dict.fromkeys(model.ARRIVAL_COLUMNS, "") | {"i94yr": "2016.0", "i94addr": "NT", "gender": "F"}
+    for month in (1, 2, 3):
+        lines = [";".join((record | {"cicid": f"{i}.0", "i94mon": f"{month}.0"}).values()) for i in range(5)]
+        if month == 2:
+            lines += [lines[0][:-1], ";".join((record | {"i94mon": "2.0", "gender": ""}).values())]
+        write_text(workdir, f"in/year=2016/month={month}/x.csv", "\n".join([";".join(model.ARRIVAL_COLUMNS), *lines]))
+    name, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(storage, "write_parquet", lambda *a, write=storage.write_parquet, **k: (
+        open_files.append(int(spark.conf.get(name))), write(*a, **k)))
+    report = text_arrivals.load_arrivals_from_text(spark, f"{workdir}/in", f"{workdir}/out").collect()
+    assert sorted(map(tuple, report)) == [(2016, 1, 5, 0, 0, 0, 5), (2016, 2, 7, 1, 0, 1, 5), (2016, 3, 5, 0, 0, 0, 5)]
+    # Spark sorts the rows of a partitioned write unless it may hold several files open.
+    assert open_files == [storage.OPEN_FILES] * 2 and spark.conf.get(name) == before
+
+
 def test_checking_a_delivery_does_not_shuffle_the_stored_records(spark, sf_small, database):
     raw, table = read_table(spark, sf_small, "arrivals"), f"{database}.stored"
     late = F.coalesce(F.col("cicid") % 3 == 0, F.lit(False))
