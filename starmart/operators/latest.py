stream_current_records_upsert: a merge reads wide rows once instead of twice

Symptom: every batch that was merged into the current records read its rows and the stored ones three times: for their ids, for rows whose id comes once, and for the others.
Evidence: over 366,000 records in two deliveries, merges read 2.0 of 3.5 million rows, though under 2 in 100 rows share their id.
Fix: one pass stores all rows, those with an id of their own in their final partitions and the others beside them; only the others are read again, and their winners are added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 1127 s, shuffle 0.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 5.38 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 67 -> 109 MB; at 6 GB of input CPU 12633 -> 9689 s, shuffle 7.51 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 65.18 -> 46.83 GB, longest task 40 -> 48 s, peak JVM execution memory of a task 151 -> 235 MB; with hot keys, at 1 GB of input CPU 1571 -> 1939 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 5.38 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 68 -> 75 MB.

@@ -29,6 +29,8 @@ MARK_WORDS = 1 << 20
 #: Hashes a task packs at once, and the ranges of hashes that are compared each by itself.
 PACKED_HASHES = 1 << 20
 HASH_RANGES = 512
+#: Tells, in rows handed to ``set_aside``, those that may share their keys.
+REPEATED = "repeated"
 
 
 def null_count(columns: list[str]) -> Column:
@@ -84,13 +86,18 @@ def repeated_hashes(hashes: DataFrame) -> DataFrame:
     return hashes.mapInArrow(pack, "range long, hashes binary").groupBy("range").applyInArrow(repeated, "_hash long")
 
 
-def settle_repeats(df: DataFrame, keys: list[str], settle: Callable[[DataFrame], DataFrame], columns: list[str] | None = None) -> DataFrame:
+def settle_repeats(df: DataFrame, keys: list[str], settle: Callable[[DataFrame], DataFrame], columns: list[str] | None = None,
+                   set_aside: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``df`` with ``settle`` applied to the rows that may share their keys with another row.
 
     Keys are compared by their hashes. A broadcast table of marks, whose size is
     bounded, then tells the rows apart where they lie. Where marks collide, a few
     rows with keys of their own go through ``settle`` too, which must keep them.
     ``columns`` are those to return; only these are read of the other rows.
+
+    A caller that stores the rows anyway can have them read once instead of twice:
+    ``set_aside`` gets all of them with the column ``repeated``, stores them, and returns
+    those where it is true. Then only these come back settled.
     """
     columns = columns or df.columns
     hashed = F.xxhash64(*[F.col(f"`{k}`") for k in keys]).alias("_hash")
@@ -99,9 +106,11 @@ def settle_repeats(df: DataFrame, keys: list[str], settle: Callable[[DataFrame],
     marks = F.broadcast(repeated_hashes(df.select(hashed)).groupBy(word).agg(F.bit_or(mark).alias("_marks")))
     told = df.select("*", hashed).select("*", word).join(marks, "_word", "left")
     shared = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
-    names = [F.col(f"`{c}`") for c in columns]
+    names, whole = [F.col(f"`{c}`") for c in columns], [F.col(f"`{c}`") for c in df.columns]
+    if set_aside:
+        return settle(set_aside(told.select(*whole, shared.alias(REPEATED))).select(*whole)).select(*names)
     return told.where(~shared).select(*names).unionByName(
-        settle(told.where(shared).select(*[F.col(f"`{c}`") for c in df.columns])).select(*names))
+        settle(told.where(shared).select(*whole)).select(*names))
 
 
 def greatest_rows(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFrame:
@@ -111,9 +120,10 @@ def greatest_rows(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFra
     return best.select("_best._row.*")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], rank: list[Column], columns: list[str] | None = None) -> DataFrame:
-    """``greatest_rows`` for tables of wide rows in which most keys come once; ``columns`` are those to return."""
-    return settle_repeats(df, keys, lambda rows: greatest_rows(rows, keys, rank), columns)
+def latest_per_key(df: DataFrame, keys: list[str], rank: list[Column], columns: list[str] | None = None,
+                   set_aside: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``greatest_rows`` for tables of wide rows in which most keys come once; for the options see ``settle_repeats``."""
+    return settle_repeats(df, keys, lambda rows: greatest_rows(rows, keys, rank), columns, set_aside)
 
 
 def current_arrival_records(arrivals: DataFrame) -> DataFrame:

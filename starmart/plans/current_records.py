@@ -12,15 +12,15 @@ split, cannot change the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.latest import arrival_version_rank, greatest_rows, latest_per_key
-from starmart.sources import catalog
+from starmart.operators.latest import REPEATED, arrival_version_rank, greatest_rows, latest_per_key
+from starmart.sources import catalog, storage
 
 #: Record ids in one partition of a table of arrival records.
 ID_BLOCK = 10_000_000
@@ -32,30 +32,57 @@ def by_record_id() -> dict[str, Column]:
 
 
 def upsert(updates: DataFrame, table: str, keys: list[str], rank: list[Column], partition_by: Mapping[str, Column],
-           merge: Callable[..., DataFrame] = greatest_rows) -> None:
+           few_repeat: bool = False) -> None:
     """Merge rows into a catalog table, which the first call creates; the greatest rank wins per key.
 
     ``partition_by`` names a column for each partition key and how it follows
-    from a row's keys. Its values must be numbers or dates. ``merge`` picks the
-    winners: ``latest_per_key`` shuffles less where rows are wide and few keys repeat.
+    from a row's keys. Its values must be numbers or dates. With ``few_repeat``, for
+    wide rows whose keys mostly come once, only rows that may share a key are shuffled.
     """
     spark, parts = updates.sparkSession, list(partition_by)
     rows = updates.withColumns(dict(partition_by))
-    if not spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        touched = [reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v)) for c, v in r.asDict().items()))
+                   for r in rows.select(*parts).distinct().collect()]
+        if not touched:
+            return
+        stored = catalog.read_table(spark, table).where(reduce(or_, touched))
+        rows = stored.unionByName(rows).select(*rows.columns)
+    else:
         database, _, name = table.rpartition(".")
         folder = f"{catalog.database_folder(spark, database or spark.catalog.currentDatabase())}/{name}"
-        catalog.create_table(merge(rows, keys, rank), table, folder, tuple(parts))
-        return
-    touched = [reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v)) for c, v in r.asDict().items()))
-               for r in rows.select(*parts).distinct().collect()]
-    if touched:
-        stored = catalog.read_table(spark, table).where(reduce(or_, touched))
-        catalog.replace_partitions(merge(stored.unionByName(rows).select(*rows.columns), keys, rank), table)
+        first = rows.where("false") if few_repeat else greatest_rows(rows, keys, rank)
+        catalog.create_table(first, table, folder, tuple(parts))
+    if few_repeat:
+        _replace_by_latest(rows, table, keys, rank)
+    elif exists:
+        catalog.replace_partitions(greatest_rows(rows, keys, rank), table)
+
+
+def _replace_by_latest(rows: DataFrame, table: str, keys: list[str], rank: list[Column]) -> None:
+    """Replace the partitions of these rows by the greatest row of each key.
+
+    One pass stores all rows: those with a key of their own where they stay, the
+    others beside them. Only the others are read again, and their winners are added.
+    What was set aside stays on disk, as replaced partitions do.
+    """
+    spark = rows.sparkSession
+    folder, parts = catalog.replacement_folder(spark, table), catalog.partition_columns(spark, table)
+    place = f"{folder}/{REPEATED}=false"
+
+    def set_aside(marked: DataFrame) -> DataFrame:
+        storage.write_parquet(marked, folder, [REPEATED, *parts])
+        return spark.read.schema(marked.schema).parquet(folder).where(REPEATED)
+
+    with storage.files_side_by_side(spark):
+        latest_per_key(rows, keys, rank, set_aside=set_aside).write.mode("append").partitionBy(*parts).parquet(place)
+    catalog.use_partitions(spark, table, place)
 
 
 def upsert_current_records(arrivals: DataFrame, table: str) -> None:
     """Merge arrival records into the current-records table keyed by ``cicid``."""
-    upsert(arrivals, table, ["cicid"], arrival_version_rank(arrivals.columns), by_record_id(), latest_per_key)
+    upsert(arrivals, table, ["cicid"], arrival_version_rank(arrivals.columns), by_record_id(), few_repeat=True)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import sas_days_to_date, yyyymmdd_to_date
 from starmart.operators.codes import repair_codes
-from starmart.operators.latest import arrival_version_rank, latest_per_key, settle_repeats
+from starmart.operators.latest import arrival_version_rank, settle_repeats
 from starmart.plans import model
 from starmart.plans.current_records import by_record_id, read_current, upsert
 from starmart.sources.storage import checkpoint_df
@@ -50,7 +50,7 @@ def add_to_history(deliveries: DataFrame, table: str) -> None:
     Deliveries can be loaded in any order and more than once.
     """
     versions = deliveries.select(*model.ARRIVAL_COLUMNS, yyyymmdd_to_date("dtadfile").alias("valid_from"))
-    upsert(versions, table, ["cicid", "valid_from"], arrival_version_rank(model.ARRIVAL_COLUMNS), by_record_id(), latest_per_key)
+    upsert(versions, table, ["cicid", "valid_from"], arrival_version_rank(model.ARRIVAL_COLUMNS), by_record_id(), few_repeat=True)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:

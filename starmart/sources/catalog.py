@@ -90,14 +90,24 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def replacement_folder(spark: SparkSession, table: str) -> str:
+    """A fresh, not yet existing folder for new rows of a table's partitions."""
+    location = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")
+    return f"{location}/_replaced/{uuid.uuid4().hex[:12]}"
+
+
 def replace_partitions(df: DataFrame, table: str, whole: bool = False) -> None:
     """Replace the partitions that ``df`` holds rows for; with ``whole``, drop all others."""
     spark = df.sparkSession
-    columns = partition_columns(spark, table)
-    location = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")
-    folder = f"{location}/_replaced/{uuid.uuid4().hex[:12]}"
+    folder = replacement_folder(spark, table)
     with storage.files_side_by_side(spark):
-        storage.write_parquet(df.select(*read_table(spark, table).columns), folder, columns)
+        storage.write_parquet(df.select(*read_table(spark, table).columns), folder, partition_columns(spark, table))
+    use_partitions(spark, table, folder, whole)
+
+
+def use_partitions(spark: SparkSession, table: str, folder: str, whole: bool = False) -> None:
+    """Point a table to the partitions stored in a folder; with ``whole``, drop all others."""
+    columns = partition_columns(spark, table)
     new = {_partition(file, len(columns)) for file, _ in storage.list_data_files(spark, folder)}
     old = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for partition in sorted(new):

@@ -186,7 +186,7 @@ def test_published_rows_are_counted_once_for_all_deliveries(spark, sf_small, dat
     rows, read = raw.unionByName(nameless).localCheckpoint(), []
     monkeypatch.setattr(catalog, "read_table", lambda session, table, f=catalog.read_table: (read.append(table), f(session, table))[1])
     report = deliveries.take_in_deliveries(rows, database, 1).collect()
-    assert len(report) == 5 and len(read) == 1
+    assert len(report) == 5 and len([table for table in read if deliveries.PUBLISHED in table]) == 1
     fact = f"{database}.{deliveries.PUBLISHED}"
     assert report[-1].published_rows == spark.table(fact).count() == model.build_fact(current_arrival_records(rows)).count()
     # New records and corrections that lose their state, both in the first block only, over two more months.

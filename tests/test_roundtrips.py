@@ -135,3 +135,28 @@ def test_greatest_count_wins_in_null_and_dated_partitions(spark, database):
         upsert(batch, table, ["k"], [F.col("n")], {"month": F.col("month")})
     assert sorted(map(tuple, read_current(spark, table).select("k", "month", "n").collect())) == [
         (1, 5, 2), (2, None, 7), (3, 6, 1)]
+
+
+def test_upsert_reads_its_rows_twice(spark, sf_small, database):
+    # Made-up repeats: some ids come again later, one comes many times, and two rows have none.
+    raw = read_table(spark, sf_small, "arrivals").limit(300).localCheckpoint()
+    again = raw.where("cicid % 7 = 0").withColumn("dtadfile", F.lit("20300101"))
+    hot = raw.limit(1).crossJoin(spark.range(50)).withColumn("dtadfile", (20170100 + F.col("id") % 28).cast("string")).drop("id")
+    nameless = raw.limit(2).withColumn("cicid", F.lit(None).cast("double"))
+    rows, read = raw.unionByName(again).unionByName(hot).unionByName(nameless).localCheckpoint(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Once for the ids and once to store the rows, however many ids repeat.
+    table = f"{database}.current_arrivals"
+    upsert_current_records(rows.mapInArrow(counted, rows.schema), table)
+    assert read.value == 2 * rows.count()
+    expected = current_arrival_records(rows).collect()
+    assert_same_rows(read_current(spark, table).select(*raw.columns).collect(), expected, "first")
+    # All stored again, so that no row has an id of its own; then nothing at all.
+    for batch in (rows, rows.where("cicid < 0")):
+        upsert_current_records(batch, table)
+        assert_same_rows(read_current(spark, table).select(*raw.columns).collect(), expected, "again")
