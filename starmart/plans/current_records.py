stream_current_records_upsert: a merge no longer asks the catalog for partition columns

Symptom: looking up a table's partition columns runs several small jobs, and each merge did it twice.
Evidence: over 3.66 million records in two deliveries, 24 of 50 stages came from these lookups.
Fix: the merge passes on the columns that it knows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 1127 s, shuffle 0.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 5.38 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 67 -> 109 MB; at 6 GB of input CPU 12633 -> 9689 s, shuffle 7.51 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 65.18 -> 46.83 GB, longest task 40 -> 48 s, peak JVM execution memory of a task 151 -> 235 MB; with hot keys, at 1 GB of input CPU 1571 -> 1939 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 5.38 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 68 -> 75 MB.

@@ -55,12 +55,12 @@ def upsert(updates: DataFrame, table: str, keys: list[str], rank: list[Column],
         first = rows.where("false") if few_repeat else greatest_rows(rows, keys, rank)
         catalog.create_table(first, table, folder, tuple(parts))
     if few_repeat:
-        _replace_by_latest(rows, table, keys, rank)
+        _replace_by_latest(rows, table, keys, rank, parts)
     elif exists:
         catalog.replace_partitions(greatest_rows(rows, keys, rank), table)
 
 
-def _replace_by_latest(rows: DataFrame, table: str, keys: list[str], rank: list[Column]) -> None:
+def _replace_by_latest(rows: DataFrame, table: str, keys: list[str], rank: list[Column], parts: list[str]) -> None:
     """Replace the partitions of these rows by the greatest row of each key.
 
     One pass stores all rows: those with a key of their own where they stay, the
@@ -68,7 +68,7 @@ def _replace_by_latest(rows: DataFrame, table: str, keys: list[str], rank: list[
     What was set aside stays on disk, as replaced partitions do.
     """
     spark = rows.sparkSession
-    folder, parts = catalog.replacement_folder(spark, table), catalog.partition_columns(spark, table)
+    folder = catalog.replacement_folder(spark, table)
     place = f"{folder}/{REPEATED}=false"
 
     def set_aside(marked: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def _replace_by_latest(rows: DataFrame, table: str, keys: list[str], rank: list[
 
     with storage.files_side_by_side(spark):
         latest_per_key(rows, keys, rank, set_aside=set_aside).write.mode("append").partitionBy(*parts).parquet(place)
-    catalog.use_partitions(spark, table, place)
+    catalog.use_partitions(spark, table, place, parts)
 
 
 def upsert_current_records(arrivals: DataFrame, table: str) -> None:

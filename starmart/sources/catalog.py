@@ -99,15 +99,14 @@ def replacement_folder(spark: SparkSession, table: str) -> str:
 def replace_partitions(df: DataFrame, table: str, whole: bool = False) -> None:
     """Replace the partitions that ``df`` holds rows for; with ``whole``, drop all others."""
     spark = df.sparkSession
-    folder = replacement_folder(spark, table)
+    folder, columns = replacement_folder(spark, table), partition_columns(spark, table)
     with storage.files_side_by_side(spark):
-        storage.write_parquet(df.select(*read_table(spark, table).columns), folder, partition_columns(spark, table))
-    use_partitions(spark, table, folder, whole)
+        storage.write_parquet(df.select(*read_table(spark, table).columns), folder, columns)
+    use_partitions(spark, table, folder, columns, whole)
 
 
-def use_partitions(spark: SparkSession, table: str, folder: str, whole: bool = False) -> None:
+def use_partitions(spark: SparkSession, table: str, folder: str, columns: list[str], whole: bool = False) -> None:
     """Point a table to the partitions stored in a folder; with ``whole``, drop all others."""
-    columns = partition_columns(spark, table)
     new = {_partition(file, len(columns)) for file, _ in storage.list_data_files(spark, folder)}
     old = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for partition in sorted(new):
